@@ -34,7 +34,7 @@ def host_clusters(log: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
         moments[f"mean_{place}"] = F.avg(feature)
         moments[f"scale_{place}"] = F.when(F.min(feature) < F.max(feature), 1 / F.stddev_pop(feature)).otherwise(0)
     hosts = snapshot(host_habits(log), **moments)
-    if not hosts.count:
+    if not any(hosts.metrics[f"scale_{place}"] for place in range(len(features))):
         return hosts.rows.withColumn("cluster", F.lit(0))
 
     scaled = [

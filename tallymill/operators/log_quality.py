@@ -19,6 +19,12 @@ def arrival_delay() -> Column:
     return elapsed_seconds(utc_time("ts", "utc_offset"), F.col("received_at").cast("timestamp"))
 
 
+def arrived_late(late_after_s: int = LATE_AFTER_S) -> Column:
+    """Whether ``received_at`` is more than that many seconds after a request's UTC time, however slightly."""
+    deadline = F.timestamp_add("SECOND", F.lit(late_after_s), utc_time("ts", "utc_offset"))
+    return F.col("received_at").cast("timestamp") > deadline
+
+
 def arrival_delays(log: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
     """``(server_name, n_requests, n_late, median_delay_s, p99_delay_s, max_delay_s)``, all exact."""
     histogram = materialize(

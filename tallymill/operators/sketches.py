@@ -54,10 +54,11 @@ def approx_frequent_bigrams(lines: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty corpus, where a global merge of no sketches would fail.
+    merged = partial.groupBy(F.lit("corpus")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("total").alias("total"),
-    ).where("total > 0")
+    )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return merged.select(F.inline(leaders).alias("bigram", "approx_n"), "total").where(
         F.col("approx_n") * one_in >= F.col("total")

@@ -1,13 +1,15 @@
 """Queries that write a report in one of the text formats and return what the files hold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.checkpoints import scratch_path
 from tallymill.jobs import corpus, traffic
 from tallymill.plans.inputs import REQUESTS
 from tallymill.plans.text import REMOVE_COMMON_WORDS_SQL, WORD_COUNTS_SQL
-from tallymill.plans.traffic import TOP_IMAGES_PER_YEAR_SQL
-from tallymill.plans.visits import MONTHLY_ACTIVE_DAYS_SQL, MONTHLY_ACTIVE_WEEKDAYS_SQL
+from tallymill.plans.traffic import DAILY_REQUESTS_SQL, TOP_IMAGES_PER_YEAR_SQL, daily_requests
+from tallymill.plans.visits import MONTHLY_ACTIVE_DAYS_SQL
+from tallymill.sources.sinks import write_by_month
 from tallymill.sources.tables import table_path
 from tallymill.sources.text import read_key_values, read_lines, read_numbered_lines
 
@@ -57,14 +59,17 @@ def active_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 ACTIVE_DAY_PAIRS_SQL = f"SELECT to_json(label)::TEXT AS key, n::TEXT AS value FROM ({MONTHLY_ACTIVE_DAYS_SQL})"
 
 
-def active_weekday_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the weekday job, each with the month of the folder that holds it."""
+def daily_request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests per date and host as lines split by month of the year, each with the month of its folder."""
     output = scratch_path(spark, "export")
-    traffic.monthly_active_weekdays(spark, table_path(data_dir, "access_log"), output)
-    return spark.read.schema("line string, month int").text(f"{output}/active_weekdays")
+    daily = daily_requests(spark, data_dir).withColumn("month", F.month("day"))
+    write_by_month(daily, output, F.concat_ws(" ", "day", "host"), "n")
+    return spark.read.schema("line string, month string").text(output).select("line", F.col("month").cast("int"))
 
 
-ACTIVE_WEEKDAY_LINES_SQL = f"SELECT label || chr(9) || n AS line, month FROM ({MONTHLY_ACTIVE_WEEKDAYS_SQL})"
+DAILY_REQUEST_LINES_SQL = f"""
+SELECT day || ' ' || host || chr(9) || n AS line, month(day)::INT AS month FROM ({DAILY_REQUESTS_SQL})
+"""
 
 
 def top_image_lines(spark: SparkSession, data_dir: str) -> DataFrame:

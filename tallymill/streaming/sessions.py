@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.checkpoints import snapshot
 from tallymill.incremental.backfill import by_arrival
 from tallymill.incremental.table import DeliveryTable
-from tallymill.operators.log_quality import LATE_AFTER_S, arrival_delay
+from tallymill.operators.log_quality import LATE_AFTER_S, arrived_late
 from tallymill.operators.sessions import SESSION_GAP_S, activity_spans, merge_spans, with_duration
 from tallymill.sources.access_log import parse_requests
 from tallymill.streaming.runner import Trigger, start_batches
@@ -42,7 +42,7 @@ def start_sessions(
     def apply(batch: DataFrame, delivery: str) -> None:
         spark = batch.sparkSession
         is_late = F.col("is_late")
-        judged = parse_requests(batch).withColumn("is_late", arrival_delay() > late_after_s)
+        judged = parse_requests(batch).withColumn("is_late", arrived_late(late_after_s))
         slim = judged.select(*batch.columns, "host", "ts", "is_late").withColumn("line", F.when(is_late, F.col("line")))
         requests = snapshot(slim, clock=F.max(by_arrival()))
         DeliveryTable(spark, f"{output}/late").append(delivery, requests.rows.where(is_late).drop("is_late"))

@@ -1,16 +1,12 @@
-"""Compare Spark results with DuckDB's, and find the queries that have SQL to compare with."""
+"""Compare Spark results with expected rows or with DuckDB's."""
 
-import importlib
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallymill import plans
 from tallymill.sources.tables import SCHEMAS, table_path
 
 DUCKDB_TYPES = {
@@ -25,19 +21,6 @@ DUCKDB_TYPES = {
 }
 
 
-def all_queries() -> dict[str, tuple[Callable, str | None]]:
-    """Every ready-made query by name, with its SQL if it has any."""
-    found = {}
-    for entry in pkgutil.iter_modules(plans.__path__):
-        if entry.name == "inputs":
-            continue
-        module = importlib.import_module(f"{plans.__name__}.{entry.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = (function, getattr(module, f"{name.upper()}_SQL", None))
-    return found
-
-
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the data folder."""
     connection = duckdb.connect()

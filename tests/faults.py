@@ -1,0 +1,25 @@
+"""Stop a load at its most awkward moment: with the data written but not yet committed."""
+
+from contextlib import contextmanager
+from itertools import count
+from unittest import mock
+
+from tallymill.filesystem import HadoopPath
+
+
+class Stopped(Exception):
+    pass
+
+
+@contextmanager
+def stop_before_commit(number: int):
+    """Raise :class:`Stopped` in place of the commit with this number, counted from 1."""
+    publish, commits = HadoopPath.publish_text, count(1)
+
+    def publish_or_stop(path, text):
+        if next(commits) == number:
+            raise Stopped("stopped by the test")
+        publish(path, text)
+
+    with mock.patch.object(HadoopPath, "publish_text", publish_or_stop):
+        yield
