@@ -1,23 +1,24 @@
 """Three ways to cut a line into tokens. They differ on case, apostrophes, underscores and accents."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymill.functions import ColumnOrName
 
-_ASCII_PUNCTUATION = r"\p{Punct}+"
-# Unicode white space, plus the four separator controls U+001C to U+001F.
-_BETWEEN_WHITE_SPACE = r"(?U)[^\s\x1c-\x1f]+"
+# Unicode white space, which ends at U+3000, plus the four separator controls U+001C to U+001F.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _WORD_CHARACTERS = r"[\p{L}\p{N}_]+"
-_NOT_PLAIN_ASCII = r"[^A-Za-z0-9 ]+"
+# Java matches a plain list of characters several times as fast as the same class written with ranges.
+_NOT_PLAIN_ASCII = f"[^{string.ascii_letters}{string.digits} ]"
 # Captures two bar-separated pieces but consumes only the first, so that consecutive matches overlap.
 _PIECE_AND_NEXT = r"\G(?=([^|]*+\|[^|]*+))[^|]*+\|"
 
 
 def tokenize_plain(text: ColumnOrName) -> Column:
     """Delete ASCII punctuation and split at white space, keeping case: ``Don't`` gives ``Dont``."""
-    unpunctuated = F.regexp_replace(text, _ASCII_PUNCTUATION, "")
-    return F.regexp_extract_all(unpunctuated, F.lit(_BETWEEN_WHITE_SPACE), 0)
+    return _between_spaces(F.translate(text, _WHITE_SPACE + string.punctuation, " " * len(_WHITE_SPACE)))
 
 
 def tokenize_words(text: ColumnOrName) -> Column:
@@ -32,7 +33,7 @@ def clean_ascii(text: ColumnOrName) -> Column:
 
 def tokenize_ascii(text: ColumnOrName) -> Column:
     """The non-empty pieces between the spaces of :func:`clean_ascii`."""
-    return F.regexp_extract_all(clean_ascii(text), F.lit("[^ ]+"), 0)
+    return _between_spaces(clean_ascii(text))
 
 
 def bigrams(text: ColumnOrName, keep_empty: bool = True) -> Column:
@@ -51,3 +52,7 @@ def bigrams(text: ColumnOrName, keep_empty: bool = True) -> Column:
 def join_tokens(tokens: ColumnOrName, sep: str = " ") -> Column:
     """Rejoin an array of tokens into a line."""
     return F.array_join(tokens, sep)
+
+
+def _between_spaces(text: Column) -> Column:
+    return F.array_remove(F.split(text, " "), "")

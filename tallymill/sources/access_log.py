@@ -13,15 +13,20 @@ from tallymill.session import use_utc
 from tallymill.sources.text import read_lines
 from tallymill.sources.validation import handle_malformed, match_once
 
-_BEFORE_TIME = r"^\S+ \S+ \S+ \["
-_AFTER_TIME = r' [+-]\d{4}\] "[^"\s]+ [^"\s]+(?: +[^"\s]+)? *" \d{3} \S+'
-_TIME = (
-    r"(?:0[1-9]|[12]\d|3[01])/(?i:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/(?!0000)\d{4}"
-    r":(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-)
-_ENTRY = _BEFORE_TIME + _TIME + _AFTER_TIME
+# White space is spelled out because Java matches a plain list of characters three times as fast as [^"\s].
+_FIELD = r"[^ \t\n\x0b\f\r]++"
+_QUOTED_FIELD = r'[^" \t\n\x0b\f\r]++'
+
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_MISSING_DATE = rf"31/(?:Feb|Apr|Jun|Sep|Nov)|30/Feb|29/Feb/(?!{_LEAP_YEAR})"
+_DATE = r"(?:0[1-9]|[12]\d|3[01])/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/(?!0000)\d{4}"
+_EXISTING_TIME = rf"(?i:(?!{_MISSING_DATE}){_DATE}):(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+_BEFORE_TIME = rf"^{_FIELD} {_FIELD} {_FIELD} \["
+_AFTER_TIME = rf' [+-]\d{{4}}\] "{_QUOTED_FIELD} {_QUOTED_FIELD}(?: +{_QUOTED_FIELD})? *" \d{{3}} {_FIELD}'
+_ENTRY = _BEFORE_TIME + _EXISTING_TIME + _AFTER_TIME
 _ENTRY_WITH_ANY_TIME = _BEFORE_TIME + r"[^\]\s]+" + _AFTER_TIME
-_PROTOCOL = r'^(?:\S+ ){6}[^"\s]+ +([^"\s]+)'
+_PROTOCOL = rf"^(?:{_FIELD} ){{6}}{_QUOTED_FIELD} +({_QUOTED_FIELD})"
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
@@ -30,19 +35,16 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     The new columns are ``is_valid, host, ts, utc_offset, method, url, protocol, status, bytes``. ``ts`` is the
     clock time as written. On an invalid line all but ``is_valid`` are null.
 
-    One pattern match per line settles its shape. The fields are then cut out at their spaces, which is far
-    cheaper than a match per field, and Spark skips those that a query does not use.
+    One pattern match per line settles whether it is valid. The fields are then cut out at their spaces, which
+    is far cheaper than a match per field, and Spark skips those that a query does not use.
     """
     use_utc(lines.sparkSession)
     entry = F.col("_entry")
-    time = F.substring(_field(entry, 4), 2, 20)
     size = F.substring_index(entry, " ", -1)
-    # The pattern has checked every range, so only a day after the 28th can still be missing from its month.
-    date_exists = (F.substring(time, 1, 2) <= "28") | log_timestamp(time).isNotNull()
     fields = {
         "is_valid": entry.isNotNull(),
         "host": F.substring_index(entry, " ", 1),
-        "ts": log_timestamp(time),
+        "ts": log_timestamp(F.substring(_field(entry, 4), 2, 20)),
         "utc_offset": F.substring(_field(entry, 5), 1, 5),
         "method": F.substring_index(_field(entry, 6), '"', -1),
         "url": F.substring_index(_field(entry, 7), '"', 1),
@@ -50,12 +52,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         "status": F.substring(F.substring_index(entry, " ", -2), 1, 3).cast("int"),
         "bytes": F.when(size.rlike(r"\A\d{1,18}\z"), size.try_cast("long")),
     }
-    return (
-        lines.withColumn("_entry", match_once("line", _ENTRY))
-        .withColumn("_entry", F.when(date_exists, entry))
-        .withColumns(fields)
-        .drop("_entry")
-    )
+    return lines.withColumn("_entry", match_once("line", _ENTRY)).withColumns(fields).drop("_entry")
 
 
 def parse_requests(lines: DataFrame, on_invalid: str = "drop") -> DataFrame:

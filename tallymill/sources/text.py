@@ -20,9 +20,12 @@ def is_archive(path: str) -> bool:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input that has too few splits to keep half the cores parsing. Others are not shuffled."""
+    """Deal out a file scan that has too few splits to keep half the cores parsing. Others are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    if 2 * rows.rdd.getNumPartitions() >= cores:
+        return rows
+    # A row's place in its split is the same on every read, and spares the sort that a keyless shuffle needs.
+    return rows.repartition(cores, F.monotonically_increasing_id())
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,3 +1,4 @@
+from calendar import month_abbr, monthrange
 from datetime import date, datetime
 
 import pytest
@@ -43,6 +44,15 @@ def test_invalid_lines_are_classified_and_have_no_fields():
     assert {row[1:] for row in rows} == {(False, *[None] * 8)}
 
 
+def test_a_date_is_valid_exactly_if_the_calendar_has_it():
+    dates = [(year, 2, 29) for year in range(1, 10_000)]
+    dates += [(2023, month, day) for month in range(1, 13) for day in range(40)]
+    lines = [f'h - - [{d:02}/{month_abbr[m]}/{y:04}:00:00:00 +0000] "GET /" 200 1' for y, m, d in dates]
+    expected = [date(*parts) if 1 <= parts[2] <= monthrange(*parts[:2])[1] else None for parts in dates]
+    parsed = parse_access_log(numbered(lines)).selectExpr("is_valid", "to_date(ts)")
+    assert parsed.collect() == [(day is not None, day) for day in expected]
+
+
 def test_written_times_survive_a_session_with_summer_time(configure):
     configure("spark.sql.session.timeZone", "America/New_York")
     skipped_hour = datetime(2022, 3, 13, 2, 30)

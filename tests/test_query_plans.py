@@ -27,11 +27,11 @@ def plan_of(rows) -> str:
 def test_a_log_line_is_read_and_matched_once(spark, small_data, name):
     plan = plan_of(QUERIES[name](spark, small_data))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<line:string>"]
-    assert len(re.findall(r"\^\\S\+", plan)) == 1
+    assert plan.count("Jan|Feb|Mar") == 1
 
 
 def test_times_are_not_parsed_where_they_are_not_used(spark, small_data):
-    assert " AS ts#" not in plan_of(QUERIES["status_histogram"](spark, small_data))
+    assert "gettimestamp" not in plan_of(QUERIES["status_histogram"](spark, small_data))
 
 
 def test_requests_are_reduced_before_a_host_is_sorted_and_hosts_before_a_year_is(spark, small_data):
