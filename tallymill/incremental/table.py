@@ -116,23 +116,20 @@ def by_period(time: ColumnOrName, pattern: str = "yyyy-MM") -> Column:
     return F.coalesce(F.date_format(time, pattern), F.lit("undated"))
 
 
-def add_up(keys: Sequence[str]) -> Merge:
-    """A merge that sums all other columns per key."""
+def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with the sums of all other columns."""
+    sums = [F.sum(column).alias(column) for column in rows.columns if column not in keys]
+    return rows.groupBy(*keys).agg(*sums).select(rows.columns)
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(column).alias(column) for column in stored.columns if column not in keys]
-        return stored.unionByName(changes).groupBy(*keys).agg(*sums).select(stored.columns)
 
-    return merge
+def add_up(keys: Sequence[str]) -> Merge:
+    """A merge that sums all other columns per key."""
+    return lambda stored, changes: sum_by(stored.unionByName(changes), keys)
 
 
 def replace_by(keys: Sequence[str]) -> Merge:
     """A merge for a table with one row per key, in which a changed row takes the place of the stored one."""
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(stored.join(changes, list(keys), "left_anti"))
-
-    return merge
+    return lambda stored, changes: changes.unionByName(stored.join(changes, list(keys), "left_anti"))
 
 
 def _digest(delivery: str) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.checkpoints import materialize, snapshot
 from tallymill.functions.aggregates import total
+from tallymill.jobs.parallel import run_together
 from tallymill.operators import words
 from tallymill.operators.stop_words import remove_stop_words, stop_words
 from tallymill.sources.sinks import append_lines, write_json_pairs, write_table, write_word_counts
@@ -25,23 +26,15 @@ def corpus_report(spark: SparkSession, text_path: str, output: str, stop_basis:
         n_m_words=total("n", where=words.has_prefix()),
         n_five_words=total("n", where=words.has_shape()),
     )
-    write_word_counts(counts.rows, f"{output}/word_counts")
-    rare_first = words.rank_by_rarity(words.words_of_shape(counts.rows))
-    write_table(rare_first.orderBy("rank"), f"{output}/five_character_words")
-
-    stop = write_table(stop_words(counts.rows, basis=stop_basis), f"{output}/stop_words")
-    cleaned = snapshot(remove_stop_words(lines, stop).drop("n_removed"), n_kept_words=total("n_kept"))
-    append_lines(cleaned.rows, f"{output}/cleaned_text", order_by=["line_id"], line="cleaned")
-
-    bigrams = snapshot(words.bigram_counts(lines), n_bigrams=total("n"))
-    leaders = write_table(words.most_frequent(bigrams.rows, 5, "bigram"), f"{output}/top_bigrams")
-
-    totals = {"n_lines": cleaned.count, **counts.metrics, "n_stop_words": stop.count()}
-    totals |= cleaned.metrics | bigrams.metrics
-    summary = leaders.agg(
-        *[F.lit(value).cast("long").alias(name) for name, value in totals.items()],
-        F.min_by("bigram", "rank").alias("top_bigram"),
+    cleaning, bigrams, _, _ = run_together(
+        spark,
+        lambda: _report_cleaning(lines, stop_words(counts.rows, basis=stop_basis), output),
+        lambda: _report_bigrams(lines, output),
+        lambda: _report_five_character_words(counts.rows, output),
+        lambda: write_word_counts(counts.rows, f"{output}/word_counts"),
     )
+    totals = {"n_lines": cleaning.pop("n_lines"), **counts.metrics, **cleaning}
+    summary = bigrams.select(*[F.lit(value).cast("long").alias(name) for name, value in totals.items()], "*")
     return write_table(summary, f"{output}/summary")
 
 
@@ -66,3 +59,24 @@ def clean_corpus(spark: SparkSession, text_path: str, output: str, stop_basis: s
     cleaned = materialize(remove_stop_words(lines, stop).select("line_id", "cleaned"))
     append_lines(cleaned, f"{output}/cleaned_text", order_by=["line_id"], line="cleaned")
     return cleaned
+
+
+def _report_five_character_words(counts: DataFrame, output: str) -> None:
+    rare_first = words.rank_by_rarity(words.words_of_shape(counts))
+    write_table(rare_first.orderBy("rank"), f"{output}/five_character_words")
+
+
+def _report_cleaning(lines: DataFrame, stop: DataFrame, output: str) -> dict[str, int]:
+    stop = write_table(stop, f"{output}/stop_words")
+    cleaned = snapshot(remove_stop_words(lines, stop).drop("n_removed"), n_kept_words=total("n_kept"))
+    append_lines(cleaned.rows, f"{output}/cleaned_text", order_by=["line_id"], line="cleaned")
+    cleaned.discard()
+    return {"n_lines": cleaned.count, "n_stop_words": stop.count(), **cleaned.metrics}
+
+
+def _report_bigrams(lines: DataFrame, output: str) -> DataFrame:
+    counts = snapshot(words.bigram_counts(lines), n_bigrams=total("n"))
+    leaders = write_table(words.most_frequent(counts.rows, 5, "bigram"), f"{output}/top_bigrams")
+    counts.discard()
+    n_bigrams = F.lit(counts.metrics["n_bigrams"]).cast("long")
+    return leaders.agg(n_bigrams.alias("n_bigrams"), F.min_by("bigram", "rank").alias("top_bigram"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.jobs.parallel import run_together
 from tallymill.operators.prices import high_volume_ratio, share_summary, yearly_max_high
 from tallymill.sources.prices import RECORD_COLUMNS, parse_price_records, read_price_lines, read_prices_by_header
 from tallymill.sources.sinks import write_table
@@ -24,6 +25,10 @@ def stock_report(
         typed = parse_price_records(read_price_lines(spark, price_path)).select("symbol", *RECORD_COLUMNS)
     records = write_table(typed, f"{output}/records")
     records.createOrReplaceTempView(view)
-    write_table(high_volume_ratio(records), f"{output}/high_volume_ratio")
-    write_table(yearly_max_high(records), f"{output}/yearly_max_high")
-    return write_table(share_summary(records), f"{output}/summary")
+    summary, *_ = run_together(
+        spark,
+        lambda: write_table(share_summary(records), f"{output}/summary"),
+        lambda: write_table(high_volume_ratio(records), f"{output}/high_volume_ratio"),
+        lambda: write_table(yearly_max_high(records), f"{output}/yearly_max_high"),
+    )
+    return summary

@@ -7,6 +7,7 @@ from tallymill.checkpoints import materialize, snapshot
 from tallymill.functions.aggregates import total
 from tallymill.functions.labels import json_list
 from tallymill.functions.web import is_named_host
+from tallymill.jobs.parallel import run_together
 from tallymill.operators import sessions, sketches, traffic, visits
 from tallymill.operators.ranking import nest_ranking, ranking_line
 from tallymill.sources.access_log import parse_access_log, read_requests
@@ -34,10 +35,13 @@ def traffic_report(spark: SparkSession, log_path: str, output: str) -> DataFrame
     requests = counted.rows.where("is_valid")
     daily = requests.groupBy("host", "day").agg(F.sum("n").alias("n"))
 
-    hosts = write_table(traffic.avg_daily_requests(daily), f"{output}/avg_daily_requests")
-    write_table(traffic.distinct_hosts(hosts), f"{output}/distinct_hosts")
-    write_table(traffic.rank_daily_winners(daily), f"{output}/quietest_daily_winners")
-    write_table(traffic.status_histogram(requests, weight="n"), f"{output}/status_histogram")
+    hosts, *_ = run_together(
+        spark,
+        lambda: write_table(traffic.avg_daily_requests(daily), f"{output}/avg_daily_requests"),
+        lambda: write_table(traffic.distinct_hosts(requests), f"{output}/distinct_hosts"),
+        lambda: write_table(traffic.rank_daily_winners(daily), f"{output}/quietest_daily_winners"),
+        lambda: write_table(traffic.status_histogram(requests, weight="n"), f"{output}/status_histogram"),
+    )
 
     totals = {name: F.lit(value).cast("long") for name, value in counted.metrics.items()}
     summary = (

@@ -13,6 +13,9 @@ from tallymill.operators.skew import lookup
 from tallymill.operators.words import distinctive_words
 from tallymill.sources.text import use_all_cores
 
+# A smaller prior ties each file to one topic before the topics have formed, which tends to merge two of them.
+_PRIOR_WORDS_PER_TOPIC = 2.0
+
 
 def corpus_topics(
     lines: DataFrame,
@@ -46,7 +49,15 @@ def corpus_topics(
         .groupBy("file_name")
         .agg(_sparse_vector(n_terms, entries["term"], entries["n"]).alias("features"))
     )
-    learner = LDA(k=n_topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
+    learner = LDA(
+        k=n_topics,
+        maxIter=iterations,
+        seed=seed,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        docConcentration=[_PRIOR_WORDS_PER_TOPIC],
+        optimizeDocConcentration=False,
+    )
     model = learner.fit(use_all_cores(vectors))
 
     weights = model.transform(vectors).select("file_name", vector_to_array("topicDistribution").alias("weights"))

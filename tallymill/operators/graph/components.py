@@ -1,10 +1,4 @@
-"""Connected and strongly connected components, each named after its smallest id.
-
-An edge counts only if both ends are vertices. Both algorithms run until they are done, and draw their random
-choices from a hash, so that a retried task makes the same ones.
-"""
-
-from functools import reduce
+"""Connected components, each named after its smallest id. An edge counts only if both ends are vertices."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +7,22 @@ from tallymill.checkpoints import Snapshot, snapshot
 from tallymill.functions import ColumnOrName
 from tallymill.operators.graph.degrees import in_degrees
 from tallymill.operators.graph.model import (
-    ENDS,
     Graph,
     NumberedGraph,
     both_directions,
+    find_hubs,
     neighbour_pairs,
     number_graph,
     rename_ends,
 )
 from tallymill.operators.ranking import top_rows
-from tallymill.operators.skew import hot_keys, lookup, repeated_lookup, salted_join
+from tallymill.operators.skew import lookup, salted_join
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """``(id, title, component)``. Vertices share a component if a path joins them, whatever its direction."""
     numbered = number_graph(graph)
-    members = _members(numbered, component_roots(numbered.edges))
+    members = with_roots(numbered, component_roots(numbered.edges))
     return name_components(members).select("id", "title", "component")
 
 
@@ -41,7 +35,7 @@ def component_summary(graph: Graph) -> DataFrame:
     """``(component, n_vertices, n_edges, top_id, top_in_degree, top_title)``, with the most linked vertex."""
     numbered = number_graph(graph)
     edges = snapshot(numbered.edges).rows
-    members = _members(numbered, component_roots(edges))
+    members = with_roots(numbered, component_roots(edges))
     linked = members.join(in_degrees(edges).toDF("v", "in_degree"), "v", "left").fillna(0, ["in_degree"])
     top = F.min_by(F.struct("id", "title"), F.struct(-F.col("in_degree"), "v"))
     return (
@@ -58,27 +52,6 @@ def component_summary(graph: Graph) -> DataFrame:
     )
 
 
-def strong_components(graph: Graph) -> DataFrame:
-    """``(id, component, n_vertices)``. Vertices share a strong component if each can reach the other.
-
-    Each pass shuffles the vertices and finds, for every one, the first that reaches it and the first that it
-    reaches. Where these are the same vertex, a component is complete. An edge whose ends disagree on them lies
-    on no cycle and is dropped, which breaks the rest of the graph into ever smaller parts.
-    """
-    numbered = number_graph(graph)
-    edges = snapshot(numbered.edges.where("src <> dst").distinct())
-    solved = [_no_roots(edges.rows)]
-    while edges.count:
-        firsts = snapshot(_first_ancestor_and_descendant(edges, seed=len(solved))).rows
-        is_solved = F.col("ancestor") == F.col("descendant")
-        solved.append(firsts.where(is_solved).select("v", F.col("ancestor").alias("root")))
-        place = F.struct("v", F.struct("ancestor", "descendant").alias("part"))
-        undecided = rename_ends(edges, firsts.where(~is_solved).select("v", place)).where("src.part = dst.part")
-        edges = edges.replace_with(undecided.select("src.v", "dst.v").toDF(*ENDS))
-    members = _members(numbered, reduce(DataFrame.unionByName, solved))
-    return name_components(members).select("id", "component", "n_vertices")
-
-
 def component_roots(edges: DataFrame) -> DataFrame:
     """``(v, root)`` for each vertex with a neighbour. ``root`` is one vertex that stands for its component.
 
@@ -91,7 +64,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     while pairs.count:
         merges.append(snapshot(_nearby_roots(pairs, seed=len(merges))))
         pairs = pairs.replace_with(neighbour_pairs(rename_ends(pairs, merges[-1].rows)))
-    roots = merges.pop().rows if merges else _no_roots(pairs.rows)
+    roots = merges.pop().rows if merges else pairs.rows.toDF("v", "root")
     for earlier in reversed(merges):
         followed = lookup(earlier, roots.toDF("root", "later_root"), ["root"], "left")
         roots = followed.select("v", F.coalesce("later_root", "root").alias("root"))
@@ -105,57 +78,21 @@ def name_components(members: DataFrame) -> DataFrame:
     return lookup(stored, names, ["root"])
 
 
-def _members(graph: NumberedGraph, roots: DataFrame) -> DataFrame:
+def with_roots(graph: NumberedGraph, roots: DataFrame) -> DataFrame:
+    """The vertices with their ``root``. One that is missing from ``roots`` is its own."""
     return graph.vertices.rows.join(roots, "v", "left").withColumn("root", F.coalesce("root", "v"))
 
 
-def _no_roots(edges: DataFrame) -> DataFrame:
-    return edges.limit(0).toDF("v", "root")
-
-
-def _shuffled(vertex: ColumnOrName, seed: int) -> Column:
+def shuffled(vertex: ColumnOrName, seed: Column | int) -> Column:
+    """A vertex's place in a random order. It comes from a hash, so a retried task draws the same order."""
     return F.xxhash64(F.lit(seed), vertex)
 
 
 def _nearby_roots(pairs: Snapshot, seed: int) -> DataFrame:
     """Send each vertex to the first in shuffled order among itself and its neighbours, and once more from there."""
-    neighbour = F.min_by("dst", _shuffled("dst", seed))
-    first = F.when(_shuffled(neighbour, seed) < _shuffled("src", seed), neighbour).otherwise(F.col("src"))
+    neighbour = F.min_by("dst", shuffled("dst", seed))
+    first = F.when(shuffled(neighbour, seed) < shuffled("src", seed), neighbour).otherwise(F.col("src"))
     steps = both_directions(pairs.rows).groupBy("src").agg(first)
     # Only a vertex with many edges can be the choice of many.
-    hubs = hot_keys(pairs, ["src"]) + hot_keys(pairs, ["dst"])
+    hubs = find_hubs(pairs)
     return salted_join(steps.toDF("v", "via"), steps.toDF("via", "root"), ["via"], hubs).select("v", "root")
-
-
-def _first_ancestor_and_descendant(edges: Snapshot, seed: int) -> DataFrame:
-    """``(v, ancestor, descendant)``: the first vertices in shuffled order that reach ``v`` and that it reaches.
-
-    Both directions spread at once. Besides hearing from its neighbours, a vertex takes over what its current
-    choice has found, which crosses a long path in a logarithmic number of steps.
-    """
-    node = ["is_reversed", "v"]
-    arcs = snapshot(both_directions(edges.rows).withColumnRenamed("src", "v"))
-    changes = F.count_if("is_new")
-
-    def settle(offers: DataFrame) -> DataFrame:
-        first = F.min_by("first", _shuffled("first", seed))
-        return offers.groupBy(node).agg(first.alias("first"), (first != F.max("known")).alias("is_new"))
-
-    def offer(to: str, first: str, known: Column) -> Column:
-        return F.struct(F.col(to).alias("v"), F.col(first).alias("first"), known.alias("known"))
-
-    opening = F.array(offer("v", "v", F.col("v")), offer("dst", "dst", F.col("dst")), offer("dst", "v", F.col("dst")))
-    state = snapshot(settle(arcs.rows.select("is_reversed", F.inline(opening))), changes=changes)
-    with repeated_lookup(arcs, node) as along_arcs:
-        while state.metrics["changes"]:
-            own = state.rows.select(*node, "first", F.col("first").alias("known"))
-            heard = along_arcs(state.rows.where("is_new")).select("is_reversed", F.col("dst").alias("v"), "first")
-            onward = state.rows.select("is_reversed", F.col("v").alias("first"), F.col("first").alias("onward"))
-            jumped = lookup(state, onward, ["is_reversed", "first"]).select(*node, F.col("onward").alias("first"))
-            offers = own.unionByName(heard.unionByName(jumped), allowMissingColumns=True)
-            state = state.replace_with(settle(offers), changes=changes)
-    arcs.discard()
-    return state.rows.groupBy("v").agg(
-        F.max(F.when(~F.col("is_reversed"), F.col("first"))).alias("ancestor"),
-        F.max(F.when(F.col("is_reversed"), F.col("first"))).alias("descendant"),
-    )

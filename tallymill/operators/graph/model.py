@@ -57,21 +57,26 @@ def number_graph(graph: Graph) -> NumberedGraph:
     return NumberedGraph(vertices, rename_ends(whole_edges(graph.edges), vertices.rows.select("id", "v")))
 
 
+def find_hubs(edges: DataFrame | Snapshot) -> list[int]:
+    """The hot keys for a join on either end of the edges."""
+    return hot_keys(edges, ["src"], ["dst"])
+
+
 def rename_ends(edges: DataFrame | Snapshot, names: DataFrame) -> DataFrame:
     """Replace both ends through a two-column table of old and new names, dropping edges with an unknown end."""
-    renamed = rows_of(edges)
+    renamed, hubs = rows_of(edges), find_hubs(edges)
     for end in ENDS:
-        found = salted_join(renamed, names.toDF(end, "_name"), [end], hot_keys(edges, [end]))
+        found = salted_join(renamed, names.toDF(end, "_name"), [end], hubs)
         renamed = found.drop(end).withColumnRenamed("_name", end).select(renamed.columns)
     return renamed
 
 
 def mark_dangling(edges: DataFrame | Snapshot, ids: DataFrame) -> DataFrame:
     """Add ``is_dangling``: whether an end is missing from the distinct values in ``ids.id``."""
-    marked = rows_of(edges)
+    marked, hubs = rows_of(edges), find_hubs(edges)
     for end in ENDS:
         known = ids.select(F.col("id").alias(end), F.lit(True).alias(f"_{end}_known"))
-        marked = salted_join(marked, known, [end], hot_keys(edges, [end]), "left")
+        marked = salted_join(marked, known, [end], hubs, "left")
     is_dangling = F.col("_src_known").isNull() | F.col("_dst_known").isNull()
     return marked.select(*rows_of(edges).columns, is_dangling.alias("is_dangling"))
 

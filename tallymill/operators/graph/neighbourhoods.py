@@ -8,12 +8,13 @@ from tallymill.operators.graph.model import (
     ENDS,
     Graph,
     both_directions,
+    find_hubs,
     neighbour_pairs,
     number_graph,
     rename_ends,
     self_loops,
 )
-from tallymill.operators.skew import hot_keys, lookup, repeated_lookup, salted_join
+from tallymill.operators.skew import lookup, repeated_lookup, salted_join
 
 
 def triangle_counts(graph: Graph) -> DataFrame:
@@ -30,8 +31,8 @@ def triangle_counts(graph: Graph) -> DataFrame:
     pointed = weighed.select(F.least(*ENDS)["v"].alias("src"), F.greatest(*ENDS)["v"].alias("dst"))
     lists = materialize(pointed.groupBy("src").agg(F.collect_list("dst").alias("from_src")))
 
-    hubs = hot_keys(pairs, ["src"]) + hot_keys(pairs, ["dst"])
-    edges = salted_join(lists.withColumn("dst", F.explode("from_src")), lists.toDF("dst", "from_dst"), ["dst"], hubs)
+    edges = lists.withColumn("dst", F.explode("from_src"))
+    edges = salted_join(edges, lists.toDF("dst", "from_dst"), ["dst"], find_hubs(pairs))
     triangles = edges.select(*ENDS, F.explode(F.array_intersect("from_src", "from_dst")).alias("third"))
     corners = triangles.select(F.explode(F.array(*ENDS, "third")).alias("v"))
     counted = corners.groupBy("v").agg(F.count("*").alias("n_triangles"))

@@ -17,25 +17,22 @@ MOVING_MEAN_DAYS = 20
 
 # The price questions in Spark SQL, over a table named stock. They agree with price_answers.
 PRICE_QUESTIONS = f"""
-SELECT peak.symbol AS peak_symbol, peak.trade_date AS peak_date, peak.high_price AS peak_high,
-       mean_close, min_volume, max_volume, n_below_60, high_volume_corr
-FROM (
-    SELECT min_by(struct(symbol, trade_date, high_price),
-                  struct(-high_price, trade_date IS NULL, trade_date, symbol))
-               FILTER (WHERE high_price IS NOT NULL) AS peak,
+WITH peak AS (
+    SELECT struct(symbol AS peak_symbol, trade_date AS peak_date, high_price AS peak_high) FROM stock
+    WHERE high_price IS NOT NULL ORDER BY high_price DESC, trade_date NULLS LAST, symbol LIMIT 1
+),
+paired AS (SELECT *, nvl2(volume, high_price, NULL) AS x, nvl2(high_price, volume, NULL) AS y FROM stock),
+answers AS (
+    SELECT (SELECT * FROM peak) AS peak,
            avg(close_price) AS mean_close,
            min(volume) AS min_volume,
            max(volume) AS max_volume,
            count_if(close_price < {LOW_CLOSE}) AS n_below_60,
-           CASE WHEN min(paired_high) < max(paired_high) AND min(paired_volume) < max(paired_volume)
-                THEN try_divide(covar_pop(paired_high, paired_volume),
-                                stddev_pop(paired_high) * stddev_pop(paired_volume))
-           END AS high_volume_corr
-    FROM (
-        SELECT *, nvl2(volume, high_price, NULL) AS paired_high, nvl2(high_price, volume, NULL) AS paired_volume
-        FROM stock
-    )
+           CASE WHEN min(x) < max(x) AND min(y) < max(y)
+                THEN try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) END AS high_volume_corr
+    FROM paired
 )
+SELECT peak.*, * EXCEPT (peak) FROM answers
 """
 
 

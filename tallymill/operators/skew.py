@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import Snapshot
+from tallymill.functions.aggregates import total
 
 HOT_KEY_ROWS_SETTING = "spark.tallymill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
+# What a row of a broadcast table takes beyond the text of its key.
+BYTES_PER_ENTRY = 40
 
 # A key outside the thousand heaviest holds under a thousandth of the rows, and is joined without a salt.
 _MAX_HOT_KEYS = 1000
@@ -21,16 +24,23 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame | Snapshot, on: Sequence[str]) -> list[int]:
+def fits_broadcast(table: DataFrame, text_key: str, max_bytes: int) -> bool:
+    """Measure whether a narrow table with a text key takes at most ``max_bytes`` as the small side of a join."""
+    return table.agg(total(F.octet_length(text_key) + BYTES_PER_ENTRY)).first()[0] <= max_bytes
+
+
+def hot_keys(rows: DataFrame | Snapshot, *keys: Sequence[str]) -> list[int]:
     """The hashes of the keys with more rows than one task should join, estimated from a sample.
 
-    A snapshot that is too small to hold such a key is not read at all.
+    Each of ``keys`` lists the columns of one join, and a single pass serves them all. A snapshot that is too
+    small to hold a hot key is not read at all.
     """
     if isinstance(rows, Snapshot):
-        return hot_keys(rows.rows, on) if _is_large(rows) else []
+        return hot_keys(rows.rows, *keys) if _is_large(rows) else []
     limit = _hot_key_rows(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sampled = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
+    hashes = F.explode(F.array(*[F.xxhash64(*on) for on in keys]))
+    sampled = rows.sample(fraction, seed=0).select(hashes.alias("key")).groupBy("key").count()
     heaviest = sampled.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
     return [row.key for row in heaviest.collect()]
 

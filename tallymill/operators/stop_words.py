@@ -10,10 +10,9 @@ from tallymill.checkpoints import snapshot
 from tallymill.functions.aggregates import total
 from tallymill.functions.text import join_tokens, tokenize_ascii
 from tallymill.operators.ranking import with_rank
-from tallymill.operators.skew import lookup
+from tallymill.operators.skew import BYTES_PER_ENTRY, fits_broadcast, lookup
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-_BYTES_PER_ENTRY = 40
 _SHORT_WORD_BYTES = 24
 
 
@@ -55,18 +54,20 @@ def remove_stop_words(
     ``stop.word``. The list itself is not cleaned, so an accented stop word matches nothing. A line with nothing
     left stays, as empty text.
     """
-    pieces = lines.select(*keys, tokenize_ascii("line").alias("pieces"))
-    words = pieces.select(*keys, F.posexplode("pieces").alias("place", "word"))
-    kept = _without(words, stop, broadcast_bytes).select(*keys, F.struct("place", "word").alias("kept"))
-    # One further row per line brings back the lines that were emptied, without a join.
-    every_line = pieces.select(*keys, F.size("pieces").alias("n_pieces"))
+    # A null ahead of each line's words is never removed, so an emptied line needs no join to bring it back.
+    words = (
+        lines.select(*keys, F.array_prepend(tokenize_ascii(F.coalesce("line", F.lit(""))), None).alias("pieces"))
+        .select(*keys, (F.size("pieces") - 1).alias("n_words"), "pieces")
+        .select(*keys, "n_words", F.posexplode("pieces").alias("place", "word"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return (
-        kept.unionByName(every_line, allowMissingColumns=True)
+        _without(words, stop, broadcast_bytes)
         .groupBy(*keys)
         .agg(
-            join_tokens(F.sort_array(F.collect_list("kept"))["word"]).alias("cleaned"),
-            F.count("kept").alias("n_kept"),
-            (total("n_pieces") - F.count("kept")).alias("n_removed"),
+            join_tokens(in_order).alias("cleaned"),
+            F.count("word").alias("n_kept"),
+            (F.max("n_words") - F.count("word")).alias("n_removed"),
         )
     )
 
@@ -77,11 +78,10 @@ def _without(words: DataFrame, stop: DataFrame, broadcast_bytes: int) -> DataFra
     The head of a ranked list accounts for most occurrences, so as much of it as fits is still broadcast and
     only the remaining words are shuffled.
     """
-    size = stop.agg(total(F.octet_length("word") + _BYTES_PER_ENTRY)).first()[0]
-    if size <= broadcast_bytes:
+    if fits_broadcast(stop, "word", broadcast_bytes):
         return words.join(F.broadcast(stop.select("word")), "word", "left_anti")
     if "rank" in stop.columns:
-        fitting = broadcast_bytes // (_BYTES_PER_ENTRY + _SHORT_WORD_BYTES)
+        fitting = broadcast_bytes // (BYTES_PER_ENTRY + _SHORT_WORD_BYTES)
         head = stop.where((F.col("rank") <= fitting) & (F.octet_length("word") <= _SHORT_WORD_BYTES))
         words = words.join(F.broadcast(head.select("word").limit(fitting)), "word", "left_anti")
     return lookup(snapshot(words), stop.select("word"), ["word"], "left_anti")

@@ -29,10 +29,11 @@ def word_collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     """
     pairs = snapshot(pair_counts(lines), occurrences=total("n"))
     scored = pairs.rows.where(F.col("n") >= min_count)
+    hot = hot_keys(pairs, ["first_word"], ["second_word"])
     for side in ("first_word", "second_word"):
         totals = pairs.rows.groupBy(side).agg(F.sum("n").cast("double").alias(f"{side}_total"))
         common = totals.where(F.col(f"{side}_total") >= min_count)
-        scored = salted_join(scored, common, [side], hot_keys(pairs, [side]))
+        scored = salted_join(scored, common, [side], hot)
     expected = F.col("first_word_total") * F.col("second_word_total")
     lift = F.col("n") * float(pairs.metrics["occurrences"]) / expected
     return scored.select("first_word", "second_word", "n", lift.alias("lift"))

@@ -7,7 +7,7 @@ from tallymill.checkpoints import scratch_path
 from tallymill.incremental.graph import StoredComponents, StoredGraph
 from tallymill.jobs import graph as jobs
 from tallymill.jobs.ingest import ingest_graph
-from tallymill.operators.graph import centrality, components, degrees, neighbourhoods
+from tallymill.operators.graph import centrality, components, cycles, degrees, neighbourhoods
 from tallymill.operators.ranking import top_rows
 from tallymill.plans.inputs import CRAWL, STORED_GRAPH, crawl, stored_graph
 from tallymill.sources.graph import parse_edge_lines
@@ -302,7 +302,7 @@ LEFT JOIN {_components_sql("vertices", "edges")} earlier USING (id)
 
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with the group of vertices that it both reaches and is reached by."""
-    return components.strong_components(stored_graph(spark, data_dir))
+    return cycles.strong_components(stored_graph(spark, data_dir))
 
 
 def link_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tallymill.checkpoints import materialize
 from tallymill.operators.ranking import with_rank
-from tallymill.operators.skew import hot_keys, salted_join
+from tallymill.operators.skew import fits_broadcast
 
 NUMBERED_LINES = "line_id bigint, file_name string, line string"
 
+# Room for a million splits, which is over 100 TB of text. A longer list is joined through a shuffle.
+_SPLIT_LIST_BYTES = 256 * 1024 * 1024
+
 
 def is_archive(path: str) -> bool:
     """Whether the path names a Parquet table of lines rather than text files."""
@@ -53,10 +56,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     splits = lines.groupBy(split).agg(F.count("*").alias("n"), F.max("position").alias("last_position"))
-    shifts = with_rank(splits, split, running_totals={"last_line_id": "n"}).select(
-        *split, (F.col("last_line_id") - F.col("last_position")).alias("shift")
-    )
-    numbered = salted_join(lines, shifts, split, hot_keys(lines, split))
+    ranked = with_rank(splits, split, running_totals={"last_line_id": "n"})
+    shifts = ranked.select(*split, (F.col("last_line_id") - F.col("last_position")).alias("shift"))
+    if fits_broadcast(shifts, "file_path", _SPLIT_LIST_BYTES):
+        shifts = F.broadcast(shifts)
+    numbered = use_all_cores(lines).join(shifts, split)
     return numbered.select((F.col("position") + F.col("shift")).alias("line_id"), "file_name", "line")
 
 

@@ -1,6 +1,7 @@
 """Read arriving files, start streams, and replay an archive through one."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,9 @@ from tallymill.incremental.table import DeliveryTable, replace_by
 Trigger = Mapping[str, Any] | None
 Start = Callable[[DataFrame, str], StreamingQuery]
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_arriving_tables(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
@@ -69,6 +73,19 @@ def start_appends(
     return _resumable(writer, output, trigger).start(f"{output}/{table}")
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, unless the session names a store of its own."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
+
+
 def replay(archive: DataFrame, start: Start, output: str, position: Column, deliveries: int = 2) -> None:
     """Run a whole archive through a streaming job in the order of ``position``, into a new output folder.
 

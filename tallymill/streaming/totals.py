@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.text import tokenize_words
-from tallymill.incremental.table import DeliveryTable, add_up
+from tallymill.incremental.counts import StoredCounts
+from tallymill.incremental.table import DeliveryTable
 from tallymill.operators.graph.degrees import vertex_degrees
 from tallymill.operators.words import split_words, word_counts
 from tallymill.sources.graph import parse_edges
@@ -17,30 +18,28 @@ def start_word_counts(lines: DataFrame, output: str, trigger: Trigger = None) ->
     """Keep the occurrences of every word, case ignored."""
 
     def apply(batch: DataFrame, delivery: str) -> None:
-        table = DeliveryTable(batch.sparkSession, f"{output}/word_counts")
-        table.upsert(delivery, word_counts(split_words(batch, tokenize_words)), add_up(["word"]))
+        _word_table(batch.sparkSession, output).upsert(delivery, word_counts(split_words(batch, tokenize_words)))
 
     return start_batches(lines.select("line"), output, apply, trigger)
 
 
 def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
     """``(word, n)`` so far."""
-    return DeliveryTable(spark, f"{output}/word_counts").read()
+    return _word_table(spark, output).read()
 
 
 def start_degrees(lines: DataFrame, output: str, trigger: Trigger = None) -> StreamingQuery:
     """Keep the in-degree and out-degree of every id on a valid edge line."""
 
     def apply(batch: DataFrame, delivery: str) -> None:
-        table = DeliveryTable(batch.sparkSession, f"{output}/degrees")
-        table.upsert(delivery, vertex_degrees(parse_edges(batch)), add_up(["id"]))
+        _degree_table(batch.sparkSession, output).upsert(delivery, vertex_degrees(parse_edges(batch)))
 
     return start_batches(lines.select("line"), output, apply, trigger)
 
 
 def read_degrees(spark: SparkSession, output: str) -> DataFrame:
     """``(id, in_degree, out_degree)`` so far."""
-    return DeliveryTable(spark, f"{output}/degrees").read()
+    return _degree_table(spark, output).read()
 
 
 def start_latest_prices(lines: DataFrame, output: str, trigger: Trigger = None) -> StreamingQuery:
@@ -61,3 +60,11 @@ def start_latest_prices(lines: DataFrame, output: str, trigger: Trigger = None)
 def read_latest_prices(spark: SparkSession, output: str) -> DataFrame:
     """``(symbol, trade_date, close_price, volume, peak_high, n_records)`` so far."""
     return DeliveryTable(spark, f"{output}/latest_prices").read()
+
+
+def _word_table(spark: SparkSession, output: str) -> StoredCounts:
+    return StoredCounts(spark, f"{output}/word_counts", ["word"])
+
+
+def _degree_table(spark: SparkSession, output: str) -> StoredCounts:
+    return StoredCounts(spark, f"{output}/degrees", ["id"])

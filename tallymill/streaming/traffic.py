@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.incremental.counts import StoredCounts
 from tallymill.incremental.table import DeliveryTable, add_up, by_period
 from tallymill.jobs.ingest import LOG_PARTITIONS, LOG_SCHEMA, Ingested, sort_log_lines
 from tallymill.operators.traffic import daily_requests, image_hits, top_images_per_year
 from tallymill.operators.visits import host_days
 from tallymill.sources.access_log import parse_requests
-from tallymill.streaming.runner import Trigger, start_appends, start_batches, start_updates
+from tallymill.streaming.runner import Trigger, start_appends, start_batches, start_updates, state_on_disk
 
 FIRST_SERVER_ERROR_STATUS = 500
 
@@ -30,18 +31,17 @@ def read_log_ingest(spark: SparkSession, output: str) -> Ingested:
 
 
 def start_daily_requests(lines: DataFrame, output: str, trigger: Trigger = None) -> StreamingQuery:
-    """Keep the requests per host and date. A batch rewrites only the months that it has requests for."""
+    """Keep the requests per host and date."""
 
     def apply(batch: DataFrame, delivery: str) -> None:
-        table = DeliveryTable(batch.sparkSession, f"{output}/daily_requests", by_period("day"))
-        table.upsert(delivery, daily_requests(parse_requests(batch)), add_up(["host", "day"]))
+        _daily_table(batch.sparkSession, output).upsert(delivery, daily_requests(parse_requests(batch)))
 
     return start_batches(lines.select("line"), output, apply, trigger)
 
 
 def read_daily_requests(spark: SparkSession, output: str) -> DataFrame:
     """``(host, day, n)`` so far."""
-    return DeliveryTable(spark, f"{output}/daily_requests").read()
+    return _daily_table(spark, output).read()
 
 
 def start_error_windows(
@@ -67,9 +67,10 @@ def read_error_windows(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_visits(lines: DataFrame, output: str, trigger: Trigger = None) -> StreamingQuery:
-    """Append each visit, a distinct host and date, once. The state holds one key per visit, so keep it on disk."""
+    """Append each visit, a distinct host and date, once. The state holds a key per visit and is kept on disk."""
     visits = host_days(parse_requests(lines)).withColumns({"year": F.year("day"), "month": F.month("day")})
-    return start_appends(visits, output, "visits", ["year", "month"], trigger)
+    with state_on_disk(lines.sparkSession):
+        return start_appends(visits, output, "visits", ["year", "month"], trigger)
 
 
 def read_visits(spark: SparkSession, output: str) -> DataFrame:
@@ -101,3 +102,7 @@ def start_top_images(lines: DataFrame, output: str, trigger: Trigger = None, k:
 def read_top_images(spark: SparkSession, output: str) -> DataFrame:
     """``(year, rank, image, n)`` as last published."""
     return DeliveryTable(spark, f"{output}/top_images").read()
+
+
+def _daily_table(spark: SparkSession, output: str) -> StoredCounts:
+    return StoredCounts(spark, f"{output}/daily_requests", ["host", "day"])

@@ -4,7 +4,7 @@ from itertools import pairwise
 import pytest
 
 from tallymill import checkpoints
-from tallymill.operators.graph import centrality, components, degrees, neighbourhoods
+from tallymill.operators.graph import centrality, components, cycles, degrees, neighbourhoods
 from tallymill.operators.graph.model import build_graph
 from tallymill.plans.inputs import stored_graph
 from tests import odd_rows
@@ -75,7 +75,7 @@ def test_connected_components(graph, plain):
 
 
 def test_strong_components(graph, plain):
-    assert_same_rows(components.strong_components(graph), plain.strong_components())
+    assert_same_rows(cycles.strong_components(graph), plain.strong_components())
 
 
 def test_pagerank(graph, plain):

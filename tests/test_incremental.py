@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.incremental.backfill import backfill, by_arrival, by_file, cut_deliveries
+from tallymill.incremental.counts import StoredCounts
 from tallymill.incremental.graph import StoredComponents, StoredGraph
 from tallymill.incremental.prices import load_prices, seed_prices
 from tallymill.incremental.table import DeliveryTable, add_up
@@ -36,6 +37,16 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert table.read(["a"]).inputFiles() == untouched
 
 
+def test_small_deliveries_leave_the_bulk_of_stored_counts_alone(spark, tmp_path):
+    stored, levels = StoredCounts(spark, str(tmp_path), ["key"]), []
+    for number in range(1, 7):
+        for _ in range(2):
+            stored.upsert(str(number), counts(common=1, **{f"only{number}": number}))
+        levels.append("".join(DeliveryTable(spark, str(tmp_path)).partitions()))
+        assert_same_rows(stored.read(), [("common", number), *[(f"only{n}", n) for n in range(1, number + 1)]])
+    assert levels == ["0", "1", "01", "2", "02", "12"]
+
+
 def test_a_stopped_write_leaves_the_old_table(spark, tmp_path):
     table = DeliveryTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
