@@ -9,7 +9,7 @@ from tallymill.sources.sinks import write_table
 
 
 def stock_report(
-    spark: SparkSession, price_path: str, output: str, infer_types: bool = False, view: str = "stock"
+    spark: SparkSession, price_path: str, output: str, infer_types: bool = False, view: str = "stock_records"
 ) -> DataFrame:
     """Give each share's peak, mean close, volume range, low closes and correlation of high and volume.
 

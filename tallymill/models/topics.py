@@ -13,7 +13,7 @@ from tallymill.operators.skew import lookup
 from tallymill.operators.words import distinctive_words
 from tallymill.sources.text import use_all_cores
 
-# A smaller prior ties each file to one topic before the topics have formed, which tends to merge two of them.
+# A smaller prior ties each file to one topic before the topics have formed.
 _PRIOR_WORDS_PER_TOPIC = 2.0
 
 
@@ -28,7 +28,7 @@ def corpus_topics(
     """``(file_name, topic, weight, leading_words)`` for every file and topic. A file's weights add up to 1.
 
     Words found in most files, or in only one, say nothing about what files share and are left out. A file with no
-    other words gets equal weights.
+    other words gets equal weights. The fit is a local optimum, so another ``seed`` can part or merge two subjects.
 
     The model holds ``n_topics`` times ``max_terms`` numbers. In a larger vocabulary the most widespread words
     keep a term each in one half of it, and all others are hashed into the other half.

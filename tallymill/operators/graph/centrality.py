@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tallymill.checkpoints import materialize, snapshot
 from tallymill.functions.aggregates import total
 from tallymill.operators.graph.model import Graph, number_graph, self_loops
+from tallymill.operators.graph.spreading import spread_minimum
 from tallymill.operators.sketches import distinct_estimate
 from tallymill.operators.skew import repeated_lookup
 
 # 2^10 registers take about 1 KB per vertex and give a standard error of 3.3%.
 REACH_SKETCH_BITS = 10
-_LEVELS_PER_TABLE = 8
 
 
 def pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -46,27 +46,20 @@ def pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataF
 def hops_to_most_linked(graph: Graph) -> DataFrame:
     """``(id, target, hops)``: the fewest edges from each vertex to the one with the most incoming edges.
 
-    ``hops`` is null where there is no path. The search runs backwards from the target, one level at a time.
+    ``hops`` is null where there is no path. The search runs backwards from the target.
     """
     numbered = number_graph(graph)
     vertices = numbered.vertices.rows
-    links = snapshot(numbered.edges.groupBy("src", F.col("dst").alias("v")).agg(F.count("*").alias("weight")))
-    in_degrees = links.rows.groupBy("v").agg(F.sum("weight").alias("in_degree"))
-    target = snapshot(vertices.join(in_degrees, "v", "left").orderBy(F.desc_nulls_last("in_degree"), "v").limit(1))
+    backlinks = snapshot(numbered.edges.groupBy("dst", "src").count().toDF("v", "dst", "weight"))
+    in_degrees = backlinks.rows.groupBy("v").agg(F.sum("weight").alias("in_degree"))
+    by_in_degree = vertices.join(in_degrees, "v", "left").orderBy(F.desc_nulls_last("in_degree"), "v")
+    target_v, target_id = by_in_degree.select("v", "id").first() or (None, None)
 
-    level, hops = target, 0
-    reached = target.rows.select("v", F.lit(0).alias("hops"))
-    with repeated_lookup(links, ["v"]) as along_links:
-        while level.count:
-            hops += 1
-            sources = along_links(level.rows.select("v")).select(F.col("src").alias("v")).distinct()
-            level = snapshot(sources.join(reached, "v", "left_anti").withColumn("hops", F.lit(hops)))
-            reached = reached.unionByName(level.rows)
-            if hops % _LEVELS_PER_TABLE == 0:
-                reached = materialize(reached)
-    links.discard()
-    target_id = target.rows.select("id").scalar()
-    return vertices.join(reached, "v", "left").select("id", target_id.alias("target"), "hops")
+    start = vertices.select("v", F.when(F.col("v") == target_v, 0).cast("long").alias("value"))
+    distances = spread_minimum(backlinks, start, cost=1)
+    backlinks.discard()
+    target = F.lit(target_id).cast(vertices.schema["id"].dataType)
+    return vertices.join(distances, "v").select("id", target.alias("target"), F.col("value").cast("int").alias("hops"))
 
 
 def approx_vertex_reach(graph: Graph, max_hops: int = 3, bits: int = REACH_SKETCH_BITS) -> DataFrame:

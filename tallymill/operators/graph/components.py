@@ -57,7 +57,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     Each pass merges every vertex into a nearby one and contracts the edges. That shrinks every component by a
     constant factor on average, so even a long chain takes a logarithmic number of passes over ever less data.
-    See Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+    See Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018.
     """
     pairs = snapshot(neighbour_pairs(edges))
     merges = []
@@ -89,10 +89,9 @@ def shuffled(vertex: ColumnOrName, seed: Column | int) -> Column:
 
 
 def _nearby_roots(pairs: Snapshot, seed: int) -> DataFrame:
-    """Send each vertex to the first in shuffled order among itself and its neighbours, and once more from there."""
-    neighbour = F.min_by("dst", shuffled("dst", seed))
-    first = F.when(shuffled(neighbour, seed) < shuffled("src", seed), neighbour).otherwise(F.col("src"))
-    steps = both_directions(pairs.rows).groupBy("src").agg(first)
-    # Only a vertex with many edges can be the choice of many.
-    hubs = find_hubs(pairs)
-    return salted_join(steps.toDF("v", "via"), steps.toDF("via", "root"), ["via"], hubs).select("v", "root")
+    """``(v, root)``: for each vertex, the first in shuffled order among those within two edges of it."""
+    first = F.min_by("root", shuffled("root", seed))
+    first_or_itself = F.when(shuffled(first, seed) < shuffled("v", seed), first).otherwise(F.col("v"))
+    arcs = both_directions(pairs.rows).select("src", "dst")
+    adjacent = arcs.toDF("v", "root").groupBy("v").agg(first_or_itself).toDF("dst", "root")
+    return salted_join(arcs, adjacent, ["dst"], find_hubs(pairs)).groupBy("src").agg(first).toDF("v", "root")

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from tallymill.checkpoints import Snapshot, materialize, snapshot
 from tallymill.operators.graph.components import name_components, shuffled, with_roots
 from tallymill.operators.graph.model import ENDS, Graph, both_directions, number_graph, rename_ends
-from tallymill.operators.skew import lookup, repeated_lookup
+from tallymill.operators.graph.spreading import spread_minimum
 
 _MAX_ORDERS_PER_PASS = 16
-_NODE = ["search", "v"]
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -41,39 +40,23 @@ def _order() -> Column:
 
 
 def _run_searches(edges: Snapshot, orders: range) -> DataFrame:
-    """``(search, v, first)``: the first vertex with a path to ``v``, which may be ``v`` itself.
-
-    Besides hearing from its predecessors, a vertex takes over what its current choice has found. That lets news
-    travel down a long path in ever larger strides.
-    """
+    """``(search, v, first)``: the first vertex with a path to ``v``, which may be ``v`` itself."""
     arcs = snapshot(
         both_directions(edges.rows)
         .withColumn("order", F.explode(F.lit(list(orders))))
         .select(2 * F.col("order") + F.col("is_reversed").cast("int"), *ENDS)
-        .toDF(*_NODE, "dst")
+        .toDF("search", "v", "dst")
     )
-    themselves = arcs.rows.select("search", F.explode(F.array("v", "dst")).alias("v")).withColumn("first", F.col("v"))
-    changes = F.count_if("is_new")
-    state = snapshot(_best_offers(themselves, arcs.rows.select("search", "dst", "v")), changes=changes)
-    with repeated_lookup(arcs, _NODE) as along_arcs:
-        while state.metrics["changes"]:
-            heard = along_arcs(state.rows.where("is_new")).select("search", "dst", "first")
-            choices = state.rows.select(*_NODE, "first").toDF("search", "first", "onward")
-            taken_over = lookup(state, choices, ["search", "first"]).select(*_NODE, "onward")
-            state = state.replace_with(_best_offers(state.rows, heard.union(taken_over)), changes=changes)
-    arcs.discard()
-    return state.rows
-
-
-def _best_offers(state: DataFrame, offers: DataFrame) -> DataFrame:
-    """``(search, v, first, is_new)``: the earliest of each vertex's choice and the vertices offered to it."""
-    held = state.select(*_NODE, "first", F.col("first").alias("held"))
-    first = F.min_by("first", shuffled("first", _order()))
-    return (
-        held.unionByName(offers.toDF(*_NODE, "first"), allowMissingColumns=True)
-        .groupBy(_NODE)
-        .agg(first.alias("first"), (first != F.max("held")).alias("is_new"))
+    vertices = arcs.rows.select("search", F.explode(F.array("v", "dst")).alias("v")).distinct()
+    found = spread_minimum(
+        arcs,
+        vertices.withColumn("value", F.col("v")),
+        layer=["search"],
+        order_by=shuffled("value", _order()),
+        values_are_ancestors=True,
     )
+    arcs.discard()
+    return found.withColumnRenamed("value", "first")
 
 
 def _verdicts(found: DataFrame) -> DataFrame:

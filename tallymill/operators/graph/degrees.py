@@ -42,7 +42,7 @@ def top_in_degree(degrees: DataFrame, k: int = 10) -> DataFrame:
 
 def lookup_vertices(vertices: DataFrame, ranked: DataFrame, k: int = 10) -> DataFrame:
     """The vertex rows of the ids in the first ``k`` ranks. Only those ids are broadcast."""
-    leaders = ranked.where(F.col("rank") <= k).select("id")
+    leaders = ranked.where(F.col("rank") <= k).select("id").limit(k)
     return vertices.join(F.broadcast(leaders), "id", "left_semi")
 
 

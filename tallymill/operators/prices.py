@@ -15,26 +15,37 @@ from tallymill.operators.tabular import peak_row, run_sql, side_by_side, with_ra
 LOW_CLOSE = 60
 MOVING_MEAN_DAYS = 20
 
-# The price questions in Spark SQL, over a table named stock. They agree with price_answers.
+_SERIES_MEASURES = f"""
+    avg(close_price) AS mean_close,
+    min(volume) AS min_volume,
+    max(volume) AS max_volume,
+    count_if(close_price < {LOW_CLOSE}) AS n_below_60,
+    CASE WHEN min(high_price) FILTER (WHERE volume IS NOT NULL) < max(high_price) FILTER (WHERE volume IS NOT NULL)
+          AND min(volume) FILTER (WHERE high_price IS NOT NULL) < max(volume) FILTER (WHERE high_price IS NOT NULL)
+         THEN try_divide(regr_sxy(volume, high_price),
+                         sqrt(regr_sxx(volume, high_price) * regr_syy(volume, high_price)))
+    END AS high_volume_corr
+"""
+
+# What price_answers computes, in Spark SQL over a table named stock.
 PRICE_QUESTIONS = f"""
 WITH peak AS (
     SELECT struct(symbol AS peak_symbol, trade_date AS peak_date, high_price AS peak_high) FROM stock
     WHERE high_price IS NOT NULL ORDER BY high_price DESC, trade_date NULLS LAST, symbol LIMIT 1
 ),
-paired AS (SELECT *, nvl2(volume, high_price, NULL) AS x, nvl2(high_price, volume, NULL) AS y FROM stock),
-answers AS (
-    SELECT (SELECT * FROM peak) AS peak,
-           avg(close_price) AS mean_close,
-           min(volume) AS min_volume,
-           max(volume) AS max_volume,
-           count_if(close_price < {LOW_CLOSE}) AS n_below_60,
-           CASE WHEN min(x) < max(x) AND min(y) < max(y)
-                THEN try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) END AS high_volume_corr
-    FROM paired
-)
+answers AS (SELECT (SELECT * FROM peak) AS peak, {_SERIES_MEASURES} FROM stock)
 SELECT peak.*, * EXCEPT (peak) FROM answers
 """
 
+# What share_summary computes, in Spark SQL over a table named stock_records.
+SHARE_QUESTIONS = f"""
+SELECT symbol, count(*) AS n_records,
+    min_by(trade_date, struct(-high_price, trade_date IS NULL, trade_date))
+        FILTER (WHERE high_price IS NOT NULL) AS peak_date,
+    max(high_price) AS peak_high, {_SERIES_MEASURES}
+FROM stock_records GROUP BY symbol
+"""
+
 
 def high_volume_ratio(prices: DataFrame) -> DataFrame:
     """``(symbol, trade_date, high_price, volume, hv)`` for every row. ``hv`` is null for a zero volume."""

@@ -64,7 +64,8 @@ def daily_request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "export")
     daily = daily_requests(spark, data_dir).withColumn("month", F.month("day"))
     write_by_month(daily, output, F.concat_ws(" ", "day", "host"), "n")
-    return spark.read.schema("line string, month string").text(output).select("line", F.col("month").cast("int"))
+    folder_month = F.regexp_extract("_metadata.file_path", r"/month=(\d+)/[^/]*$", 1).cast("int")
+    return spark.read.text(output).select(F.col("value").alias("line"), folder_month.alias("month"))
 
 
 DAILY_REQUEST_LINES_SQL = f"""

@@ -22,6 +22,7 @@ def handle_malformed(parsed: DataFrame, mode: str = "drop") -> DataFrame:
     if mode == "drop":
         return parsed.where("is_valid")
     if mode == "fail":
-        refusal = F.raise_error(F.concat(F.lit("Invalid line: "), F.coalesce("line", F.lit("null"))))
+        # Spark moves no later filter ahead of one that names the partition, so none can hide an invalid line.
+        refusal = F.raise_error(F.format_string("Invalid line in partition %d: %s", F.spark_partition_id(), "line"))
         return parsed.where(F.when(F.col("is_valid"), True).otherwise(refusal.isNotNull()))
     raise ValueError(f"mode must be 'keep', 'drop' or 'fail', not {mode!r}")

@@ -1,13 +1,14 @@
 import os
 import time
+from contextlib import ExitStack
 
 import pytest
 from hypothesis import HealthCheck, settings
 
-from tallymill.operators.skew import HOT_KEY_ROWS_SETTING
 from tallymill.session import build_session
 from tests import odd_rows
 from tests.builders import write_tables
+from tests.conditions import AS_IF_LARGE, session_settings
 
 settings.register_profile(
     "spark", max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -58,23 +59,11 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as undo:
+        yield lambda name, value: undo.enter_context(session_settings(spark, {name: value}))
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Make a few rows take the paths of a large input: salted keys, shuffled joins and many partitions."""
-    configure(HOT_KEY_ROWS_SETTING, 5)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def as_if_large(spark):
+    with session_settings(spark, AS_IF_LARGE):
+        yield

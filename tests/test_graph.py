@@ -1,5 +1,6 @@
 import random
 from itertools import pairwise
+from unittest import mock
 
 import pytest
 
@@ -39,6 +40,19 @@ def plain(graph):
     return PlainGraph(column(graph.vertices, "id"), graph.edges.collect())
 
 
+@pytest.fixture
+def chain(spark):
+    """5000 numeric ids, each linking to the one before."""
+    return build_graph(spark.range(5000), spark.range(4999).selectExpr("id + 1 AS src", "id AS dst"))
+
+
+@pytest.fixture
+def snapshots():
+    """Counts the intermediate results that are written, which is one for each step of an algorithm."""
+    with mock.patch.object(checkpoints, "scratch_path", wraps=checkpoints.scratch_path) as counted:
+        yield counted
+
+
 def test_a_graph_needs_its_key_columns():
     vertices, edges = frame([], "id string"), frame([], "src string, dst string")
     assert build_graph(vertices, edges).vertices.columns == ["id", "title"]
@@ -61,13 +75,20 @@ def test_an_unknown_id_does_not_join_components():
     assert [(row.id, row.component) for row in listed.collect()] == list(zip("74561", "74441"))
 
 
-def test_a_long_chain_of_numeric_ids_takes_few_passes(spark, monkeypatch):
-    written = []
-    scratch_path = checkpoints.scratch_path
-    monkeypatch.setattr(checkpoints, "scratch_path", lambda *args: written.append(args) or scratch_path(*args))
-    chain = build_graph(spark.range(5000), spark.range(4999).selectExpr("id + 1 AS src", "id AS dst"))
+def test_a_long_chain_is_one_component_after_few_steps(chain, snapshots):
     assert set(column(components.connected_components(chain), "component")) == {0}
-    assert len(written) < 40
+    assert snapshots.call_count < 40
+
+
+def test_hops_along_a_long_chain_take_few_steps(chain, snapshots):
+    assert_same_rows(centrality.hops_to_most_linked(chain), [(vertex, 0, vertex) for vertex in range(5000)])
+    assert snapshots.call_count < 20
+
+
+def test_a_long_ring_is_one_strong_component_after_few_steps(chain, snapshots):
+    ring = build_graph(chain.vertices, chain.edges.union(frame([(0, 4999)], "src long, dst long")))
+    assert_same_rows(cycles.strong_components(ring), [(vertex, 0, 5000) for vertex in range(5000)])
+    assert snapshots.call_count < 25
 
 
 def test_connected_components(graph, plain):

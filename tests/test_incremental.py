@@ -14,7 +14,7 @@ from tallymill.plans.catalog import duckdb_sql
 from tallymill.sources.tables import SCHEMAS, read_table
 from tests.builders import at, column, frame, graph_of, log_line, numbered
 from tests.comparison import assert_same_rows, sql_rows
-from tests.faults import Stopped, stop_before_commit
+from tests.conditions import Stopped, stop_before_commit
 
 LOADS = {
     "host_totals_upsert": ("access_log", load_host_totals, by_arrival, "host n_requests active_days first_ts last_ts"),

@@ -6,7 +6,7 @@ import pytest
 
 from tallymill import cli
 from tallymill.jobs import corpus, graph, ingest, prices, traffic
-from tallymill.operators.prices import PRICE_QUESTIONS
+from tallymill.operators.prices import SHARE_QUESTIONS
 from tallymill.plans.catalog import duckdb_sql
 from tests.builders import column, text_in, write_text
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
@@ -97,7 +97,7 @@ def test_stock_report(spark, tmp_path, output, infer_types):
     path = write_text(tmp_path / "ACME-1.csv", [*PRICE_FILE, PRICE_FILE[0], "n/a"])
     [summary] = prices.stock_report(spark, path, str(output), infer_types).collect()
     assert summary[:-1] == ("ACME", 4, date(2019, 12, 31), 62.0, 59.5, 0, 300, 2)
-    assert spark.sql(PRICE_QUESTIONS).first()[1:] == (*summary[2:-1], pytest.approx(summary.high_volume_corr))
+    assert_same_rows(spark.sql(SHARE_QUESTIONS), [summary])
     assert set(column(spark.read.parquet(str(output / "high_volume_ratio")), "hv")) == {0.6, 0.31, None, 58 / 300}
     assert_same_rows(spark.read.parquet(str(output / "yearly_max_high")), [("ACME", 2019, 62.0), ("ACME", 2020, 62.0)])
 

@@ -52,6 +52,7 @@ def test_all_price_answers_agree_with_spark_sql(spark, request, data):
     in_sql, without_sql = prices.price_answers_in_sql(stored), prices.price_answers(stored)
     assert in_sql.dtypes == without_sql.dtypes
     assert_same_rows(in_sql, without_sql)
+    assert_same_rows(tabular.run_sql(spark, prices.SHARE_QUESTIONS, stock_records=stored), prices.share_summary(stored))
 
 
 @pytest.mark.parametrize(

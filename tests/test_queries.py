@@ -1,27 +1,34 @@
-"""Every ready-made query that SQL can state must agree with DuckDB."""
+"""Every ready-made query that SQL can state must agree with DuckDB: on stored tables, odd rows and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallymill.plans.catalog import QUERIES, duckdb_sql
 from tests.comparison import assert_matches_sql
+from tests.conditions import AS_IF_LARGE, session_settings
 
 WITH_SQL = [name for name in QUERIES if duckdb_sql(name)]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_agrees_with_sql(spark, medium_data, name):
-    assert_matches_sql(QUERIES[name](spark, medium_data), medium_data, duckdb_sql(name))
+@pytest.fixture(scope="module", params=["medium_data", "odd_data", "empty_data"])
+def comparisons(spark, request):
+    """The outcome for each selected query. Small queries mostly wait for their stages, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, duckdb_sql(name))
+
+    with session_settings(spark, AS_IF_LARGE if request.param == "odd_data" else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_agrees_with_sql_on_odd_rows(spark, odd_data, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, odd_data), odd_data, duckdb_sql(name))
+def test_agrees_with_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_handles_empty_tables(spark, empty_data, name):
-    result = QUERIES[name](spark, empty_data)
-    if name in WITH_SQL:
-        assert_matches_sql(result, empty_data, duckdb_sql(name))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+def test_other_queries_give_no_rows_for_empty_tables(spark, empty_data, name):
+    assert QUERIES[name](spark, empty_data).collect() == []

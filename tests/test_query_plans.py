@@ -18,9 +18,10 @@ def whole_plans(configure):
 
 
 def plan_of(rows) -> str:
+    """The physical plan, without the step that deals out an input only because it is too small to split."""
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
-    return printed.getvalue()
+    return re.sub(r".*Exchange hashpartitioning\(_nondeterministic.*\n", "", printed.getvalue())
 
 
 @pytest.mark.parametrize("name", ["request_table", "image_hits", "traffic_rollup", "host_sessions", "top_failing_urls"])

@@ -11,8 +11,8 @@ from tallymill.streaming import sessions, totals, traffic
 from tallymill.streaming.runner import read_arriving_tables, read_arriving_text
 from tests.builders import at, column, frame, log_line, write_text
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.conditions import stop_before_commit
 from tests.examples import LOG
-from tests.faults import stop_before_commit
 
 
 def read_requests(spark, output):
