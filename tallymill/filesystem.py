@@ -9,8 +9,7 @@ class HadoopPath:
     """A path on the local disk, HDFS or an object store, resolved with the session's configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -41,8 +40,13 @@ class HadoopPath:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+        self._rename(draft, self._path)
+
+    def move_to(self, path: str) -> None:
+        """Give the file or folder a path that is not in use."""
+        target = self._path_class(path)
+        self._fs.mkdirs(self._fs.makeQualified(target).getParent())
+        self._rename(self._path, target)
 
     def create_temporary_folder(self) -> None:
         """Create a new folder that is removed when the application ends."""
@@ -54,5 +58,11 @@ class HadoopPath:
     def delete(self) -> None:
         self._fs.delete(self._path, True)
 
+    def _rename(self, source, target) -> None:
+        if self._fs.exists(target):
+            raise FileExistsError(target.toString())
+        if not self._fs.rename(source, target):
+            raise OSError(f"Could not rename {source.toString()} to {target.toString()}")
+
     def _entries(self, pattern: str):
         return self._fs.globStatus(self._path_class(self._path, pattern)) or []

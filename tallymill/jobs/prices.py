@@ -22,7 +22,8 @@ def stock_report(
     if infer_types:
         typed = read_prices_by_header(spark, price_path)
     else:
-        typed = parse_price_records(read_price_lines(spark, price_path)).select("symbol", *RECORD_COLUMNS)
+        lines = read_price_lines(spark, price_path, numbered=False)
+        typed = parse_price_records(lines).select("symbol", *RECORD_COLUMNS)
     records = write_table(typed, f"{output}/records")
     records.createOrReplaceTempView(view)
     summary, *_ = run_together(

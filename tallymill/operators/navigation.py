@@ -15,7 +15,7 @@ from tallymill.functions import ColumnOrName
 from tallymill.functions.aggregates import total
 from tallymill.functions.web import viewed_page
 from tallymill.operators.sessions import SESSION_GAP_S, number_sessions, time_slot
-from tallymill.operators.skew import hot_keys, lookup
+from tallymill.operators.skew import hot_keys, is_hot, lookup
 
 _RUN_COLUMNS = ["host", "session_start", "session_end", "n_views", "first_view", "last_view"]
 _BURST_BITS = 16
@@ -53,7 +53,7 @@ def page_transitions(log: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """
     requests = snapshot(_page_requests(log))
     runs = _single_runs(requests.rows)
-    is_busy = F.xxhash64("host").isin(hot_keys(requests, ["host"]))
+    is_busy = is_hot(["host"], hot_keys(requests, ["host"]))
     burst = [F.unix_micros("session_start"), F.shiftright("first_view.line_id", _BURST_BITS)]
     thinned = runs.where(~is_busy).unionByName(_merge_runs(runs.where(is_busy), burst))
     moves = (

@@ -4,8 +4,10 @@ The rows of a hot key are dealt over many tasks by a salt, and the matching row
 each of them. Which keys count as hot affects only the balance, never the result.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,33 +23,42 @@ BYTES_PER_ENTRY = 40
 # A key outside the thousand heaviest holds under a thousandth of the rows, and is joined without a salt.
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+# Several salts for each task's worth of rows even out the collisions of hash partitioning.
+_SALTS_PER_TASK = 4
 _SALT = "_salt"
 
+# The hash of each hot key, and the number of salts that it gets.
+HotKeys = Mapping[int, int]
+
 
 def fits_broadcast(table: DataFrame, text_key: str, max_bytes: int) -> bool:
     """Measure whether a narrow table with a text key takes at most ``max_bytes`` as the small side of a join."""
     return table.agg(total(F.octet_length(text_key) + BYTES_PER_ENTRY)).first()[0] <= max_bytes
 
 
-def hot_keys(rows: DataFrame | Snapshot, *keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys with more rows than one task should join, estimated from a sample.
+def hot_keys(rows: DataFrame | Snapshot, *keys: Sequence[str]) -> HotKeys:
+    """The keys with more rows than one task should join, estimated from a sample.
 
     Each of ``keys`` lists the columns of one join, and a single pass serves them all. A snapshot that is too
     small to hold a hot key is not read at all.
     """
     if isinstance(rows, Snapshot):
-        return hot_keys(rows.rows, *keys) if _is_large(rows) else []
+        return hot_keys(rows.rows, *keys) if _is_large(rows) else {}
     limit = _hot_key_rows(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     hashes = F.explode(F.array(*[F.xxhash64(*on) for on in keys]))
     sampled = rows.sample(fraction, seed=0).select(hashes.alias("key")).groupBy("key").count()
     heaviest = sampled.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [row.key for row in heaviest.collect()]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {key: _SALTS_PER_TASK * min(math.ceil(n / (limit * fraction)), tasks) for key, n in heaviest.collect()}
+
 
+def is_hot(on: Sequence[str], hot: HotKeys) -> Column:
+    """Whether a row's key is one of those found by :func:`hot_keys`."""
+    return F.xxhash64(*on).isin(list(hot))
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence[int], how: str = "inner"
-) -> DataFrame:
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, spreading the keys found by :func:`hot_keys`.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The keys need the same types on both sides.
@@ -91,22 +102,19 @@ def _is_large(stored: Snapshot) -> bool:
     return stored.count > _hot_key_rows(stored.rows)
 
 
-def _salt_count(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> Column:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Several salts per task even out the collisions of hash partitioning.
-    return F.when(F.xxhash64(*on).isin(list(hot)), 4 * tasks).otherwise(1)
+def _salt_count(on: Sequence[str], hot: HotKeys) -> Column:
+    salts = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
+    return F.when(is_hot(on, hot), salts[F.xxhash64(*on)]).otherwise(1)
 
 
-def _with_salt(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> DataFrame:
+def _with_salt(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
     # Unlike a random number, this salt is the same when a task is retried. The partition id parts equal rows.
     scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return rows.withColumn(_SALT, F.pmod(scatter, _salt_count(rows, on, hot)).cast("int"))
+    return rows.withColumn(_SALT, F.pmod(scatter, _salt_count(on, hot)).cast("int"))
 
 
-def _join_salted(
-    salted: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence[int], how: str
-) -> DataFrame:
+def _join_salted(salted: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, how: str) -> DataFrame:
     if any(salted.schema[key].dataType != table.schema[key].dataType for key in on):
         raise TypeError(f"The keys {list(on)} must have the same types on both sides of a salted join.")
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), _salt_count(salted, on, hot) - 1)))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), _salt_count(on, hot) - 1)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)

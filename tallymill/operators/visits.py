@@ -9,8 +9,8 @@ from tallymill.functions.times import calendar_parts
 
 
 def host_days(log: DataFrame) -> DataFrame:
-    """``(host, day)``: one row per visit, in a batch or a stream."""
-    return log.select("host", F.to_date("ts").alias("day")).dropDuplicates()
+    """``(host, day)``: one row per visit."""
+    return log.select("host", F.to_date("ts").alias("day")).distinct()
 
 
 def host_weekdays(log: DataFrame) -> DataFrame:

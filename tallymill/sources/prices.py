@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions import ColumnOrName
 from tallymill.sources.tables import SCHEMAS
-from tallymill.sources.text import is_archive, read_numbered_lines, use_all_cores
+from tallymill.sources.text import is_archive, read_file_lines, read_numbered_lines, use_all_cores
 from tallymill.sources.validation import handle_malformed, match_once
 
 # The fields of a price file in order: header name, then the column and type that it is read into.
@@ -37,12 +37,15 @@ def symbol_of_file(file_name: ColumnOrName) -> Column:
     return F.regexp_replace(file_name, r"(?i)(?:-\d+)?\.csv(?:\.\w+)?\z", "")
 
 
-def read_price_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_id, file_name, symbol, line)`` from price files or from an archive of their lines."""
+def read_price_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """``(line_id, file_name, symbol, line)`` from price files or from an archive of their lines.
+
+    Without ``numbered``, files are read in one pass and get no ``line_id``.
+    """
     if is_archive(path):
         return use_all_cores(spark.read.schema(SCHEMAS["stock_csv_lines"]).parquet(path))
-    lines = read_numbered_lines(spark, path)
-    return lines.select("line_id", "file_name", symbol_of_file("file_name").alias("symbol"), "line")
+    lines = read_numbered_lines(spark, path) if numbered else read_file_lines(spark, path)
+    return lines.withColumn("symbol", symbol_of_file("file_name"))
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Writers. Each output is a folder of part files; sorted rows keep their order across the part names.
 
-A writer replaces its own earlier output, so that a job can be rerun, but refuses a folder that holds anything
-else. It tells the two apart by a hidden marker file that it leaves beside the folder.
+A rerun replaces the earlier output, but only once the new one is complete, and deletes nothing: the earlier output
+is kept under ``_superseded`` beside it. A folder that was not written here is refused. A hidden marker file beside
+each output tells the two apart.
 """
 
 import posixpath
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.filesystem import HadoopPath
@@ -17,13 +20,13 @@ from tallymill.functions.labels import json_text
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    _replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
+    _publish(rows.sparkSession, path, rows.write.partitionBy(*partition_by).parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def write_lines(rows: DataFrame, path: str, line: ColumnOrName = "line") -> None:
     """Write one line of text per row."""
-    _replacing_writer(rows.select(line), path).text(path)
+    _publish(rows.sparkSession, path, rows.select(line).write.text)
 
 
 def write_word_counts(counts: DataFrame, path: str) -> None:
@@ -46,7 +49,7 @@ def write_by_month(
 ) -> None:
     """Write key, tab, value lines into one ``month=N`` folder for each month of the year."""
     lines = rows.select(_key_value_line(key, value).alias("line"), month)
-    _replacing_writer(lines, path).partitionBy(month).text(path)
+    _publish(rows.sparkSession, path, lines.write.partitionBy(month).text)
 
 
 def append_lines(
@@ -66,12 +69,19 @@ def _key_value_line(key: ColumnOrName, value: ColumnOrName) -> Column:
     return F.concat_ws("\t", *[F.coalesce(as_column(side).cast("string"), F.lit("")) for side in (key, value)])
 
 
-def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+def _publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     parent, name = posixpath.split(path.rstrip("/"))
-    marker = HadoopPath(rows.sparkSession, posixpath.join(parent, f".{name}.tallymill"))
-    if marker.exists():
-        return rows.write.mode("overwrite")
-    if HadoopPath(rows.sparkSession, path).exists():
-        raise FileExistsError(f"{path} exists and is not an earlier output, so it is left alone.")
-    marker.publish_text(f"The folder {name} is job output. A rerun replaces it.\n")
-    return rows.write
+    output, marker = HadoopPath(spark, path), HadoopPath(spark, posixpath.join(parent, f".{name}.tallymill"))
+    if not marker.exists():
+        if output.exists():
+            raise FileExistsError(f"{path} exists and is not an earlier output, so it is left alone.")
+        marker.publish_text(f"The folder {name} is job output. A rerun replaces it.\n")
+    if not output.exists():
+        write(path)
+        return
+    rerun = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = posixpath.join(parent, f"_draft-{rerun}")
+    write(draft)
+    output.move_to(posixpath.join(parent, "_superseded", rerun))
+    HadoopPath(spark, draft).move_to(path)
+    spark.catalog.refreshByPath(path)

@@ -1,6 +1,6 @@
 """Readers for line-oriented text.
 
-A path names a text file, a folder of them or a glob. A path that ends in ``.parquet`` names an archive of such
+A path names a text file, a folder tree of them or a glob. A path that ends in ``.parquet`` names an archive of such
 files instead: a table with one row per line.
 """
 
@@ -35,7 +35,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line)``, in no particular order."""
     if is_archive(path):
         return use_all_cores(spark.read.schema("line string").parquet(path))
-    return use_all_cores(spark.read.text(path).toDF("line"))
+    return read_file_lines(spark, path).select("line")
+
+
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line)`` from text files, in no particular order."""
+    return use_all_cores(_text_files(spark, path).select("_metadata.file_name", F.col("value").alias("line")))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +54,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     # Positions are consecutive within a split, so it is enough to sort the splits instead of the lines.
     split = ["file_path", "file_block_start"]
     lines = materialize(
-        spark.read.text(path).select(
+        _text_files(spark, path).select(
             *[f"_metadata.{field}" for field in (*split, "file_name")],
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
@@ -67,4 +72,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_key_values(spark: SparkSession, path: str) -> DataFrame:
     """``(key, value)`` from lines cut at their first tab. The value is null on a line without one."""
     parts = F.split("value", "\t", 2)
-    return spark.read.text(path).select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
+    return _text_files(spark, path).select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
+
+
+def _text_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True)

@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from tallymill.checkpoints import scratch_path, snapshot
 from tallymill.incremental.backfill import cut_deliveries
-from tallymill.incremental.table import DeliveryTable, replace_by
 
 # The keyword arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, Any] | None
+Apply = Callable[[DataFrame, str], None]
 Start = Callable[[DataFrame, str], StreamingQuery]
 
+# Small row groups let several tasks share the parsing of one file.
+_INBOX_ROW_GROUP_BYTES = 2 * 1024 * 1024
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -37,32 +39,23 @@ def read_arriving_text(spark: SparkSession, inbox: str, files_per_batch: int | N
     )
 
 
-def start_batches(
-    lines: DataFrame, output: str, apply: Callable[[DataFrame, str], None], trigger: Trigger = None
-) -> StreamingQuery:
-    """Call ``apply(batch, delivery name)`` for each micro-batch. A batch that is retried keeps its name."""
+def start_batches(lines: DataFrame, output: str, apply: Apply, trigger: Trigger = None) -> StreamingQuery:
+    """Call ``apply(rows, delivery name)`` for each micro-batch. A batch that is retried keeps its name."""
     writer = lines.writeStream.foreachBatch(lambda batch, number: apply(batch, _delivery_name(number)))
     return _resumable(writer, output, trigger).start()
 
 
-def start_updates(
-    aggregate: DataFrame,
-    output: str,
-    table: str,
-    keys: Sequence[str],
-    partition: Column | None = None,
-    trigger: Trigger = None,
-) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregate into the table ``output/table``."""
+def start_updates(aggregate: DataFrame, output: str, apply: Apply, trigger: Trigger = None) -> StreamingQuery:
+    """Like :func:`start_batches`, with the rows of a streaming aggregate that each micro-batch has changed."""
 
-    def upsert(changes: DataFrame, number: int) -> None:
+    def apply_computed(changes: DataFrame, number: int) -> None:
         # Spark saves the aggregate's state only if the batch is computed, even when the table already has it.
         held = snapshot(changes)
-        target = DeliveryTable(changes.sparkSession, f"{output}/{table}", partition)
-        target.upsert(_delivery_name(number), held.rows, replace_by(keys))
+        apply(held.rows, _delivery_name(number))
         held.discard()
 
-    return _resumable(aggregate.writeStream.outputMode("update").foreachBatch(upsert), output, trigger).start()
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(apply_computed)
+    return _resumable(writer, output, trigger).start()
 
 
 def start_appends(
@@ -94,7 +87,7 @@ def replay(archive: DataFrame, start: Start, output: str, position: Column, deli
     spark = archive.sparkSession
     inbox = scratch_path(spark, "inbox")
     for delivered in cut_deliveries(archive, position, deliveries):
-        delivered.write.mode("append").parquet(inbox)
+        delivered.write.mode("append").option("parquet.block.size", _INBOX_ROW_GROUP_BYTES).parquet(inbox)
         start(read_arriving_tables(spark, inbox, archive.schema), output).awaitTermination()
 
 

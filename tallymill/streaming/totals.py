@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.text import tokenize_words
 from tallymill.incremental.counts import StoredCounts
-from tallymill.incremental.table import DeliveryTable
+from tallymill.incremental.table import DeliveryTable, replace_by
 from tallymill.operators.graph.degrees import vertex_degrees
 from tallymill.operators.words import split_words, word_counts
 from tallymill.sources.graph import parse_edges
@@ -54,7 +54,11 @@ def start_latest_prices(lines: DataFrame, output: str, trigger: Trigger = None)
         F.max("high_price").alias("peak_high"),
         F.count("*").alias("n_records"),
     )
-    return start_updates(shares, output, "latest_prices", ["symbol"], trigger=trigger)
+
+    def apply(changed: DataFrame, delivery: str) -> None:
+        DeliveryTable(changed.sparkSession, f"{output}/latest_prices").upsert(delivery, changed, replace_by(["symbol"]))
+
+    return start_updates(shares, output, apply, trigger)
 
 
 def read_latest_prices(spark: SparkSession, output: str) -> DataFrame:

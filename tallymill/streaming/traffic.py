@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.incremental.counts import StoredCounts
-from tallymill.incremental.table import DeliveryTable, add_up, by_period
+from tallymill.incremental.table import DeliveryTable, add_up, by_period, replace_by
 from tallymill.jobs.ingest import LOG_PARTITIONS, LOG_SCHEMA, Ingested, sort_log_lines
 from tallymill.operators.traffic import daily_requests, image_hits, top_images_per_year
-from tallymill.operators.visits import host_days
 from tallymill.sources.access_log import parse_requests
 from tallymill.streaming.runner import Trigger, start_appends, start_batches, start_updates, state_on_disk
 
@@ -57,7 +56,12 @@ def start_error_windows(
         )
         .select(F.col("window.start").alias("window_start"), "n_requests", "n_errors")
     )
-    return start_updates(windows, output, "windows", ["window_start"], by_period("window_start", "yyyy"), trigger)
+
+    def apply(changed: DataFrame, delivery: str) -> None:
+        table = DeliveryTable(changed.sparkSession, f"{output}/windows", by_period("window_start", "yyyy"))
+        table.upsert(delivery, changed, replace_by(["window_start"]))
+
+    return start_updates(windows, output, apply, trigger)
 
 
 def read_error_windows(spark: SparkSession, output: str) -> DataFrame:
@@ -67,22 +71,31 @@ def read_error_windows(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_visits(lines: DataFrame, output: str, trigger: Trigger = None) -> StreamingQuery:
-    """Append each visit, a distinct host and date, once. The state holds a key per visit and is kept on disk."""
-    visits = host_days(parse_requests(lines)).withColumns({"year": F.year("day"), "month": F.month("day")})
+    """Append each visit, a distinct host and date, once. The state holds a key per visit and is kept on disk.
+
+    A stream's ``dropDuplicates`` would shuffle every request. An aggregate combines them first, and a visit is
+    new if the only batch time at which it was seen is the present one.
+    """
+    sightings = parse_requests(lines).select("host", F.to_date("ts").alias("day"), F.current_timestamp().alias("seen"))
+    visits = sightings.groupBy("host", "day").agg((F.min("seen") == F.max("seen")).alias("is_new"))
+
+    def apply(changed: DataFrame, delivery: str) -> None:
+        DeliveryTable(changed.sparkSession, f"{output}/visits").append(delivery, changed)
+
     with state_on_disk(lines.sparkSession):
-        return start_appends(visits, output, "visits", ["year", "month"], trigger)
+        return start_updates(visits.where("is_new").drop("is_new"), output, apply, trigger)
 
 
 def read_visits(spark: SparkSession, output: str) -> DataFrame:
-    """``(host, day, year, month)``: the visits so far."""
-    return spark.read.schema("host string, day date, year int, month int").parquet(f"{output}/visits")
+    """``(host, day)``: the visits so far."""
+    return DeliveryTable(spark, f"{output}/visits").read()
 
 
 def read_monthly_visits(spark: SparkSession, output: str) -> DataFrame:
     """``(year, month, n_visits, n_hosts)`` so far."""
     return (
         read_visits(spark, output)
-        .groupBy("year", "month")
+        .groupBy(F.year("day").alias("year"), F.month("day").alias("month"))
         .agg(F.count("*").alias("n_visits"), F.count_distinct("host").alias("n_hosts"))
     )
 

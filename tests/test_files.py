@@ -2,6 +2,7 @@ import gzip
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.functions.labels import json_list, minutes_label
@@ -42,6 +43,14 @@ def test_a_rerun_replaces_earlier_output(tmp_path):
     for counts in ([("old", 1)], [("é%s", 3_000_000_000)]):
         sinks.write_word_counts(frame(counts, "word string, n long"), str(tmp_path / "counts"))
     assert text_in(tmp_path / "counts") == ["(é%s, 3000000000)"]
+    assert text_in(tmp_path / "_superseded") == ["(old, 1)"]
+
+
+def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path):
+    sinks.write_lines(numbered(["good"]), str(tmp_path / "text"))
+    with pytest.raises(PySparkException, match="broken"):
+        sinks.write_lines(spark.range(1), str(tmp_path / "text"), F.raise_error("broken").cast("string"))
+    assert text_in(tmp_path / "text") == ["good"]
 
 
 def test_a_folder_with_other_contents_is_left_alone(tmp_path):
@@ -52,11 +61,12 @@ def test_a_folder_with_other_contents_is_left_alone(tmp_path):
     assert (tmp_path / "precious" / "notes.txt").read_text() == "keep me\n"
 
 
-def test_appended_lines_keep_their_order(as_if_large, tmp_path):
+def test_appended_lines_keep_their_order(spark, as_if_large, tmp_path):
     lines = [str(number) if number % 5 else "" for number in range(60)]
     for _ in range(2):
         sinks.append_lines(numbered(lines).repartition(5), str(tmp_path / "text"), order_by=["line_id"])
     assert text_in(tmp_path / "text") == lines * 2
+    assert sorted(column(read_lines(spark, str(tmp_path / "text")), "line")) == sorted(lines * 2)
 
 
 def test_keys_and_values_come_back_as_written(spark, tmp_path):

@@ -31,9 +31,9 @@ def test_repeated_lookups_give_the_plain_join(as_if_large, rows, table):
 
 def test_joins_that_salting_would_break_are_refused(rows, table):
     with pytest.raises(ValueError, match="full"):
-        salted_join(rows, table, ["key"], [], "full")
+        salted_join(rows, table, ["key"], {}, "full")
     with pytest.raises(TypeError, match="same types"):
-        salted_join(rows, frame([], "value long"), ["value"], [1])
+        salted_join(rows, frame([], "value long"), ["value"], {1: 4})
 
 
 @pytest.mark.parametrize("payload", ["id", "0"])
