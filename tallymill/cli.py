@@ -1,25 +1,84 @@
-"""The command line: one subcommand per batch job, and ``query`` for the ready-made queries."""
+"""The command line: one subcommand per batch job, and ``query``, ``load`` and ``stream``."""
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.incremental.prices import load_prices
+from tallymill.incremental.traffic import load_host_totals, load_sessions
+from tallymill.incremental.words import load_word_counts
 from tallymill.jobs import corpus, graph, ingest, prices, traffic
 from tallymill.plans.catalog import QUERIES
 from tallymill.session import build_session
+from tallymill.sources.prices import read_price_lines
 from tallymill.sources.sinks import write_table
+from tallymill.sources.tables import SCHEMAS
+from tallymill.sources.text import is_archive, read_file_lines, read_lines
+from tallymill.streaming import sessions as session_streams
+from tallymill.streaming import totals as total_streams
+from tallymill.streaming import traffic as traffic_streams
+from tallymill.streaming.runner import read_arriving_tables, read_arriving_text
+
+# Each load with the reader of its deliveries.
+LOADS = {
+    "host_totals": (load_host_totals, read_lines),
+    "sessions": (load_sessions, read_lines),
+    "word_counts": (load_word_counts, read_file_lines),
+    "prices": (load_prices, read_price_lines),
+}
+
+# Each stream with the line table whose columns it expects of Parquet files.
+STREAMS = {
+    "log_ingest": (traffic_streams.start_log_ingest, "access_log"),
+    "daily_requests": (traffic_streams.start_daily_requests, "access_log"),
+    "error_windows": (traffic_streams.start_error_windows, "access_log"),
+    "visits": (traffic_streams.start_visits, "access_log"),
+    "top_images": (traffic_streams.start_top_images, "access_log"),
+    "sessions": (session_streams.start_sessions, "access_log"),
+    "word_counts": (total_streams.start_word_counts, "corpus_lines"),
+    "latest_prices": (total_streams.start_latest_prices, "stock_csv_lines"),
+    "degrees": (total_streams.start_degrees, "edge_file_lines"),
+}
+
+Choice = TypeVar("Choice")
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
     """Run a ready-made query on a data folder. With an output folder, also store its whole result there."""
-    if name not in QUERIES:
-        raise SystemExit(f"There is no query {name!r}. Choose from: {', '.join(sorted(QUERIES))}")
-    result = QUERIES[name](spark, data_dir)
+    result = _choose("query", name, QUERIES)(spark, data_dir)
     return write_table(result, f"{output}/{name}") if output else result
 
 
+def load(spark: SparkSession, name: str, input_path: str, table: str, delivery: str) -> DataFrame:
+    """Merge the files of a named delivery into a stored table. A delivery that it already has is skipped."""
+    merge, read = _choose("load", name, LOADS)
+    return merge(read(spark, input_path), table, delivery).read()
+
+
+def stream(spark: SparkSession, name: str, inbox: str, output: str, every: str = "") -> None:
+    """Handle the files that are new in a folder. With an interval such as "1 minute", keep running.
+
+    The files are text, or line tables if the folder's name ends in ".parquet".
+    """
+    start, table = _choose("stream", name, STREAMS)
+    if is_archive(inbox):
+        lines = read_arriving_tables(spark, inbox, SCHEMAS[table])
+    elif table == "stock_csv_lines":
+        raise SystemExit("Price records are ordered by line_id, so this stream needs a folder of line tables.")
+    else:
+        lines = read_arriving_text(spark, inbox)
+    start(lines, output, {"processingTime": every} if every else None).awaitTermination()
+
+
+def _choose(kind: str, name: str, choices: Mapping[str, Choice]) -> Choice:
+    if name not in choices:
+        raise SystemExit(f"There is no {kind} {name!r}. Choose from: {', '.join(sorted(choices))}")
+    return choices[name]
+
+
 COMMANDS: tuple[Callable, ...] = (
     corpus.corpus_report,
     corpus.top_words,
@@ -38,6 +97,8 @@ COMMANDS: tuple[Callable, ...] = (
     ingest.ingest_prices,
     ingest.ingest_graph,
     query,
+    load,
+    stream,
 )
 
 

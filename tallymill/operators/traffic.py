@@ -40,7 +40,7 @@ def is_not_ok(ok: Sequence[int] = OK_STATUSES) -> Column:
 
 def requests_with_suffix(log: DataFrame, suffix: str = GIF_SUFFIX) -> DataFrame:
     """The requests whose whole URL has the suffix, in any case."""
-    return log.where(url_has_suffix("url", suffix))
+    return _mentioning(log, suffix).where(url_has_suffix("url", suffix))
 
 
 def named_host_requests(log: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def image_requests(
     ``image`` is the lower-cased file name, so equal names in different folders are one image.
     """
     url = F.lower("url")
-    images = log.where(url.startswith(prefix.lower()) & url_has_suffix("url", *suffixes))
+    images = _mentioning(log, prefix).where(url.startswith(prefix.lower()) & url_has_suffix("url", *suffixes))
     return images.select(F.year("ts").alias("year"), url_basename(url).alias("image"))
 
 
@@ -194,3 +194,10 @@ def weekday_hour_profile(log: DataFrame) -> DataFrame:
         )
         .withColumn("avg_requests", F.col("n_requests") / F.col("n_dates"))
     )
+
+
+def _mentioning(log: DataFrame, text: str) -> DataFrame:
+    """A first cut on the raw line, if the log has it. Spark applies it before parsing, which costs much more."""
+    if "line" not in log.columns:
+        return log
+    return log.where(F.col("line").isNull() | F.lower("line").contains(text.lower()))

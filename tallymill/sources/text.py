@@ -33,13 +33,13 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line)``, in no particular order."""
-    if is_archive(path):
-        return use_all_cores(spark.read.schema("line string").parquet(path))
     return read_file_lines(spark, path).select("line")
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line)`` from text files, in no particular order."""
+    """``(file_name, line)``, in no particular order. ``file_name`` is null if an archive does not have it."""
+    if is_archive(path):
+        return read_numbered_lines(spark, path).drop("line_id")
     return use_all_cores(_text_files(spark, path).select("_metadata.file_name", F.col("value").alias("line")))
 
 

@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from tallymill import cli
+from tallymill.incremental.table import DeliveryTable
 from tallymill.jobs import corpus, graph, ingest, prices, traffic
 from tallymill.operators.prices import SHARE_QUESTIONS
 from tallymill.plans.catalog import duckdb_sql
+from tallymill.streaming.totals import read_degrees
 from tests.builders import column, text_in, write_text
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.examples import EDGES, LOG, PRICE_FILE, TEXT, VERTICES
@@ -149,3 +151,16 @@ def test_command_line_runs_a_query(spark, small_data, output):
     assert_matches_sql(spark.read.parquet(str(output / "status_histogram")), small_data, duckdb_sql("status_histogram"))
     with pytest.raises(SystemExit, match="no query 'nonsense'"):
         cli.main(["query", "nonsense", small_data])
+
+
+def test_command_line_loads_each_delivery_once(spark, tmp_path, output):
+    for delivery in ("monday", "tuesday", "monday"):
+        cli.main(["load", "word_counts", write_text(tmp_path / f"{delivery}.txt", ["A a b"]), str(output), delivery])
+    assert_same_rows(DeliveryTable(spark, str(output)).read(), [("a", 4, 2), ("b", 2, 2)])
+
+
+def test_command_line_streams_each_file_once(spark, tmp_path, output):
+    for name in ("first", "second"):
+        write_text(tmp_path / "inbox" / name, [f"{name}\thub"])
+        cli.main(["stream", "degrees", str(tmp_path / "inbox"), str(output)])
+    assert_same_rows(read_degrees(spark, str(output)), [("first", 0, 1), ("second", 0, 1), ("hub", 2, 0)])
