@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions import ColumnOrName
 from tallymill.sources.tables import SCHEMAS
-from tallymill.sources.text import is_archive, read_file_lines, read_numbered_lines, use_all_cores
+from tallymill.sources.text import is_archive, read_file_lines, read_numbered_lines, source_file_name, use_all_cores
 from tallymill.sources.validation import handle_malformed, match_once
 
 # The fields of a price file in order: header name, then the column and type that it is read into.
@@ -86,5 +86,5 @@ def read_prices_by_header(spark: SparkSession, path: str, schema: StructType | s
         (F.col(name) if name in rows.columns else F.lit(None)).try_cast(data_type).alias(column)
         for name, (column, data_type) in FIELDS.items()
     ]
-    symbol = symbol_of_file("_metadata.file_name").alias("symbol")
+    symbol = symbol_of_file(source_file_name()).alias("symbol")
     return rows.select(symbol, *typed).where(F.col("trade_date").isNotNull())

@@ -4,7 +4,7 @@ A path names a text file, a folder tree of them or a glob. A path that ends in `
 files instead: a table with one row per line.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import materialize
@@ -22,6 +22,11 @@ def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def source_file_name() -> Column:
+    """``file_name``: the name of the file that a row is read from. Spark itself gives it in URL encoding."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a file scan that has too few splits to keep half the cores parsing. Others are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -40,7 +45,7 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line)``, in no particular order. ``file_name`` is null if an archive does not have it."""
     if is_archive(path):
         return read_numbered_lines(spark, path).drop("line_id")
-    return use_all_cores(_text_files(spark, path).select("_metadata.file_name", F.col("value").alias("line")))
+    return use_all_cores(_text_files(spark, path).select(source_file_name(), F.col("value").alias("line")))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +60,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     split = ["file_path", "file_block_start"]
     lines = materialize(
         _text_files(spark, path).select(
-            *[f"_metadata.{field}" for field in (*split, "file_name")],
+            *[f"_metadata.{field}" for field in split],
+            source_file_name(),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )

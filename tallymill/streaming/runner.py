@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.checkpoints import scratch_path, snapshot
 from tallymill.incremental.backfill import cut_deliveries
+from tallymill.sources.text import source_file_name
 
 # The keyword arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, Any] | None
@@ -33,7 +34,7 @@ def read_arriving_tables(
 def read_arriving_text(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """``(file_name, received_at, line)`` from text files that appear in a folder, received when last changed."""
     return spark.readStream.options(**_batch_limit(files_per_batch)).text(inbox).select(
-        "_metadata.file_name",
+        source_file_name(),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line"),
     )

@@ -16,7 +16,7 @@ from tests.comparison import assert_same_rows
 def test_lines_are_numbered_by_path_and_place_across_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 300)
     configure("spark.sql.files.openCostInBytes", 10)
-    files = {"a.txt": ["same", "", "same"], "b.txt": [f"é line {number}" for number in range(200)], "c.txt": ["end"]}
+    files = {"a.txt": ["same", "", "same"], "b.txt": [f"é line {number}" for number in range(200)], "c +%é": ["end"]}
     for name, lines in files.items():
         write_text(tmp_path / name, lines)
     in_order = [(name, line) for name, lines in files.items() for line in lines]
