@@ -72,8 +72,10 @@ def approx_vertex_reach(graph: Graph, max_hops: int = 3, bits: int = REACH_SKETC
         raise ValueError(f"max_hops must be at least 1, not {max_hops}")
     numbered = number_graph(graph)
     links = snapshot(numbered.edges.unionByName(self_loops(numbered)).distinct())
-    reach = links.rows.groupBy("src").agg(F.hll_sketch_agg("dst", bits).alias("sketch"))
+    # The sketches count ids, not their numbers, which may differ from run to run.
+    items = numbered.vertices.rows.select(F.col("v").alias("dst"), F.xxhash64("id").alias("item"))
     with repeated_lookup(links, ["dst"]) as along_links:
+        reach = along_links(items).groupBy("src").agg(F.hll_sketch_agg("item", bits).alias("sketch"))
         for _ in range(max_hops - 1):
             # Spark underestimates the size of sketches, so rule out a broadcast.
             successors = reach.withColumnRenamed("src", "dst").hint("merge")

@@ -39,7 +39,7 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 REQUESTS = r"""
 log_fields AS (
     SELECT *, unnest(regexp_extract(
-        line,
+        replace(line, chr(11), chr(9)),  -- DuckDB's \s leaves out the vertical tab.
         '^(\S+) \S+ \S+ \[([^\]\s]+) ([+-]\d{4})\] "([^"\s]+) ([^"\s]+)(?: +([^"\s]+))? *" (\d{3}) (\S+)',
         ['host', 'written_time', 'utc_offset', 'method', 'url', 'protocol', 'status', 'bytes']))
     FROM access_log

@@ -14,7 +14,7 @@ from tests.builders import column, frame, numbered
 from tests.comparison import assert_same_rows
 from tests.examples import TEXT
 
-AWKWARD_CHARACTERS = "aAmZ09 _|'-.,\t\x0b\x1f\x85\xa0 　​éÉİßK“东𝒳½́"
+AWKWARD_CHARACTERS = "aAmZ09 _|'-.,\x00\t\x0b\x1f\x85\xa0 　​éÉİßK“东𝒳½́"
 
 
 def counts_of(lines):
