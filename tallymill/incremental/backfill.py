@@ -1,43 +1,43 @@
 """Load an archive as a series of deliveries, for instance to build a stored table from history."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tallymill.functions import ColumnOrName, as_column
 from tallymill.incremental.table import DeliveryTable
 
 Load = Callable[[DataFrame, str, str], DeliveryTable]
 
 
-def by_arrival() -> Column:
-    """Order log lines by ``received_at``."""
-    return F.unix_seconds(F.col("received_at").cast("timestamp"))
-
-
 def by_file() -> Column:
-    """Keep the lines of each ``file_name`` together."""
-    return F.xxhash64("file_name").cast("double")
+    """A position that keeps the lines of each ``file_name`` together."""
+    return F.xxhash64("file_name")
 
 
-def cut_deliveries(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Cut all rows into ``count`` equally wide ranges of a non-null number, lowest first.
+def delivery_ranges(rows: DataFrame, position: ColumnOrName, count: int) -> list[Column]:
+    """Conditions that cut all rows into equally wide ranges of a non-null whole number or time, lowest first.
 
-    The cuts depend only on the data, so a rerun after a stop gets the same deliveries.
+    The cuts depend only on the data, so a rerun after a stop gets the same deliveries. They are compared with the
+    position as it is, which lets a Parquet scan skip the other ranges.
     """
     if count < 1:
         raise ValueError(f"count must be at least 1, not {count}")
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    deliveries, rest = [], rows
-    for number in range(1, count if low is not None else 1):
-        is_earlier = position < low + (high - low) * number / count
-        deliveries.append(rest.where(is_earlier))
-        rest = rows.where(~is_earlier)
-    return [*deliveries, rest]
+    position = as_column(position)
+    kind = rows.select(position).schema[0].dataType
+    is_time = not isinstance(kind, IntegralType)
+    number = F.unix_seconds(position.cast("timestamp")) if is_time else position
+    low, high = [extreme or 0 for extreme in rows.agg(F.min(number), F.max(number)).first()]
+    cuts = [F.lit(low + (high - low) * step // count) for step in range(1, count)]
+    before = [position < (F.timestamp_seconds(cut).cast(kind) if is_time else cut) for cut in cuts]
+    return [~start & end for start, end in pairwise([F.lit(False), *before, F.lit(True)])]
 
 
-def backfill(rows: DataFrame, load: Load, path: str, position: Column, deliveries: int = 2) -> DataFrame:
+def backfill(rows: DataFrame, load: Load, path: str, position: ColumnOrName, deliveries: int = 2) -> DataFrame:
     """Apply ``load(delivered rows, path, delivery name)`` to all rows in turn, and return the stored table."""
-    for number, delivered in enumerate(cut_deliveries(rows, position, deliveries), start=1):
-        table = load(delivered, path, f"backfill {number} of {deliveries}")
+    for number, in_range in enumerate(delivery_ranges(rows, position, deliveries), start=1):
+        table = load(rows.where(in_range), path, f"backfill {number} of {deliveries}")
     return table.read()

@@ -62,6 +62,7 @@ def page_transitions(log: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
         .unionByName(_moves_between_runs(_slots_in_sessions(thinned, gap_s), ["session_no"]))
     )
     counted = snapshot(moves.groupBy("src", "dst").agg(F.count("*").alias("n")))
+    requests.discard()
     leaving = counted.rows.groupBy("src").agg(F.sum("n").alias("n_leaving"))
     share = F.col("n") / F.col("n_leaving")
     return lookup(counted, leaving, ["src"]).select("src", "dst", "n", share.alias("share"))

@@ -95,7 +95,7 @@ WITH {CRAWL} SELECT (row_number() OVER (ORDER BY line_id))::INT AS rank, src, ds
 def stream_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the crawl's edge file through the degree stream, and return the stored degrees."""
     output = scratch_path(spark, "degree_stream")
-    replay(read_table(spark, data_dir, "edge_file_lines"), start_degrees, output, F.col("line_id"))
+    replay(read_table(spark, data_dir, "edge_file_lines"), start_degrees, output, "line_id")
     return read_degrees(spark, output)
 
 

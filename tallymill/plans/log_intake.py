@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.checkpoints import scratch_path
-from tallymill.incremental.backfill import by_arrival
 from tallymill.jobs.ingest import ingest_access_log
 from tallymill.operators import log_quality
 from tallymill.plans.inputs import REQUESTS, requests
@@ -48,7 +47,7 @@ ACCESS_LOG_INGEST_SQL = f"SELECT * EXCLUDE (line) FROM ({PARSED_LOG_SQL})"
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log through the ingest stream, and return the request table."""
     output = scratch_path(spark, "ingest_stream")
-    replay(read_table(spark, data_dir, "access_log"), start_log_ingest, output, by_arrival())
+    replay(read_table(spark, data_dir, "access_log"), start_log_ingest, output, "received_at")
     stored = read_log_ingest(spark, output).accepted()
     return stored.select("line_id", "host", "ts", "ts_utc", "method", "url", "status", "bytes")
 

@@ -1,7 +1,6 @@
 """Queries on daily share prices."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.checkpoints import scratch_path
 from tallymill.incremental.prices import load_prices, seed_prices
@@ -80,7 +79,7 @@ UNION ALL SELECT *, 'inserted' FROM winners ANTI JOIN stock_prices USING (symbol
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the delivered files through the price stream, and return its stored row for each share."""
     output = scratch_path(spark, "price_stream")
-    replay(read_table(spark, data_dir, "stock_csv_lines"), start_latest_prices, output, F.col("line_id"))
+    replay(read_table(spark, data_dir, "stock_csv_lines"), start_latest_prices, output, "line_id")
     return read_latest_prices(spark, output)
 
 

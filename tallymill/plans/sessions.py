@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import scratch_path
-from tallymill.incremental.backfill import backfill, by_arrival
+from tallymill.incremental.backfill import backfill
 from tallymill.incremental.traffic import load_sessions
 from tallymill.jobs import traffic as jobs
 from tallymill.operators import navigation, sessions, sketches
@@ -56,7 +56,7 @@ HOST_SESSIONS_SQL = f"WITH {_sessions_sql()} SELECT * EXCLUDE (period, is_last)
 def sessions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log into a stored session table in deliveries by arrival, and return the stored sessions."""
     lines = read_table(spark, data_dir, "access_log")
-    return backfill(lines, load_sessions, scratch_path(spark, "sessions"), by_arrival())
+    return backfill(lines, load_sessions, scratch_path(spark, "sessions"), "received_at")
 
 
 SESSIONS_UPSERT_SQL = f"WITH {_sessions_sql()} SELECT host, session_start, session_end, n_requests FROM sessions"
@@ -65,7 +65,7 @@ SESSIONS_UPSERT_SQL = f"WITH {_sessions_sql()} SELECT host, session_start, sessi
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log through the session stream, and return all sessions of the requests that came in time."""
     output = scratch_path(spark, "session_stream")
-    replay(read_table(spark, data_dir, "access_log"), start_sessions, output, by_arrival())
+    replay(read_table(spark, data_dir, "access_log"), start_sessions, output, "received_at")
     return read_sessions(spark, output)
 
 

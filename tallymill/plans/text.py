@@ -1,7 +1,6 @@
 """Queries on the text corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.checkpoints import scratch_path
 from tallymill.functions import text
@@ -274,7 +273,7 @@ WITH {TOKENS} SELECT word, count(*) AS n, count(DISTINCT file_name) AS n_files F
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the corpus through the word count stream, and return the stored counts."""
     output = scratch_path(spark, "word_stream")
-    replay(corpus(spark, data_dir), start_word_counts, output, F.col("line_id"))
+    replay(corpus(spark, data_dir), start_word_counts, output, "line_id")
     return read_word_counts(spark, output)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.checkpoints import scratch_path
 from tallymill.functions.web import url_basename
-from tallymill.incremental.backfill import backfill, by_arrival
+from tallymill.incremental.backfill import backfill
 from tallymill.incremental.traffic import load_host_totals
 from tallymill.jobs import traffic as jobs
 from tallymill.models import forecast, hosts
@@ -121,7 +121,7 @@ DAILY_REQUESTS_SQL = f"WITH {REQUESTS} SELECT host, day, count(*) AS n FROM requ
 def stream_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log through the stream that keeps :func:`daily_requests`, and return the stored counts."""
     output = scratch_path(spark, "daily_stream")
-    replay(read_table(spark, data_dir, "access_log"), streams.start_daily_requests, output, by_arrival())
+    replay(read_table(spark, data_dir, "access_log"), streams.start_daily_requests, output, "received_at")
     return streams.read_daily_requests(spark, output)
 
 
@@ -141,7 +141,7 @@ WITH {REQUESTS} SELECT host, count(*) AS n_requests, count(DISTINCT day) AS acti
 def host_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log into stored host totals in deliveries by arrival, and return the stored totals."""
     lines = read_table(spark, data_dir, "access_log")
-    stored = backfill(lines, load_host_totals, scratch_path(spark, "host_totals"), by_arrival())
+    stored = backfill(lines, load_host_totals, scratch_path(spark, "host_totals"), "received_at")
     return stored.select("host", "n_requests", "active_days", "first_ts", "last_ts")
 
 
@@ -249,7 +249,7 @@ TOP_IMAGE_LISTS_SQL = f"SELECT year, list(image ORDER BY rank) AS items FROM ({T
 def stream_top_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log through the stream that ranks news images, and return the last published ranking."""
     output = scratch_path(spark, "image_stream")
-    replay(read_table(spark, data_dir, "access_log"), streams.start_top_images, output, by_arrival())
+    replay(read_table(spark, data_dir, "access_log"), streams.start_top_images, output, "received_at")
     return streams.read_top_images(spark, output)
 
 
@@ -277,7 +277,7 @@ FROM urls WHERE n_failed > 0 QUALIFY rank <= 10
 def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log through the stream that watches server errors, and return the sliding hours that had any."""
     output = scratch_path(spark, "error_stream")
-    replay(read_table(spark, data_dir, "access_log"), streams.start_error_windows, output, by_arrival())
+    replay(read_table(spark, data_dir, "access_log"), streams.start_error_windows, output, "received_at")
     return streams.read_error_windows(spark, output)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.checkpoints import scratch_path
 from tallymill.functions.times import calendar_parts
-from tallymill.incremental.backfill import by_arrival
 from tallymill.jobs import traffic as jobs
 from tallymill.models import hosts
 from tallymill.operators import visits
@@ -64,7 +63,7 @@ FROM requests GROUP BY ALL
 def stream_monthly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log through the stream that records visits, and count the visits and hosts of each month."""
     output = scratch_path(spark, "visit_stream")
-    replay(read_table(spark, data_dir, "access_log"), start_visits, output, by_arrival())
+    replay(read_table(spark, data_dir, "access_log"), start_visits, output, "received_at")
     return read_monthly_visits(spark, output)
 
 

@@ -4,13 +4,15 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallymill.checkpoints import scratch_path, snapshot
-from tallymill.incremental.backfill import cut_deliveries
+from tallymill.filesystem import HadoopPath
+from tallymill.functions import ColumnOrName
+from tallymill.incremental.backfill import delivery_ranges
 from tallymill.sources.text import source_file_name
 
 # The keyword arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
@@ -28,12 +30,12 @@ def read_arriving_tables(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, oldest file first."""
-    return spark.readStream.schema(schema).options(**_batch_limit(files_per_batch)).parquet(inbox)
+    return _watch(spark, files_per_batch).schema(schema).parquet(inbox)
 
 
 def read_arriving_text(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """``(file_name, received_at, line)`` from text files that appear in a folder, received when last changed."""
-    return spark.readStream.options(**_batch_limit(files_per_batch)).text(inbox).select(
+    return _watch(spark, files_per_batch).text(inbox).select(
         source_file_name(),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line"),
@@ -80,20 +82,23 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE_SETTING)
 
 
-def replay(archive: DataFrame, start: Start, output: str, position: Column, deliveries: int = 2) -> None:
+def replay(archive: DataFrame, start: Start, output: str, position: ColumnOrName, deliveries: int = 2) -> None:
     """Run a whole archive through a streaming job in the order of ``position``, into a new output folder.
 
-    The job stops after each delivery and resumes from its checkpoint for the next.
+    The job stops after each delivery and resumes from its checkpoint for the next. The deliveries pass through
+    a scratch inbox that is made here and removed afterwards.
     """
     spark = archive.sparkSession
     inbox = scratch_path(spark, "inbox")
-    for delivered in cut_deliveries(archive, position, deliveries):
-        delivered.write.mode("append").option("parquet.block.size", _INBOX_ROW_GROUP_BYTES).parquet(inbox)
+    for in_range in delivery_ranges(archive, position, deliveries):
+        archive.where(in_range).write.mode("append").option("parquet.block.size", _INBOX_ROW_GROUP_BYTES).parquet(inbox)
         start(read_arriving_tables(spark, inbox, archive.schema), output).awaitTermination()
+    HadoopPath(spark, inbox).delete()
 
 
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _watch(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def _delivery_name(batch_number: int) -> str:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.checkpoints import snapshot
-from tallymill.incremental.backfill import by_arrival
 from tallymill.incremental.table import DeliveryTable
 from tallymill.operators.log_quality import LATE_AFTER_S, arrived_late
 from tallymill.operators.sessions import SESSION_GAP_S, activity_spans, merge_spans, with_duration
@@ -44,7 +43,7 @@ def start_sessions(
         is_late = F.col("is_late")
         judged = parse_requests(batch).withColumn("is_late", arrived_late(late_after_s))
         slim = judged.select(*batch.columns, "host", "ts", "is_late").withColumn("line", F.when(is_late, F.col("line")))
-        requests = snapshot(slim, clock=F.max(by_arrival()))
+        requests = snapshot(slim, clock=F.unix_seconds(F.max("received_at").cast("timestamp")))
         DeliveryTable(spark, f"{output}/late").append(delivery, requests.rows.where(is_late).drop("is_late"))
 
         earliest_to_come = F.lit(requests.metrics["clock"]).cast("long") - late_after_s + lowest_offset_s

@@ -46,3 +46,11 @@ def stop_before_commit(number: int):
 
     with mock.patch.object(HadoopPath, "publish_text", publish_or_stop):
         yield
+
+
+def lose_executors(spark) -> None:
+    """Drop what lives only on executors: all shuffle output and all cached blocks."""
+    services = spark._jsc.sc().env()
+    services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs().keySet()):
+        services.blockManager().master().removeRdd(cached, True)

@@ -11,6 +11,7 @@ from tallymill.plans.inputs import stored_graph
 from tests import odd_rows
 from tests.builders import column, frame, graph_of
 from tests.comparison import assert_same_rows
+from tests.conditions import lose_executors
 from tests.examples import EDGES, VERTICES
 from tests.plain_graph import PlainGraph
 
@@ -105,6 +106,14 @@ def test_pagerank(graph, plain):
     assert sum(column(scores, "score")) == pytest.approx(1)
 
 
+def test_pagerank_survives_losing_all_executors_between_steps(spark, as_if_large, snapshots):
+    snapshots.side_effect = lambda *_: lose_executors(spark) or mock.DEFAULT
+    graph = tangle()
+    scores = centrality.pagerank(graph, iterations=4)
+    lose_executors(spark)
+    assert_same_rows(scores.drop("title"), PlainGraph(column(graph.vertices, "id"), graph.edges.collect()).pagerank(4))
+
+
 def test_hops_to_most_linked(graph, plain):
     assert_same_rows(centrality.hops_to_most_linked(graph), plain.hops_to_most_linked())
 

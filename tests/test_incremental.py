@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.incremental.backfill import backfill, by_arrival, by_file, cut_deliveries
+from tallymill.incremental.backfill import backfill, by_file, delivery_ranges
 from tallymill.incremental.counts import StoredCounts
 from tallymill.incremental.graph import StoredComponents, StoredGraph
 from tallymill.incremental.prices import load_prices, seed_prices
@@ -17,9 +17,9 @@ from tests.comparison import assert_same_rows, sql_rows
 from tests.conditions import Stopped, stop_before_commit
 
 LOADS = {
-    "host_totals_upsert": ("access_log", load_host_totals, by_arrival, "host n_requests active_days first_ts last_ts"),
-    "sessions_upsert": ("access_log", load_sessions, by_arrival, "*"),
-    "word_counts_merge": ("corpus_lines", load_word_counts, by_file, "*"),
+    "host_totals_upsert": ("access_log", load_host_totals, "host n_requests active_days first_ts last_ts"),
+    "sessions_upsert": ("access_log", load_sessions, "*"),
+    "word_counts_merge": ("corpus_lines", load_word_counts, "*"),
 }
 
 
@@ -59,20 +59,22 @@ def test_a_stopped_write_leaves_the_old_table(spark, tmp_path):
     assert (table.read().collect(), len(table.superseded_folders())) == ([("b", 2)], 2)
 
 
-@pytest.mark.parametrize("positions", [[], [5, 5], [-3, 0, 1, 2, 50, 99]])
+@pytest.mark.parametrize("positions", [[], [5, 5], [-3, 0, 1, 2, 50, 99], [-(2**63), 2**63 - 1]])
 def test_deliveries_hold_every_row_once_and_in_order(positions):
-    deliveries = cut_deliveries(frame([(position,) for position in positions], "at long"), F.col("at"), 4)
+    rows = frame([(position,) for position in positions], "at long")
+    deliveries = [rows.where(in_range) for in_range in delivery_ranges(rows, "at", 4)]
     assert [position for delivered in deliveries for position in sorted(column(delivered, "at"))] == positions
 
 
 @pytest.mark.parametrize("name", LOADS)
 def test_a_rerun_finishes_a_stopped_load_and_another_changes_nothing(spark, small_data, tmp_path, name):
-    table, load, position, columns = LOADS[name]
+    table, load, columns = LOADS[name]
+    position = "received_at" if table == "access_log" else by_file()
     lines = read_table(spark, small_data, table)
     with stop_before_commit(3), pytest.raises(Stopped):
-        backfill(lines, load, str(tmp_path), position(), deliveries=4)
+        backfill(lines, load, str(tmp_path), position, deliveries=4)
     for _ in range(2):
-        stored = backfill(lines, load, str(tmp_path), position(), deliveries=4)
+        stored = backfill(lines, load, str(tmp_path), position, deliveries=4)
         assert_same_rows(stored.select(columns.split()), sql_rows(small_data, duckdb_sql(name)))
 
 

@@ -6,9 +6,11 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tallymill.incremental.backfill import delivery_ranges
 from tallymill.operators.sessions import top_hosts_by_session_time
 from tallymill.plans.catalog import QUERIES
 from tallymill.plans.inputs import requests
+from tallymill.sources.tables import table_path
 
 
 @pytest.fixture(autouse=True)
@@ -59,6 +61,12 @@ def test_one_keyed_shuffle_is_enough(spark, small_data, name):
     assert plan_of(QUERIES[name](spark, small_data)).count("Exchange hashpartitioning") == 1
 
 
+def test_a_delivery_skips_the_rest_of_its_archive(spark, small_data):
+    archive = spark.read.parquet(table_path(small_data, "access_log"))
+    first, _ = delivery_ranges(archive, "received_at", 2)
+    assert "LessThan(received_at," in plan_of(archive.where(first))
+
+
 def test_price_filters_and_columns_reach_the_scan(spark, small_data):
     plan = plan_of(QUERIES["low_close_count"](spark, small_data))
     assert "LessThan(close_price,60.0)" in plan and "ReadSchema: struct<close_price:double>" in plan

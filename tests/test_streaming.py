@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallymill.incremental.backfill import by_arrival, cut_deliveries
+from tallymill.incremental.backfill import delivery_ranges
 from tallymill.plans.catalog import duckdb_sql
 from tallymill.sources.tables import SCHEMAS, read_table
 from tallymill.streaming import sessions, totals, traffic
@@ -59,8 +59,9 @@ def arriving(*lines, received_s):
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_batch_that_is_run_twice_counts_once(spark, small_data, tmp_path, name):
     table, start, read = STREAMS[name]
-    position = by_arrival() if table == "access_log" else F.hash("line_id")
-    first, second, third = cut_deliveries(read_table(spark, small_data, table), position, 3)
+    position = "received_at" if table == "access_log" else F.hash("line_id")
+    lines = read_table(spark, small_data, table)
+    first, second, third = map(lines.where, delivery_ranges(lines, position, 3))
     feed = Feed(spark, tmp_path, table, start)
     feed.deliver(first)
     feed.deliver(second)
