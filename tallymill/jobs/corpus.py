@@ -18,7 +18,7 @@ def corpus_report(spark: SparkSession, text_path: str, output: str, stop_basis:
     Writes the text outputs ``word_counts`` and ``cleaned_text`` (appended to, in line order), and the tables
     ``five_character_words``, ``stop_words``, ``top_bigrams`` and ``summary``. Returns the one-row summary.
     """
-    lines = read_numbered_lines(spark, text_path)
+    lines = read_lines(spark, text_path)
     counts = snapshot(
         words.word_counts(words.split_words(lines)),
         n_words=total("n"),
@@ -28,7 +28,7 @@ def corpus_report(spark: SparkSession, text_path: str, output: str, stop_basis:
     )
     cleaning, bigrams, _, _ = run_together(
         spark,
-        lambda: _report_cleaning(lines, stop_words(counts.rows, basis=stop_basis), output),
+        lambda: _report_cleaning(spark, text_path, counts.rows, stop_basis, output),
         lambda: _report_bigrams(lines, output),
         lambda: _report_five_character_words(counts.rows, output),
         lambda: write_word_counts(counts.rows, f"{output}/word_counts"),
@@ -66,8 +66,12 @@ def _report_five_character_words(counts: DataFrame, output: str) -> None:
     write_table(rare_first.orderBy("rank"), f"{output}/five_character_words")
 
 
-def _report_cleaning(lines: DataFrame, stop: DataFrame, output: str) -> dict[str, int]:
-    stop = write_table(stop, f"{output}/stop_words")
+def _report_cleaning(spark: SparkSession, text_path: str, counts: DataFrame, basis: str, output: str) -> dict[str, int]:
+    lines, stop = run_together(
+        spark,
+        lambda: read_numbered_lines(spark, text_path),
+        lambda: write_table(stop_words(counts, basis=basis), f"{output}/stop_words"),
+    )
     cleaned = snapshot(remove_stop_words(lines, stop).drop("n_removed"), n_kept_words=total("n_kept"))
     append_lines(cleaned.rows, f"{output}/cleaned_text", order_by=["line_id"], line="cleaned")
     cleaned.discard()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sources.text import read_lines, read_numbered_lines
+from tallymill.sources.text import read_lines, read_ordered_lines
 from tallymill.sources.validation import handle_malformed
 
 _VERTEX_LINE = r"\A[^\t]+\t[^\t]*\z"
@@ -33,7 +33,7 @@ def parse_edges(lines: DataFrame) -> DataFrame:
 
 def read_vertices(spark: SparkSession, path: str) -> DataFrame:
     """The vertices in the files at ``path``. The last line of a repeated id gives its title."""
-    return parse_vertices(read_numbered_lines(spark, path))
+    return parse_vertices(read_ordered_lines(spark, path))
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:

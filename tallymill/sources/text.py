@@ -13,6 +13,7 @@ from tallymill.operators.skew import fits_broadcast
 
 NUMBERED_LINES = "line_id bigint, file_name string, line string"
 
+_SPLIT = ["file_path", "file_block_start"]
 # Room for a million splits, which is over 100 TB of text. A longer list is joined through a shuffle.
 _SPLIT_LIST_BYTES = 256 * 1024 * 1024
 
@@ -23,8 +24,14 @@ def is_archive(path: str) -> bool:
 
 
 def source_file_name() -> Column:
-    """``file_name``: the name of the file that a row is read from. Spark itself gives it in URL encoding."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    """``file_name``: the name of the file that a row is read from.
+
+    The parts in a folder ``file_name=NAME``, as Spark's partitioned writers leave them, count as that one file.
+    """
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    # Spark gives paths in URL encoding, on top of the escapes that a partitioned writer puts in a folder's name.
+    in_folder = F.when(folder.startswith("file_name="), _unescape(F.substring_index(folder, "=", -1)))
+    return _unescape(in_folder.otherwise(F.col("_metadata.file_name"))).alias("file_name")
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -48,6 +55,13 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return use_all_cores(_text_files(spark, path).select(source_file_name(), F.col("value").alias("line")))
 
 
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_id, line)`` in one pass. For text files ``line_id`` is not a number, but sorts in line order."""
+    if is_archive(path):
+        return read_numbered_lines(spark, path).drop("file_name")
+    return _text_files(spark, path).select(F.struct(*_place()).alias("line_id"), F.col("value").alias("line"))
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_id, file_name, line)``. Text files are numbered from 1, by path and then by place in the file.
 
@@ -57,21 +71,13 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         return use_all_cores(spark.read.schema(NUMBERED_LINES).parquet(path))
 
     # Positions are consecutive within a split, so it is enough to sort the splits instead of the lines.
-    split = ["file_path", "file_block_start"]
-    lines = materialize(
-        _text_files(spark, path).select(
-            *[f"_metadata.{field}" for field in split],
-            source_file_name(),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = lines.groupBy(split).agg(F.count("*").alias("n"), F.max("position").alias("last_position"))
-    ranked = with_rank(splits, split, running_totals={"last_line_id": "n"})
-    shifts = ranked.select(*split, (F.col("last_line_id") - F.col("last_position")).alias("shift"))
+    lines = materialize(_text_files(spark, path).select(*_place(), source_file_name(), F.col("value").alias("line")))
+    splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("n"), F.max("position").alias("last_position"))
+    ranked = with_rank(splits, _SPLIT, running_totals={"last_line_id": "n"})
+    shifts = ranked.select(*_SPLIT, (F.col("last_line_id") - F.col("last_position")).alias("shift"))
     if fits_broadcast(shifts, "file_path", _SPLIT_LIST_BYTES):
         shifts = F.broadcast(shifts)
-    numbered = use_all_cores(lines).join(shifts, split)
+    numbered = use_all_cores(lines).join(shifts, _SPLIT)
     return numbered.select((F.col("position") + F.col("shift")).alias("line_id"), "file_name", "line")
 
 
@@ -83,3 +89,11 @@ def read_key_values(spark: SparkSession, path: str) -> DataFrame:
 
 def _text_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
+
+
+def _place() -> list[Column]:
+    return [*[F.col(f"_metadata.{field}") for field in _SPLIT], F.monotonically_increasing_id().alias("position")]
+
+
+def _unescape(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.labels import json_list, minutes_label
 from tallymill.sources import sinks
 from tallymill.sources.graph import read_edges, read_vertices
-from tallymill.sources.text import read_key_values, read_lines, read_numbered_lines, use_all_cores
+from tallymill.sources.text import read_file_lines, read_key_values, read_lines, read_numbered_lines, use_all_cores
 from tests.builders import column, frame, numbered, text_in, write_text
 from tests.comparison import assert_same_rows
 
@@ -23,6 +23,12 @@ def test_lines_are_numbered_by_path_and_place_across_splits(spark, tmp_path, con
     assert_same_rows(read_numbered_lines(spark, str(tmp_path)), [(n, *row) for n, row in enumerate(in_order, start=1)])
 
 
+def test_the_parts_of_a_partitioned_write_keep_their_file_name(spark, tmp_path):
+    lines = frame([(name, "x") for name in ("a.csv", "a.csv", "b/c=d +%é:.csv")], "file_name string, line string")
+    lines.repartition(3).write.partitionBy("file_name").text(str(tmp_path / "files"))
+    assert_same_rows(read_file_lines(spark, str(tmp_path / "files")), lines)
+
+
 def test_compressed_files_and_windows_line_ends_are_read(spark, tmp_path):
     (tmp_path / "log.gz").write_bytes(gzip.compress(b"one\r\n\r\ntwo"))
     assert sorted(column(read_lines(spark, f"{tmp_path}/*.gz"), "line")) == ["", "one", "two"]
