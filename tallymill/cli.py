@@ -101,6 +101,16 @@ COMMANDS: tuple[Callable, ...] = (
     stream,
 )
 
+_NAMED = {
+    query: QUERIES,
+    load: {name: merge for name, (merge, _) in LOADS.items()},
+    stream: {name: start for name, (start, _) in STREAMS.items()},
+}
+
+
+def _list_names(functions: Mapping[str, Callable]) -> str:
+    return "\n".join(f"{name}: {inspect.getdoc(function).splitlines()[0]}" for name, function in functions.items())
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A command's required parameters become arguments, and those with a default become options."""
@@ -108,7 +118,13 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         description = inspect.getdoc(command)
-        options = subcommands.add_parser(command.__name__, help=description.split(".")[0], description=description)
+        options = subcommands.add_parser(
+            command.__name__,
+            help=description.split(".")[0],
+            description=description,
+            epilog=_list_names(_NAMED.get(command, {})),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             flag, default = f"--{name.replace('_', '-')}", parameter.default

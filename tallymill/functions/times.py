@@ -25,7 +25,7 @@ def utc_time(ts: ColumnOrName, utc_offset: ColumnOrName) -> Column:
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """How many second marks lie after ``start`` and not after ``end``; negative if ``end`` is earlier."""
+    """The seconds from ``start`` to ``end``, both cut to whole seconds; negative if ``end`` is earlier."""
     return F.unix_seconds(end) - F.unix_seconds(start)
 
 

@@ -87,6 +87,14 @@ class DeliveryTable:
             self.append(delivery, merge(self.read(touched), held.rows), replacing=touched)
             held.discard()
 
+    def compact(self) -> None:
+        """Rewrite into one folder each partition that appends have spread over several. The rows stay the same."""
+        latest = self._latest_commit()
+        for name in self.partitions():
+            if len(latest["folders"][name]) > 1:
+                rewriter = DeliveryTable(self._spark, self._path, F.lit(name))
+                rewriter.append(f"compact {name} at version {latest['version']}", self.read([name]), replacing=[name])
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the current table does not use, for a retention policy to remove."""
         latest = self._latest_commit() or {"version": 0, "folders": {}}

@@ -4,27 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.parallel import run_together
 from tallymill.operators.prices import high_volume_ratio, share_summary, yearly_max_high
-from tallymill.sources.prices import RECORD_COLUMNS, parse_price_records, read_price_lines, read_prices_by_header
+from tallymill.sources import prices as files
 from tallymill.sources.sinks import write_table
 
 
 def stock_report(
-    spark: SparkSession, price_path: str, output: str, infer_types: bool = False, view: str = "stock_records"
+    spark: SparkSession,
+    price_path: str,
+    output: str,
+    infer_types: bool = False,
+    combined: bool = False,
+    view: str = "stock_records",
 ) -> DataFrame:
     """Give each share's peak, mean close, volume range, low closes and correlation of high and volume.
 
-    Lines are checked against the declared six-column layout. With ``infer_types`` the files may have any layout:
-    columns are found by their header names and their types are inferred.
+    Lines of the CSV files are checked against the declared six columns, which in ``combined`` files follow a
+    ``Symbol``. With ``infer_types`` the files may have any layout: columns are found by their header names and
+    their types are inferred.
 
     Writes the tables ``records``, ``high_volume_ratio``, ``yearly_max_high`` and ``summary``, and leaves the
     records available to SQL under the name ``view``. Returns the summary, which has one row per share.
     """
     if infer_types:
-        typed = read_prices_by_header(spark, price_path)
+        typed = files.read_prices_by_header(spark, price_path)
+    elif combined:
+        typed = files.parse_price_records(files.read_combined_price_lines(spark, price_path))
     else:
-        lines = read_price_lines(spark, price_path, numbered=False)
-        typed = parse_price_records(lines).select("symbol", *RECORD_COLUMNS)
-    records = write_table(typed, f"{output}/records")
+        typed = files.parse_price_records(files.read_price_lines(spark, price_path, numbered=False))
+    records = write_table(typed.select("symbol", *files.RECORD_COLUMNS), f"{output}/records")
     records.createOrReplaceTempView(view)
     summary, *_ = run_together(
         spark,

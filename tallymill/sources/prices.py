@@ -1,4 +1,4 @@
-"""Daily share prices in CSV files, one share per file."""
+"""Daily share prices in CSV files: one file per share and named after it, or combined files that name it per line."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,14 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions import ColumnOrName
 from tallymill.sources.tables import SCHEMAS
-from tallymill.sources.text import is_archive, read_file_lines, read_numbered_lines, source_file_name, use_all_cores
+from tallymill.sources.text import (
+    is_archive,
+    read_file_lines,
+    read_lines,
+    read_numbered_lines,
+    source_file_name,
+    use_all_cores,
+)
 from tallymill.sources.validation import handle_malformed, match_once
 
 # The fields of a price file in order: header name, then the column and type that it is read into.
@@ -24,6 +31,7 @@ RECORD_COLUMNS = [column for column, _ in FIELDS.values()]
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _PRICE = r"(?:\d{1,18}(?:\.\d+)?)?"
 _VOLUME = r"\d{0,18}"
+_FIRST_FIELD = r'\A(?:"(?:[^"]|"")*+"|[^,"]*),'
 _RECORD = r"\A" + ",".join(f'(?:{form}|"{form}")' for form in (_DATE, *[_PRICE] * 4, _VOLUME)) + r"\z"
 
 
@@ -48,6 +56,21 @@ def read_price_lines(spark: SparkSession, path: str, numbered: bool = True) -> D
     return lines.withColumn("symbol", symbol_of_file("file_name"))
 
 
+def read_combined_price_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(symbol, line)`` from files for many shares, whose lines start with one more field: the ``Symbol``.
+
+    That field is taken off the line. With very many shares, this layout avoids as many small files.
+    """
+    first = F.col("first")
+    unquoted = F.replace(F.substring(first, 2, F.length(first) - 3), F.lit('""'), F.lit('"'))
+    symbol = F.when(first.startswith('"'), unquoted).otherwise(F.substring_index(first, ",", 1))
+    return (
+        read_lines(spark, path)
+        .withColumn("first", match_once("line", _FIRST_FIELD))
+        .select(symbol.alias("symbol"), F.coalesce(F.substr("line", F.length(first) + 1), "line").alias("line"))
+    )
+
+
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Drop header lines, wherever they stand, and add ``is_valid`` and the typed fields to the others.
 
@@ -79,12 +102,13 @@ def read_prices_by_header(spark: SparkSession, path: str, schema: StructType | s
     """``symbol`` and the typed fields from files in another layout, such as one with an ``Adj Close`` column.
 
     Columns are found by their header names, and their types are inferred unless ``schema`` is given. A missing
-    column or unreadable value is null, and rows without a readable date are skipped.
+    column or unreadable value is null, and rows without a readable date are skipped. Without a ``Symbol`` column,
+    the file's name gives the share.
     """
     rows = read_csv(spark, path, schema)
     typed = [
         (F.col(name) if name in rows.columns else F.lit(None)).try_cast(data_type).alias(column)
         for name, (column, data_type) in FIELDS.items()
     ]
-    symbol = symbol_of_file(source_file_name()).alias("symbol")
-    return rows.select(symbol, *typed).where(F.col("trade_date").isNotNull())
+    symbol = F.col("Symbol").cast("string") if "Symbol" in rows.columns else symbol_of_file(source_file_name())
+    return rows.select(symbol.alias("symbol"), *typed).where(F.col("trade_date").isNotNull())

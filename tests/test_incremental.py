@@ -47,6 +47,15 @@ def test_small_deliveries_leave_the_bulk_of_stored_counts_alone(spark, tmp_path)
     assert levels == ["0", "1", "01", "2", "02", "12"]
 
 
+def test_compaction_keeps_the_rows_and_the_record_of_deliveries(spark, tmp_path):
+    table = DeliveryTable(spark, str(tmp_path))
+    for delivery in ("first", "second"):
+        table.append(delivery, counts(a=1))
+    table.compact()
+    table.append("first", counts(a=1))
+    assert (table.read().collect(), len(table.superseded_folders())) == ([("a", 1)] * 2, 2)
+
+
 def test_a_stopped_write_leaves_the_old_table(spark, tmp_path):
     table = DeliveryTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

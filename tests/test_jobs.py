@@ -95,9 +95,13 @@ def test_monthly_session_time_ranking(spark, log_file, output):
 
 
 @pytest.mark.parametrize("infer_types", [False, True])
-def test_stock_report(spark, tmp_path, output, infer_types):
-    path = write_text(tmp_path / "ACME-1.csv", [*PRICE_FILE, PRICE_FILE[0], "n/a"])
-    [summary] = prices.stock_report(spark, path, str(output), infer_types).collect()
+@pytest.mark.parametrize("combined", [False, True])
+def test_stock_report(spark, tmp_path, output, infer_types, combined):
+    lines = [*PRICE_FILE, PRICE_FILE[0], "n/a"]
+    if combined:
+        lines = [f"{'Symbol' if line == PRICE_FILE[0] else 'ACME'},{line}" for line in lines]
+    path = write_text(tmp_path / ("all.csv" if combined else "ACME-1.csv"), lines)
+    [summary] = prices.stock_report(spark, path, str(output), infer_types, combined).collect()
     assert summary[:-1] == ("ACME", 4, date(2019, 12, 31), 62.0, 59.5, 0, 300, 2)
     assert_same_rows(spark.sql(SHARE_QUESTIONS), [summary])
     assert set(column(spark.read.parquet(str(output / "high_volume_ratio")), "hv")) == {0.6, 0.31, None, 58 / 300}

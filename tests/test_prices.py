@@ -3,7 +3,13 @@ from datetime import date
 import pytest
 
 from tallymill.operators import prices, tabular
-from tallymill.sources.prices import RECORD_COLUMNS, parse_price_lines, read_csv, read_prices_by_header
+from tallymill.sources.prices import (
+    RECORD_COLUMNS,
+    parse_price_lines,
+    read_combined_price_lines,
+    read_csv,
+    read_prices_by_header,
+)
 from tallymill.sources.tables import read_table
 from tests.builders import column, frame, numbered, write_text
 from tests.comparison import assert_same_rows
@@ -78,6 +84,12 @@ def test_other_layouts_are_read_by_header_name(spark, tmp_path):
     ]
 
 
+def test_a_combined_file_names_the_share_on_every_line(spark, tmp_path):
+    path = write_text(tmp_path / "all.csv", ["A,1,2", '"B, ""b""",3', ",4", '"unclosed,5', ""])
+    expected = [("A", "1,2"), ('B, "b"', "3"), ("", "4"), (None, '"unclosed,5'), (None, "")]
+    assert_same_rows(read_combined_price_lines(spark, path), expected)
+
+
 def test_only_a_high_close_ends_a_spell():
     closes = [(1, 59.0), (2, 0.0), (9, 50.0), (10, 59.0), (10, 60.0), (11, None), (12, 1.0)]
     rows = [("A", date(2020, 1, day), close) for day, close in closes]
