@@ -8,6 +8,7 @@ from tallymill.functions import ColumnOrName
 from tallymill.sources.tables import SCHEMAS
 from tallymill.sources.text import (
     is_archive,
+    read_columns,
     read_file_lines,
     read_lines,
     read_numbered_lines,
@@ -51,7 +52,7 @@ def read_price_lines(spark: SparkSession, path: str, numbered: bool = True) -> D
     Without ``numbered``, files are read in one pass and get no ``line_id``.
     """
     if is_archive(path):
-        return use_all_cores(spark.read.schema(SCHEMAS["stock_csv_lines"]).parquet(path))
+        return use_all_cores(read_columns(spark, path, SCHEMAS["stock_csv_lines"]))
     lines = read_numbered_lines(spark, path) if numbered else read_file_lines(spark, path)
     return lines.withColumn("symbol", symbol_of_file("file_name"))
 

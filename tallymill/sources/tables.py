@@ -6,7 +6,7 @@ Five of them archive raw text files, one row per line; the line with the greater
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.session import use_utc
-from tallymill.sources.text import use_all_cores
+from tallymill.sources.text import read_columns, use_all_cores
 
 SCHEMAS = {
     "access_log": "line_id bigint, server_name string, received_at timestamp_ntz, line string",
@@ -31,7 +31,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema, and put the session in UTC."""
+    """Read one table, refusing it if it lacks a declared column, and put the session in UTC."""
     use_utc(spark)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    rows = read_columns(spark, table_path(data_dir, name), SCHEMAS[name])
     return use_all_cores(rows) if name in _COSTLY_TO_PARSE else rows

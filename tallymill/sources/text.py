@@ -6,13 +6,12 @@ files instead: a table with one row per line.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.checkpoints import materialize
 from tallymill.operators.ranking import with_rank
 from tallymill.operators.skew import fits_broadcast
 
-NUMBERED_LINES = "line_id bigint, file_name string, line string"
-
 _SPLIT = ["file_path", "file_block_start"]
 # Room for a million splits, which is over 100 TB of text. A longer list is joined through a shuffle.
 _SPLIT_LIST_BYTES = 256 * 1024 * 1024
@@ -23,6 +22,15 @@ def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def read_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared columns of a Parquet table. One that it lacks is an error, where Spark would read it as null."""
+    stored, declared = spark.read.parquet(path), StructType.fromDDL(schema)
+    missing = [name for name in declared.names if name not in stored.columns]
+    if missing:
+        raise ValueError(f"The table {path} lacks the columns {missing}")
+    return stored.to(declared)
+
+
 def source_file_name() -> Column:
     """``file_name``: the name of the file that a row is read from. Spark itself gives it in URL encoding."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
@@ -39,30 +47,32 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line)``, in no particular order."""
+    if is_archive(path):
+        return use_all_cores(read_columns(spark, path, "line string"))
     return read_file_lines(spark, path).select("line")
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line)``, in no particular order. ``file_name`` is null if an archive does not have it."""
+    """``(file_name, line)``, in no particular order."""
     if is_archive(path):
-        return read_numbered_lines(spark, path).drop("line_id")
+        return use_all_cores(read_columns(spark, path, "file_name string, line string"))
     return use_all_cores(_text_files(spark, path).select(source_file_name(), F.col("value").alias("line")))
 
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_id, line)`` in one pass. For text files ``line_id`` is not a number, but sorts in line order."""
     if is_archive(path):
-        return read_numbered_lines(spark, path).drop("file_name")
+        return read_columns(spark, path, "line_id bigint, line string")
     return _text_files(spark, path).select(F.struct(*_place()).alias("line_id"), F.col("value").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_id, file_name, line)``. Text files are numbered from 1, by path and then by place in the file.
+    """``(line_id, line)``. Text files are numbered from 1, by path and then by place, and also give ``file_name``.
 
     Numbering costs a pass over the text, so use :func:`read_lines` where order does not matter.
     """
     if is_archive(path):
-        return use_all_cores(spark.read.schema(NUMBERED_LINES).parquet(path))
+        return use_all_cores(read_ordered_lines(spark, path))
 
     # Positions are consecutive within a split, so it is enough to sort the splits instead of the lines.
     lines = materialize(_text_files(spark, path).select(*_place(), source_file_name(), F.col("value").alias("line")))

@@ -97,7 +97,8 @@ def replay(archive: DataFrame, start: Start, output: str, position: ColumnOrName
 
 
 def _watch(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark silently skips a new file that was last changed a week before the newest one.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

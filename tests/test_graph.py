@@ -2,14 +2,17 @@ import random
 from itertools import pairwise
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill import checkpoints
 from tallymill.operators.graph import centrality, components, cycles, degrees, neighbourhoods
 from tallymill.operators.graph.model import build_graph
 from tallymill.plans.inputs import stored_graph
+from tallymill.sources.tables import table_path
 from tests import odd_rows
-from tests.builders import column, frame, graph_of
+from tests.builders import column, frame, graph_of, write_tables
 from tests.comparison import assert_same_rows
 from tests.conditions import lose_executors
 from tests.examples import EDGES, VERTICES
@@ -61,6 +64,12 @@ def test_a_graph_needs_its_key_columns():
         build_graph(vertices.toDF("name"), edges.drop("dst"))
 
 
+def test_a_stored_table_without_a_key_column_is_refused(spark, tmp_path):
+    pq.write_table(pa.table({"src": ["a"], "target": ["b"]}), table_path(write_tables(tmp_path), "graph_edges"))
+    with pytest.raises(ValueError, match=r"lacks the columns \['dst'\]"):
+        stored_graph(spark, str(tmp_path))
+
+
 def test_degrees_count_repeats_loops_and_unknown_ids():
     example = graph_of(VERTICES, EDGES)
     leaders = degrees.top_in_degree(degrees.vertex_degrees(example.edges))

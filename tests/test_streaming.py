@@ -1,3 +1,5 @@
+import os
+import time
 from datetime import datetime
 
 import pytest
@@ -97,6 +99,14 @@ def test_sessions_close_by_the_collectors_clock(spark, tmp_path):
     assert column(sessions.read_late_requests(spark, feed.output), "line") == [log_line("h", at(1798))]
 
 
+def test_a_file_that_turns_up_a_year_late_still_counts(spark, tmp_path):
+    for name, age_s in [("new", 0), ("old", 365 * 86400)]:
+        changed = time.time() - age_s
+        os.utime(write_text(tmp_path / "inbox" / name, ["word"]), (changed, changed))
+        totals.start_word_counts(read_arriving_text(spark, str(tmp_path / "inbox")), str(tmp_path)).awaitTermination()
+    assert totals.read_word_counts(spark, str(tmp_path)).collect() == [("word", 2)]
+
+
 def test_text_files_are_ingested_one_by_one(spark, tmp_path):
     write_text(tmp_path / "inbox/a.log", LOG[:5])
     write_text(tmp_path / "inbox/b.log", LOG[5:])
