@@ -13,7 +13,7 @@ _WORD_CHARACTERS = r"[\p{L}\p{N}_]+"
 # Java matches a plain list of characters several times as fast as the same class written with ranges.
 _NOT_PLAIN_ASCII = f"[^{string.ascii_letters}{string.digits} ]"
 # Captures two bar-separated pieces but consumes only the first, so that consecutive matches overlap.
-_PIECE_AND_NEXT = r"\G(?=([^|]*+\|[^|]*+))[^|]*+\|"
+_PIECE_AND_NEXT = r"\G(?=([^|]*\|[^|]*))[^|]*\|"
 
 
 def tokenize_plain(text: ColumnOrName) -> Column:

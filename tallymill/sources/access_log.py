@@ -14,8 +14,8 @@ from tallymill.sources.text import read_lines
 from tallymill.sources.validation import handle_malformed, match_once
 
 # White space is spelled out because Java matches a plain list of characters three times as fast as [^"\s].
-_FIELD = r"[^ \t\n\x0b\f\r]++"
-_QUOTED_FIELD = r'[^" \t\n\x0b\f\r]++'
+_FIELD = r"[^ \t\n\x0b\f\r]+"
+_QUOTED_FIELD = r'[^" \t\n\x0b\f\r]+'
 
 _LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
 _MISSING_DATE = rf"31/(?:Feb|Apr|Jun|Sep|Nov)|30/Feb|29/Feb/(?!{_LEAP_YEAR})"
@@ -44,9 +44,9 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     fields = {
         "is_valid": entry.isNotNull(),
         "host": F.substring_index(entry, " ", 1),
-        "ts": log_timestamp(F.substring(_field(entry, 4), 2, 20)),
+        "ts": log_timestamp(_field(entry, 4, opened_by="[")),
         "utc_offset": F.substring(_field(entry, 5), 1, 5),
-        "method": F.substring_index(_field(entry, 6), '"', -1),
+        "method": _field(entry, 6, opened_by='"'),
         "url": F.substring_index(_field(entry, 7), '"', 1),
         "protocol": F.nullif(F.regexp_extract(entry, _PROTOCOL, 1), F.lit("")),
         "status": F.substring(F.substring_index(entry, " ", -2), 1, 3).cast("int"),
@@ -78,5 +78,5 @@ def line_class() -> Column:
     )
 
 
-def _field(entry: Column, number: int) -> Column:
-    return F.substring_index(F.substring_index(entry, " ", number), " ", -1)
+def _field(entry: Column, number: int, opened_by: str = " ") -> Column:
+    return F.substring_index(F.substring_index(entry, " ", number), opened_by, -1)

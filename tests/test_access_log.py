@@ -53,6 +53,12 @@ def test_a_date_is_valid_exactly_if_the_calendar_has_it():
     assert parsed.collect() == [(day is not None, day) for day in expected]
 
 
+def test_very_long_lines_are_judged_whole():
+    url = "/" + "x" * 300_000
+    lines = [log_line("h", at(0), url), log_line("h", at(0), url)[:-12], log_line("h", at(0), "/" + " " * 300_000)[:-9]]
+    assert column(parse_access_log(numbered(lines)), "url") == [url, None, None]
+
+
 def test_written_times_survive_a_session_with_summer_time(configure):
     configure("spark.sql.session.timeZone", "America/New_York")
     skipped_hour = datetime(2022, 3, 13, 2, 30)
