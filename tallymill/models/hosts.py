@@ -1,13 +1,13 @@
 """What kinds of hosts there are, and which of them come back."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import snapshot
 from tallymill.functions.aggregates import count_distinct_small
+from tallymill.models.clustering import with_cluster
 from tallymill.operators.traffic import is_gif, is_not_ok
 
 
@@ -34,16 +34,11 @@ def host_clusters(log: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
         moments[f"mean_{place}"] = F.avg(feature)
         moments[f"scale_{place}"] = F.when(F.min(feature) < F.max(feature), 1 / F.stddev_pop(feature)).otherwise(0)
     hosts = snapshot(host_habits(log), **moments)
-    if not any(hosts.metrics[f"scale_{place}"] for place in range(len(features))):
-        return hosts.rows.withColumn("cluster", F.lit(0))
-
     scaled = [
         (feature - hosts.metrics[f"mean_{place}"]) * hosts.metrics[f"scale_{place}"]
         for place, feature in enumerate(features)
     ]
-    points = hosts.rows.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    return with_cluster(hosts.rows.withColumn("point", F.array(*scaled)), k, seed)
 
 
 def host_months(log: DataFrame) -> DataFrame:

@@ -1,101 +1,121 @@
-"""Topics of a corpus, by latent Dirichlet allocation over each file's word counts."""
+"""Topics of a corpus, by probabilistic latent semantic analysis (Hofmann, 1999) of each file's word counts.
+
+The model is two tables, with a vector of ``n_topics`` numbers for each file and for each word. Both stay on the
+cluster, so the vocabulary has no limit. From a random start such a fit tends to merge two subjects and waste a
+topic on none, so it starts from a clustering of the files instead.
+"""
+
+from collections.abc import Callable
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tallymill.checkpoints import materialize, snapshot
-from tallymill.operators.ranking import nest_ranking, with_rank
-from tallymill.operators.skew import lookup
+from tallymill.models.clustering import with_cluster
+from tallymill.operators.ranking import nest_ranking, top_rows_per_group
+from tallymill.operators.skew import hot_keys, salted_join
 from tallymill.operators.words import distinctive_words
-from tallymill.sources.text import use_all_cores
 
-# A smaller prior ties each file to one topic before the topics have formed.
-_PRIOR_WORDS_PER_TOPIC = 2.0
+# Occurrences that every topic is granted in every file and of every word, so that none is ruled out for good.
+_FILE_PRIOR = 0.1
+_WORD_PRIOR = 0.01
+_SMOOTHING_PASSES = 2
+_CLUSTERING_ATTEMPTS = 3
+
+# Joins the word counts to a table with a row per file and, if given, to one with a row per word.
+Attach = Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
 def corpus_topics(
-    lines: DataFrame,
-    n_topics: int = 8,
-    n_leading_words: int = 10,
-    iterations: int = 20,
-    max_terms: int = 1 << 18,
-    seed: int = 1,
+    lines: DataFrame, n_topics: int = 8, n_leading_words: int = 10, iterations: int = 3, seed: int = 1
 ) -> DataFrame:
     """``(file_name, topic, weight, leading_words)`` for every file and topic. A file's weights add up to 1.
 
     Words found in most files, or in only one, say nothing about what files share and are left out. A file with no
-    other words gets equal weights. The fit is a local optimum, so another ``seed`` can part or merge two subjects.
-
-    The model holds ``n_topics`` times ``max_terms`` numbers. In a larger vocabulary the most widespread words
-    keep a term each in one half of it, and all others are hashed into the other half.
+    other words gets equal weights.
     """
+    if n_topics < 2 or iterations < 1:
+        raise ValueError("A topic model needs at least two topics and one iteration.")
     counts = snapshot(distinctive_words(lines).where("n_files > 1").drop("n_files"))
     files = lines.select("file_name").distinct()
     equal_weights = F.array_repeat(F.lit(1 / n_topics), n_topics)
     if not counts.count:
-        mixes = files.select("file_name", F.posexplode(equal_weights).alias("topic", "weight"))
-        return mixes.withColumn("leading_words", F.lit(""))
-
-    terms, n_terms = _number_terms(counts.rows, max_terms)
-    entries = F.sort_array(F.collect_list(F.struct("term", "n")))
-    vectors = materialize(
-        lookup(counts, terms.select("word", "term"), ["word"])
-        .groupBy("file_name", "term")
-        .agg(F.sum("n").cast("double").alias("n"))
-        .groupBy("file_name")
-        .agg(_sparse_vector(n_terms, entries["term"], entries["n"]).alias("features"))
-    )
-    learner = LDA(
-        k=n_topics,
-        maxIter=iterations,
-        seed=seed,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        docConcentration=[_PRIOR_WORDS_PER_TOPIC],
-        optimizeDocConcentration=False,
-    )
-    model = learner.fit(use_all_cores(vectors))
+        even = files.select("file_name", F.posexplode(equal_weights).alias("topic", "weight"))
+        return even.withColumn("leading_words", F.lit(""))
 
-    weights = model.transform(vectors).select("file_name", vector_to_array("topicDistribution").alias("weights"))
-    mixes = files.join(weights, "file_name", "left").select(
-        "file_name", F.posexplode(F.coalesce("weights", equal_weights)).alias("topic", "weight")
+    hot = hot_keys(counts, ["file_name"], ["word"])
+
+    def attach(per_file: DataFrame, per_word: DataFrame | None) -> DataFrame:
+        joined = salted_join(counts.rows, per_file, ["file_name"], hot)
+        return joined if per_word is None else salted_join(joined, per_word, ["word"], hot)
+
+    mixes, usage = _fit(attach, _starting_mixes(attach, files, n_topics, seed), n_topics, iterations)
+    weights = files.join(mixes, "file_name", "left").select(
+        "file_name", F.posexplode(F.coalesce("mix", equal_weights)).alias("topic", "weight")
     )
     # One short row per topic is broadcast.
-    described = F.broadcast(_leading_words(model, terms, n_leading_words))
-    return mixes.join(described, "topic").select("file_name", "topic", "weight", "leading_words")
+    described = F.broadcast(_leading_words(usage, n_leading_words))
+    return weights.join(described, "topic").select("file_name", "topic", "weight", "leading_words")
 
 
-def _number_terms(counts: DataFrame, max_terms: int) -> tuple[DataFrame, int]:
-    """``(word, rank, term)`` with terms numbered from 0, and the number of terms."""
-    ranked = with_rank(counts.groupBy("word").count(), [F.desc("count"), "word"])
-    n_words, place = ranked.count(), F.col("rank") - 1
-    if n_words > max_terms:
-        own = max_terms // 2
-        place = F.when(place < own, place).otherwise(own + F.pmod(F.xxhash64("word"), F.lit(max_terms - own)))
-    return ranked.select("word", "rank", place.cast("int").alias("term")), min(n_words, max_terms)
+def _starting_mixes(attach: Attach, files: DataFrame, n_topics: int, seed: int) -> DataFrame:
+    """``(file_name, mix)``, with most of each file's weight on its k-means cluster."""
+    clustered = with_cluster(_place_files(attach, files, 2 * n_topics, seed), n_topics, seed, _CLUSTERING_ATTEMPTS)
+    mix = [(F.col("cluster") == topic).cast("double") + _FILE_PRIOR / n_topics for topic in range(n_topics)]
+    return materialize(clustered.select("file_name", F.array(*mix).alias("mix")))
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    # Spark SQL has no constructor for sparse vectors, but reads their stored form from JSON.
-    stored_form = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
-    )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), schema)["vector"]
-
-
-def _leading_words(model: LDAModel, terms: DataFrame, count: int) -> DataFrame:
-    """``(topic, leading_words)``. A shared term is shown as its most widespread word."""
-    leading = model.describeTopics(count).select("topic", F.posexplode("termIndices").alias("place", "term"))
-    named = (
-        terms.join(F.broadcast(leading), "term")
-        .groupBy("topic", "place")
-        .agg(F.min_by("word", "rank").alias("word"))
-        .withColumn("rank", F.col("place") + 1)
-    )
-    nested = nest_ranking(named, ["topic"], "word", count)
+def _place_files(attach: Attach, files: DataFrame, size: int, seed: int) -> DataFrame:
+    """``(file_name, point)``: unit vectors that lie close together for files with similar words.
+
+    Files start at random points, and move to the mean of the other files in which their words occur.
+    """
+    n, point = F.col("n"), _elements("point", size)
+    scattered = [F.xxhash64("file_name", F.lit(seed), F.lit(axis)) / 2.0**63 for axis in range(size)]
+    placed = files.select("file_name", F.array(*scattered).alias("point"))
+    for _ in range(_SMOOTHING_PASSES):
+        pulls = F.array(*[F.sum(n * own) for own in point]).alias("pull")
+        per_word = materialize(attach(placed, None).groupBy("word").agg(pulls, F.sum(n).alias("n_all")))
+        of_others = [(pull - n * own) / F.col("n_all") for pull, own in zip(_elements("pull", size), point)]
+        means = F.array(*[F.sum(n * other) / F.sum(n) for other in of_others]).alias("point")
+        moved = snapshot(attach(placed, per_word).groupBy("file_name").agg(means), centre=F.array(*map(F.avg, point)))
+        centred = [own - middle for own, middle in zip(point, moved.metrics["centre"])]
+        length = F.greatest(F.sqrt(sum(part * part for part in centred)), F.lit(1e-300))
+        unit = F.array(*[part / F.col("length") for part in centred])
+        placed = moved.rows.withColumn("length", length).select("file_name", unit.alias("point"))
+    return placed
+
+
+def _fit(attach: Attach, mixes: DataFrame, n_topics: int, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """``(file_name, mix)`` and ``(word, usage)``, the occurrences that each topic accounts for.
+
+    Every occurrence is shared among the topics by how well each explains it. The shares are then added up, in turn
+    per word and per file.
+    """
+    mix, usage = _elements("mix", n_topics), _elements("usage", n_topics)
+    fits, per_word = mix, None
+
+    def shares_by(key: str) -> DataFrame:
+        scaled = attach(mixes, per_word).withColumn("scale", F.col("n") / sum(fits))
+        return scaled.groupBy(key).agg(F.array(*[F.sum(fit * F.col("scale")) for fit in fits]).alias("usage"))
+
+    smoothed = [share + _FILE_PRIOR for share in usage]
+    new_mix = F.array(*[share / F.col("whole") for share in smoothed]).alias("mix")
+    for _ in range(iterations):
+        words = snapshot(shares_by("word"), sizes=F.array(*[F.sum(share + _WORD_PRIOR) for share in usage]))
+        per_word = words.rows
+        fits = [part * (share + _WORD_PRIOR) / size for part, share, size in zip(mix, usage, words.metrics["sizes"])]
+        mixes = materialize(shares_by("file_name").withColumn("whole", sum(smoothed)).select("file_name", new_mix))
+    return mixes, per_word
+
+
+def _leading_words(usage: DataFrame, count: int) -> DataFrame:
+    """``(topic, leading_words)``: each topic's most used words, joined by spaces."""
+    per_topic = usage.select("word", F.posexplode("usage").alias("topic", "n"))
+    leading = top_rows_per_group(per_topic, ["topic"], count, [F.desc("n"), "word"])
+    nested = nest_ranking(leading, ["topic"], "word", count)
     return nested.select("topic", F.array_join("items", " ").alias("leading_words"))
+
+
+def _elements(vector: str, size: int) -> list[Column]:
+    return [F.col(vector)[place] for place in range(size)]

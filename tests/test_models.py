@@ -39,6 +39,11 @@ def test_hosts_with_equal_habits_share_a_cluster():
     assert column(hosts.host_clusters(log), "cluster") == [0, 0, 0]
 
 
+def test_fewer_kinds_of_hosts_than_clusters():
+    clusters = dict(hosts.host_clusters(requests_of(log_line(h, at(0)) for h in "abcc"))["host", "cluster"].collect())
+    assert clusters["a"] == clusters["b"] != clusters["c"]
+
+
 def test_returning_hosts_get_higher_chances(spark, large_data):
     scored = QUERIES["host_return_model"](spark, large_data).collect()
     back, gone = [np.array([row.probability for row in scored if row.returned is flag]) for flag in (True, False)]
@@ -109,8 +114,8 @@ def test_volume_is_not_predicted_from_constant_or_collinear_features(high_of):
     assert column(volume.next_volume_model(frame(rows, SCHEMAS["stock_prices"])), "predicted") == [None] * 3
 
 
-@pytest.mark.parametrize("max_terms", [1000, 40])
-def test_planted_topics_are_found(max_terms):
+@pytest.mark.parametrize("seed", [1, 2])
+def test_planted_topics_are_found(as_if_large, seed):
     chance = random.Random(3)
     subjects = ("sea", "farm", "city")
     lines = [
@@ -120,7 +125,7 @@ def test_planted_topics_are_found(max_terms):
     ]
     corpus = frame([*lines, ("blank-0", ""), ("rare-0", "the unheard")], "file_name string, line string")
     mixes = defaultdict(list)
-    for row in topics.corpus_topics(corpus, n_topics=3, n_leading_words=5, max_terms=max_terms).collect():
+    for row in topics.corpus_topics(corpus, n_topics=3, n_leading_words=5, seed=seed).collect():
         mixes[row.file_name].append(row)
 
     assert len(mixes) == 38 and all(math.isclose(sum(row.weight for row in mix), 1) for mix in mixes.values())
@@ -128,7 +133,7 @@ def test_planted_topics_are_found(max_terms):
     for file_name, _ in lines:
         main = max(mixes[file_name], key=lambda row: row.weight)
         assert main.weight > 0.8
-        assert main.leading_words.count(file_name.split("-")[0]) >= 3 and "the" not in main.leading_words
+        assert main.leading_words.count(file_name.split("-")[0]) == 5
 
 
 @pytest.mark.parametrize("name", ["host_clusters", "host_return_model", "hourly_traffic_forecast", "corpus_topics"])
