@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.filesystem import HadoopPath
+from tallymill.session import default_setting
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -62,12 +65,16 @@ class Snapshot:
 
 
 def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
-    """Compute ``rows`` once. The aggregates in ``metrics`` are measured by the same Spark job."""
+    """Compute ``rows`` once. The aggregates in ``metrics`` are measured by the same Spark job.
+
+    The shuffle files behind the rows are freed at once, where Spark would keep them until a garbage collection.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, "snapshot")
     observation = Observation()
     measures = [measure.alias(name) for name, measure in metrics.items()]
-    rows.observe(observation, F.count("*").alias("_count"), *measures).write.parquet(path)
+    with default_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        rows.observe(observation, F.count("*").alias("_count"), *measures).write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     observed = dict(observation.get)
     return Snapshot(stored, observed.pop("_count"), observed, HadoopPath(spark, path))

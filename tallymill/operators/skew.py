@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import Snapshot
+from tallymill.functions import ColumnOrName, as_column
 from tallymill.functions.aggregates import total
 
 HOT_KEY_ROWS_SETTING = "spark.tallymill.hotKeyRows"
@@ -48,9 +49,13 @@ def hot_keys(rows: DataFrame | Snapshot, *keys: Sequence[str]) -> HotKeys:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     hashes = F.explode(F.array(*[F.xxhash64(*on) for on in keys]))
     sampled = rows.sample(fraction, seed=0).select(hashes.alias("key")).groupBy("key").count()
-    heaviest = sampled.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {key: _SALTS_PER_TASK * min(math.ceil(n / (limit * fraction)), tasks) for key, n in heaviest.collect()}
+    return _salts_by_key(sampled, limit * fraction)
+
+
+def counted_hot_keys(table: DataFrame, on: Sequence[str], n_rows: ColumnOrName) -> HotKeys:
+    """:func:`hot_keys` without a sample, for a ``table`` that already tells how many rows each of its keys has."""
+    counts = table.select(F.xxhash64(*on).alias("key"), as_column(n_rows).alias("count"))
+    return _salts_by_key(counts, _hot_key_rows(table))
 
 
 def is_hot(on: Sequence[str], hot: HotKeys) -> Column:
@@ -98,6 +103,12 @@ def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def _salts_by_key(counts: DataFrame, per_task: float) -> HotKeys:
+    heaviest = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {key: _SALTS_PER_TASK * min(math.ceil(n / per_task), tasks) for key, n in heaviest.collect()}
+
+
 def _is_large(stored: Snapshot) -> bool:
     return stored.count > _hot_key_rows(stored.rows)
 

@@ -1,6 +1,7 @@
 """Spark session settings that the library is designed for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,22 @@ def build_session(
 def use_utc(spark: SparkSession) -> None:
     """Put the session in UTC, the zone in which every written clock time exists exactly once."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def set_default(spark: SparkSession, name: str, value: str) -> bool:
+    """Set a session setting unless it has been set already, and tell whether it had not."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, value)
+    return is_unset
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """:func:`set_default` for the length of a block. Other threads see it too, so it must not affect results."""
+    was_unset = set_default(spark, name, value)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(name)

@@ -37,9 +37,9 @@ def source_file_name() -> Column:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a file scan that has too few splits to keep half the cores parsing. Others are not shuffled."""
+    """Deal out a file scan whose splits would leave half the cores or more idle. Others are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() >= cores:
+    if 2 * rows.rdd.getNumPartitions() > cores:
         return rows
     # A row's place in its split is the same on every read, and spares the sort that a keyless shuffle needs.
     return rows.repartition(cores, F.monotonically_increasing_id())
