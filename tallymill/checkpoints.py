@@ -4,9 +4,12 @@ They are written as Parquet under the shared folder named by ``spark.checkpoint.
 the lineage, allows column pruning, and tells Spark its true size when it chooses a join strategy.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -29,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
+    own_folder = tempfile.mkdtemp(prefix="tallymill-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -51,11 +56,11 @@ class Snapshot:
     rows: DataFrame
     count: int
     metrics: dict[str, Any]
-    _folder: HadoopPath
+    _path: str
 
     def discard(self) -> None:
         """Free the space that :func:`snapshot` took. The rows cannot be read afterwards."""
-        self._folder.delete()
+        HadoopPath(self.rows.sparkSession, self._path).delete()
 
     def replace_with(self, rows: DataFrame, **metrics: Column) -> "Snapshot":
         """One step of a loop: store ``rows``, which may be computed from this snapshot, and discard this one."""
@@ -77,14 +82,31 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
         rows.observe(observation, F.count("*").alias("_count"), *measures).write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     observed = dict(observation.get)
-    return Snapshot(stored, observed.pop("_count"), observed, HadoopPath(spark, path))
+    return Snapshot(stored, observed.pop("_count"), observed, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a plan that would otherwise compute them several times."""
+    """Compute ``rows`` once, for a plan that would otherwise compute them several times.
+
+    The copy stays until the application ends. For large rows, take a :func:`snapshot` and discard it.
+    """
     return snapshot(rows).rows
 
 
+def read_together(snapshots: Sequence[Snapshot]) -> DataFrame:
+    """The rows of one or more snapshots with the same columns, as a single scan."""
+    first = snapshots[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*[stored._path for stored in snapshots])
+
+
+def keep_in_order(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep their partitions as they are, which a scan of stored files would not."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+    return rows.checkpoint()
+
+
 def rows_of(source: DataFrame | Snapshot) -> DataFrame:
     """The DataFrame itself, or that of a snapshot."""
     return source.rows if isinstance(source, Snapshot) else source

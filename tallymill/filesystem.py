@@ -48,6 +48,10 @@ class HadoopPath:
         self._fs.mkdirs(self._fs.makeQualified(target).getParent())
         self._rename(self._path, target)
 
+    def touch(self) -> None:
+        """Create an empty file, unless it exists."""
+        self._fs.createNewFile(self._path)
+
     def create_temporary_folder(self) -> None:
         """Create a new folder that is removed when the application ends."""
         if self.exists():

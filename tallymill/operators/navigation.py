@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import materialize, snapshot
+from tallymill.checkpoints import snapshot
 from tallymill.functions import ColumnOrName
 from tallymill.functions.aggregates import total
 from tallymill.functions.web import viewed_page
@@ -23,16 +23,16 @@ _BURST_BITS = 16
 
 def entry_exit_pages(log: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """``(page, n_views, n_entries, n_exits, n_bounces)``. A bounce is a session with exactly one view."""
-    requests = materialize(_page_requests(log))
-    sessions = _merge_runs(_slots_in_sessions(_single_runs(requests), gap_s), ["session_no"])
+    requests = snapshot(_page_requests(log))
+    sessions = _merge_runs(_slots_in_sessions(_single_runs(requests.rows), gap_s), ["session_no"])
     roles = F.array(
         F.struct(F.col("first_view.page").alias("page"), F.lit("entry").alias("role")),
         F.struct(F.col("last_view.page").alias("page"), F.lit("exit").alias("role")),
     )
     ends = sessions.select(F.inline(roles), (F.col("n_views") == 1).alias("bounced"))
-    views = requests.select("page", F.lit("view").alias("role"), F.lit(False).alias("bounced"))
+    views = requests.rows.select("page", F.lit("view").alias("role"), F.lit(False).alias("bounced"))
     role = F.col("role")
-    return (
+    counts = (
         ends.unionByName(views)
         .where(F.col("page").isNotNull())
         .groupBy("page")
@@ -43,6 +43,7 @@ def entry_exit_pages(log: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
             F.count_if((role == "entry") & F.col("bounced")).alias("n_bounces"),
         )
     )
+    return requests.replace_with(counts).rows
 
 
 def page_transitions(log: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:

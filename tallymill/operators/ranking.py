@@ -6,11 +6,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import materialize
+from tallymill.checkpoints import keep_in_order, materialize
 from tallymill.functions import ColumnOrName, as_column
 
 # monotonically_increasing_id puts the partition above this many bits of row number.
 _ROW_BITS = 33
+_GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def first_rows(rows: DataFrame, k: int, order_by: Sequence[ColumnOrName] | None = None) -> DataFrame:
@@ -30,25 +31,32 @@ def top_rows_per_group(
     """Each group's first ``k`` rows with their ``rank`` from 1.
 
     Spark cuts every group to ``k`` rows before the shuffle, so a huge group does not reach one task. It does so
-    for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1000 by default.
+    only for ``k`` up to a threshold, which is therefore raised for the session if it is lower.
     """
+    if int(rows.sparkSession.conf.get(_GROUP_LIMIT_THRESHOLD)) < k:
+        rows.sparkSession.conf.set(_GROUP_LIMIT_THRESHOLD, k)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     others = [column for column in rows.columns if column not in keys]
     return rows.select(*keys, rank.alias("rank"), *others).where(F.col("rank") <= k)
 
 
 def with_rank(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], running_totals: Mapping[str, str] | None = None
+    rows: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    running_totals: Mapping[str, str] | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """Add ``rank``, each row's place from 1 among all rows.
 
     ``running_totals`` maps further new columns to whole-number columns, summed over this and all earlier ranks.
+    Without them, ``in_order`` gives the rows in rank order, so that they can be written without another sort.
 
     The rows are sorted into balanced ranges and stored with their place in the range. A rank is that place
     plus the sizes of the ranges before it, so only one row of totals per range leaves the executors.
     """
     running_totals = running_totals or {}
-    placed = materialize(rows.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()))
+    store = keep_in_order if in_order else materialize
+    placed = store(rows.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()))
     range_no = F.shiftright("_place", _ROW_BITS).cast("int")
     sums = [F.sum(source).alias(name) for name, source in running_totals.items()]
     per_range = placed.groupBy(range_no.alias("_range")).agg(F.count("*").alias("rank"), *sums)

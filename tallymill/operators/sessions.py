@@ -120,7 +120,8 @@ def top_hosts_by_session_time(
 
 def rank_session_time(monthly: DataFrame) -> DataFrame:
     """``(rank, month, host, minutes)``: every row of :func:`monthly_session_time`, longest first."""
-    return with_rank(monthly, [F.desc("minutes"), "host", "month"]).select("rank", "month", "host", "minutes")
+    ranked = with_rank(monthly, [F.desc("minutes"), "host", "month"], in_order=True)
+    return ranked.select("rank", "month", "host", "minutes")
 
 
 def daily_peak_sessions(sessions: DataFrame) -> DataFrame:

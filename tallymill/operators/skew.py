@@ -99,6 +99,24 @@ def repeated_lookup(stored: Snapshot, on: Sequence[str]) -> Iterator[Callable[[D
         placed.unpersist()
 
 
+def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a table of a few numbers per row, if the measured bound ``n_rows`` is no more than one task joins."""
+    return F.broadcast(table) if n_rows <= _hot_key_rows(table) else table
+
+
+def with_key_match(rows: DataFrame, keys: DataFrame, n_keys: int, on: Sequence[str]) -> DataFrame:
+    """Add ``may_match``, which is true for every row whose key is among the at most ``n_keys`` rows of ``keys``.
+
+    ``rows`` are not shuffled, so a small change need not move a large table. Hashes of the keys are broadcast if they
+    are few. Otherwise every row may match.
+    """
+    if n_keys > _hot_key_rows(rows):
+        return rows.withColumn("may_match", F.lit(True))
+    hashes = keys.select(F.xxhash64(*on).alias("_key")).distinct()
+    matched = rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_key"), "left")
+    return matched.withColumn("may_match", F.col("_key").isNotNull()).drop("_key")
+
+
 def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 

@@ -66,8 +66,8 @@ def words_of_shape(words: DataFrame, length: int = 5, not_initial: str = ASCII_V
 
 
 def rank_by_rarity(counts: DataFrame, key: str = "word") -> DataFrame:
-    """Add ``rank``, from the rarest to the most frequent. The smaller key wins a tie."""
-    return with_rank(counts, ["n", key])
+    """Sort from the rarest to the most frequent, and add ``rank``. The smaller key wins a tie."""
+    return with_rank(counts, ["n", key], in_order=True)
 
 
 def sort_by_frequency(counts: DataFrame, key: str = "word") -> DataFrame:
@@ -95,6 +95,13 @@ def bigram_counts(lines: DataFrame, keep_empty: bool = True) -> DataFrame:
     return split_bigrams(lines, keep_empty).groupBy("bigram").agg(F.count("*").alias("n"))
 
 
+def word_and_bigram_counts(lines: DataFrame) -> DataFrame:
+    """``(is_bigram, term, n)``: the rows of both :func:`word_counts` and :func:`bigram_counts`, from one pass."""
+    kinds = lines.select(F.posexplode(F.array(tokenize_plain("line"), bigrams("line"))).alias("kind", "terms"))
+    terms = kinds.select((F.col("kind") == 1).alias("is_bigram"), F.explode("terms").alias("term"))
+    return terms.groupBy("is_bigram", "term").agg(F.count("*").alias("n"))
+
+
 def top_bigrams(lines: DataFrame, k: int = 5) -> DataFrame:
     """``(rank, bigram, n)`` of the most frequent bigrams."""
     return most_frequent(bigram_counts(lines), k, "bigram")

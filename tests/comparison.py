@@ -7,26 +7,25 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallymill.sources.tables import SCHEMAS, table_path
-
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE",
+    "decimal(38,0)": "DECIMAL(38,0)",
     "boolean": "BOOLEAN",
     "date": "DATE",
     "timestamp": "TIMESTAMP",
     "array<string>": "VARCHAR[]",
+    "array<bigint>": "BIGINT[]",
 }
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

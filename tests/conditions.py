@@ -54,3 +54,17 @@ def lose_executors(spark) -> None:
     services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
     for cached in list(spark._jsc.getPersistentRDDs().keySet()):
         services.blockManager().master().removeRdd(cached, True)
+
+
+def shuffled_rows(rows) -> int:
+    """Compute a DataFrame, and count the rows that all its shuffles move."""
+
+    def below(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        moved = own.get().value() if own.isDefined() else 0
+        return moved + sum(below(children.apply(place)) for place in range(children.size()))
+
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        planned = rows.select("*")
+        planned.collect()
+        return below(planned._jdf.queryExecution().executedPlan())

@@ -5,6 +5,7 @@ from contextlib import ExitStack
 import pytest
 from hypothesis import HealthCheck, settings
 
+from tallymill import checkpoints
 from tallymill.session import build_session
 from tests import odd_rows
 from tests.builders import write_tables
@@ -32,19 +33,25 @@ def spark():
     return session
 
 
+def stored_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return stored_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return stored_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return stored_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +75,16 @@ def configure(spark):
 def as_if_large(spark):
     with session_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def written_snapshots(monkeypatch) -> list[checkpoints.Snapshot]:
+    """Every intermediate result that is written during the test, in order."""
+    written, make = [], checkpoints.Snapshot.__init__
+
+    def record(stored, *fields):
+        make(stored, *fields)
+        written.append(stored)
+
+    monkeypatch.setattr(checkpoints.Snapshot, "__init__", record)
+    return written

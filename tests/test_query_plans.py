@@ -7,10 +7,10 @@ from contextlib import redirect_stdout
 import pytest
 
 from tallymill.incremental.backfill import delivery_ranges
-from tallymill.operators.sessions import top_hosts_by_session_time
+from tallymill.operators.sessions import rank_session_time, top_hosts_by_session_time
 from tallymill.plans.catalog import QUERIES
 from tallymill.plans.inputs import requests
-from tallymill.sources.tables import table_path
+from tallymill.sources.tables import read_table
 
 
 @pytest.fixture(autouse=True)
@@ -61,8 +61,9 @@ def test_one_keyed_shuffle_is_enough(spark, small_data, name):
     assert plan_of(QUERIES[name](spark, small_data)).count("Exchange hashpartitioning") == 1
 
 
-def test_a_delivery_skips_the_rest_of_its_archive(spark, small_data):
-    archive = spark.read.parquet(table_path(small_data, "access_log"))
+def test_a_delivery_skips_the_rest_of_its_archive(spark, small_data, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    archive = read_table(spark, small_data, "access_log")
     first, _ = delivery_ranges(archive, "received_at", 2)
     assert "LessThan(received_at," in plan_of(archive.where(first))
 
@@ -70,3 +71,15 @@ def test_a_delivery_skips_the_rest_of_its_archive(spark, small_data):
 def test_price_filters_and_columns_reach_the_scan(spark, small_data):
     plan = plan_of(QUERIES["low_close_count"](spark, small_data))
     assert "LessThan(close_price,60.0)" in plan and "ReadSchema: struct<close_price:double>" in plan
+
+
+def test_long_top_lists_are_still_cut_before_the_shuffle(spark, small_data, configure):
+    configure("spark.sql.optimizer.windowGroupLimitThreshold", 1000)
+    plan = plan_of(top_hosts_by_session_time(requests(spark, small_data), k=5000))
+    assert re.search("WindowGroupLimit.*5000, Partial", plan)
+
+
+def test_a_full_ranking_comes_in_order_without_a_second_sort(spark, as_if_large):
+    ranked = rank_session_time(spark.range(3000).selectExpr("1 AS month", "string(id) AS host", "hash(id) AS minutes"))
+    assert "Exchange" not in plan_of(ranked) and ranked.rdd.getNumPartitions() > 1
+    assert [row.rank for row in ranked.collect()] == list(range(1, 3001))
