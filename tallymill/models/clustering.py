@@ -1,10 +1,14 @@
 """K-means that also copes with few distinct points."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MAX_ITERATIONS = 50
+
 
 def with_cluster(points: DataFrame, k: int, seed: int, attempts: int = 1) -> DataFrame:
     """Replace the array ``point`` by its ``cluster``, from 0, in the tightest of several fits.
@@ -16,6 +20,9 @@ def with_cluster(points: DataFrame, k: int, seed: int, attempts: int = 1) -> Dat
     if k < 2:
         return points.drop("point").withColumn("cluster", F.lit(0))
     vectors = points.withColumn("point", array_to_vector("point"))
-    learner = KMeans(k=k, initSteps=k, maxIter=50, tol=1e-2, featuresCol="point", predictionCol="cluster")
+    learner = KMeans(k=k, initSteps=k, maxIter=_MAX_ITERATIONS, tol=1e-2, featuresCol="point", predictionCol="cluster")
     fits = [learner.setSeed(seed + attempt).fit(vectors) for attempt in range(attempts)]
-    return min(fits, key=lambda model: model.summary.trainingCost).transform(vectors).drop("point")
+    tightest = min(fits, key=lambda model: model.summary.trainingCost)
+    if tightest.summary.numIter >= _MAX_ITERATIONS:
+        warnings.warn(f"K-means had not settled after {_MAX_ITERATIONS} iterations.", stacklevel=2)
+    return tightest.transform(vectors).drop("point")

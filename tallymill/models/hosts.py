@@ -1,5 +1,7 @@
 """What kinds of hosts there are, and which of them come back."""
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -76,6 +78,7 @@ def host_return_model(log: DataFrame) -> DataFrame:
     months = snapshot(host_months(log), last=F.coalesce(F.max("month_no"), F.lit(0)))
     training = months.rows.where(F.col("month_no") < months.metrics["last"] - 1)
     if training.select("returned").distinct().count() < 2:
+        warnings.warn("The earlier months do not show both outcomes, so no model was fitted.", stacklevel=2)
         probability = F.col("active_days") / (F.col("active_days") + 1)
     else:
         probability = _fit_return_chance(training)

@@ -5,12 +5,14 @@ cluster, so the vocabulary has no limit. From a random start such a fit tends to
 topic on none, so it starts from a clustering of the files instead.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import materialize, snapshot
+from tallymill.checkpoints import Snapshot, materialize, snapshot
+from tallymill.functions.aggregates import total
 from tallymill.models.clustering import with_cluster
 from tallymill.operators.ranking import nest_ranking, top_rows_per_group
 from tallymill.operators.skew import hot_keys, salted_join
@@ -20,6 +22,8 @@ from tallymill.operators.words import distinctive_words
 _FILE_PRIOR = 0.1
 _WORD_PRIOR = 0.01
 _SMOOTHING_PASSES = 2
+# The share of its own pull that a file keeps, so that files without a word in common stay apart.
+_OWN_PULL = 1e-3
 _CLUSTERING_ATTEMPTS = 3
 
 # Joins the word counts to a table with a row per file and, if given, to one with a row per word.
@@ -27,21 +31,29 @@ Attach = Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
 def corpus_topics(
-    lines: DataFrame, n_topics: int = 8, n_leading_words: int = 10, iterations: int = 3, seed: int = 1
+    lines: DataFrame,
+    n_topics: int = 8,
+    n_leading_words: int = 10,
+    tolerance: float = 1e-3,
+    max_iterations: int = 200,
+    seed: int = 1,
 ) -> DataFrame:
     """``(file_name, topic, weight, leading_words)`` for every file and topic. A file's weights add up to 1.
 
-    Words found in most files, or in only one, say nothing about what files share and are left out. A file with no
-    other words gets equal weights.
+    All words are fitted but the common ones, which more than half the files share. A file with no other words gets
+    equal weights, and a corpus with none has no topics and gives no rows.
+
+    The fit ends when an iteration raises the mean log-likelihood of a word by less than ``tolerance``. It is an error
+    if that takes more than ``max_iterations``.
     """
-    if n_topics < 2 or iterations < 1:
-        raise ValueError("A topic model needs at least two topics and one iteration.")
-    counts = snapshot(distinctive_words(lines).where("n_files > 1").drop("n_files"))
-    files = lines.select("file_name").distinct()
+    if n_topics < 2:
+        raise ValueError("A topic model needs at least two topics.")
+    files = snapshot(lines.select("file_name").distinct())
+    counts = snapshot(distinctive_words(lines, 0.5 if files.count > 1 else 1).drop("n_files"), n_words=F.sum("n"))
     equal_weights = F.array_repeat(F.lit(1 / n_topics), n_topics)
     if not counts.count:
-        even = files.select("file_name", F.posexplode(equal_weights).alias("topic", "weight"))
-        return even.withColumn("leading_words", F.lit(""))
+        columns = ["file_name", F.posexplode(equal_weights).alias("topic", "weight"), F.lit("").alias("leading_words")]
+        return files.rows.select(columns).limit(0)
 
     hot = hot_keys(counts, ["file_name"], ["word"])
 
@@ -49,12 +61,14 @@ def corpus_topics(
         joined = salted_join(counts.rows, per_file, ["file_name"], hot)
         return joined if per_word is None else salted_join(joined, per_word, ["word"], hot)
 
-    mixes, usage = _fit(attach, _starting_mixes(attach, files, n_topics, seed), n_topics, iterations)
-    weights = files.join(mixes, "file_name", "left").select(
+    start = _starting_mixes(attach, files.rows, n_topics, seed)
+    fitted = _fit(attach, start, n_topics, tolerance * counts.metrics["n_words"], max_iterations)
+    counts.discard()
+    weights = files.rows.join(_mixes(fitted, n_topics), "file_name", "left").select(
         "file_name", F.posexplode(F.coalesce("mix", equal_weights)).alias("topic", "weight")
     )
     # One short row per topic is broadcast.
-    described = F.broadcast(_leading_words(usage, n_leading_words))
+    described = F.broadcast(_leading_words(_usage(fitted), n_leading_words))
     return weights.join(described, "topic").select("file_name", "topic", "weight", "leading_words")
 
 
@@ -75,10 +89,13 @@ def _place_files(attach: Attach, files: DataFrame, size: int, seed: int) -> Data
     placed = files.select("file_name", F.array(*scattered).alias("point"))
     for _ in range(_SMOOTHING_PASSES):
         pulls = F.array(*[F.sum(n * own) for own in point]).alias("pull")
-        per_word = materialize(attach(placed, None).groupBy("word").agg(pulls, F.sum(n).alias("n_all")))
-        of_others = [(pull - n * own) / F.col("n_all") for pull, own in zip(_elements("pull", size), point)]
+        per_word = snapshot(attach(placed, None).groupBy("word").agg(pulls, F.sum(n).alias("n_all")))
+        own_pulls = [(1 - _OWN_PULL) * n * own for own in point]
+        of_others = [(pull - own) / F.col("n_all") for pull, own in zip(_elements("pull", size), own_pulls)]
         means = F.array(*[F.sum(n * other) / F.sum(n) for other in of_others]).alias("point")
-        moved = snapshot(attach(placed, per_word).groupBy("file_name").agg(means), centre=F.array(*map(F.avg, point)))
+        moved = attach(placed, per_word.rows).groupBy("file_name").agg(means)
+        moved = snapshot(moved, centre=F.array(*map(F.avg, point)))
+        per_word.discard()
         centred = [own - middle for own, middle in zip(point, moved.metrics["centre"])]
         length = F.greatest(F.sqrt(sum(part * part for part in centred)), F.lit(1e-300))
         unit = F.array(*[part / F.col("length") for part in centred])
@@ -86,27 +103,47 @@ def _place_files(attach: Attach, files: DataFrame, size: int, seed: int) -> Data
     return placed
 
 
-def _fit(attach: Attach, mixes: DataFrame, n_topics: int, iterations: int) -> tuple[DataFrame, DataFrame]:
-    """``(file_name, mix)`` and ``(word, usage)``, the occurrences that each topic accounts for.
+def _fit(attach: Attach, start: DataFrame, n_topics: int, min_gain: float, max_iterations: int) -> Snapshot:
+    """``(file_name, word, shares)``: the occurrences that each topic accounts for, in a row per file and per word.
 
-    Every occurrence is shared among the topics by how well each explains it. The shares are then added up, in turn
-    per word and per file.
+    Every occurrence is shared among the topics by how well each explains it. One query adds the shares up both ways,
+    and measures the likelihood while it is written.
     """
-    mix, usage = _elements("mix", n_topics), _elements("usage", n_topics)
-    fits, per_word = mix, None
-
-    def shares_by(key: str) -> DataFrame:
-        scaled = attach(mixes, per_word).withColumn("scale", F.col("n") / sum(fits))
-        return scaled.groupBy(key).agg(F.array(*[F.sum(fit * F.col("scale")) for fit in fits]).alias("usage"))
-
-    smoothed = [share + _FILE_PRIOR for share in usage]
-    new_mix = F.array(*[share / F.col("whole") for share in smoothed]).alias("mix")
-    for _ in range(iterations):
-        words = snapshot(shares_by("word"), sizes=F.array(*[F.sum(share + _WORD_PRIOR) for share in usage]))
-        per_word = words.rows
-        fits = [part * (share + _WORD_PRIOR) / size for part, share, size in zip(mix, usage, words.metrics["sizes"])]
-        mixes = materialize(shares_by("file_name").withColumn("whole", sum(smoothed)).select("file_name", new_mix))
-    return mixes, per_word
+    mix, usage, shares = (_elements(vector, n_topics) for vector in ("mix", "usage", "shares"))
+    is_word = F.col("word").isNotNull()
+    measures = {
+        "sizes": F.array(*[total(share + _WORD_PRIOR, where=is_word) for share in shares]),
+        "likelihood": total("likelihood", where=is_word),
+    }
+
+    def share_out(uses: DataFrame, fits: list[Column]) -> DataFrame:
+        parts = [(F.col("n") * fit / F.col("chance")).alias(f"part_{topic}") for topic, fit in enumerate(fits)]
+        explained = uses.withColumn("chance", sum(fits)).select("file_name", "word", "n", "chance", *parts)
+        return explained.groupingSets([["file_name"], ["word"]], "file_name", "word").agg(
+            F.array(*[F.sum(f"part_{topic}") for topic in range(n_topics)]).alias("shares"),
+            F.sum(F.col("n") * F.log("chance")).alias("likelihood"),
+        )
+
+    state, likelihood = snapshot(share_out(attach(start, None), mix), **measures), -math.inf
+    for _ in range(max_iterations):
+        fits = [part * (used + _WORD_PRIOR) / size for part, used, size in zip(mix, usage, state.metrics["sizes"])]
+        state = state.replace_with(share_out(attach(_mixes(state, n_topics), _usage(state)), fits), **measures)
+        if state.metrics["likelihood"] - likelihood < min_gain:
+            return state
+        likelihood = state.metrics["likelihood"]
+    raise RuntimeError(f"The topics had not converged after {max_iterations} iterations.")
+
+
+def _mixes(state: Snapshot, n_topics: int) -> DataFrame:
+    """``(file_name, mix)``."""
+    smoothed = [share + _FILE_PRIOR for share in _elements("shares", n_topics)]
+    files = state.rows.where(F.col("word").isNull()).withColumn("whole", sum(smoothed))
+    return files.select("file_name", F.array(*[share / F.col("whole") for share in smoothed]).alias("mix"))
+
+
+def _usage(state: Snapshot) -> DataFrame:
+    """``(word, usage)``."""
+    return state.rows.where(F.col("word").isNotNull()).select("word", F.col("shares").alias("usage"))
 
 
 def _leading_words(usage: DataFrame, count: int) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -123,13 +124,13 @@ def test_planted_topics_are_found(as_if_large, seed):
         for subject in subjects
         for number in range(12)
     ]
-    corpus = frame([*lines, ("blank-0", ""), ("rare-0", "the unheard")], "file_name string, line string")
+    corpus = frame([*lines, ("blank-0", ""), ("common-0", "the")], "file_name string, line string")
     mixes = defaultdict(list)
     for row in topics.corpus_topics(corpus, n_topics=3, n_leading_words=5, seed=seed).collect():
         mixes[row.file_name].append(row)
 
     assert len(mixes) == 38 and all(math.isclose(sum(row.weight for row in mix), 1) for mix in mixes.values())
-    assert {row.weight for row in mixes["blank-0"] + mixes["rare-0"]} == {1 / 3}
+    assert {row.weight for row in mixes["blank-0"] + mixes["common-0"]} == {1 / 3}
     for file_name, _ in lines:
         main = max(mixes[file_name], key=lambda row: row.weight)
         assert main.weight > 0.8
@@ -140,3 +141,33 @@ def test_planted_topics_are_found(as_if_large, seed):
 def test_odd_rows_give_whole_finite_results(spark, odd_data, name):
     values = [value for row in QUERIES[name](spark, odd_data).collect() for value in row]
     assert None not in values and all(math.isfinite(value) for value in values if isinstance(value, float))
+
+
+def test_mixes_of_overlapping_topics_are_recovered():
+    chance, planted = random.Random(5), {}
+    for number in range(60):
+        share = [1.0, 1.0, 0.7, 0.5][number % 4]
+        planted[str(number)] = [[share, 1 - share, 0][(topic - number) % 3] for topic in range(3)]
+    # Each topic shares a third of its words with each of the others.
+    lines = [
+        (name, " ".join(f"w{(20 * topic + chance.randrange(30)) % 60}x{chance.randrange(12)}" for topic in drawn))
+        for name, mix in planted.items()
+        for drawn in [chance.choices(range(3), mix, k=300)]
+    ]
+    corpus, found = frame(lines, "file_name string, line string"), defaultdict(dict)
+    for row in topics.corpus_topics(corpus, n_topics=3).collect():
+        found[row.file_name][row.topic] = row.weight
+    errors = [
+        sum(abs(found[name][topic] - share) for name, mix in planted.items() for topic, share in zip(order, mix)) / 180
+        for order in permutations(range(3))
+    ]
+    assert min(errors) < 0.07
+    with pytest.raises(RuntimeError, match="not converged"):
+        topics.corpus_topics(corpus, n_topics=3, max_iterations=2)
+
+
+def test_three_files_get_their_own_words_as_topics():
+    names = ("sea", "farm", "city")
+    corpus = frame([(name, f"the {name} {name} {name}s") for name in names], "file_name string, line string")
+    main = topics.corpus_topics(corpus, n_topics=3, n_leading_words=2).where("weight > 0.8")
+    assert_same_rows(main.select("file_name", "leading_words"), [(name, f"{name} {name}s") for name in names])
