@@ -48,23 +48,24 @@ def validate_access_log(lines: DataFrame, mode: str = "drop") -> tuple[DataFrame
     With ``mode="fail"``, computing either of the two stops with an error at an invalid line.
 
     The report has ``(received_day, n_lines, n_valid, n_blank, n_bad_time, n_bad_shape, n_repeated)``. A valid
-    line is repeated if its exact text also has a smaller ``line_id``, on any day. Copies collapse on the map
-    side, so comparing them takes one row per text and day however often the text occurs.
+    line is repeated if its exact text also has a smaller ``line_id``, on any day. Lines are classed and counted
+    before the shuffle, and are compared by their SHA-256 digests, so no text is shuffled.
     """
-    accepted = handle_malformed(parse_access_log(lines), mode)
-    copies = lines.groupBy("line", F.to_date("received_at").alias("received_day")).agg(
-        F.count("*").alias("n"), F.min("line_id").alias("line_id")
+    parsed = parse_access_log(lines)
+    classed = handle_malformed(parsed, "fail" if mode == "fail" else "keep").select(
+        "line_id",
+        F.to_date("received_at").alias("day"),
+        line_class().alias("kind"),
+        F.when(F.col("is_valid"), F.unhex(F.sha2("line", 256))).alias("digest"),
     )
-    holds_original = F.col("line_id") == F.min("line_id").over(Window.partitionBy("line"))
-    parsed = parse_access_log(copies.withColumn("n_repeated", F.col("n") - holds_original.cast("long")))
-    report = (
-        handle_malformed(parsed, "fail" if mode == "fail" else "keep")
-        .withColumn("kind", line_class())
-        .groupBy("received_day")
-        .agg(
-            total("n").alias("n_lines"),
-            *[total("n", where=F.col("kind") == kind).alias(f"n_{kind}") for kind in _LINE_CLASSES],
-            total("n_repeated", where=F.col("is_valid")).alias("n_repeated"),
-        )
+    # One pass gives a row for each day and class, and a row for each valid text on the day of its first line.
+    groups = classed.groupingSets([["day", "kind"], ["digest"]], "day", "kind", "digest").agg(
+        F.count("*").alias("n"), F.min_by("day", "line_id").alias("received_day")
     )
-    return accepted, report
+    kind = F.col("kind")
+    report = groups.groupBy("received_day").agg(
+        total("n", where=kind.isNotNull()).alias("n_lines"),
+        *[total("n", where=kind == name).alias(f"n_{name}") for name in _LINE_CLASSES],
+        (total("n", where=kind == "valid") - F.count("digest")).alias("n_repeated"),
+    )
+    return handle_malformed(parsed, mode), report

@@ -152,13 +152,14 @@ def traffic_rollup(log: DataFrame) -> DataFrame:
     """``(grain, period, n_requests, n_hosts, n_gif, n_not_200, total_bytes)`` by day, month, year and overall.
 
     Distinct hosts do not add up across days, but first appearances do. Each host is counted on its first date
-    in a period, which makes every longer period an exact sum of one small row per date.
+    in a period, which makes every longer period an exact sum of one small row per date. Bytes are summed as
+    decimals, so a total may pass 64 bits.
     """
     measures = {
         "n_requests": F.count("*"),
         "n_gif": F.count_if(is_gif()),
         "n_not_200": F.count_if(is_not_ok()),
-        "total_bytes": total("bytes"),
+        "total_bytes": total(F.col("bytes").cast("decimal(38,0)")),
     }
     sums = [F.sum(name).alias(name) for name in measures]
     host_days = (

@@ -297,7 +297,7 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAFFIC_ROLLUP_SQL = f"""
 WITH {REQUESTS}
 SELECT grain, period, count(*) AS n_requests, count(DISTINCT host) AS n_hosts, count(*) FILTER (is_gif) AS n_gif,
-       count(*) FILTER (status <> 200) AS n_not_200, coalesce(sum(bytes), 0)::BIGINT AS total_bytes
+       count(*) FILTER (status <> 200) AS n_not_200, coalesce(sum(bytes), 0)::DECIMAL(38, 0) AS total_bytes
 FROM (
     SELECT *, unnest(['day', 'month', 'year', 'all']) AS grain,
            unnest([day::TEXT, left(day::TEXT, 7), left(day::TEXT, 4), 'all']) AS period
