@@ -10,7 +10,7 @@ from tallymill.incremental.table import DeliveryTable, sum_by
 
 
 class StoredCounts:
-    """A table with one row per key, all of whose other columns are sums.
+    """Sums by key. A key may have a stored row in each level, and :meth:`read` adds those up.
 
     Even a small delivery has keys all over the table, so merging it into everything would cost as much as the
     table is large. Instead the table has levels that hold 1, 2, 4 and so on deliveries, and a new delivery is

@@ -11,14 +11,16 @@ from tallymill.checkpoints import Snapshot, snapshot
 from tallymill.incremental.table import DeliveryTable
 from tallymill.operators.graph.components import component_roots, connected_components, name_components
 from tallymill.operators.graph.model import ENDS, Graph, distinct_vertices, mark_dangling, rename_ends, whole_edges
-from tallymill.operators.skew import lookup
+from tallymill.operators.skew import lookup, with_key_match
+
+_VERTEX_BUCKETS = 16
 
 
 class StoredGraph:
     """Vertex and edge tables under ``path``. Each vertex records the ``outcome`` of the latest crawl for it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.vertices = DeliveryTable(spark, f"{path}/vertices")
+        self.vertices = DeliveryTable(spark, f"{path}/vertices", F.pmod(F.hash("id"), _VERTEX_BUCKETS).cast("string"))
         self.edges = DeliveryTable(spark, f"{path}/edges")
 
     def seed(self, graph: Graph) -> None:
@@ -27,23 +29,36 @@ class StoredGraph:
         self.edges.append("seed", whole_edges(graph.edges))
 
     def load(self, crawl: Graph, delivery: str) -> None:
-        """Add a crawl's new vertices, take over its titles, and add once each link that is not stored yet."""
-        crawled = distinct_vertices(crawl.vertices).select("id", F.struct("title").alias("crawled"))
-        stored = self.vertices.read().select("id", F.struct("title").alias("stored"))
-        title = F.coalesce("crawled", "stored")["title"]
-        outcome = (
-            F.when(F.col("stored").isNull(), "inserted")
-            .when(title.eqNullSafe(F.col("stored.title")), "unchanged")
-            .otherwise("updated")
-        )
-        merged = stored.join(crawled, "id", "full").select("id", title.alias("title"), outcome.alias("outcome"))
-        self.vertices.overwrite(delivery, merged)
-
-        # Grouping, unlike a join, collapses the copies of a much repeated link before the shuffle.
-        sightings = whole_edges(crawl.edges).withColumn("is_stored", F.lit(False))
-        sightings = sightings.unionByName(self.edges.read().withColumn("is_stored", F.lit(True)))
-        links = sightings.groupBy(*ENDS).agg(F.bool_or("is_stored").alias("is_stored"))
-        self.edges.append(delivery, links.where("NOT is_stored").select(*ENDS))
+        """Add a crawl's new vertices, take over its titles, and add once each link that is not stored yet.
+
+        Only the stored rows that the crawl names are shuffled.
+        """
+        if not self.vertices.has(delivery):
+            self._load_vertices(distinct_vertices(crawl.vertices), delivery)
+        if not self.edges.has(delivery):
+            links = snapshot(whole_edges(crawl.edges).distinct())
+            stored = with_key_match(self.edges.read(), links.rows, links.count, ENDS).where("may_match")
+            self.edges.append(delivery, links.rows.join(stored.distinct(), list(ENDS), "left_anti"))
+            links.discard()
+
+    def _load_vertices(self, vertices: DataFrame, delivery: str) -> None:
+        # The vertices that the crawl before changed are merged too, which resets their outcome.
+        changed_before = self.vertices.read().where(F.col("outcome") != "unchanged")
+        changes = snapshot(vertices.withColumn("outcome", F.lit("crawled")).unionByName(changed_before))
+        self.vertices.upsert_keys(delivery, changes, ["id"], _take_over_titles)
+        changes.discard()
+
+
+def _take_over_titles(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    crawled = changes.where(F.col("outcome") == "crawled").select("id", F.struct("title").alias("crawled"))
+    title = F.coalesce("crawled", "stored")["title"]
+    outcome = (
+        F.when(F.col("stored").isNull(), "inserted")
+        .when(title.eqNullSafe(F.col("stored.title")), "unchanged")
+        .otherwise("updated")
+    )
+    both = stored.select("id", F.struct("title").alias("stored")).join(crawled, "id", "full")
+    return both.select("id", title.alias("title"), outcome.alias("outcome"))
 
 
 class StoredComponents:

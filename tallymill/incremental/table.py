@@ -1,26 +1,31 @@
 """A Parquet table to which named deliveries are applied exactly once.
 
 Spark cannot overwrite the files that a query is reading, and a write can stop halfway. So every change goes to a
-new folder, and a small commit file written last lists the folders that now make up the table. Readers see the old
-table or the new one, and a delivery that already has a commit is skipped. A table has one writer at a time.
+new folder, and a small commit file written last names the newest folder of each partition, and the commit in which
+its earlier folders are found. Readers see the old table or the new one, and a delivery that already has a commit is
+skipped. A table has one writer at a time.
 """
 
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.checkpoints import snapshot
+from tallymill.checkpoints import Snapshot, snapshot
 from tallymill.filesystem import HadoopPath
 from tallymill.functions import ColumnOrName
+from tallymill.operators.skew import with_key_match
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _PARTITION = "part"
+_NO_COMMIT = {"version": 0, "delivery": None, "partitions": {}}
 
 
 class DeliveryTable:
@@ -30,41 +35,40 @@ class DeliveryTable:
         self._spark = spark
         self._path = path.rstrip("/")
         self._partition = partition
-        self._commits = HadoopPath(spark, f"{self._path}/commits")
 
     def exists(self) -> bool:
-        return self._latest_commit() is not None
+        return self._latest_version() > 0
 
     def has(self, delivery: str) -> bool:
         """Whether the delivery has been applied."""
-        return self._commits.last_name(f"*-{_digest(delivery)}.json") is not None
+        return self._latest_commit()["delivery"] == delivery or self._receipt(delivery).exists()
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        latest = self._latest_commit()
-        return sorted(latest["folders"]) if latest else []
+        return sorted(self._latest_commit()["partitions"])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
         latest = self._latest_commit()
-        if latest is None:
+        if not latest["version"]:
             raise FileNotFoundError(f"No delivery has been applied to {self._path}")
-        wanted = latest["folders"] if partitions is None else partitions
-        paths = [f"{self._path}/{folder}" for name in wanted for folder in latest["folders"].get(name, [])]
+        wanted = [name for name in latest["partitions"] if partitions is None or name in partitions]
+        paths = [f"{self._path}/{folder}" for name in wanted for folder in self._folders(latest, name)]
         return self._spark.read.schema(StructType.fromJson(latest["schema"])).parquet(*paths)
 
     def append(self, delivery: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Add rows, and in the same step drop those that the partitions in ``replacing`` held before."""
         if self.has(delivery):
             return
-        previous = self._latest_commit() or {"version": 0, "folders": {}}
+        previous = self._latest_commit()
         version = previous["version"] + 1
-        folders = {name: held for name, held in previous["folders"].items() if name not in replacing}
+        partitions = {name: head for name, head in previous["partitions"].items() if name not in replacing}
         for name, folder in self._write(rows, f"data/{version:010d}-{uuid.uuid4().hex}").items():
-            folders.setdefault(name, []).append(folder)
-        commit = {"version": version, "delivery": delivery, "schema": rows.schema.jsonValue(), "folders": folders}
-        commit_file = f"{self._path}/commits/{version:010d}-{_digest(delivery)}.json"
-        HadoopPath(self._spark, commit_file).publish_text(json.dumps(commit))
+            partitions[name] = {"folder": folder, "continues": previous["version"] if name in partitions else None}
+        if previous["version"]:
+            self._receipt(previous["delivery"]).touch()
+        commit = {"version": version, "delivery": delivery, "schema": rows.schema.jsonValue(), "partitions": partitions}
+        self._commit_file(version).publish_text(json.dumps(commit))
 
     def overwrite(self, delivery: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -87,27 +91,77 @@ class DeliveryTable:
             self.append(delivery, merge(self.read(touched), held.rows), replacing=touched)
             held.discard()
 
+    def upsert_keys(
+        self,
+        delivery: str,
+        changes: Snapshot,
+        keys: Sequence[str],
+        merge: Merge,
+        search: Collection[str] | None = None,
+        refile: Collection[str] = (),
+    ) -> None:
+        """Replace the stored rows that share their ``keys`` with a change by ``merge(those rows, changes)``.
+
+        They are looked for in the partitions of ``search``, or in all. Only partitions that hold some are rewritten,
+        along with those in ``refile``, and their other rows are carried over without a shuffle. ``merge`` may be given
+        further rows, and must leave them as they are.
+        """
+
+        def marked(partitions: Collection[str]) -> DataFrame:
+            stored = self.read(partitions) if partitions else changes.rows.limit(0)
+            return with_key_match(stored, changes.rows, changes.count, keys)
+
+        search = set(self.partitions() if search is None else search)
+        holding = marked(search).where("may_match").select(self._partition).distinct().collect() if search else []
+        touched = search.intersection(name for (name,) in holding).union(refile)
+        matching, others = (marked(touched).where(test).drop("may_match") for test in ("may_match", "NOT may_match"))
+        self.append(delivery, merge(matching, changes.rows).unionByName(others), replacing=touched)
+
     def compact(self) -> None:
         """Rewrite into one folder each partition that appends have spread over several. The rows stay the same."""
         latest = self._latest_commit()
-        for name in self.partitions():
-            if len(latest["folders"][name]) > 1:
+        for name, head in latest["partitions"].items():
+            if head["continues"]:
                 rewriter = DeliveryTable(self._spark, self._path, F.lit(name))
                 rewriter.append(f"compact {name} at version {latest['version']}", self.read([name]), replacing=[name])
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current table does not use, for a retention policy to remove."""
-        latest = self._latest_commit() or {"version": 0, "folders": {}}
-        used = {folder.split("/")[1] for held in latest["folders"].values() for folder in held}
+        latest = self._latest_commit()
+        used = {folder.split("/")[1] for name in latest["partitions"] for folder in self._folders(latest, name)}
         return [
             f"{self._path}/data/{name}"
             for name in HadoopPath(self._spark, f"{self._path}/data").names()
             if name not in used and int(name.split("-")[0]) <= latest["version"]
         ]
 
-    def _latest_commit(self) -> dict | None:
-        name = self._commits.last_name("*.json")
-        return json.loads(HadoopPath(self._spark, f"{self._path}/commits/{name}").read_text()) if name else None
+    def _commit_file(self, version: int) -> HadoopPath:
+        return HadoopPath(self._spark, f"{self._path}/commits/{version:010d}.json")
+
+    def _receipt(self, delivery: str) -> HadoopPath:
+        """Marks a delivery as applied once its commit is no longer the latest."""
+        return HadoopPath(self._spark, f"{self._path}/applied/{_digest(delivery)}")
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a doubling and then a halving search finds the last without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        if beyond == 1 and HadoopPath(self._spark, f"{self._path}/commits").last_name("*-*.json"):
+            raise ValueError(f"{self._path} was written by an earlier release. Load its deliveries into a new table.")
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _latest_commit(self) -> dict:
+        version = self._latest_version()
+        return json.loads(self._commit_file(version).read_text()) if version else _NO_COMMIT
+
+    def _folders(self, commit: dict, partition: str) -> Iterator[str]:
+        yield (head := commit["partitions"][partition])["folder"]
+        while head["continues"]:
+            head = json.loads(self._commit_file(head["continues"]).read_text())["partitions"][partition]
+            yield head["folder"]
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         target = f"{self._path}/{folder}"

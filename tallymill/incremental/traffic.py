@@ -4,47 +4,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import snapshot
-from tallymill.incremental.table import DeliveryTable, by_period
+from tallymill.functions.times import elapsed_seconds
+from tallymill.incremental.table import DeliveryTable, Merge, by_period
 from tallymill.operators.sessions import SESSION_GAP_S, activity_spans, merge_spans
 from tallymill.sources.access_log import parse_requests
 
+_DAY_S = 86_400
+_LONG = "long"
+# Later months would not sort as text.
+_LAST_DAY = "9999-12-31"
+
 
 def load_host_totals(lines: DataFrame, path: str, delivery: str) -> DeliveryTable:
     """Merge a delivery into ``(host, n_requests, first_ts, last_ts, active_dates, active_days)``.
 
     The dates themselves are stored, so that one seen in several deliveries counts once. The calendar bounds
-    their number.
+    their number. Hosts are filed under the month of their last request. Only the delivered hosts are merged, and only
+    the months that hold some of them are rewritten.
     """
-    changes = parse_requests(lines).groupBy("host", F.to_date("ts").alias("day")).agg(
+    table = DeliveryTable(lines.sparkSession, path, by_period("last_ts"))
+    if table.has(delivery):
+        return table
+    days = parse_requests(lines).groupBy("host", F.to_date("ts").alias("day")).agg(
         F.count("*").alias("n_requests"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    table = DeliveryTable(lines.sparkSession, path)
-    table.upsert(
-        delivery,
-        _total_per_host(changes.withColumn("active_dates", F.array("day"))),
-        lambda stored, delivered: _total_per_host(stored.unionByName(delivered)),
-    )
+    totals = snapshot(_total_per_host(days.withColumn("active_dates", F.array("day"))))
+    table.upsert_keys(delivery, totals, ["host"], lambda stored, new: _total_per_host(stored.unionByName(new)))
+    totals.discard()
     return table
 
 
 def load_sessions(lines: DataFrame, path: str, delivery: str, gap_s: int = SESSION_GAP_S) -> DeliveryTable:
     """Merge a delivery into ``(host, session_start, session_end, n_requests)``.
 
-    A late request can extend a stored session at either end or join two into one. Sessions are filed under the
-    month in which they end, and months that end more than a gap before the delivery begins are left alone.
+    A late request can extend a stored session at either end or join two into one. Sessions are filed under the month
+    in which they end, and the few that last over a day are filed apart. So a request can reach only the months around
+    it, and one of those is rewritten only if it holds a delivered host.
     """
-    table = DeliveryTable(lines.sparkSession, path, by_period("session_end"))
+    is_long = elapsed_seconds("session_start", "session_end") > _DAY_S
+    table = DeliveryTable(lines.sparkSession, path, F.when(is_long, _LONG).otherwise(by_period("session_end")))
     if table.has(delivery):
         return table
-    reach = F.timestamp_add("SECOND", F.lit(-gap_s), F.min("session_start"))
-    spans = snapshot(activity_spans(parse_requests(lines), ["host"], gap_s=gap_s), first_month=by_period(reach))
-    touched = [month for month in table.partitions() if spans.count and month >= spans.metrics["first_month"]]
-    pieces = spans.rows.unionByName(table.read(touched)) if touched else spans.rows
-    table.append(delivery, merge_spans(pieces, ["host"], gap_s).drop("session_no"), replacing=touched)
+    earliest = F.timestamp_add("SECOND", F.lit(-gap_s), "session_start")
+    latest = F.least(F.timestamp_add("SECOND", F.lit(gap_s + _DAY_S), "session_end"), F.to_timestamp(F.lit(_LAST_DAY)))
+    reaches = F.collect_set(F.array(by_period(earliest), by_period(latest)))
+    spans = snapshot(activity_spans(parse_requests(lines), ["host"], gap_s=gap_s), reaches=reaches)
+    nearby = [
+        name
+        for name in table.partitions()
+        if name == _LONG or any(first <= name <= last for first, last in spans.metrics["reaches"])
+    ]
+    table.upsert_keys(delivery, spans, ["host"], join_sessions(gap_s), nearby)
     spans.discard()
     return table
 
 
+def join_sessions(gap_s: int) -> Merge:
+    """A merge of stored sessions with delivered spans of activity."""
+    return lambda stored, spans: merge_spans(stored.unionByName(spans), ["host"], gap_s).drop("session_no")
+
+
 def _total_per_host(parts: DataFrame) -> DataFrame:
     totals = parts.groupBy("host").agg(
         F.sum("n_requests").alias("n_requests"),

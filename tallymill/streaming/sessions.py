@@ -5,21 +5,25 @@ move that watermark and drop good requests, and what counts as late would depend
 Here a request is late only by its own delay, and sessions are closed by the collector's clock.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.checkpoints import snapshot
 from tallymill.incremental.table import DeliveryTable
+from tallymill.incremental.traffic import join_sessions
 from tallymill.operators.log_quality import LATE_AFTER_S, arrived_late
-from tallymill.operators.sessions import SESSION_GAP_S, activity_spans, merge_spans, with_duration
+from tallymill.operators.sessions import SESSION_GAP_S, activity_spans, with_duration
 from tallymill.sources.access_log import parse_requests
 from tallymill.streaming.runner import Trigger, start_batches
 
 # The offset -9999, the lowest that a log line can state.
 LOWEST_OFFSET_S = -(99 * 3600 + 99 * 60)
 
-OPEN, CLOSED = "open", "closed"
+CLOSED = "closed"
+_HOUR_S = 3600
 
 
 def start_sessions(
@@ -35,7 +39,8 @@ def start_sessions(
     Sessions use written times, which can trail UTC. By default the job waits for any offset that a line can
     state, about four days; give the lowest offset that your servers use to close sessions sooner.
 
-    Open sessions are kept in the same table as closed ones, so a single commit moves a session between them.
+    Open sessions are kept in the same table as closed ones, so a single commit moves a session between them. They
+    are filed under the hour in which they end, and a batch rewrites only the hours that it reaches or closes.
     """
 
     def apply(batch: DataFrame, delivery: str) -> None:
@@ -46,13 +51,9 @@ def start_sessions(
         requests = snapshot(slim, clock=F.unix_seconds(F.max("received_at").cast("timestamp")))
         DeliveryTable(spark, f"{output}/late").append(delivery, requests.rows.where(is_late).drop("is_late"))
 
-        earliest_to_come = F.lit(requests.metrics["clock"]).cast("long") - late_after_s + lowest_offset_s
-        is_closed = F.unix_seconds("session_end") + gap_s <= earliest_to_come
-        table = DeliveryTable(spark, f"{output}/sessions", F.when(is_closed, CLOSED).otherwise(OPEN))
         spans = activity_spans(requests.rows.where(~is_late), ["host"], gap_s=gap_s)
-        if table.exists():
-            spans = spans.unionByName(table.read([OPEN]))
-        table.append(delivery, merge_spans(spans, ["host"], gap_s).drop("session_no"), replacing=[OPEN])
+        earliest_to_come = (requests.metrics["clock"] if requests.count else -math.inf) - late_after_s + lowest_offset_s
+        _file_sessions(spans, f"{output}/sessions", delivery, gap_s, closed_until_s=earliest_to_come - gap_s)
         requests.discard()
 
     return start_batches(lines, output, apply, trigger)
@@ -60,10 +61,25 @@ def start_sessions(
 
 def read_sessions(spark: SparkSession, output: str, include_open: bool = True) -> DataFrame:
     """``(host, session_start, session_end, duration_s, n_requests)`` so far. Only closed sessions are final."""
-    wanted = [CLOSED, OPEN] if include_open else [CLOSED]
+    wanted = None if include_open else [CLOSED]
     return with_duration(DeliveryTable(spark, f"{output}/sessions").read(wanted))
 
 
 def read_late_requests(spark: SparkSession, output: str) -> DataFrame:
     """The requests that came too late to join a session: their input columns, ``host`` and ``ts``."""
     return DeliveryTable(spark, f"{output}/late").read()
+
+
+def _file_sessions(spans: DataFrame, path: str, delivery: str, gap_s: int, closed_until_s: float) -> None:
+    """Merge spans into the open sessions, and close those that end by ``closed_until_s``."""
+    end_s = F.unix_seconds("session_end")
+    partition = F.when(end_s <= closed_until_s, CLOSED).otherwise(F.floor(end_s / _HOUR_S).cast("string"))
+    table = DeliveryTable(spans.sparkSession, path, partition)
+    starts_s = {name: int(name) * _HOUR_S for name in table.partitions() if name != CLOSED}
+
+    held = snapshot(spans, reach_s=F.unix_seconds(F.min("session_start")) - gap_s)
+    reach_s = held.metrics["reach_s"] if held.count else math.inf
+    reachable = [name for name, start_s in starts_s.items() if start_s + _HOUR_S > reach_s]
+    closing = [name for name, start_s in starts_s.items() if start_s <= closed_until_s]
+    table.upsert_keys(delivery, held, ["host"], join_sessions(gap_s), reachable, refile=closing)
+    held.discard()

@@ -1,8 +1,10 @@
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.filesystem import HadoopPath
 from tallymill.incremental.backfill import backfill, by_file, delivery_ranges
 from tallymill.incremental.counts import StoredCounts
 from tallymill.incremental.graph import StoredComponents, StoredGraph
@@ -14,7 +16,7 @@ from tallymill.plans.catalog import duckdb_sql
 from tallymill.sources.tables import SCHEMAS, read_table
 from tests.builders import at, column, frame, graph_of, log_line, numbered
 from tests.comparison import assert_same_rows, sql_rows
-from tests.conditions import Stopped, stop_before_commit
+from tests.conditions import Stopped, shuffled_rows, stop_before_commit
 
 LOADS = {
     "host_totals_upsert": ("access_log", load_host_totals, "host n_requests active_days first_ts last_ts"),
@@ -136,3 +138,59 @@ def test_an_edge_waits_for_the_crawl_that_brings_its_vertex(spark, tmp_path):
     stored.load(graph_of("a", []), "second")
     assert_same_rows(stored.labels.read().drop("old_component"), zip("abcdex", "abbbab"))
     assert stored.waiting.read().count() == 0
+
+
+DAY = 86_400
+
+
+def test_a_stray_old_line_leaves_the_other_months_alone(tmp_path):
+    table = load_sessions(numbered(log_line("h", at(month * 31 * DAY)) for month in range(6)), str(tmp_path), "all")
+    files = set(table.read().inputFiles())
+    load_sessions(numbered([log_line("new", at(5))]), str(tmp_path), "new host")
+    assert files < set(table.read().inputFiles())
+    load_sessions(numbered([log_line("h", at(5))]), str(tmp_path), "known host")
+    assert len(files - set(table.read().inputFiles())) == 1
+    assert table.read().count() == 7
+
+
+def test_a_late_request_finds_a_session_that_spans_months(tmp_path):
+    for name, days in [("all", range(100)), ("late", [10.5])]:
+        lines = numbered(log_line("h", at(int(day * DAY))) for day in days)
+        table = load_sessions(lines, str(tmp_path), name, gap_s=2 * DAY)
+    assert table.read().collect() == [("h", at(0), at(99 * DAY), 101)]
+
+
+def test_a_small_delivery_shuffles_neither_all_hosts_nor_the_whole_graph(spark, tmp_path, monkeypatch):
+    names, shuffled, write = [f"n{number}" for number in range(1000)], [], DeliveryTable._write
+    hosts = load_host_totals(numbered(log_line(name, at(0)) for name in names), str(tmp_path / "hosts"), "all")
+    stored = StoredGraph(spark, str(tmp_path))
+    stored.seed(graph_of(names, pairwise(names)))
+
+    def measure_and_write(table, rows, folder):
+        shuffled.append(shuffled_rows(rows))
+        return write(table, rows, folder)
+
+    monkeypatch.setattr(DeliveryTable, "_write", measure_and_write)
+    load_host_totals(numbered([log_line("n1", at(5)), log_line("new", at(5))]), str(tmp_path / "hosts"), "small")
+    stored.load(graph_of(["n1", "new"], [("n1", "n2"), ("n1", "new")]), "small")
+    assert len(shuffled) == 3 and max(shuffled) < 20
+    assert [table.read().count() for table in (hosts, stored.vertices, stored.edges)] == [1001, 1001, 1000]
+
+
+def test_an_outcome_tells_only_of_the_latest_crawl(spark, as_if_large, tmp_path):
+    stored = StoredGraph(spark, str(tmp_path))
+    stored.seed(graph_of("a", []))
+    for crawled in ("bcdefgh", "i"):
+        stored.load(graph_of(crawled, []), crawled)
+    assert_same_rows(stored.vertices.read().groupBy("outcome").count(), [("unchanged", 8), ("inserted", 1)])
+
+
+def test_commits_are_not_listed_and_do_not_grow(spark, tmp_path, monkeypatch):
+    table = DeliveryTable(spark, str(tmp_path))
+    table.append("0", counts(a=0))
+    monkeypatch.delattr(HadoopPath, "_entries")
+    for number in [*range(20), 3, 19]:
+        table.append(str(number), counts(a=number))
+    assert sorted(column(table.read(), "n")) == list(range(20))
+    sizes = [commit.stat().st_size for commit in (tmp_path / "commits").glob("0*.json")]
+    assert len(sizes) == 20 and max(sizes) - min(sizes) < 10

@@ -118,3 +118,13 @@ def test_text_files_are_ingested_one_by_one(spark, tmp_path):
     assert [progress.numInputRows for progress in query.recentProgress][:2] == [5, 5]
     assert stored.accepted().count() == 8
     assert_same_rows(stored.quarantined().select("problem", "line"), [("bad_time", LOG[8]), ("bad_shape", LOG[9])])
+
+
+def test_a_batch_leaves_alone_the_open_sessions_that_it_cannot_reach(spark, tmp_path):
+    feed, files = Feed(spark, tmp_path, "access_log", sessions.start_sessions), set()
+    for second in range(0, 6 * 7200, 7200):
+        feed.deliver(arriving(log_line("h", at(second)), received_s=second))
+        earlier, files = files, set(sessions.read_sessions(spark, feed.output).inputFiles())
+        assert earlier < files
+    feed.deliver(arriving(log_line("h", at(10 * 86_400)), received_s=10 * 86_400))
+    assert sessions.read_sessions(spark, feed.output, include_open=False).count() == 6
