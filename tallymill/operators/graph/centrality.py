@@ -55,11 +55,12 @@ def hops_to_most_linked(graph: Graph) -> DataFrame:
     by_in_degree = vertices.join(in_degrees, "v", "left").orderBy(F.desc_nulls_last("in_degree"), "v")
     target_v, target_id = by_in_degree.select("v", "id").first() or (None, None)
 
-    start = vertices.select("v", F.when(F.col("v") == target_v, 0).cast("long").alias("value"))
+    start = vertices.where(F.col("v") == target_v).select("v", F.lit(0).cast("long").alias("value"))
     distances = spread_minimum(backlinks, start, cost=1)
     backlinks.discard()
     target = F.lit(target_id).cast(vertices.schema["id"].dataType)
-    return vertices.join(distances, "v").select("id", target.alias("target"), F.col("value").cast("int").alias("hops"))
+    hops = F.col("value").cast("int").alias("hops")
+    return vertices.join(distances, "v", "left").select("id", target.alias("target"), hops)
 
 
 def approx_vertex_reach(graph: Graph, max_hops: int = 3, bits: int = REACH_SKETCH_BITS) -> DataFrame:

@@ -16,7 +16,7 @@ from tallymill.operators.graph.model import (
     rename_ends,
 )
 from tallymill.operators.ranking import top_rows
-from tallymill.operators.skew import lookup, salted_join
+from tallymill.operators.skew import HotKeys, lookup, salted_join
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -62,8 +62,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     pairs = snapshot(neighbour_pairs(edges))
     merges = []
     while pairs.count:
-        merges.append(snapshot(_nearby_roots(pairs, seed=len(merges))))
-        pairs = pairs.replace_with(neighbour_pairs(rename_ends(pairs, merges[-1].rows)))
+        hubs = find_hubs(pairs)
+        merges.append(snapshot(_nearby_roots(pairs, hubs, seed=len(merges))))
+        pairs = pairs.replace_with(neighbour_pairs(rename_ends(pairs, merges[-1].rows, hubs)))
     roots = merges.pop().rows if merges else pairs.rows.toDF("v", "root")
     for earlier in reversed(merges):
         followed = lookup(earlier, roots.toDF("root", "later_root"), ["root"], "left")
@@ -88,10 +89,10 @@ def shuffled(vertex: ColumnOrName, seed: Column | int) -> Column:
     return F.xxhash64(F.lit(seed), vertex)
 
 
-def _nearby_roots(pairs: Snapshot, seed: int) -> DataFrame:
+def _nearby_roots(pairs: Snapshot, hubs: HotKeys, seed: int) -> DataFrame:
     """``(v, root)``: for each vertex, the first in shuffled order among those within two edges of it."""
     first = F.min_by("root", shuffled("root", seed))
     first_or_itself = F.when(shuffled(first, seed) < shuffled("v", seed), first).otherwise(F.col("v"))
     arcs = both_directions(pairs.rows).select("src", "dst")
     adjacent = arcs.toDF("v", "root").groupBy("v").agg(first_or_itself).toDF("dst", "root")
-    return salted_join(arcs, adjacent, ["dst"], find_hubs(pairs)).groupBy("src").agg(first).toDF("v", "root")
+    return salted_join(arcs, adjacent, ["dst"], hubs).groupBy("src").agg(first).toDF("v", "root")

@@ -2,11 +2,14 @@
 
 Each pass puts the vertices in a random order and finds, for every vertex, the first one that reaches it and the
 first one that it reaches. Where these are the same, a component is complete. An edge whose ends disagree on either
-lies on no cycle and is dropped, which breaks the rest of the graph into ever smaller parts.
+lies on no cycle and is dropped, which breaks the rest of the graph into ever smaller parts. Before each pass,
+vertices that no edge enters or leaves are set aside, as they lie on no cycle either.
 
 A *search* is one such order in one direction. Searches 2k and 2k + 1 share an order and run opposite ways.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +19,13 @@ from tallymill.operators.graph.model import ENDS, Graph, both_directions, number
 from tallymill.operators.graph.spreading import spread_minimum
 
 _MAX_ORDERS_PER_PASS = 16
+_TRIM_AGAIN_SHARE = 0.8
 
 
 def strong_components(graph: Graph) -> DataFrame:
     """``(id, component, n_vertices)``, named after the smallest id. An edge counts only between two vertices."""
     numbered = number_graph(graph)
-    edges = snapshot(numbered.edges.where("src <> dst").distinct())
+    edges = _trim(snapshot(numbered.edges.where("src <> dst").distinct()))
     roots = numbered.vertices.rows.select("v", F.col("v").alias("root")).limit(0)
     n_edges, orders = edges.count, range(0)
     while edges.count:
@@ -31,10 +35,21 @@ def strong_components(graph: Graph) -> DataFrame:
         roots = roots.unionByName(verdicts.where("root IS NOT NULL").select("v", "root"))
         undecided = verdicts.where("root IS NULL").select("v", F.struct("v", "part"))
         within_parts = rename_ends(edges, undecided).where("src.part = dst.part")
-        edges = edges.replace_with(within_parts.select("src.v", "dst.v").toDF(*ENDS))
+        edges = _trim(edges.replace_with(within_parts.select("src.v", "dst.v").toDF(*ENDS)))
     return name_components(with_roots(numbered, roots)).select("id", "component", "n_vertices")
 
 
+def _trim(edges: Snapshot) -> Snapshot:
+    """Drop the vertices that lack an incoming or an outgoing edge, again and again while that removes many edges."""
+    n_before = math.inf
+    while 0 < edges.count <= _TRIM_AGAIN_SHARE * n_before:
+        n_before = edges.count
+        ways = both_directions(edges.rows).groupBy("src").agg(F.min("is_reversed") != F.max("is_reversed"))
+        inner = ways.toDF("v", "has_both").where("has_both").select("v", "v")
+        edges = edges.replace_with(rename_ends(edges, inner))
+    return edges
+
+
 def _order() -> Column:
     return F.shiftright("search", 1)
 
@@ -52,8 +67,7 @@ def _run_searches(edges: Snapshot, orders: range) -> DataFrame:
         arcs,
         vertices.withColumn("value", F.col("v")),
         layer=["search"],
-        order_by=shuffled("value", _order()),
-        values_are_ancestors=True,
+        sort_key=lambda value: shuffled(value, _order()),
     )
     arcs.discard()
     return found.withColumnRenamed("value", "first")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import Snapshot, rows_of, snapshot
-from tallymill.operators.skew import hot_keys, salted_join
+from tallymill.operators.skew import HotKeys, hot_keys, salted_join
 
 ENDS = ("src", "dst")
 
@@ -57,14 +57,14 @@ def number_graph(graph: Graph) -> NumberedGraph:
     return NumberedGraph(vertices, rename_ends(whole_edges(graph.edges), vertices.rows.select("id", "v")))
 
 
-def find_hubs(edges: DataFrame | Snapshot) -> list[int]:
+def find_hubs(edges: DataFrame | Snapshot) -> HotKeys:
     """The hot keys for a join on either end of the edges."""
     return hot_keys(edges, ["src"], ["dst"])
 
 
-def rename_ends(edges: DataFrame | Snapshot, names: DataFrame) -> DataFrame:
+def rename_ends(edges: DataFrame | Snapshot, names: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
     """Replace both ends through a two-column table of old and new names, dropping edges with an unknown end."""
-    renamed, hubs = rows_of(edges), find_hubs(edges)
+    renamed, hubs = rows_of(edges), find_hubs(edges) if hubs is None else hubs
     for end in ENDS:
         found = salted_join(renamed, names.toDF(end, "_name"), [end], hubs)
         renamed = found.drop(end).withColumnRenamed("_name", end).select(renamed.columns)

@@ -59,14 +59,15 @@ def link_communities(graph: Graph, iterations: int = 5) -> DataFrame:
     voters = snapshot(
         both_directions(numbered.edges).select(*ENDS).unionByName(self_loops(numbered)).distinct().toDF("v", "dst")
     )
-    labels = vertices.select("v", F.col("v").alias("label"))
+    state = snapshot(vertices.select("v", F.col("v").alias("label")))
     winner = F.min_by("label", F.struct(-F.col("count"), "label"))
     with repeated_lookup(voters, ["v"]) as to_neighbours:
         for _ in range(iterations):
-            votes = to_neighbours(labels).groupBy("dst", "label").count()
-            labels = materialize(votes.groupBy("dst").agg(winner).toDF("v", "label"))
+            votes = to_neighbours(state.rows).groupBy("dst", "label").count()
+            state = state.replace_with(votes.groupBy("dst").agg(winner).toDF("v", "label"))
     voters.discard()
 
+    labels = state.rows
     members = snapshot(vertices.join(labels, "v").select("id", "label"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("n_vertices"))
     communities = sizes.join(vertices.select(F.col("v").alias("label"), F.col("id").alias("community")), "label")

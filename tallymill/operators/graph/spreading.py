@@ -1,13 +1,22 @@
-"""Pass the least value along the edges of a graph until no vertex can improve on its own."""
+"""Pass the least value along the edges of a graph until no vertex can improve on its own.
 
-from collections.abc import Sequence
+A step writes only the *offers* that the vertices improved in the step before make to their successors. A vertex's
+value is the best offer in any step, so the vertices away from the frontier are neither shuffled nor rewritten.
 
-from pyspark.sql import DataFrame
+One arc per step would need as many Spark jobs as the longest path has arcs. So a vertex with a single predecessor also
+gets *jumps* from further up its chain, twice as long in every step, and a chain of n vertices takes log2(n) steps.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import Snapshot, snapshot
-from tallymill.functions import ColumnOrName
-from tallymill.operators.skew import lookup, repeated_lookup
+from tallymill.checkpoints import Snapshot, read_together, snapshot
+from tallymill.operators.skew import HotKeys, broadcast_if_few, hot_keys, repeated_lookup, salted_join, with_key_match
+
+# Every step scans the earlier ones, so beyond this many their files are merged.
+_MAX_STORED_STEPS = 16
 
 
 def spread_minimum(
@@ -15,65 +24,77 @@ def spread_minimum(
     start: DataFrame,
     cost: int = 0,
     layer: Sequence[str] = (),
-    order_by: ColumnOrName = "value",
-    values_are_ancestors: bool = False,
+    sort_key: Callable[[str], Column] = F.col,
 ) -> DataFrame:
     """``(layer, v, value)``: the least value that reaches each vertex, growing by ``cost`` with every arc.
 
-    ``arcs`` has distinct rows ``(layer, v, dst)``. ``start`` has one row ``(layer, v, value)`` for every vertex,
-    with null for no value. Each combination of the ``layer`` columns is a graph of its own.
+    ``arcs`` has distinct rows ``(layer, v, dst)``, and ``start`` a row ``(layer, v, value)`` for each vertex that
+    starts with a value. Vertices that no value reaches get no row. Each combination of the ``layer`` columns is a graph
+    of its own. Values compare by the ``sort_key`` of their column.
+    """
+    node, hubs = [*layer, "v"], hot_keys(arcs, [*layer, "v"])
 
-    One arc per step would need as many Spark jobs as the longest path has arcs, so there are two shortcuts:
+    def best(column: str = "value") -> Column:
+        return F.min_by(column, F.when(F.col(column).isNotNull(), sort_key(column))).alias(column)
 
-    - A vertex with a single predecessor also listens to an *anchor* further up its chain. The anchor moves twice
-      as far away in every step until it rests on the chain's head, so a chain of n vertices takes log2(n) steps.
-    - With ``values_are_ancestors``, a value names a vertex upstream, and whatever that one has found is taken over.
-    """
-    node = [*layer, "v"]
-    changes = F.count_if("is_new")
-    sole_predecessors = (
-        arcs.rows.groupBy(*layer, "dst")
-        .agg(F.count("*").alias("n"), F.min("v").alias("anchor"))
-        .where("n = 1")
-        .select(*layer, F.col("dst").alias("v"), "anchor", F.lit(cost).cast("long").alias("distance"))
-    )
-    anchored = start.join(sole_predecessors, node, "left")
-    state = snapshot(anchored.withColumn("is_new", F.col("value").isNotNull()), changes=changes)
-
-    best = F.min_by("value", order_by)
-    outcome = [
-        best.alias("value"),
-        F.max("anchor").alias("anchor"),
-        F.max("distance").alias("distance"),
-        (~best.eqNullSafe(F.max("held"))).alias("is_new"),
-    ]
+    def offers_in(steps: Sequence[Snapshot]) -> DataFrame:
+        return read_together(steps).where(F.col("value").isNotNull()).select(*node, "value")
+
+    def jumps_in(steps: Sequence[Snapshot]) -> DataFrame:
+        return read_together(steps).where(F.col("dst").isNotNull()).drop("value")
+
+    steps = [_store(start.select(*node, "value"), _single_jumps(arcs.rows, layer))]
     with repeated_lookup(arcs, node) as along_arcs:
-        while state.metrics["changes"]:
-            heard = along_arcs(state.rows.where("is_new")).select(*layer, "dst", F.col("value") + cost)
-            if values_are_ancestors:
-                heard = heard.union(_look_up_at(state, layer, "value").select(*node, "upstream.value"))
-            offers = (
-                state.rows.select(*node, "value", F.col("value").alias("held"))
-                .unionByName(heard.toDF(*node, "value"), allowMissingColumns=True)
-                .unionByName(_move_anchors(state, layer), allowMissingColumns=True)
-            )
-            state = state.replace_with(offers.groupBy(node).agg(*outcome), changes=changes)
-    return state.rows.select(*node, "value")
-
-
-def _look_up_at(state: Snapshot, layer: Sequence[str], pointer: str) -> DataFrame:
-    """Add ``upstream``: the state of the vertex that the column ``pointer`` names."""
-    upstream = F.struct("value", "anchor", "distance").alias("upstream")
-    return lookup(state, state.rows.select(*layer, F.col("v").alias(pointer), upstream), [*layer, pointer])
-
-
-def _move_anchors(state: Snapshot, layer: Sequence[str]) -> DataFrame:
-    # A ring has no head, so there the distance keeps doubling. It becomes null rather than overflow.
-    further = F.nvl2(F.col("upstream.anchor"), F.col("upstream.distance"), F.lit(0))
-    return _look_up_at(state, layer, "anchor").select(
-        *layer,
-        "v",
-        F.try_add("upstream.value", "distance").alias("value"),
-        F.coalesce("upstream.anchor", "anchor").alias("anchor"),
-        F.try_add("distance", further).alias("distance"),
-    )
+        while n_offers := steps[-1].metrics["n_offers"]:
+            frontier = offers_in(steps[-1:])
+            if steps[:-1]:
+                held = with_key_match(offers_in(steps[:-1]), frontier, n_offers, node).where("may_match")
+                rivals = frontier.unionByName(held.withColumn("held", F.col("value")), allowMissingColumns=True)
+                frontier = rivals.groupBy(node).agg(best(), best("held")).where("NOT value <=> held").drop("held")
+            frontier = broadcast_if_few(frontier, n_offers)
+
+            offers = along_arcs(frontier).select(*layer, "dst", F.col("value") + cost)
+            if jumping := [step for step in steps if step.metrics["n_jumps"]]:
+                leaps = salted_join(jumps_in(jumping).where("length > 1"), frontier, node, hubs)
+                offers = offers.union(leaps.select(*layer, "dst", F.col("value") + cost * F.col("length")))
+            jumps = jumps_in(steps[-1:]).where(F.lit(steps[-1].metrics["n_jumps"] > 0))
+            steps.append(_store(offers.toDF(*node, "value").groupBy(node).agg(best()), _double(jumps, layer, hubs)))
+
+            if len(steps) > _MAX_STORED_STEPS:
+                small = _newest_small_steps(steps[:-1])
+                steps[-1 - len(small) : -1] = [_store(offers_in(small).groupBy(node).agg(best()), jumps_in(small))]
+                for step in small:
+                    step.discard()
+    return offers_in(steps).groupBy(node).agg(best())
+
+
+def _store(offers: DataFrame, jumps: DataFrame) -> Snapshot:
+    both = offers.unionByName(jumps, allowMissingColumns=True)
+    return snapshot(both, n_offers=F.count("value"), n_jumps=F.count("dst"))
+
+
+def _single_jumps(arcs: DataFrame, layer: Sequence[str]) -> DataFrame:
+    """``(layer, v, dst, length, least)``, where ``least`` is the smallest vertex that the jump enters on its way.
+
+    A dead end gets none, since no path goes on from there.
+    """
+    ends = F.array(F.struct("dst", "v"), F.struct(F.col("v").alias("dst"), F.lit(None).alias("v")))
+    counts = [F.count("v").alias("n_in"), F.count_if(F.isnull("v")).alias("n_out"), F.min("v").alias("v")]
+    sole = arcs.select(*layer, F.inline(ends)).groupBy(*layer, "dst").agg(*counts).where("n_in = 1 AND n_out > 0")
+    return sole.select(*layer, "v", "dst", F.lit(1).cast("long").alias("length"), F.col("dst").alias("least"))
+
+
+def _double(jumps: DataFrame, layer: Sequence[str], hubs: HotKeys) -> DataFrame:
+    """Join each jump to the one that ends where it starts. If both enter the same vertex, a ring has been covered."""
+    earlier = jumps.select(*layer, F.col("dst").alias("v"), F.struct("v", "least").alias("earlier"))
+    joined = salted_join(jumps, earlier, [*layer, "v"], hubs).where("least <> earlier.least")
+    least = F.least("least", "earlier.least").alias("least")
+    return joined.select(*layer, "earlier.v", "dst", (2 * F.col("length")).alias("length"), least)
+
+
+def _newest_small_steps(steps: Sequence[Snapshot]) -> Sequence[Snapshot]:
+    """The last two steps or more, back to one that outweighs them. So a row is rewritten only as its file doubles."""
+    taken = 2
+    while taken < len(steps) and steps[-taken - 1].count <= sum(step.count for step in steps[-taken:]):
+        taken += 1
+    return steps[-taken:]

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallymill import checkpoints
-from tallymill.operators.graph import centrality, components, cycles, degrees, neighbourhoods
+from tallymill.operators.graph import centrality, components, cycles, degrees, neighbourhoods, similarity
 from tallymill.operators.graph.model import build_graph
 from tallymill.plans.inputs import stored_graph
 from tallymill.sources.tables import table_path
@@ -142,3 +142,27 @@ def test_communities(graph, plain):
 def test_reach_is_close_for_every_vertex(graph, plain):
     estimates = dict(centrality.approx_vertex_reach(graph).collect())
     assert estimates == pytest.approx({vertex: len(plain.distances(vertex, limit=3)) for vertex in plain.ids}, rel=0.1)
+
+
+def test_a_search_writes_only_its_frontier(spark, written_snapshots):
+    tail = frame([*pairwise(range(41)), *pairwise(range(40, -1, -1))], "src long, dst long")
+    spokes = spark.range(41, 20_000).selectExpr("id AS src", "0L AS dst")
+    hops = centrality.hops_to_most_linked(build_graph(spark.range(20_000), spokes.union(tail)))
+    assert_same_rows(hops, [(vertex, 0, vertex if vertex <= 40 else 1) for vertex in range(20_000)])
+    steps = [stored.count for stored in written_snapshots if "n_offers" in stored.metrics]
+    assert len(steps) > 40 and max(steps[2:]) <= 41
+
+
+def test_vertices_off_every_cycle_are_not_searched(spark, written_snapshots):
+    edges = spark.range(5000).selectExpr("id AS src", "(id + 1) % 2 AS dst")
+    found = cycles.strong_components(build_graph(spark.range(5000), edges))
+    assert_same_rows(found.where("n_vertices > 1"), [(0, 0, 2), (1, 0, 2)])
+    assert max(stored.count for stored in written_snapshots if "n_offers" in stored.metrics) < 20
+
+
+def test_a_source_that_links_to_everything_does_not_pair_everything(spark, written_snapshots):
+    edges = frame([(1, 1500), (1, 2000), *[(0, target) for target in range(1, 3000)]], "src long, dst long")
+    related = similarity.related_vertices(build_graph(spark.range(3000), edges), k=2)
+    expected = [(1, 2, 1.0), (1, 3, 1.0), (1500, 2000, 1.0), (1500, 1, 0.5), (2999, 1, 1.0), (2999, 2, 1.0)]
+    assert_same_rows(related.where("id IN (1, 1500, 2999)").select("id", "related_id", "similarity"), expected)
+    assert max(stored.count for stored in written_snapshots) < 10_000
