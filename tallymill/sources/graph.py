@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.ranking import top_rows
 from tallymill.sources.text import read_lines, read_ordered_lines
 from tallymill.sources.validation import handle_malformed
 
@@ -31,6 +32,11 @@ def parse_edges(lines: DataFrame) -> DataFrame:
     return handle_malformed(parse_edge_lines(lines)).select("src", "dst")
 
 
+def first_edges(lines: DataFrame, k: int = 150) -> DataFrame:
+    """``(rank, src, dst)`` of the ``k`` valid lines with the smallest ``line_id``."""
+    return top_rows(handle_malformed(parse_edge_lines(lines)), k, ["line_id"]).select("rank", "src", "dst")
+
+
 def read_vertices(spark: SparkSession, path: str) -> DataFrame:
     """The vertices in the files at ``path``. The last line of a repeated id gives its title."""
     return parse_vertices(read_ordered_lines(spark, path))

@@ -11,8 +11,8 @@ from tallymill.sources.text import (
     read_columns,
     read_file_lines,
     read_lines,
+    read_lines_with_header,
     read_numbered_lines,
-    source_file_name,
     use_all_cores,
 )
 from tallymill.sources.validation import handle_malformed, match_once
@@ -32,13 +32,19 @@ RECORD_COLUMNS = [column for column, _ in FIELDS.values()]
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _PRICE = r"(?:\d{1,18}(?:\.\d+)?)?"
 _VOLUME = r"\d{0,18}"
-_FIRST_FIELD = r'\A(?:"(?:[^"]|"")*+"|[^,"]*),'
+_FIELD = r'"(?:[^"]|"")*+"|[^,"]*'
+_FIRST_FIELD = rf"\A(?:{_FIELD}),"
 _RECORD = r"\A" + ",".join(f'(?:{form}|"{form}")' for form in (_DATE, *[_PRICE] * 4, _VOLUME)) + r"\z"
+# The types that a further column may turn out to have, narrowest first.
+_INFERABLE_TYPES = ("bigint", "double", "date", "string")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read any CSV files that have a header. Without a schema, an extra pass infers the column types."""
-    return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None)
+    """Read CSV files with the same header. Without a schema, an extra pass infers the column types.
+
+    A file whose header differs stops the read with an error, where Spark would take its columns by position.
+    """
+    return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, enforceSchema=False)
 
 
 def symbol_of_file(file_name: ColumnOrName) -> Column:
@@ -63,8 +69,7 @@ def read_combined_price_lines(spark: SparkSession, path: str) -> DataFrame:
     That field is taken off the line. With very many shares, this layout avoids as many small files.
     """
     first = F.col("first")
-    unquoted = F.replace(F.substring(first, 2, F.length(first) - 3), F.lit('""'), F.lit('"'))
-    symbol = F.when(first.startswith('"'), unquoted).otherwise(F.substring_index(first, ",", 1))
+    symbol = _unquote(F.left(first, F.length(first) - 1))
     return (
         read_lines(spark, path)
         .withColumn("first", match_once("line", _FIRST_FIELD))
@@ -99,17 +104,46 @@ def parse_price_records(lines: DataFrame) -> DataFrame:
     return handle_malformed(parse_price_lines(lines))
 
 
-def read_prices_by_header(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """``symbol`` and the typed fields from files in another layout, such as one with an ``Adj Close`` column.
+def read_prices_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """``symbol`` and the typed fields from files in any mix of layouts, each file read by its own header.
 
-    Columns are found by their header names, and their types are inferred unless ``schema`` is given. A missing
-    column or unreadable value is null, and rows without a readable date are skipped. Without a ``Symbol`` column,
-    the file's name gives the share.
+    A line needs as many fields as its header, and those of the six that it has must be valid for
+    :func:`parse_price_lines`; other lines are skipped. A column that a file lacks is null. Further columns, such as
+    ``Adj Close``, follow with inferred types. Without a ``Symbol`` column, the file's name gives the share.
     """
-    rows = read_csv(spark, path, schema)
-    typed = [
-        (F.col(name) if name in rows.columns else F.lit(None)).try_cast(data_type).alias(column)
-        for name, (column, data_type) in FIELDS.items()
-    ]
-    symbol = F.col("Symbol").cast("string") if "Symbol" in rows.columns else symbol_of_file(source_file_name())
-    return rows.select(symbol.alias("symbol"), *typed).where(F.col("trade_date").isNotNull())
+    lines, headers = read_lines_with_header(spark, path)
+    names = {name for (name,) in headers.select(F.explode(_split_fields("header"))).distinct().collect()}
+    further = sorted(names - {"", "Symbol", "symbol", *FIELDS, *RECORD_COLUMNS})
+
+    def field(name: str) -> Column:
+        return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+
+    split = F.struct(_split_fields("header").alias("names"), _split_fields("line").alias("fields"))
+    fitting = lines.select("file_name", F.inline(F.array(split))).where(F.size("names") == F.size("fields"))
+    records = parse_price_records(
+        fitting.select(
+            F.coalesce(field("Symbol"), symbol_of_file("file_name")).alias("symbol"),
+            F.array_join(F.array(*map(field, FIELDS)), ",", "").alias("line"),
+            F.array(*[F.nullif(field(name), F.lit("")) for name in further]).alias("further"),
+        )
+    )
+    values = [F.get("further", place) for place in range(len(further))]
+    types = records.agg(*map(_narrowest_type, values)).first() if further else []
+    inferred = [value.try_cast(kind).alias(name) for value, kind, name in zip(values, types, further)]
+    return records.select("symbol", *RECORD_COLUMNS, *inferred)
+
+
+def _split_fields(line: ColumnOrName) -> Column:
+    """The unquoted fields of a CSV line; null if its quotes are out of place."""
+    closed = F.concat(line, F.lit(","))
+    fields = F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"))
+    return F.when(closed.rlike(rf"\A(?>(?:{_FIELD}),)*+\z"), F.transform(fields, _unquote))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _narrowest_type(value: Column) -> Column:
+    return F.coalesce(*[F.when(F.count(value.try_cast(kind)) == F.count(value), kind) for kind in _INFERABLE_TYPES])

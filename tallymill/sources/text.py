@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallymill.checkpoints import materialize
 from tallymill.operators.ranking import with_rank
 from tallymill.operators.skew import fits_broadcast
+from tallymill.session import set_default
 
 _SPLIT = ["file_path", "file_block_start"]
 # Room for a million splits, which is over 100 TB of text. A longer list is joined through a shuffle.
@@ -33,7 +34,7 @@ def read_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def source_file_name() -> Column:
     """``file_name``: the name of the file that a row is read from. Spark itself gives it in URL encoding."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return _decoded("_metadata.file_name").alias("file_name")
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -66,23 +67,50 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     return _text_files(spark, path).select(F.struct(*_place()).alias("line_id"), F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, file_name: Column | None = None) -> DataFrame:
     """``(line_id, line)``. Text files are numbered from 1, by path and then by place, and also give ``file_name``.
 
-    Numbering costs a pass over the text, so use :func:`read_lines` where order does not matter.
+    Numbering costs a pass that counts the lines of each split, so use :func:`read_ordered_lines` where an order will
+    do. The text is not copied. If a later pass meets a line that was not counted, it stops with an error.
     """
     if is_archive(path):
         return use_all_cores(read_ordered_lines(spark, path))
 
+    # Every pass must cut the same splits, and by default their size follows the executors that are up at the time.
+    set_default(spark, "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    name = source_file_name() if file_name is None else file_name.alias("file_name")
+    lines = _text_files(spark, path).select(*_place(), name, F.col("value").alias("line"))
+
     # Positions are consecutive within a split, so it is enough to sort the splits instead of the lines.
-    lines = materialize(_text_files(spark, path).select(*_place(), source_file_name(), F.col("value").alias("line")))
     splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("n"), F.max("position").alias("last_position"))
-    ranked = with_rank(splits, _SPLIT, running_totals={"last_line_id": "n"})
-    shifts = ranked.select(*_SPLIT, (F.col("last_line_id") - F.col("last_position")).alias("shift"))
-    if fits_broadcast(shifts, "file_path", _SPLIT_LIST_BYTES):
-        shifts = F.broadcast(shifts)
-    numbered = use_all_cores(lines).join(shifts, _SPLIT)
-    return numbered.select((F.col("position") + F.col("shift")).alias("line_id"), "file_name", "line")
+    splits = with_rank(splits, _SPLIT, running_totals={"last_line_id": "n"})
+    if fits_broadcast(splits, "file_path", _SPLIT_LIST_BYTES):
+        splits = F.broadcast(splits)
+    n_later = F.col("last_position") - F.col("position")
+    line_id = F.when(n_later.between(0, F.col("n") - 1), F.col("last_line_id") - n_later)
+    line_id = line_id.otherwise(F.raise_error(f"The files at {path} or their splits changed between two passes."))
+    return use_all_cores(lines).join(splits, _SPLIT, "left").select(line_id.alias("line_id"), "file_name", "line")
+
+
+def read_documents(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
+    """``(line_id, file_name, line)``, with each text file named by its whole path.
+
+    With ``in_parts`` a document is a folder of part files, as Spark writes them, and is named after that folder.
+    """
+    if is_archive(path):
+        return use_all_cores(read_columns(spark, path, "line_id bigint, file_name string, line string"))
+    whole = _decoded("_metadata.file_path")
+    return read_numbered_lines(spark, path, F.split_part(whole, F.lit("/"), F.lit(-2)) if in_parts else whole)
+
+
+def read_lines_with_header(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(file_name, header, line)``, where ``header`` is the first line of the file, and one ``header`` per file."""
+    lines = _text_files(spark, path).select(*_place(), source_file_name(), F.col("value").alias("line"))
+    first_splits = lines.where(F.col("file_block_start") == 0)
+    headers = materialize(first_splits.groupBy("file_path").agg(F.min_by("line", "position").alias("header")))
+    fits = fits_broadcast(headers.select(F.concat("file_path", "header").alias("text")), "text", _SPLIT_LIST_BYTES)
+    headed = use_all_cores(lines).join(F.broadcast(headers) if fits else headers, "file_path")
+    return headed.select("file_name", "header", "line"), headers.select("header")
 
 
 def read_key_values(spark: SparkSession, path: str) -> DataFrame:
@@ -91,6 +119,10 @@ def read_key_values(spark: SparkSession, path: str) -> DataFrame:
     return _text_files(spark, path).select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
 
 
+def _decoded(url_part: str) -> Column:
+    return F.url_decode(F.replace(url_part, F.lit("+"), F.lit("%2B")))
+
+
 def _text_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
 

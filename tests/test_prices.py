@@ -75,15 +75,26 @@ def test_price_lines_are_checked_strictly():
     assert parsed.collect() == [(True, date(2020, 2, 29), 1.0, 2.5, None, None, 7), *[(False, *[None] * 6)] * 4]
 
 
-def test_other_layouts_are_read_by_header_name(spark, tmp_path):
-    lines = ["Date,High,Close,Volume,Adj Close", "2020-01-02,3.5,3,10,2.9", "2020-01-03,n/a,4,11,3.9", "total,,,21,"]
-    write_text(tmp_path / "BRK-B-2.csv", lines)
-    assert read_prices_by_header(spark, str(tmp_path)).collect() == [
-        ("BRK-B", date(2020, 1, 2), None, 3.5, None, 3.0, 10),
-        ("BRK-B", date(2020, 1, 3), None, None, None, 4.0, 11),
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    write_text(tmp_path / "A.csv", ["Date,Open,High,Low,Close,Volume", "2020-01-02,1,20,1,2,7000"])
+    write_text(tmp_path / "BRK-B-2.csv", ["Date,High,Close,Adj Close,Volume", "2020-01-02,20,2,1.5,7000", "sum,,,,21"])
+    write_text(tmp_path / "all.csv", ['Volume,"Symbol",High,Date,Trades,Note', '7000,"C,D",20,2020-01-02,3,"a ""b"""'])
+    records = read_prices_by_header(spark, str(tmp_path))
+    assert records.dtypes[7:] == [("Adj Close", "double"), ("Note", "string"), ("Trades", "bigint")]
+    assert sorted(records.collect()) == [
+        ("A", date(2020, 1, 2), 1.0, 20.0, 1.0, 2.0, 7000, None, None, None),
+        ("BRK-B", date(2020, 1, 2), None, 20.0, None, 2.0, 7000, 1.5, None, None),
+        ("C,D", date(2020, 1, 2), None, 20.0, None, None, 7000, None, 'a "b"', 3),
     ]
 
 
+def test_plain_reading_refuses_files_whose_headers_differ(spark, tmp_path):
+    write_text(tmp_path / "a.csv", ["High,Volume", "20,7000"])
+    write_text(tmp_path / "b.csv", ["Volume,High", "7000,20"])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_a_combined_file_names_the_share_on_every_line(spark, tmp_path):
     path = write_text(tmp_path / "all.csv", ["A,1,2", '"B, ""b""",3', ",4", '"unclosed,5', ""])
     expected = [("A", "1,2"), ('B, "b"', "3"), ("", "4"), (None, '"unclosed,5'), (None, "")]
