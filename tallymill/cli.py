@@ -83,7 +83,10 @@ COMMANDS: tuple[Callable, ...] = (
     corpus.corpus_report,
     corpus.top_words,
     corpus.count_words,
+    corpus.count_bigrams,
     corpus.clean_corpus,
+    corpus.corpus_index,
+    corpus.find_phrase,
     traffic.traffic_report,
     traffic.top_hosts_by_session_time,
     traffic.monthly_session_time_ranking,
@@ -91,8 +94,12 @@ COMMANDS: tuple[Callable, ...] = (
     traffic.monthly_active_days,
     traffic.monthly_active_weekdays,
     traffic.estimate_distinct_hosts,
+    traffic.page_association_rules,
     prices.stock_report,
+    prices.stock_daily_series,
+    prices.query_prices,
     graph.graph_report,
+    graph.related_vertices,
     ingest.ingest_access_log,
     ingest.ingest_prices,
     ingest.ingest_graph,

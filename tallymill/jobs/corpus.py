@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tallymill.checkpoints import materialize, snapshot
 from tallymill.functions.aggregates import total
 from tallymill.jobs.parallel import run_together
-from tallymill.operators import words
+from tallymill.operators import word_index, words
 from tallymill.operators.stop_words import remove_stop_words, stop_words
 from tallymill.sources.sinks import append_lines, write_json_pairs, write_table, write_word_counts
-from tallymill.sources.text import read_lines, read_numbered_lines
+from tallymill.sources.text import read_documents, read_lines, read_numbered_lines, read_ordered_lines, use_all_cores
+
+_REPORT_TOTALS = "n_lines n_words n_distinct_words n_m_words n_five_words n_stop_words n_kept_words n_bigrams".split()
 
 
 def corpus_report(spark: SparkSession, text_path: str, output: str, stop_basis: str = "tokens") -> DataFrame:
@@ -18,24 +20,27 @@ def corpus_report(spark: SparkSession, text_path: str, output: str, stop_basis:
     Writes the text outputs ``word_counts`` and ``cleaned_text`` (appended to, in line order), and the tables
     ``five_character_words``, ``stop_words``, ``top_bigrams`` and ``summary``. Returns the one-row summary.
     """
-    lines = read_lines(spark, text_path)
+    is_bigram = F.col("is_bigram")
     counts = snapshot(
-        words.word_counts(words.split_words(lines)),
-        n_words=total("n"),
-        n_distinct_words=F.count("*"),
-        n_m_words=total("n", where=words.has_prefix()),
-        n_five_words=total("n", where=words.has_shape()),
+        words.word_and_bigram_counts(read_lines(spark, text_path)).withColumnRenamed("term", "word"),
+        n_words=total("n", where=~is_bigram),
+        n_distinct_words=F.count_if(~is_bigram),
+        n_m_words=total("n", where=~is_bigram & words.has_prefix()),
+        n_five_words=total("n", where=~is_bigram & words.has_shape()),
+        n_bigrams=total("n", where=is_bigram),
     )
-    cleaning, bigrams, _, _ = run_together(
+    vocabulary = counts.rows.where(~is_bigram).select("word", "n")
+    bigrams = counts.rows.where(is_bigram).select(F.col("word").alias("bigram"), "n")
+    cleaning, leaders, _, _ = run_together(
         spark,
-        lambda: _report_cleaning(spark, text_path, counts.rows, stop_basis, output),
-        lambda: _report_bigrams(lines, output),
-        lambda: _report_five_character_words(counts.rows, output),
-        lambda: write_word_counts(counts.rows, f"{output}/word_counts"),
+        lambda: _report_cleaning(spark, text_path, vocabulary, stop_basis, output),
+        lambda: write_table(words.most_frequent(bigrams, 5, "bigram"), f"{output}/top_bigrams"),
+        lambda: write_table(words.rank_by_rarity(words.words_of_shape(vocabulary)), f"{output}/five_character_words"),
+        lambda: write_word_counts(vocabulary, f"{output}/word_counts"),
     )
-    totals = {"n_lines": cleaning.pop("n_lines"), **counts.metrics, **cleaning}
-    summary = bigrams.select(*[F.lit(value).cast("long").alias(name) for name, value in totals.items()], "*")
-    return write_table(summary, f"{output}/summary")
+    counts.discard()
+    totals = [F.lit((counts.metrics | cleaning)[name]).cast("long").alias(name) for name in _REPORT_TOTALS]
+    return write_table(leaders.agg(*totals, F.min_by("bigram", "rank").alias("top_bigram")), f"{output}/summary")
 
 
 def top_words(spark: SparkSession, text_path: str, output: str, k: int = 10) -> DataFrame:
@@ -52,6 +57,12 @@ def count_words(spark: SparkSession, text_path: str, output: str) -> DataFrame:
     return counts
 
 
+def count_bigrams(spark: SparkSession, text_path: str, output: str) -> DataFrame:
+    """Count every pair of neighbouring words. Writes the table ``bigram_counts``, from the rarest pair up."""
+    counts = words.bigram_counts(read_lines(spark, text_path))
+    return write_table(words.sort_by_frequency(counts, "bigram"), f"{output}/bigram_counts")
+
+
 def clean_corpus(spark: SparkSession, text_path: str, output: str, stop_basis: str = "tokens") -> DataFrame:
     """Remove a corpus's own stop words from it. Appends all lines, in order, to ``cleaned_text``."""
     lines = read_numbered_lines(spark, text_path)
@@ -61,26 +72,26 @@ def clean_corpus(spark: SparkSession, text_path: str, output: str, stop_basis: s
     return cleaned
 
 
-def _report_five_character_words(counts: DataFrame, output: str) -> None:
-    rare_first = words.rank_by_rarity(words.words_of_shape(counts))
-    write_table(rare_first.orderBy("rank"), f"{output}/five_character_words")
+def corpus_index(spark: SparkSession, text_path: str, output: str, in_parts: bool = False) -> DataFrame:
+    """Record where every word stands. Writes the table ``word_index``, sorted so that a lookup skips most of it.
+
+    With ``in_parts``, each folder under ``text_path`` is one document.
+    """
+    index = snapshot(word_index.index_words(read_documents(spark, text_path, in_parts)))
+    stored = write_table(index.rows.orderBy("word", "file_name", F.col("positions")[0]), f"{output}/word_index")
+    index.discard()
+    return stored
+
+
+def find_phrase(spark: SparkSession, index_output: str, phrase: str) -> DataFrame:
+    """Give every file and position at which a word or phrase starts, from the output of ``corpus_index`` alone."""
+    return word_index.find_phrase(spark.read.parquet(f"{index_output}/word_index"), phrase)
 
 
 def _report_cleaning(spark: SparkSession, text_path: str, counts: DataFrame, basis: str, output: str) -> dict[str, int]:
-    lines, stop = run_together(
-        spark,
-        lambda: read_numbered_lines(spark, text_path),
-        lambda: write_table(stop_words(counts, basis=basis), f"{output}/stop_words"),
-    )
+    stop = write_table(stop_words(counts, basis=basis), f"{output}/stop_words")
+    lines = use_all_cores(read_ordered_lines(spark, text_path))
     cleaned = snapshot(remove_stop_words(lines, stop).drop("n_removed"), n_kept_words=total("n_kept"))
     append_lines(cleaned.rows, f"{output}/cleaned_text", order_by=["line_id"], line="cleaned")
     cleaned.discard()
     return {"n_lines": cleaned.count, "n_stop_words": stop.count(), **cleaned.metrics}
-
-
-def _report_bigrams(lines: DataFrame, output: str) -> DataFrame:
-    counts = snapshot(words.bigram_counts(lines), n_bigrams=total("n"))
-    leaders = write_table(words.most_frequent(counts.rows, 5, "bigram"), f"{output}/top_bigrams")
-    counts.discard()
-    n_bigrams = F.lit(counts.metrics["n_bigrams"]).cast("long")
-    return leaders.agg(n_bigrams.alias("n_bigrams"), F.min_by("bigram", "rank").alias("top_bigram"))

@@ -3,30 +3,64 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import materialize
+from tallymill.checkpoints import snapshot
 from tallymill.functions.aggregates import total
-from tallymill.operators.graph.components import connected_components
+from tallymill.jobs.parallel import run_together
+from tallymill.operators.graph import similarity
+from tallymill.operators.graph.components import connected_components, list_components
 from tallymill.operators.graph.degrees import lookup_vertices, max_degrees, top_in_degree, vertex_degrees
 from tallymill.operators.graph.model import build_graph
 from tallymill.operators.tabular import side_by_side
-from tallymill.sources.graph import read_edges, read_vertices
+from tallymill.sources.graph import first_edges, read_edges, read_vertices
 from tallymill.sources.sinks import write_table
+from tallymill.sources.tables import SCHEMAS
+from tallymill.sources.text import read_columns, read_ordered_lines
 
 
-def graph_report(spark: SparkSession, vertex_path: str, edge_path: str, output: str, k: int = 10) -> DataFrame:
+def graph_report(
+    spark: SparkSession, vertex_path: str, edge_path: str, output: str, k: int = 10, preview_rows: int = 150
+) -> DataFrame:
     """Find a graph's degrees, connected components and most linked vertices.
 
-    Writes the tables ``degrees``, ``components``, ``top_in_degree``, ``top_vertices`` and ``summary``. Returns
-    the one-row summary.
+    Writes the tables ``degrees``, ``components``, ``top_in_degree``, ``top_vertices`` and ``summary``, and the previews
+    ``component_listing`` and ``first_edges``. Returns the one-row summary.
     """
-    graph = build_graph(read_vertices(spark, vertex_path), materialize(read_edges(spark, edge_path)))
-    degrees = write_table(vertex_degrees(graph.edges), f"{output}/degrees")
-    components = write_table(connected_components(graph), f"{output}/components")
-    leaders = write_table(top_in_degree(degrees, k), f"{output}/top_in_degree")
-    write_table(lookup_vertices(components.select("id", "title"), leaders, k), f"{output}/top_vertices")
+    edges = snapshot(read_edges(spark, edge_path))
+    graph = build_graph(read_vertices(spark, vertex_path), edges.rows)
 
+    def write_degrees() -> tuple[DataFrame, DataFrame]:
+        written = write_table(vertex_degrees(graph.edges), f"{output}/degrees")
+        return written, write_table(top_in_degree(written, k), f"{output}/top_in_degree")
+
+    components, (degrees, leaders), _ = run_together(
+        spark,
+        lambda: write_table(connected_components(graph), f"{output}/components"),
+        write_degrees,
+        lambda: write_table(first_edges(read_ordered_lines(spark, edge_path), preview_rows), f"{output}/first_edges"),
+    )
+    edges.discard()
+    summary, *_ = run_together(
+        spark,
+        lambda: write_table(_summarize(components, degrees, leaders), f"{output}/summary"),
+        lambda: write_table(lookup_vertices(components.select("id", "title"), leaders, k), f"{output}/top_vertices"),
+        lambda: write_table(list_components(components, preview_rows), f"{output}/component_listing"),
+    )
+    return summary
+
+
+def related_vertices(spark: SparkSession, vertex_path: str, edge_path: str, output: str, k: int = 5) -> DataFrame:
+    """List each vertex's most related ones, judged by who links to both, and mark those that it does not link to.
+
+    The inputs are Parquet tables ``(id, title)`` and ``(src, dst)``. Writes the table ``related_vertices``.
+    """
+    vertices = read_columns(spark, vertex_path, SCHEMAS["graph_vertices"])
+    graph = build_graph(vertices, read_columns(spark, edge_path, SCHEMAS["graph_edges"]))
+    return write_table(similarity.related_vertices(graph, k), f"{output}/related_vertices")
+
+
+def _summarize(components: DataFrame, degrees: DataFrame, leaders: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-    summary = side_by_side(
+    return side_by_side(
         sizes.agg(
             total("size").alias("n_vertices"),
             F.count("*").alias("n_components"),
@@ -36,4 +70,3 @@ def graph_report(spark: SparkSession, vertex_path: str, edge_path: str, output:
         max_degrees(degrees),
         leaders.where("rank = 1").select(F.col("id").alias("top_id")),
     ).select("n_vertices", "n_edges", "max_in_degree", "max_out_degree", "top_id", "n_components", "largest_component")
-    return write_table(summary, f"{output}/summary")

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.parallel import run_together
-from tallymill.operators.prices import high_volume_ratio, share_summary, yearly_max_high
+from tallymill.operators.prices import daily_series, high_volume_ratio, price_problem, share_summary, yearly_max_high
+from tallymill.operators.tabular import run_sql
 from tallymill.sources import prices as files
 from tallymill.sources.sinks import write_table
+from tallymill.sources.tables import SCHEMAS
+from tallymill.sources.text import read_columns
 
 
 def stock_report(
@@ -19,19 +22,13 @@ def stock_report(
     """Give each share's peak, mean close, volume range, low closes and correlation of high and volume.
 
     Lines of the CSV files are checked against the declared six columns, which in ``combined`` files follow a
-    ``Symbol``. With ``infer_types`` the files may have any layout: columns are found by their header names and
-    their types are inferred.
+    ``Symbol``. With ``infer_types`` the files may have any layouts: the six columns are found by each file's header
+    and checked in the same way, and further columns are kept in ``records`` with inferred types.
 
     Writes the tables ``records``, ``high_volume_ratio``, ``yearly_max_high`` and ``summary``, and leaves the
     records available to SQL under the name ``view``. Returns the summary, which has one row per share.
     """
-    if infer_types:
-        typed = files.read_prices_by_header(spark, price_path)
-    elif combined:
-        typed = files.parse_price_records(files.read_combined_price_lines(spark, price_path))
-    else:
-        typed = files.parse_price_records(files.read_price_lines(spark, price_path, numbered=False))
-    records = write_table(typed.select("symbol", *files.RECORD_COLUMNS), f"{output}/records")
+    records = write_table(_read_records(spark, price_path, infer_types, combined), f"{output}/records")
     records.createOrReplaceTempView(view)
     summary, *_ = run_together(
         spark,
@@ -40,3 +37,39 @@ def stock_report(
         lambda: write_table(yearly_max_high(records), f"{output}/yearly_max_high"),
     )
     return summary
+
+
+def stock_daily_series(spark: SparkSession, table_path: str, output: str) -> DataFrame:
+    """Turn a Parquet table of prices with bad rows, doubles and gaps into one unbroken daily series per share.
+
+    Writes the table ``series``, which it returns, and ``quarantine``: every unusable row with its ``problem``.
+    """
+    stored = read_columns(spark, table_path, SCHEMAS["stock_prices"])
+    unusable = stored.withColumn("problem", price_problem()).where("problem IS NOT NULL")
+    series, _ = run_together(
+        spark,
+        lambda: write_table(daily_series(stored), f"{output}/series"),
+        lambda: write_table(unusable, f"{output}/quarantine"),
+    )
+    return series
+
+
+def query_prices(
+    spark: SparkSession, price_path: str, sql: str, output: str = "", infer_types: bool = False, combined: bool = False
+) -> DataFrame:
+    """Run your own Spark SQL on price files, whose records are the table ``stock_records``.
+
+    The files are read as for ``stock_report``. With an output folder, the whole answer is stored there as ``answer``.
+    """
+    answer = run_sql(spark, sql, stock_records=_read_records(spark, price_path, infer_types, combined))
+    return write_table(answer, f"{output}/answer") if output else answer
+
+
+def _read_records(spark: SparkSession, price_path: str, infer_types: bool, combined: bool) -> DataFrame:
+    if infer_types:
+        return files.read_prices_by_header(spark, price_path)
+    if combined:
+        lines = files.read_combined_price_lines(spark, price_path)
+    else:
+        lines = files.read_price_lines(spark, price_path, numbered=False)
+    return files.parse_price_records(lines).select("symbol", *files.RECORD_COLUMNS)

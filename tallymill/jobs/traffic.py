@@ -8,6 +8,7 @@ from tallymill.functions.aggregates import total
 from tallymill.functions.labels import json_list
 from tallymill.functions.web import is_named_host
 from tallymill.jobs.parallel import run_together
+from tallymill.models import associations
 from tallymill.operators import sessions, sketches, traffic, visits
 from tallymill.operators.ranking import nest_ranking, ranking_line
 from tallymill.sources.access_log import parse_access_log, read_requests
@@ -140,11 +141,20 @@ def rank_session_totals(spark: SparkSession, totals_path: str, output: str, lead
     totals = _read_stage(spark, totals_path, {"month": "int", "host": "string"})
     ranked = sessions.rank_session_time(totals.select("month", "host", F.col("value").cast("double").alias("minutes")))
     entry = F.concat_ws(" ", "host", "month", "minutes")
-    write_key_values(ranked.orderBy("rank"), f"{output}/ranking", "rank", entry)
+    write_key_values(ranked, f"{output}/ranking", "rank", entry)
     write_lines(ranking_line(ranked, entry, leaders), f"{output}/leaders")
     return ranked
 
 
+def page_association_rules(
+    spark: SparkSession, log_path: str, output: str, min_sessions: int = 10, min_confidence: float = 0.5
+) -> DataFrame:
+    """Find the pages that are viewed together. Writes the tables ``frequent_page_sets`` and ``page_rules``."""
+    sets = associations.frequent_page_sets(read_requests(spark, log_path), min_sessions)
+    rules = associations.association_rules(write_table(sets, f"{output}/frequent_page_sets"), min_confidence)
+    return write_table(rules, f"{output}/page_rules")
+
+
 def _read_stage(spark: SparkSession, path: str, key_types: dict[str, str]) -> DataFrame:
     # A host holds no space, so spaces part the fields of a key.
     fields = [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.checkpoints import materialize
 from tallymill.functions.aggregates import correlation, count_distinct_small, slope
+from tallymill.operators.ranking import with_rank
 from tallymill.operators.tabular import peak_row, run_sql, side_by_side, with_ratio, yearly_max
 
 LOW_CLOSE = 60
@@ -172,3 +173,37 @@ def _series_measures() -> list[Column]:
         F.count_if(F.col("close_price") < LOW_CLOSE).alias("n_below_60"),
         correlation("high_price", "volume").alias("high_volume_corr"),
     ]
+
+
+def price_problem() -> Column:
+    """Why a row's close cannot be used, or null if it can. A null high or low is not checked."""
+    close = F.col("close_price")
+    return (
+        F.when(F.col("trade_date").isNull(), "no_date")
+        .when(close.isNull(), "no_close")
+        .when(close <= 0, "close_not_positive")
+        .when(close > F.col("high_price"), "close_above_high")
+        .when(close < F.col("low_price"), "close_below_low")
+    )
+
+
+def daily_series(prices: DataFrame) -> DataFrame:
+    """``(symbol, trade_date, close_price, volume, quoted_on, is_filled)`` without gaps, from the usable rows.
+
+    A share gets a row for every date on which any share was quoted, from its own first quote to its last. A day without
+    a quote repeats the close before it, and has no volume. Of several rows for a date, the greatest close wins, and
+    then the greatest volume.
+    """
+    usable = prices.where(price_problem().isNull()).groupBy("symbol", F.col("trade_date").alias("quoted_on"))
+    quotes = materialize(usable.agg(F.max(F.struct("close_price", "volume")).alias("quote")))
+    # The calendar bounds the market days, so they can be broadcast.
+    days = F.broadcast(with_rank(quotes.select("quoted_on").distinct(), ["quoted_on"]))
+
+    day = F.col("rank")
+    next_quote = F.lead(day).over(Window.partitionBy("symbol").orderBy(day))
+    lasting = quotes.join(days, "quoted_on").withColumn("last_day", F.coalesce(next_quote - 1, day))
+    spread = lasting.withColumn("day", F.explode(F.sequence(day, "last_day")))
+    spread = spread.join(days.toDF("trade_date", "day"), "day")
+    is_filled = F.col("quoted_on") < F.col("trade_date")
+    volume = F.when(~is_filled, F.col("quote.volume")).alias("volume")
+    return spread.select("symbol", "trade_date", "quote.close_price", volume, "quoted_on", is_filled.alias("is_filled"))

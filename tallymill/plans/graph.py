@@ -8,11 +8,9 @@ from tallymill.incremental.graph import StoredComponents, StoredGraph
 from tallymill.jobs import graph as jobs
 from tallymill.jobs.ingest import ingest_graph
 from tallymill.operators.graph import centrality, components, cycles, degrees, neighbourhoods
-from tallymill.operators.ranking import top_rows
 from tallymill.plans.inputs import CRAWL, STORED_GRAPH, crawl, stored_graph
-from tallymill.sources.graph import parse_edge_lines
+from tallymill.sources import graph as files
 from tallymill.sources.tables import read_table, table_path
-from tallymill.sources.validation import handle_malformed
 from tallymill.streaming.runner import replay
 from tallymill.streaming.totals import read_degrees, start_degrees
 
@@ -83,8 +81,7 @@ FROM edge_file_lines LEFT JOIN crawled_edges USING (line_id)
 
 def first_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 150 edges of the crawl's edge file, as a preview to look at or draw."""
-    edges = handle_malformed(parse_edge_lines(read_table(spark, data_dir, "edge_file_lines")))
-    return top_rows(edges, 150, ["line_id"]).select("rank", "src", "dst")
+    return files.first_edges(read_table(spark, data_dir, "edge_file_lines"), 150)
 
 
 FIRST_EDGES_SQL = f"""
@@ -323,3 +320,25 @@ def hops_to_most_linked(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vertex_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many vertices each vertex reaches within three links."""
     return centrality.approx_vertex_reach(stored_graph(spark, data_dir))
+
+
+def related_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The see-also job: each article's five most related articles, and whether it links to them."""
+    tables = [table_path(data_dir, name) for name in ("graph_vertices", "graph_edges")]
+    return jobs.related_vertices(spark, *tables, scratch_path(spark, "related_vertices"))
+
+
+RELATED_VERTICES_SQL = f"""
+WITH {STORED_GRAPH},
+cites AS (SELECT *, count(*) OVER (PARTITION BY dst) AS n FROM (SELECT DISTINCT * FROM links WHERE src <> dst)),
+pairs AS (
+    SELECT one.dst AS id, other.dst AS related_id, count(*) AS n_shared,
+           count(*) / (one.n + other.n - count(*)) AS similarity
+    FROM cites one JOIN cites other ON one.src = other.src AND one.dst <> other.dst
+    GROUP BY one.dst, other.dst, one.n, other.n
+)
+SELECT pairs.id, (row_number() OVER (PARTITION BY pairs.id ORDER BY similarity DESC, related_id))::INT AS rank,
+       related_id, title AS related_title, n_shared, similarity, src IS NOT NULL AS is_linked
+FROM pairs JOIN vertices ON vertices.id = related_id LEFT JOIN cites ON src = pairs.id AND dst = related_id
+QUALIFY rank <= 5
+"""

@@ -275,3 +275,25 @@ GROUP BY symbol
 def next_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and the predicted log volume of every trading day in the latest year."""
     return volume.next_volume_model(prices(spark, data_dir))
+
+
+def stock_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price-cleaning job: a close for every share and market day, carried forward over gaps."""
+    return jobs.stock_daily_series(spark, table_path(data_dir, "stock_prices"), scratch_path(spark, "daily_series"))
+
+
+STOCK_DAILY_SERIES_SQL = """
+WITH quotes AS (
+    SELECT symbol, trade_date AS quoted_on, close_price, volume FROM stock_prices
+    WHERE trade_date IS NOT NULL AND close_price > 0
+      AND close_price BETWEEN coalesce(low_price, close_price) AND coalesce(high_price, close_price)
+    QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY close_price DESC, volume DESC NULLS LAST) = 1
+),
+lasting AS (
+    SELECT *, lead(quoted_on, 1, quoted_on + 1) OVER (PARTITION BY symbol ORDER BY quoted_on) AS replaced_on FROM quotes
+)
+SELECT symbol, trade_date, close_price, if(quoted_on = trade_date, volume, NULL) AS volume, quoted_on,
+       quoted_on < trade_date AS is_filled
+FROM lasting JOIN (SELECT DISTINCT quoted_on AS trade_date FROM quotes)
+  ON trade_date >= quoted_on AND trade_date < replaced_on
+"""

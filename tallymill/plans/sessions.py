@@ -37,7 +37,7 @@ def _sessions_sql(period: str = "0", condition: str = "true") -> str:
 
 _VIEWS = f"""{_sessions_sql()},
 views AS (
-    SELECT page, lag(page) OVER visit AS previous_page, lead(page) OVER visit AS next_page
+    SELECT host, session_no, page, lag(page) OVER visit AS previous_page, lead(page) OVER visit AS next_page
     FROM (SELECT *, split_part(lower(url), '?', 1) AS page FROM numbered)
     WHERE page LIKE '%/' OR page LIKE '%.html'
     WINDOW visit AS (PARTITION BY host, session_no ORDER BY ts, line_id)
@@ -182,3 +182,28 @@ WITH {_VIEWS}
 SELECT page AS src, next_page AS dst, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY page) AS share
 FROM views WHERE next_page IS NOT NULL GROUP BY page, next_page
 """
+
+
+def page_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage-mining job: which further page the sessions that view a set of pages mostly view too."""
+    return jobs.page_association_rules(spark, table_path(data_dir, "access_log"), scratch_path(spark, "page_rules"))
+
+
+PAGE_ASSOCIATION_RULES_SQL = f"""
+WITH RECURSIVE {_VIEWS},
+seen AS MATERIALIZED (SELECT DISTINCT dense_rank() OVER (ORDER BY host, session_no) AS visit, page FROM views),
+overall AS (SELECT max(visit) AS n, greatest(10, max(visit) / 1000) AS needed FROM seen),
+holders AS (
+    SELECT DISTINCT visit, []::TEXT[] AS pages FROM seen
+    UNION ALL
+    SELECT visit, list_append(pages, page) FROM holders JOIN seen USING (visit) WHERE page > coalesce(pages[-1], '')
+    QUALIFY count(*) OVER (PARTITION BY pages, page) >= (SELECT needed FROM overall)
+),
+sets AS (SELECT pages, count(*) AS support FROM holders GROUP BY pages),
+rules AS (SELECT *, unnest(pages) AS page FROM sets WHERE len(pages) > 1)
+SELECT array_to_string(given.pages, ' ') AS given_pages, page, rules.support AS n_sessions,
+       rules.support / given.support AS confidence, confidence * (SELECT n FROM overall) / single.support AS lift
+FROM rules JOIN sets given ON given.pages = [other FOR other IN rules.pages IF other <> page]
+JOIN sets single ON single.pages = [page]
+WHERE confidence >= 0.5
+"""

@@ -8,7 +8,7 @@ from tallymill.incremental.backfill import backfill, by_file
 from tallymill.incremental.words import load_word_counts
 from tallymill.jobs import corpus as jobs
 from tallymill.models import topics
-from tallymill.operators import sketches, word_pairs, words
+from tallymill.operators import sketches, word_index, word_pairs, words
 from tallymill.operators import stop_words as stop_lists
 from tallymill.plans.inputs import TOKENS, corpus
 from tallymill.sources.tables import table_path
@@ -278,3 +278,21 @@ def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_WORD_COUNTS_SQL = f"WITH {TOKENS} SELECT * FROM lower_counts"
+
+
+def corpus_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexing job: all positions of every word in every file."""
+    index = jobs.corpus_index(spark, table_path(data_dir, "corpus_lines"), scratch_path(spark, "corpus_index"))
+    return word_index.whole_postings(index)
+
+
+CORPUS_INDEX_SQL = f"""
+WITH {TOKENS},
+placed AS (
+    SELECT word, file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id, place) AS number
+    FROM (SELECT *, unnest(lower_words) AS word, generate_subscripts(lower_words, 1) AS place FROM tokens)
+)
+SELECT word, file_name, count(*) AS n, count(*) OVER (PARTITION BY word) AS n_files,
+       list_sort(list(number)) AS positions
+FROM placed GROUP BY word, file_name
+"""

@@ -5,12 +5,14 @@ from datetime import date
 import pytest
 
 from tallymill import cli
+from tallymill.filesystem import HadoopPath
 from tallymill.incremental.table import DeliveryTable
 from tallymill.jobs import corpus, graph, ingest, prices, traffic
 from tallymill.operators.prices import SHARE_QUESTIONS
 from tallymill.plans.catalog import duckdb_sql
+from tallymill.sources.tables import table_path
 from tallymill.streaming.totals import read_degrees
-from tests.builders import column, text_in, write_text
+from tests.builders import column, text_in, write_tables, write_text
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.examples import EDGES, LOG, PRICE_FILE, TEXT, VERTICES
 
@@ -97,7 +99,8 @@ def test_monthly_session_time_ranking(spark, log_file, output):
 @pytest.mark.parametrize("infer_types", [False, True])
 @pytest.mark.parametrize("combined", [False, True])
 def test_stock_report(spark, tmp_path, output, infer_types, combined):
-    lines = [*PRICE_FILE, PRICE_FILE[0], "n/a"]
+    invalid = ["2020-01-06,1,NaN,1,NaN,5", '2020-01-07,1,99,1,1,"1,200"', "2020-01-08,1,99", "2020-01-09,1,99,,,,"]
+    lines = [*PRICE_FILE, PRICE_FILE[0], "n/a", *invalid]
     if combined:
         lines = [f"{'Symbol' if line == PRICE_FILE[0] else 'ACME'},{line}" for line in lines]
     path = write_text(tmp_path / ("all.csv" if combined else "ACME-1.csv"), lines)
@@ -115,6 +118,8 @@ def test_graph_report(spark, graph_files, output):
         "degrees": [("1", 0, 2), ("2", 4, 1), ("3", 0, 1), ("4", 0, 1), ("5", 2, 1), ("6", 0, 1), ("9", 1, 0)],
         "top_in_degree": [(1, "2", 4), (2, "5", 2), (3, "9", 1)],
         "top_vertices": [("2", "v2"), ("5", "v5")],
+        "component_listing": [(rank, v, f"v{v}", c) for rank, (v, c) in enumerate(zip("7456123", "7444111"), start=1)],
+        "first_edges": [(rank, *edge) for rank, edge in enumerate(EDGES, start=1)],
     }
     for name, rows in expected.items():
         assert_same_rows(spark.read.parquet(str(output / name)), rows)
@@ -168,3 +173,52 @@ def test_command_line_streams_each_file_once(spark, tmp_path, output):
         write_text(tmp_path / "inbox" / name, [f"{name}\thub"])
         cli.main(["stream", "degrees", str(tmp_path / "inbox"), str(output)])
     assert_same_rows(read_degrees(spark, str(output)), [("first", 0, 1), ("second", 0, 1), ("hub", 2, 0)])
+
+
+def test_no_job_copies_its_raw_text_or_keeps_a_large_snapshot(spark, tmp_path, output, written_snapshots):
+    path = write_text(tmp_path / "input.txt", [f"{LOG[0]} {number % 10} {number // 10}" for number in range(500)])
+    corpus.corpus_report(spark, path, str(output))
+    ingest.ingest_access_log(spark, path, str(output))
+    assert not any("line" in stored.rows.columns for stored in written_snapshots)
+    large = [file for stored in written_snapshots if stored.count >= 500 for file in stored.rows.inputFiles()]
+    assert large and not any(HadoopPath(spark, file).exists() for file in large)
+
+
+def test_all_bigrams_are_written_from_the_rarest_up(spark, tmp_path, output):
+    counts = corpus.count_bigrams(spark, write_text(tmp_path / "text.txt", ["a b a b", "c d"]), str(output))
+    assert counts.collect() == [("b|a", 1), ("c|d", 1), ("a|b", 2)]
+
+
+def test_price_files_answer_the_callers_sql(spark, tmp_path):
+    path = write_text(tmp_path / "ACME.csv", PRICE_FILE)
+    answer = prices.query_prices(spark, path, "SELECT symbol, sum(volume) FROM stock_records GROUP BY symbol")
+    assert answer.collect() == [("ACME", 600)]
+
+
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_phrases_are_found_across_lines_but_not_across_documents(spark, tmp_path, output, in_parts):
+    write_text(tmp_path / "books/one/text", ["To be, or not to", "", "BE be"])
+    write_text(tmp_path / "books/two +%/text", ["be to"])
+    corpus.corpus_index(spark, str(tmp_path / "books"), str(output), in_parts)
+    one, two = (name if in_parts else f"file:{tmp_path}/books/{name}/text" for name in ("one", "two +%"))
+    places = {"to be!": [(one, 1), (one, 5)], "be be": [(one, 6)], "TO": [(one, 1), (one, 5), (two, 2)], "?": []}
+    for phrase, expected in places.items():
+        assert_same_rows(corpus.find_phrase(spark, str(output), phrase), expected)
+
+
+def test_daily_series_fill_market_days_and_set_bad_rows_aside(spark, tmp_path, output):
+    days = [date(2020, 1, day) for day in (2, 3, 6, 7)]
+    good = [("A", 0, 5.0, 10), ("A", 0, 6.0, None), ("A", 0, 6.0, 1), ("A", 3, 7.0, None), ("B", 1, 2.0, 3)]
+    bad = [("B", 2, 10.0, 1), ("B", 2, 0.5, 1), ("C", 2, 0.0, 1), ("C", 2, None, 1)]
+    rows = [(symbol, days[day], None, 9.0, 1.0, close, volume) for symbol, day, close, volume in good + bad]
+    path = table_path(write_tables(tmp_path, stock_prices=rows), "stock_prices")
+    for _ in range(2):
+        series = prices.stock_daily_series(spark, path, str(output))
+    assert sorted(series.collect()) == [
+        ("A", days[0], 6.0, 1, days[0], False),
+        ("A", days[1], 6.0, None, days[0], True),
+        ("A", days[3], 7.0, None, days[3], False),
+        ("B", days[1], 2.0, 3, days[1], False),
+    ]
+    problems = sorted(column(spark.read.parquet(str(output / "quarantine")), "problem"))
+    assert problems == ["close_above_high", "close_below_low", "close_not_positive", "no_close"]

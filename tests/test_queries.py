@@ -1,6 +1,8 @@
 """Every ready-made query that SQL can state must agree with DuckDB: on stored tables, odd rows and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
@@ -11,6 +13,23 @@ from tests.conditions import AS_IF_LARGE, session_settings
 WITH_SQL = [name for name in QUERIES if duckdb_sql(name)]
 
 
+def checked_plan(rows):
+    """Refuse a plan that runs Python, or sends to a single window rows that no limit bounds."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("EvalPython|InPandas|InArrow", plan), plan
+    for window in re.finditer(r"Window \[.*\]\n", plan):
+        has_no_partition = re.search(r"windowspecdefinition\((\S+ (ASC|DESC) |specifiedwindowframe)", window[0])
+        assert not has_no_partition or "TakeOrderedAndProject" in plan[window.end() :].split("\n")[0], plan
+    return rows
+
+
+def checking_written_plans(spark):
+    """Apply :func:`checked_plan` to everything that is written, so that it also covers the steps inside a job."""
+    frames = type(spark.range(0))
+    writer_of = frames.write.fget
+    return mock.patch.object(frames, "write", property(lambda rows: writer_of(checked_plan(rows))))
+
+
 @pytest.fixture(scope="module", params=["medium_data", "odd_data", "empty_data"])
 def comparisons(spark, request):
     """The outcome for each selected query. Small queries mostly wait for their stages, so several run at once."""
@@ -18,9 +37,10 @@ def comparisons(spark, request):
     selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
 
     def compare(name):
-        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, duckdb_sql(name))
+        assert_matches_sql(checked_plan(QUERIES[name](spark, data_dir)), data_dir, duckdb_sql(name))
 
-    with session_settings(spark, AS_IF_LARGE if request.param == "odd_data" else {}), ThreadPoolExecutor(6) as pool:
+    settings = session_settings(spark, AS_IF_LARGE if request.param == "odd_data" else {})
+    with settings, checking_written_plans(spark), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
