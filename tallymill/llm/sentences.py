@@ -63,4 +63,4 @@ def sentences_of(text: ColumnOrName) -> Column:
         sentences = pa.ListArray.from_arrays(found.word_offsets, found.vocabulary.take(found.codes))
         return pa.ListArray.from_arrays(found.offsets, sentences)
 
-    return F.transform(per_text(as_lists, join_spaced_letters(text), "array<array<string>>"), lambda s: F.sort_array(s))
+    return per_text(as_lists, join_spaced_letters(text), "array<array<string>>")

@@ -1,7 +1,8 @@
 """The gap-weighted subsequence kernel between words (Lodhi et al., JMLR 2002).
 
 A word is the sum of its three-character subsequences, each weakened for every character that it skips. So "idiiot"
-and "idjiot" still hold most of "idiot". A space at either end marks where the word begins and ends.
+and "idjiot" still hold most of "idiot". A space at either end marks where the word begins and ends. The kernel is the
+fourth power of the cosine between two such sums, which silences faint resemblances.
 """
 
 from collections.abc import Sequence
@@ -15,8 +16,6 @@ from tallymill.llm.texts import blocks, buffers
 
 GAP_DECAY = 0.6
 MAX_SKIPPED = 2
-# The cosine is raised to this power, which keeps it a kernel and silences faint resemblances.
-SHARPNESS = 3
 
 _GAPS = [gaps for gaps in product(range(MAX_SKIPPED + 1), repeat=2) if sum(gaps) <= MAX_SKIPPED]
 # Subsequences are hashed into this many bits. Of a word's fifty or so, two rarely meet.
@@ -48,7 +47,8 @@ class Landmarks:
             n_words = rows.stop - rows.start
             cell = word[own] * n_landmarks + self._landmark[shared]
             cosines = np.bincount(cell, weight[own] * self._weight[shared], n_words * n_landmarks)
-            projected[rows] = cosines.astype(np.float32).reshape(n_words, n_landmarks) ** SHARPNESS @ coefficients
+            kernel = np.square(np.square(cosines.astype(np.float32)))
+            projected[rows] = kernel.reshape(n_words, n_landmarks) @ coefficients
         return projected
 
     def whitening(self) -> np.ndarray:

@@ -27,6 +27,12 @@ from tallymill.llm.texts import limit_batches, owners, per_text
 # A large block repeats more of its words, and each distinct one is compared with the landmarks once.
 _SCORING_BLOCK_BYTES = 4 << 20
 _SENTENCES_AT_ONCE = 1000
+# Words are weighed by their pieces of this length too, so that the forms of one insult add up.
+_FRAGMENT_CHARS = 6
+# The share of toxic examples that is expected among those with a true insult. It allows for wrong labels.
+_INSULT_PURITY = 0.95
+# A shorter word that loses a letter is too often another word.
+_MIN_CHARS_TO_DROP_ONE = 9
 
 
 @dataclass(frozen=True)
@@ -65,14 +71,15 @@ def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 2000,
-    max_sentences: int = 15_000,
-    n_landmarks: int = 256,
-    penalty: float = 1.0,
+    max_sentences: int = 10_000,
+    n_landmarks: int = 320,
+    penalty: float = 0.3,
 ) -> ToxicityModel:
     """Learn from the ``documents (doc_id, text)`` that ``labels (doc_id, label)`` marks as toxic (1) or clean (0).
 
     A document may be a single sentence. All sentences of a clean one are clean. In a toxic one, those with its most
-    telling words are toxic and the others stay unlabelled. Those words also become the landmarks.
+    telling words are toxic, also with a letter of those words doubled or dropped. The others stay unlabelled. The
+    telling words make up to half of the landmarks, and the harmless words that look most like them make the rest.
 
     Training uses at most ``max_documents`` whole documents and ``max_sentences`` sentences of each label, chosen by
     hash. Equal texts count once. Null ids and labels are skipped, and toxic wins where an id has both labels.
@@ -80,38 +87,72 @@ def train_toxicity_model(
     """
     examples = _sample_examples(documents, labels, max_documents)
     cues = materialize(_telling_words(examples))
-    votes = cues.groupBy("word").agg(F.round(F.sum("vote"), 9).alias("votes"))
-    landmarks = Landmarks([row["word"] for row in votes.orderBy(F.desc("votes"), "word").limit(n_landmarks).collect()])
-    return fit_sentences(_labelled_sentences(examples.rows, cues, landmarks), landmarks, max_sentences, penalty)
+    insults = Landmarks(_top_words(cues.groupBy("word").agg(F.sum("vote").alias("merit")), n_landmarks // 2))
+    lookalikes = _top_words(_harmless_words(examples.rows, insults), n_landmarks - len(insults.words))
 
+    # Most clean sentences are far from the margin, so one is the likelier to be drawn the more it looks like an insult.
+    need = F.when(F.col("label") == 1, 1.0).otherwise(_likeness(F.col("words"), insults) + 1e-3)
+    luck = F.pmod(F.xxhash64("example", "words"), 1 << 32)
+    sentences = materialize(_labelled_sentences(examples.rows, cues, insults).withColumn("draw", luck / need))
+    sample = sample_each_label(sentences, max_sentences, "draw")
+    return fit_sentences(sample, Landmarks(insults.words + lookalikes), penalty)
 
-def fit_sentences(sentences: DataFrame, landmarks: Landmarks, max_sentences: int, penalty: float) -> ToxicityModel:
-    """Fit the machine on ``(words, label)``, and scale its margins to log-odds by Platt's method."""
-    whitening = landmarks.whitening()
 
-    def embed(lists: pa.Array) -> pa.Array:
-        features = np.zeros((len(lists), whitening.shape[1]), np.float32)
-        for start in range(0, len(lists), _SENTENCES_AT_ONCE):
-            some = lists[start : start + _SENTENCES_AT_ONCE]
-            words, offsets = some.flatten().dictionary_encode(), some.offsets.to_numpy()
-            of_words = landmarks.project(words.dictionary, whitening)[words.indices.to_numpy()]
-            features[start : start + len(some)] = np.add.reduceat(of_words, offsets[:-1] - offsets[0])
-        return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * features.shape[1], features.ravel())
-
-    limit_batches(sentences.sparkSession)
-    sample = sample_each_label(sentences, max_sentences, F.xxhash64("words"))
-    table = sample.select(F.arrow_udf(embed, "array<float>")("words").alias("features"), "label").toArrow()
+def fit_sentences(sample: DataFrame, landmarks: Landmarks, penalty: float) -> ToxicityModel:
+    """Fit the machine on a bounded sample of sentences ``(example, words, label)``, whose features are collected.
+
+    Platt's method then turns its margins into log-odds, going by the worst sentence of each example.
+    """
+    whitening = landmarks.whitening()
+    table = sample.select("example", "label", _embed(F.col("words"), landmarks, whitening).alias("features")).toArrow()
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), whitening.shape[1])
     labels = table["label"].to_numpy()
     weights, bias = fit_linear(features, labels, squared_hinge, penalty)
-    (slope,), offset = fit_linear((features @ weights + bias)[:, None], labels, logistic, penalty=1.0)
+
+    margins = features @ weights + bias
+    worst_first = np.argsort(-margins)
+    worst = worst_first[np.unique(table["example"].to_numpy()[worst_first], return_index=True)[1]]
+    (slope,), offset = fit_linear(margins[worst, None], labels[worst], logistic, penalty=1.0)
     return ToxicityModel(landmarks, slope * (whitening @ weights), float(slope * bias + offset))
 
 
+def _embed(words: Column, landmarks: Landmarks, coefficients: np.ndarray) -> Column:
+    """The sum of :meth:`Landmarks.project` over an array of at least one word."""
+
+    def embed(lists: pa.Array) -> pa.Array:
+        sums = np.zeros((len(lists), coefficients.shape[1]), np.float32)
+        for start in range(0, len(lists), _SENTENCES_AT_ONCE):
+            some = lists[start : start + _SENTENCES_AT_ONCE]
+            used, offsets = some.flatten().dictionary_encode(), some.offsets.to_numpy()
+            of_words = landmarks.project(used.dictionary, coefficients)[used.indices.to_numpy()]
+            sums[start : start + len(some)] = np.add.reduceat(of_words, offsets[:-1] - offsets[0])
+        return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * sums.shape[1], sums.ravel())
+
+    return F.arrow_udf(embed, "array<float>")(words)
+
+
+def _likeness(words: Column, insults: Landmarks) -> Column:
+    return _embed(words, insults, np.ones((len(insults.words), 1), np.float32))[0]
+
+
+def _top_words(words: DataFrame, n: int) -> list[str]:
+    # Rounding keeps the order in which a sum was added up from deciding a tie.
+    return [row["word"] for row in words.orderBy(F.round("merit", 5).desc(), "word").limit(n).collect()]
+
+
+def _distinct_words() -> Column:
+    return F.array_distinct(F.flatten("sentences"))
+
+
+def _fragments(word: Column) -> Column:
+    marked = F.concat(F.lit(" "), word, F.lit(" "))
+    return F.array_append(F.regexp_extract_all(marked, F.lit(f"(?=(.{{{_FRAGMENT_CHARS}}}))")), marked)
+
+
 def _sample_examples(documents: DataFrame, labels: DataFrame, max_documents: int) -> Snapshot:
     """``(example, label, sentences)``."""
-    present = materialize(known_labels(labels).join(documents.select("doc_id"), "doc_id", "left_semi"))
-    chosen = sample_each_label(present, max_documents, F.xxhash64("doc_id"))
+    present = known_labels(labels).join(documents.select("doc_id").distinct(), "doc_id")
+    chosen = materialize(sample_each_label(present, max_documents, F.xxhash64("doc_id")))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
     examples = distinct.select(F.xxhash64("text").alias("example"), "label", sentences_of("text").alias("sentences"))
@@ -119,32 +160,43 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, max_documents: int
 
 
 def _telling_words(examples: Snapshot) -> DataFrame:
-    """``(example, word, vote)``: the words that best explain each toxic example. They share its one vote."""
-    words = F.array_distinct(F.flatten("sentences"))
-
-    def fragments(word: Column) -> Column:
-        marked = F.concat(F.lit(" "), word, F.lit(" "))
-        return F.array_append(F.regexp_extract_all(marked, F.lit("(?=(.{6}))")), marked)
-
-    distinct_fragments = F.array_distinct(F.flatten(F.transform(words, fragments)))
-    used = examples.rows.select("label", F.explode(distinct_fragments).alias("fragment"))
-    counts = used.groupBy("fragment").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
-    base_rate = (examples.metrics["n_toxic"] + 1) / (examples.count + 2)
-    toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
-    evidence = toxic * math.log(0.98 / base_rate) + clean * math.log(0.02 / (1 - base_rate))
-    telling = counts.select("fragment", evidence.alias("evidence")).where(F.col("evidence") > 0)
-
-    uses = examples.rows.where(F.col("label") == 1).select("example", F.explode(words).alias("word"))
-    uses = uses.withColumn("fragment", F.explode(fragments(F.col("word")))).join(telling, "fragment")
+    """``(example, word, vote)``: the words that best explain each toxic example. They share its one vote.
+
+    The evidence of a fragment is the log-likelihood ratio of its being an insult to its being unrelated to the labels.
+    """
+    fragments = F.array_distinct(F.flatten(F.transform(_distinct_words(), _fragments)))
+    counts = examples.rows.select("label", F.explode(fragments).alias("fragment")).groupBy("fragment")
+    base_rate = min((examples.metrics["n_toxic"] + 1) / (examples.count + 2), 0.5)
+    in_favour, against = math.log(_INSULT_PURITY / base_rate), math.log((1 - _INSULT_PURITY) / (1 - base_rate))
+    evidence = F.sum("label") * in_favour + F.sum(1 - F.col("label")) * against
+    telling = counts.agg(evidence.alias("evidence")).where(F.col("evidence") > 0)
+
+    uses = examples.rows.where(F.col("label") == 1).select("example", F.explode(_distinct_words()).alias("word"))
+    uses = uses.withColumn("fragment", F.explode(_fragments(F.col("word")))).join(telling, "fragment")
     weighed = uses.groupBy("example", "word").agg(F.max("evidence").alias("evidence"))
     in_example = Window.partitionBy("example")
     best = weighed.withColumn("best", F.max("evidence").over(in_example)).where(2 * F.col("evidence") > F.col("best"))
     return best.select("example", "word", (1 / F.count("*").over(in_example)).alias("vote"))
 
 
-def _labelled_sentences(examples: DataFrame, cues: DataFrame, landmarks: Landmarks) -> DataFrame:
-    """``(words, label)``, distinct."""
-    own = cues.where(F.col("word").isin(landmarks.words)).groupBy("example").agg(F.collect_list("word").alias("cues"))
-    sentences = examples.join(own, "example", "left").select(F.explode("sentences").alias("words"), "label", "cues")
-    has_label = (F.col("label") == 0) | F.arrays_overlap("words", "cues")
-    return materialize(sentences.where(has_label).drop("cues").distinct())
+def _harmless_words(examples: DataFrame, insults: Landmarks) -> DataFrame:
+    """``(word, merit)`` for the words of clean examples. Frequent ones that look like insults merit the most."""
+    uses = examples.where(F.col("label") == 0).select(F.explode(_distinct_words()).alias("word"))
+    counts = uses.where(~F.col("word").isin(insults.words)).groupBy("word").count()
+    return counts.select("word", (_likeness(F.array("word"), insults) * F.sqrt("count")).alias("merit"))
+
+
+def _labelled_sentences(examples: DataFrame, cues: DataFrame, insults: Landmarks) -> DataFrame:
+    """``(example, words, label)``. The misspelled sentences of an example form one more example."""
+    sentences = examples.select("example", F.explode("sentences").alias("words"), "label")
+    own = cues.where(F.col("word").isin(insults.words)).groupBy("example").agg(F.collect_list("word").alias("cues"))
+    toxic = sentences.where(F.col("label") == 1).join(own, "example").where(F.arrays_overlap("words", "cues"))
+
+    def misspell(word: Column) -> Column:
+        at = F.pmod(F.xxhash64("words"), F.greatest(F.length(word), F.lit(1))) + 1
+        is_dropped = (F.length(word) >= _MIN_CHARS_TO_DROP_ONE) & (F.hash("words") % 2 == 0)
+        head, tail = F.left(word, at - is_dropped.cast("int")), F.substr(word, at + is_dropped.cast("int"))
+        return F.when(F.array_contains("cues", word), F.concat(head, tail)).otherwise(word)
+
+    misspelled = toxic.select(F.xxhash64("example"), F.transform("words", misspell), "label")
+    return sentences.where(F.col("label") == 0).union(toxic.drop("cues")).union(misspelled)
