@@ -1,7 +1,7 @@
 """Find test items in training text, also where they were edited: seed with rare n-grams, then align.
 
-An n-gram is rare if its words are, going by their counts in the whole corpus. Its own count would not do: an item
-that has leaked into thousands of documents would then have no rare n-gram, and go unseen.
+An n-gram is rare if its words are, and a word is common only if it is so both in the whole corpus and in the benchmark.
+The corpus alone would not do: an item that has leaked into most documents would have no rare n-gram, and go unseen.
 
 The corpus is read twice and its texts are not shuffled. Only the passages around a possible seed leave the scan.
 """
@@ -115,27 +115,28 @@ def _hashed_items(benchmark: DataFrame, n: int) -> Snapshot:
     items = benchmark.select("item_id", "text").distinct().select("item_id", hashed.alias("hashed"))
     items = items.select(F.monotonically_increasing_id().alias("item"), "item_id", "hashed.*")
     length = F.size("item_words")
-    return snapshot(items.where(length >= n), longest=F.max(length), n_words=F.sum(length))
+    return snapshot(items.where(length >= n), longest=F.max(length))
 
 
 def _rare_seeds(items: Snapshot, texts: DataFrame, rule: LeakRule) -> Snapshot:
     """``(gram, item)``."""
     placed = items.rows.select("item", F.posexplode(F.arrays_zip("item_words", "grams")))
-    placed = placed.select("item", "pos", F.col("col.item_words").alias("word"), F.col("col.grams").alias("gram"))
-    counts = _word_counts(texts, BloomFilter.of(placed.select("word"), items.metrics["n_words"] or 0))
-    counted = lookup(snapshot(placed), counts.rows, ["word"], "left")
+    placed = snapshot(placed.select("item", "pos", "col.*").toDF("item", "pos", "word", "gram"))
+    counts = _word_counts(texts, placed)
+    counted = lookup(placed, counts.rows, ["word"])
 
     in_gram = Window.partitionBy("item").orderBy("pos").rowsBetween(0, rule.seed_words - 1)
-    log_share = F.log((F.zeroifnull("n") + 1) / ((counts.metrics["total"] or 0) + 1))
-    grams = counted.withColumns({"log_chance": F.sum(log_share).over(in_gram), "width": F.count("*").over(in_gram)})
+    share = F.least(F.col("in_corpus") / (counts.metrics["total"] or 1), (F.col("in_items") - 1) / (placed.count or 1))
+    grams = counted.withColumns({"chance": F.product(share).over(in_gram), "width": F.count("*").over(in_gram)})
     grams = grams.where(F.col("width") == rule.seed_words)
-    ranked = grams.withColumn("commonness", F.percent_rank().over(Window.partitionBy("item").orderBy("log_chance")))
-    is_rare = (F.exp("log_chance") <= rule.max_chance) | (F.col("commonness") <= 0.5)
+    ranked = grams.withColumn("commonness", F.percent_rank().over(Window.partitionBy("item").orderBy("chance")))
+    is_rare = (F.col("chance") <= rule.max_chance) | (F.col("commonness") <= 0.5)
     return snapshot(ranked.where(is_rare).select("gram", "item").distinct())
 
 
-def _word_counts(texts: DataFrame, wanted: BloomFilter) -> Snapshot:
-    """``(word, n)`` over all texts, for at least the ``wanted`` words."""
+def _word_counts(texts: DataFrame, item_words: Snapshot) -> Snapshot:
+    """``(word, in_corpus, in_items)``: the occurrences of at least the words of the items."""
+    wanted = BloomFilter.of(item_words.rows.select("word"), item_words.count)
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows in blocks(batch["text"]):
@@ -145,8 +146,10 @@ def _word_counts(texts: DataFrame, wanted: BloomFilter) -> Snapshot:
             n_others = len(words.codes) - counts.sum()
             yield {"word": np.append(hashes[chosen], _OTHER_WORDS), "n": np.append(counts, n_others)}
 
-    counts = map_batches(texts.select("text"), count, "word bigint, n bigint")
-    return snapshot(counts.groupBy("word").agg(F.sum("n").alias("n")), total=F.sum("n"))
+    in_corpus = map_batches(texts.select("text"), count, "word bigint, n bigint").select("*", F.lit(0))
+    uses = in_corpus.union(item_words.rows.select("word", F.lit(0), F.lit(1))).toDF("word", "in_corpus", "in_items")
+    sums = [F.sum(name).alias(name) for name in ("in_corpus", "in_items")]
+    return snapshot(uses.groupBy("word").agg(*sums), total=F.sum("in_corpus"))
 
 
 def _seeded_passages(texts: DataFrame, seeds: Snapshot, n: int, margin: int) -> DataFrame:
