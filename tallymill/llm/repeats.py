@@ -13,14 +13,13 @@ Hashes only choose suffixes and rule some out. Every match is decided on the byt
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import Snapshot, materialize, snapshot
+from tallymill.checkpoints import Snapshot, materialize, read_together, snapshot
 from tallymill.llm.expressions import let
 from tallymill.llm.rows import ROW_KEY, keyed, unpack
 from tallymill.llm.suffix_sort import cut_pieces, find_repeats
@@ -57,7 +56,7 @@ def with_repeated_spans(documents: DataFrame, length: int = 400, bucket_bytes: i
             pieces = _lengthen_leads(pieces, length, lead)
         steps.append(_store(_sort_and_compare(pieces, n_bytes, length, lead, bucket_bytes)))
 
-    spans = materialize(_merge_findings(reduce(lambda left, right: left.union(right), [step.rows for step in steps])))
+    spans = materialize(_merge_findings(read_together(steps)))
     for step in steps:
         step.discard()
     return unpack(rows.join(spans, ROW_KEY, "left"), spans=F.coalesce("spans", F.array()))
