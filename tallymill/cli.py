@@ -119,11 +119,11 @@ def _list_names(functions: Mapping[str, Callable]) -> str:
     return "\n".join(f"{name}: {inspect.getdoc(function).splitlines()[0]}" for name, function in functions.items())
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     """A command's required parameters become arguments, and those with a default become options."""
     parser = argparse.ArgumentParser(prog="tallymill", description="Run a Spark job and show the top of its result.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         description = inspect.getdoc(command)
         options = subcommands.add_parser(
             command.__name__,
@@ -144,8 +144,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, commands: Sequence[Callable] = COMMANDS) -> None:
+    arguments = vars(build_parser(commands).parse_args(argv))
     command = arguments.pop("command")
     result = command(build_session(f"tallymill {command.__name__}"), **arguments)
     if isinstance(result, DataFrame):

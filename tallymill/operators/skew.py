@@ -5,6 +5,7 @@ each of them. Which keys count as hot affects only the balance, never the result
 """
 
 import math
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import chain
@@ -138,7 +139,8 @@ def _salt_count(on: Sequence[str], hot: HotKeys) -> Column:
 
 def _with_salt(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
     # Unlike a random number, this salt is the same when a task is retried. The partition id parts equal rows.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
+    scatter = F.xxhash64(F.spark_partition_id(), *hashable)
     return rows.withColumn(_SALT, F.pmod(scatter, _salt_count(on, hot)).cast("int"))
 
 
