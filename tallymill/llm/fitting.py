@@ -25,9 +25,19 @@ def known_labels(labels: DataFrame) -> DataFrame:
     return given.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def sample_each_label(rows: DataFrame, n: int, *order: ColumnOrName) -> DataFrame:
-    """The first ``n`` rows of either ``label`` in the given order. A task passes on only its own first ``n``."""
-    negative, positive = (rows.where(F.col("label") == label).orderBy(*order).limit(n) for label in (0, 1))
+def sample_by_id(stored: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows whose ``doc_id`` has the smallest hash, or all if there are fewer.
+
+    The rows are counted first, so that a filter on the hash leaves only about twice ``n`` for the final sort.
+    """
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    share = 2 * (n + 50) / max(stored.count(), 1)
+    return stored.where(draw <= share).orderBy(draw, *stored.columns).limit(n)
+
+
+def for_each_label(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``choose`` takes from the rows with ``label`` 0, and from those with ``label`` 1."""
+    negative, positive = (choose(rows.where(F.col("label") == label)) for label in (0, 1))
     return negative.union(positive)
 
 

@@ -56,11 +56,13 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
 
 def sentences_of(text: ColumnOrName) -> Column:
-    """The sentences of a text, each as an array of its distinct words."""
+    """The sentences of a text, each as its distinct words in sorted order."""
 
     def as_lists(texts: pa.Array) -> pa.Array:
         found = split_sentences(texts)
         sentences = pa.ListArray.from_arrays(found.word_offsets, found.vocabulary.take(found.codes))
         return pa.ListArray.from_arrays(found.offsets, sentences)
 
-    return per_text(as_lists, join_spaced_letters(text), "array<array<string>>")
+    # A block's own order of words depends on the other texts in it.
+    unsorted = per_text(as_lists, join_spaced_letters(text), "array<array<string>>")
+    return F.transform(unsorted, lambda words: F.sort_array(words))

@@ -18,7 +18,7 @@ from tallymill.checkpoints import materialize, snapshot
 from tallymill.functions import ColumnOrName, as_column
 from tallymill.functions.aggregates import total
 from tallymill.llm.expressions import logit, sigmoid
-from tallymill.llm.fitting import fit_linear, known_labels, logistic
+from tallymill.llm.fitting import fit_linear, known_labels, logistic, sample_by_id
 from tallymill.llm.text_statistics import text_statistics
 from tallymill.operators.skew import counted_hot_keys, salted_join
 
@@ -66,7 +66,7 @@ def quality_features(counts: Column) -> Column:
 
 def fit_quality_classifier(examples: DataFrame, max_examples: int) -> QualityClassifier:
     """Fit on up to ``max_examples`` rows of ``(doc_id, features, label)``, chosen by a hash of their ids."""
-    sample = examples.orderBy(F.xxhash64("doc_id"), "features").limit(max_examples).toArrow()
+    sample = sample_by_id(materialize(examples), max_examples).toArrow()
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
     labels = sample["label"].to_numpy()
     centre = features.sum(axis=0) / max(len(labels), 1)

@@ -1,13 +1,14 @@
 """Counts that describe a whole text, shared by the quality rules and the quality classifier."""
 
 import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
 from tallymill.functions import ColumnOrName
-from tallymill.llm.texts import WHITE_SPACE, Words, buffers, owners, per_text, split_words, utf8
+from tallymill.llm.texts import BLOCK_BYTES, WHITE_SPACE, Words, buffers, owners, per_text, split_words, utf8
 
 # Characters that are common in markup and spam, and rare in prose.
 SYMBOLS = "#*$%&|<>"
@@ -38,7 +39,10 @@ def text_statistics(text: ColumnOrName) -> Column:
 
 def _measure(texts: pa.Array) -> pa.Array:
     data, offsets = buffers(texts)
-    histograms = np.bincount(owners(offsets) * 256 + data, minlength=256 * len(texts)).reshape(-1, 256)
+    histograms = np.zeros((len(texts), 256), np.int64)
+    for histogram, (start, stop) in zip(histograms, pairwise(offsets.tolist())):
+        for at in range(start, stop, BLOCK_BYTES):
+            histogram += np.bincount(data[at : min(at + BLOCK_BYTES, stop)], minlength=256)
     by_kind = [histograms[:, list(members)].sum(axis=1) for members in _COUNTED_BYTES.values()]
     return pa.StructArray.from_arrays([*_count_words(split_words(texts)), *by_kind], _NAMES)
 

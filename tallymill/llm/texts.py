@@ -49,7 +49,7 @@ def per_text(
     def in_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in blocks(texts, block_bytes)])
 
-    limit_batches(SparkSession.active())
+    _limit_batches(SparkSession.active())
     # Without this mark, Spark copies the call into every filter and column that uses its result.
     return F.arrow_udf(in_blocks, kind).asNondeterministic()(text)
 
@@ -68,15 +68,10 @@ def map_partitions(
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pydict(columns, fields) for columns in expand(batches))
 
-    limit_batches(rows.sparkSession)
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(as_batches, schema)
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches small. They lie outside the heap, once in the executor and once in its Python worker."""
-    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
-
-
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of whole texts with at most ``max_bytes`` in all. A longer text is a run by itself."""
     offsets, start = buffers(texts)[1], 0
@@ -113,3 +108,8 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
     encoded = words.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), starts, np.searchsorted(starts, offsets))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small. They lie outside the heap, once in the executor and once in its Python worker."""
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")

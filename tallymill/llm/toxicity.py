@@ -19,10 +19,10 @@ from tallymill.checkpoints import Snapshot, materialize, snapshot
 from tallymill.functions import ColumnOrName
 from tallymill.functions.aggregates import total
 from tallymill.llm.expressions import sigmoid
-from tallymill.llm.fitting import fit_linear, known_labels, logistic, sample_each_label, squared_hinge
+from tallymill.llm.fitting import fit_linear, for_each_label, known_labels, logistic, sample_by_id, squared_hinge
 from tallymill.llm.sentences import join_spaced_letters, sentences_of, split_sentences
 from tallymill.llm.string_kernel import Landmarks
-from tallymill.llm.texts import limit_batches, owners, per_text
+from tallymill.llm.texts import owners, per_text
 
 # A large block repeats more of its words, and each distinct one is compared with the landmarks once.
 _SCORING_BLOCK_BYTES = 4 << 20
@@ -94,7 +94,7 @@ def train_toxicity_model(
     need = F.when(F.col("label") == 1, 1.0).otherwise(_likeness(F.col("words"), insults) + 1e-3)
     luck = F.pmod(F.xxhash64("example", "words"), 1 << 32)
     sentences = materialize(_labelled_sentences(examples.rows, cues, insults).withColumn("draw", luck / need))
-    sample = sample_each_label(sentences, max_sentences, "draw")
+    sample = for_each_label(sentences, lambda rows: rows.orderBy("draw", "example", "words").limit(max_sentences))
     return fit_sentences(sample, Landmarks(insults.words + lookalikes), penalty)
 
 
@@ -151,8 +151,8 @@ def _fragments(word: Column) -> Column:
 
 def _sample_examples(documents: DataFrame, labels: DataFrame, max_documents: int) -> Snapshot:
     """``(example, label, sentences)``."""
-    present = known_labels(labels).join(documents.select("doc_id").distinct(), "doc_id")
-    chosen = materialize(sample_each_label(present, max_documents, F.xxhash64("doc_id")))
+    present = materialize(known_labels(labels).join(documents.select("doc_id").distinct(), "doc_id"))
+    chosen = for_each_label(present, lambda rows: sample_by_id(rows, max_documents))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
     examples = distinct.select(F.xxhash64("text").alias("example"), "label", sentences_of("text").alias("sentences"))

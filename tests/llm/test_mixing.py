@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from tallymill.llm.mixing import cyclic_weights, mix_documents, plan_mix
+from tallymill.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm import plain
@@ -57,7 +58,8 @@ def test_the_cut_is_exact_among_repeated_rows(as_if_large):
 
 
 @pytest.mark.parametrize("share, sizes", [(0.5, [10]), (2.25, [20, 20, 5])])
-def test_the_mix_repeats_epochs_and_ends_at_a_word(share, sizes):
+def test_the_mix_repeats_epochs_and_ends_at_a_word(configure, share, sizes):
+    configure(HOT_KEY_ROWS_SETTING, 1)
     text = f" \t{prose(0, 3)}\n\n{prose(1, 17)}"
     rows = frame([(1, "a", text), (2, "a", None), (3, None, " ")], "doc_id bigint, source string, text string")
     rows = with_clashing_columns(rows)

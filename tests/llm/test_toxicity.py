@@ -30,15 +30,19 @@ def plain_kernel(left: str, right: str) -> float:
     return sum(weight * vector(right)[key] for key, weight in vector(left).items()) ** 4
 
 
-@pytest.fixture(scope="module")
-def model():
+def training_tables():
     chance, texts = random.Random(0), []
     for number in range(300):
         words = prose(number, chance.choice([8, 40])).split()
         words.insert(chance.randrange(len(words)), chance.choice(HARMLESS_LOOKALIKES if number % 3 else INSULTS))
         texts.append(" ".join(words))
     labels = frame([(number, int(number % 3 == 0)) for number in range(300)], LABELS)
-    return train_toxicity_model(with_clashing_columns(documents_of(texts)), with_clashing_columns(labels))
+    return with_clashing_columns(documents_of(texts)), with_clashing_columns(labels)
+
+
+@pytest.fixture(scope="module")
+def model():
+    return train_toxicity_model(*training_tables())
 
 
 def predictions(model, texts):
@@ -66,6 +70,17 @@ def test_disguised_insults_are_caught_and_their_lookalikes_are_not(model):
     assert predictions(model, texts) == [1] * len(disguised) + [0] * 5
 
 
+def test_a_bounded_sample_gives_the_same_model_in_any_partitioning(configure):
+    def train(n_partitions):
+        configure("spark.sql.shuffle.partitions", n_partitions)
+        return train_toxicity_model(*training_tables(), max_documents=30, max_sentences=50, n_landmarks=20)
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    first, second = train(1), train(3)
+    assert first.landmarks.words == second.landmarks.words and set(first.landmarks.words[:4]) == set(INSULTS)
+    np.testing.assert_allclose(first.weights, second.weights, atol=1e-3)
+
+
 def test_an_insult_counts_at_the_end_of_a_very_long_text(model):
     text = prose("long", 100_000)
     assert predictions(model, [text, f"{text} You dimwit.", "halfway " * 100_000, "w" * 300_000]) == [0, 1, 0, 0]
