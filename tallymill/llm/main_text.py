@@ -15,9 +15,10 @@ from tallymill.llm.expressions import let
 from tallymill.llm.tag_paths import PAGE_SCHEMA, read_page
 from tallymill.llm.texts import per_text, readable
 
-# What each sign of content in the markup (main, article, the headline) multiplies a path's score by.
-_EMPHASIS_FACTOR = 4.0
-_MAX_EMPHASIS = 30
+# Each point of emphasis doubles a path's weight, up to this many either way.
+_MAX_EMPHASIS = 60
+# A path may weigh this share of the best one and still take after its neighbours in full.
+_TRUSTED_WEIGHT = 0.25
 # A binomial kernel over a block and the two on either side of it.
 _NEIGHBOUR_WEIGHTS = {-2: 1 / 16, -1: 4 / 16, 0: 6 / 16, 1: 4 / 16, 2: 1 / 16}
 
@@ -51,7 +52,7 @@ def _fused_ratios(tally: Column, container: Column) -> Column:
 
 
 def _weight(path: Column) -> Column:
-    return F.pow(_EMPHASIS_FACTOR, F.greatest(F.least(path["emphasis"], F.lit(_MAX_EMPHASIS)), F.lit(-_MAX_EMPHASIS)))
+    return F.pow(2.0, F.greatest(F.least(path["emphasis"], F.lit(_MAX_EMPHASIS)), F.lit(-_MAX_EMPHASIS)))
 
 
 def _path_levels(paths: Column) -> Column:
@@ -68,7 +69,7 @@ def _path_levels(paths: Column) -> Column:
         smoothed = F.greatest(_fused_ratios(path["own"], container) * _weight(path), pooled_score(container))
         is_text = (2 * path["own"]["n_link_chars"] <= path["own"]["n_chars"]).cast("int")
         level = F.least(F.zeroifnull(F.try_divide(smoothed, best["score"])), is_text)
-        trust = F.least(_weight(path) * _EMPHASIS_FACTOR / best["weight"], is_text)
+        trust = F.least(_weight(path) / (_TRUSTED_WEIGHT * best["weight"]), is_text)
         return F.struct(path["kind"].alias("kind"), level.alias("level"), trust.alias("trust"))
 
     scores = F.transform(paths, lambda path: F.struct(pooled_score(path).alias("score"), _weight(path).alias("weight")))

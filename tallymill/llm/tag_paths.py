@@ -70,7 +70,10 @@ class _Element(NamedTuple):
 
 
 def read_page(html: str) -> dict:
-    """A value of ``PAGE_SCHEMA``. Broken markup is read as far as it makes sense, and never raises."""
+    """A value of ``PAGE_SCHEMA``. Broken markup is read as far as it makes sense, and never raises.
+
+    A path's ``emphasis`` rises where the markup announces content or holds the headline, and falls with any doubt.
+    """
     page, parts = _Page(), _MARKUP.split(html)
     page.add_text(parts[0])
     for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -129,8 +132,9 @@ class _Page:
         is_furniture, emphasis, paths = {None: False}, {None: 0}, []
         for path in self._paths.values():
             is_furniture[path] = is_furniture[path.parent] or (path.is_announced_furniture and not path.holds_main)
-            signs = (path.tag == "main") + (path.tag == "article" and not path.parent.article) + path.has_headline
-            emphasis[path] = emphasis[path.parent] + signs - 3 * path.is_announced_furniture
+            is_announced_content = path.tag == "main" or (path.tag == "article" and not path.parent.article)
+            signs = 2 * is_announced_content + path.has_headline - 6 * path.is_announced_furniture
+            emphasis[path] = emphasis[path.parent] + signs
             kind = "heading" if path.tag in HEADINGS else "prose" if path.tag in PROSE else "box"
             tallies = tuple(path.own), tuple(path.pooled)
             paths.append((kind, path.container.number, path.n_elements, emphasis[path], *tallies))
@@ -170,4 +174,5 @@ def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
     names = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     is_furniture = not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return values.get("class") or values.get("id", ""), is_furniture, is_hidden
+    # Ids such as "p1" and "p2" number elements of one kind.
+    return values.get("class") or re.sub("[0-9]+", "", values.get("id", "")), is_furniture, is_hidden

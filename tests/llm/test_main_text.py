@@ -34,6 +34,11 @@ PAGES = {
         f'<div class="t"><h1>Title</h1></div><div class="u">{BODY.replace("p>", "div>")}</div><div>Bye.</div>',
         ["Title", *PARAGRAPHS],
     ),
+    "an article in two boxes with an advert between": (
+        f'<div class="a"><h1>Title</h1>{BODY}</div><div class="promo">{NOTICE}</div><div class="b">{BODY * 2}</div>',
+        ["Title", *PARAGRAPHS * 3],
+    ),
+    "numbered boxes": (f'<div id="p1">{PARAGRAPHS[0]}</div><div id="p2">So.</div>', [PARAGRAPHS[0], "So."]),
     "a table as layout": (
         f"<table><tr><td><ul>{LINKS}</ul><td class=m>{BODY}<tr><td>{prose('foot', 8)}</table>",
         PARAGRAPHS,
