@@ -2,7 +2,7 @@
 
 The kernel between two sentences is the sum of the kernel of ``string_kernel`` over their words. Nyström landmarks
 turn it into a few hundred features, so the machine is linear, and its verdict on a sentence is a sum of one value per
-word. Scoring therefore compares only the distinct words of a block with the landmarks, and needs no shuffle.
+word. Scoring therefore compares only distinct words with the landmarks, and needs no shuffle.
 
 A text is as toxic as its worst sentence, so an insult is not diluted by a long document.
 """
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,9 @@ from tallymill.llm.sentences import join_spaced_letters, sentences_of, split_sen
 from tallymill.llm.string_kernel import Landmarks
 from tallymill.llm.texts import owners, per_text
 
-# A large block repeats more of its words, and each distinct one is compared with the landmarks once.
+# A large block repeats more of its words, and each distinct one is looked up once.
 _SCORING_BLOCK_BYTES = 4 << 20
+_REMEMBERED_BYTES = 6 << 20
 _SENTENCES_AT_ONCE = 1000
 # Words are weighed by their pieces of this length too, so that the forms of one insult add up.
 _FRAGMENT_CHARS = 6
@@ -45,12 +47,11 @@ class ToxicityModel:
 
     def score(self, text: ColumnOrName) -> Column:
         """From 0 to 1, for the whole text. One that is null or has no words scores like a harmless sentence."""
-        landmarks, weights = self.landmarks, self.weights.astype(np.float32)
+        values = _WordValues(self.landmarks, self.weights.astype(np.float32))
 
         def worst_sentence(texts: pa.Array) -> pa.Array:
             found = split_sentences(texts)
-            of_words = landmarks.project(found.vocabulary, weights)
-            of_sentences = np.bincount(owners(found.word_offsets), of_words[found.codes])
+            of_sentences = np.bincount(owners(found.word_offsets), values.of(found.vocabulary)[found.codes])
             worst = np.zeros(len(texts))
             np.maximum.at(worst, owners(found.offsets), of_sentences)
             return pa.array(worst)
@@ -58,6 +59,24 @@ class ToxicityModel:
         return sigmoid(self.bias + per_text(worst_sentence, join_spaced_letters(text), "double", _SCORING_BLOCK_BYTES))
 
 
+class _WordValues:
+    """What each word adds to a sentence. A task remembers the words that it meets first, the common ones among them."""
+
+    def __init__(self, landmarks: Landmarks, weights: np.ndarray):
+        self._landmarks, self._weights = landmarks, weights
+        self._words, self._values = pa.array([], pa.string()), np.zeros(0, np.float32)
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        place = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        is_new, values = place < 0, np.zeros(len(words), np.float32)
+        values[~is_new] = self._values[place[~is_new]]
+        values[is_new] = self._landmarks.project(words.filter(is_new), self._weights)
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, words.filter(is_new)])
+            self._values = np.append(self._values, values[is_new])
+        return values
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add the ``score`` of each row's ``text``, and ``predicted``: 1 from ``threshold`` on, else 0.
 
@@ -95,7 +114,8 @@ def train_toxicity_model(
     luck = F.pmod(F.xxhash64("example", "words"), 1 << 32)
     sentences = materialize(_labelled_sentences(examples.rows, cues, insults).withColumn("draw", luck / need))
     sample = for_each_label(sentences, lambda rows: rows.orderBy("draw", "example", "words").limit(max_sentences))
-    return fit_sentences(sample, Landmarks(insults.words + lookalikes), penalty)
+    # Stored first, or Spark would compute the features of every task's candidates before it takes the first few.
+    return fit_sentences(materialize(sample), Landmarks(insults.words + lookalikes), penalty)
 
 
 def fit_sentences(sample: DataFrame, landmarks: Landmarks, penalty: float) -> ToxicityModel:
