@@ -24,6 +24,7 @@ BYTES_PER_ENTRY = 40
 
 # A key outside the thousand heaviest holds under a thousandth of the rows, and is joined without a salt.
 _MAX_HOT_KEYS = 1000
+_MIN_HOT_KEY_ROWS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 # Several salts for each task's worth of rows even out the collisions of hash partitioning.
 _SALTS_PER_TASK = 4
@@ -54,9 +55,13 @@ def hot_keys(rows: DataFrame | Snapshot, *keys: Sequence[str]) -> HotKeys:
 
 
 def counted_hot_keys(table: DataFrame, on: Sequence[str], n_rows: ColumnOrName) -> HotKeys:
-    """:func:`hot_keys` without a sample, for a ``table`` that already tells how many rows each of its keys has."""
+    """:func:`hot_keys` without a sample, for a ``table`` that already tells how many rows each of its keys has.
+
+    With exact counts, a smaller key is hot too if it has over twice the rows of an average task.
+    """
     counts = table.select(F.xxhash64(*on).alias("key"), as_column(n_rows).alias("count"))
-    return _salts_by_key(counts, _hot_key_rows(table))
+    average = counts.agg(total("count")).first()[0] / _shuffle_tasks(table)
+    return _salts_by_key(counts, min(_hot_key_rows(table), max(2 * average, _MIN_HOT_KEY_ROWS)))
 
 
 def is_hot(on: Sequence[str], hot: HotKeys) -> Column:
@@ -122,9 +127,13 @@ def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _salts_by_key(counts: DataFrame, per_task: float) -> HotKeys:
     heaviest = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _shuffle_tasks(counts)
     return {key: _SALTS_PER_TASK * min(math.ceil(n / per_task), tasks) for key, n in heaviest.collect()}
 
 
