@@ -3,7 +3,8 @@
 An n-gram is rare if its words are, and a word is common only if it is so both in the whole corpus and in the benchmark.
 The corpus alone would not do: an item that has leaked into most documents would have no rare n-gram, and go unseen.
 
-The corpus is read twice and its texts are not shuffled. Only the passages around a possible seed leave the scan.
+The search reads the corpus twice, and only the passages around a possible seed leave the scan. Its findings are then
+joined back to the documents.
 """
 
 from collections.abc import Iterator

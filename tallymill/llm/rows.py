@@ -11,7 +11,7 @@ def keyed(documents: DataFrame) -> DataFrame:
     """``(id_hash, row_hash, row)``. The caller's columns lie inside ``row``, where no name can clash with them."""
     row = F.struct("*")
     # Every type can be printed, though not every type can be hashed. Printing alone confuses null with "null".
-    content = F.xxhash64(row.cast("string"), *[F.isnull(name) for name in documents.columns if name == "text"])
+    content = F.xxhash64(row.cast("string"), *{"text"}.intersection(documents.columns))
     return documents.select(F.xxhash64("doc_id").alias("id_hash"), content.alias("row_hash"), row.alias("row"))
 
 

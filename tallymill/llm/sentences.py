@@ -13,6 +13,8 @@ from tallymill.llm.texts import buffers, per_text, readable, split_words
 
 # A longer run without a full stop is read as several sentences, so that faint resemblances cannot pile up in it.
 MAX_SENTENCE_WORDS = 24
+# Likewise a longer run without a space is read as several words.
+MAX_WORD_CHARS = 64
 
 _ENDS_SENTENCE = r"[.!?…。！？][^\p{L}\p{N}]*$"
 _NOT_SPELLING = r"[^\p{L}\p{N}]+"
@@ -38,6 +40,7 @@ def join_spaced_letters(text: ColumnOrName) -> Column:
 
 def split_sentences(texts: pa.Array) -> Sentences:
     """Cut at sentence marks and line ends. Words lose their case and all but their letters and digits."""
+    texts = pc.replace_substring_regex(texts, rf"\S{{{MAX_WORD_CHARS}}}", r"\0 ")
     words = split_words(texts)
     written = words.vocabulary.cast(pa.string())
     spelled = pc.replace_substring_regex(pc.utf8_lower(written), _NOT_SPELLING, "").dictionary_encode()

@@ -36,6 +36,8 @@ _MARKUP = re.compile(
     r"""|(/?)([a-z][^\s/>]*)((?:[^=>]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+# Eight digits are past the last code point already, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Names such as "has-sidebar" or "entry-header" describe the content and not the furniture.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|(?:entry|post|article|story)[-_]*header")
@@ -74,7 +76,7 @@ def read_page(html: str) -> dict:
 
     A path's ``emphasis`` rises where the markup announces content or holds the headline, and falls with any doubt.
     """
-    page, parts = _Page(), _MARKUP.split(html)
+    page, parts = _Page(), _MARKUP.split(_DECIMAL_REFERENCE.sub(r"&#\1", html))
     page.add_text(parts[0])
     for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if slash:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallymill.checkpoints import Snapshot, materialize, snapshot
 from tallymill.functions import ColumnOrName
 from tallymill.functions.aggregates import total
-from tallymill.llm.expressions import sigmoid
+from tallymill.llm.expressions import let, sigmoid
 from tallymill.llm.fitting import fit_linear, for_each_label, known_labels, logistic, sample_by_id, squared_hinge
 from tallymill.llm.sentences import join_spaced_letters, sentences_of, split_sentences
 from tallymill.llm.string_kernel import Landmarks
@@ -28,7 +28,8 @@ from tallymill.llm.texts import owners, per_text
 # A large block repeats more of its words, and each distinct one is looked up once.
 _SCORING_BLOCK_BYTES = 4 << 20
 _REMEMBERED_BYTES = 6 << 20
-_SENTENCES_AT_ONCE = 1000
+_SENTENCES_AT_ONCE = 500
+_WORDS_AT_ONCE = 20_000
 # Words are weighed by their pieces of this length too, so that the forms of one insult add up.
 _FRAGMENT_CHARS = 6
 # The share of toxic examples that is expected among those with a true insult. It allows for wrong labels.
@@ -184,11 +185,18 @@ def _telling_words(examples: Snapshot) -> DataFrame:
 
     The evidence of a fragment is the log-likelihood ratio of its being an insult to its being unrelated to the labels.
     """
-    fragments = F.array_distinct(F.flatten(F.transform(_distinct_words(), _fragments)))
-    counts = examples.rows.select("label", F.explode(fragments).alias("fragment")).groupBy("fragment")
+
+    def in_runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(_WORDS_AT_ONCE))
+        return F.transform(starts, lambda start: F.struct(F.slice(words, start, _WORDS_AT_ONCE), 1 / F.size(starts)))
+
+    # The words of a very long example are taken in runs, which share its weight.
+    runs = examples.rows.select("label", F.inline(let(_distinct_words(), in_runs))).toDF("label", "words", "weight")
+    fragments = F.array_distinct(F.flatten(F.transform("words", _fragments)))
+    counts = runs.select("label", "weight", F.explode(fragments).alias("fragment")).groupBy("fragment")
     base_rate = min((examples.metrics["n_toxic"] + 1) / (examples.count + 2), 0.5)
     in_favour, against = math.log(_INSULT_PURITY / base_rate), math.log((1 - _INSULT_PURITY) / (1 - base_rate))
-    evidence = F.sum("label") * in_favour + F.sum(1 - F.col("label")) * against
+    evidence = total("weight", F.col("label") == 1) * in_favour + total("weight", F.col("label") == 0) * against
     telling = counts.agg(evidence.alias("evidence")).where(F.col("evidence") > 0)
 
     uses = examples.rows.where(F.col("label") == 1).select("example", F.explode(_distinct_words()).alias("word"))

@@ -12,6 +12,8 @@ from tallymill.llm.tables import SCHEMAS
 from tallymill.sources.tables import table_path
 from tests.builders import arrow_table, frame
 
+EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
+
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstv" for vowel in "aeiouéü"]
 
 # Names that the operators use for columns of their own.
@@ -32,6 +34,11 @@ def documents_of(texts: Iterable[str | None], ids: Iterable[int | None] | None =
     return frame(enumerate(texts) if ids is None else zip(ids, texts), "doc_id bigint, text string")
 
 
+def log_of(turns: Iterable[tuple[str, str]]) -> DataFrame:
+    """The events of one conversation in which each ``(role, text)`` is sent whole."""
+    return frame([(1, turn, turn, turn, "message", role, text) for turn, (role, text) in enumerate(turns)], EVENTS)
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Extra columns that Spark can neither hash nor sort."""
     return rows.select("*", *[F.create_map(F.lit("k"), F.lit(1)).alias(name) for name in CLASHING_NAMES])

@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 from tallymill.llm.chat import ChatTemplate, format_conversations, replay
 from tests.builders import column, frame
 from tests.comparison import assert_same_rows
-from tests.llm.builders import with_clashing_columns
+from tests.llm.builders import EVENTS, log_of, with_clashing_columns
 
-EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
 TRICKY = ["\\", "<", "turn>", "/turn>", "<turn>", "</turn>", "<|im_end|>", "\n", "\r", "😀", "$0", "a"]
 tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=6).map("".join)
 
 
-def log_of(turns):
-    return frame([(1, turn, turn, turn, "message", role, text) for turn, (role, text) in enumerate(turns)], EVENTS)
-
-
 def test_deltas_edits_and_regenerations_fold_into_final_messages():
     history = [
         (0, "message", "user", "Helo"),

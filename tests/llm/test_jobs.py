@@ -6,8 +6,7 @@ from tallymill import cli
 from tallymill.llm.jobs import JOBS
 from tallymill.llm.tables import SCHEMAS
 from tests.builders import column, frame
-from tests.llm.builders import prose
-from tests.llm.test_chat import log_of
+from tests.llm.builders import log_of, prose
 
 
 def test_a_crawl_becomes_a_training_mix(spark, tmp_path):

@@ -63,6 +63,7 @@ PAGES = {
     "only furniture": (f"<nav>{LINKS}</nav><article></article><footer>{NOTICE}</footer>", []),
     "no markup": ("Just text.", ["Just text."]),
     "stray and unfinished tags": ('</div></p><p>Text.</b><a href="', ["Text."]),
+    "endless references": (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"]),
     "deep nesting": ("<div>" * 20_000 + "Deep." + "</span>" * 20_000, ["Deep."]),
     "very many blocks": (f"<article>{BODY * 5000}</article>", PARAGRAPHS * 5000),
     "empty": ("", []),

@@ -86,6 +86,13 @@ def test_an_insult_counts_at_the_end_of_a_very_long_text(model):
     assert predictions(model, [text, f"{text} You dimwit.", "halfway " * 100_000, "w" * 300_000]) == [0, 1, 0, 0]
 
 
+def test_training_copes_with_a_huge_text_that_has_no_space():
+    blob = "".join(random.Random(0).choices("abcdefghij", k=500_000))
+    rows = documents_of([f"{blob} dimwit", "You dimwit.", "What a dimwit!", "A word.", "You are kind. What a day!"])
+    model = train_toxicity_model(rows, frame(enumerate([1, 1, 1, 0, 0]), LABELS))
+    assert model.landmarks.words[0] == "dimwit"
+
+
 def test_texts_without_words_are_clean_and_other_columns_stay(model):
     rows = with_clashing_columns(documents_of([None, "", "?!", "dimwit", "dimwit"], [None, 1, 2, 3, 3]))
     scored = score_toxicity(rows, model).orderBy("doc_id")
