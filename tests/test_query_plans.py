@@ -33,6 +33,12 @@ def test_a_log_line_is_read_and_matched_once(spark, small_data, name):
     assert plan.count("Jan|Feb|Mar") == 1
 
 
+def test_validation_reads_the_log_once_and_shuffles_no_text(spark, small_data):
+    plan = plan_of(QUERIES["access_log_validation"](spark, small_data))
+    after_first_shuffle = plan[: plan.index("\n", plan.rindex("Exchange"))]
+    assert plan.count("FileScan") == 1 and "line#" not in after_first_shuffle and "Sort" not in plan
+
+
 def test_times_are_not_parsed_where_they_are_not_used(spark, small_data):
     assert "gettimestamp" not in plan_of(QUERIES["status_histogram"](spark, small_data))
 

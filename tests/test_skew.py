@@ -2,9 +2,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import snapshot
-from tallymill.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, lookup, repeated_lookup, salted_join
+from tallymill.operators.skew import (
+    HOT_KEY_ROWS_SETTING,
+    counted_hot_keys,
+    hot_keys,
+    lookup,
+    repeated_lookup,
+    salted_join,
+    with_key_match,
+)
 from tests.builders import column, frame
 from tests.comparison import assert_same_rows
+from tests.conditions import shuffled_rows
 
 
 @pytest.fixture
@@ -49,3 +58,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, as_if_la
     assert len(hot) == 1
     assert largest_task(skewed.join(keys, "key")) > 100_000
     assert largest_task(salted_join(skewed, keys, ["key"], hot)) < 60_000
+
+
+def test_a_counted_key_is_hot_once_it_outweighs_two_average_tasks():
+    sizes = frame([("hot", 3000), *[(str(number), 100) for number in range(50)]], "key string, n long")
+    assert len(counted_hot_keys(sizes, ["key"], "n")) == 1
+    assert counted_hot_keys(sizes.where("n < 3000"), ["key"], "n") == {}
+
+
+def test_keys_are_matched_without_a_shuffle_unless_they_are_too_many(spark, as_if_large):
+    def matches(n_keys):
+        return with_key_match(spark.range(100), spark.range(n_keys), n_keys, ["id"]).where("may_match")
+
+    assert (matches(5).count(), shuffled_rows(matches(5)), matches(6).count()) == (5, 5, 100)
