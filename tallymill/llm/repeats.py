@@ -59,7 +59,7 @@ def with_repeated_spans(documents: DataFrame, length: int = 400, bucket_bytes: i
     spans = materialize(_merge_findings(read_together(steps)))
     for step in steps:
         step.discard()
-    return unpack(rows.join(spans, ROW_KEY, "left"), spans=F.coalesce("spans", F.array()))
+    return unpack(_attach(rows, spans), spans=F.coalesce("spans", F.array()))
 
 
 def remove_repeats(documents: DataFrame, length: int = 400, **options) -> DataFrame:
@@ -91,6 +91,11 @@ def _whole_characters(part: Column) -> Column:
     return F.encode(F.regexp_replace(F.decode(part, "ISO-8859-1"), broken_ends, ""), "ISO-8859-1").cast("string")
 
 
+def _attach(texts: DataFrame, notes: DataFrame) -> DataFrame:
+    """Notes are a small part of the size of their texts. Hashing them spares sorting the texts, which would spill."""
+    return texts.join(notes.hint("shuffle_hash"), ROW_KEY, "left")
+
+
 def _store(findings: DataFrame) -> Snapshot:
     return snapshot(findings, piece_bytes=F.sum(F.length("piece")))
 
@@ -126,7 +131,7 @@ def _candidate_pieces(texts: DataFrame, length: int, lead: int) -> DataFrame:
     leads = suffixes.groupBy("lead_hash").agg(F.sum("copies").alias("n"), *[F.max(c).alias(c) for c in described])
     lone = leads.where(F.col("n") == 1).groupBy(ROW_KEY)
     lone = lone.agg(F.collect_list("anchor").alias("lone"), F.sum("n_windows").alias("n_lone_windows"))
-    suspects = texts.join(lone, ROW_KEY, "left").where(F.zeroifnull("n_lone_windows") <= F.length("text") - length)
+    suspects = _attach(texts, lone).where(F.zeroifnull("n_lone_windows") <= F.length("text") - length)
     return map_batches(suspects.withColumn("lone", F.coalesce("lone", F.array())), extract, _FINDINGS)
 
 
