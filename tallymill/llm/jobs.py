@@ -58,9 +58,9 @@ def drop_near_duplicates(spark: SparkSession, documents: str, output: str, max_d
     return write_table(near_duplicates.drop_near_duplicates(_read(spark, documents), max_distance=max_distance), output)
 
 
-def remove_repeats(spark: SparkSession, documents: str, output: str, length: int = 400) -> DataFrame:
-    """Cut out every string of that many bytes that occurs more than once."""
-    return write_table(repeats.remove_repeats(_read(spark, documents), length), output)
+def remove_repeats(spark: SparkSession, documents: str, output: str, length: int = 400, n_words: int = 0) -> DataFrame:
+    """Cut out every string of that many bytes, or of that many words if given, that occurs more than once."""
+    return write_table(repeats.remove_repeats(_read(spark, documents), length, n_words=n_words), output)
 
 
 def decontaminate(spark: SparkSession, documents: str, benchmark: str, output: str) -> DataFrame:

@@ -8,7 +8,8 @@
 5. The suffixes at either end of a bucket may have neighbours beyond it. They are compared across the boundaries by
    sorting them again, on longer leading bytes that part all but equal windows, until one bucket holds what is left.
 
-Hashes only choose suffixes and rule some out. Every match is decided on the bytes themselves.
+Hashes only choose suffixes and rule some out. Every match is decided on the bytes themselves. To measure repeats in
+words, the same search runs on the codes of ``word_codes``.
 """
 
 import math
@@ -24,6 +25,7 @@ from tallymill.llm.expressions import let
 from tallymill.llm.rows import ROW_KEY, keyed, unpack
 from tallymill.llm.suffix_sort import cut_pieces, find_repeats
 from tallymill.llm.texts import WORD, Columns, blocks, buffers, map_batches, map_partitions, utf8
+from tallymill.llm.word_codes import CODE_BYTES, decode_spans, encode_words
 
 # A row is a finding (the bytes from start to stop repeat), a piece that is yet to be compared, or both.
 _FINDINGS = "id_hash bigint, row_hash bigint, start bigint, stop bigint, anchor bigint, piece binary"
@@ -32,34 +34,33 @@ _LEAD_BYTES = 64
 _REFINEMENT = 8
 
 
-def with_repeated_spans(documents: DataFrame, length: int = 400, bucket_bytes: int = 4 << 20) -> DataFrame:
+def with_repeated_spans(
+    documents: DataFrame, length: int = 400, bucket_bytes: int = 4 << 20, n_words: int = 0
+) -> DataFrame:
     """Add ``spans``: the maximal runs of bytes of ``text`` that are covered by a repeated string of ``length`` bytes.
 
     A span is ``(start, stop)`` in UTF-8 bytes from 0, without ``stop`` itself. A string repeats if it also starts
     anywhere else, even overlapping itself, and all its occurrences are reported. No match crosses two texts.
     ``bucket_bytes`` bounds what a task sorts at once, and does not affect the result.
 
+    Unless ``n_words`` is 0, a repeated run of that many words counts too, however short they are and whatever white
+    space parts them. That takes a second search, in which two different words pass as equal once in 2**32 times.
+
     Null, empty and short texts have no spans. Every row is a text of its own, whatever its ``doc_id``, so a repeated
     row is covered whole. Other columns pass through, unless named ``spans``.
     """
-    if length < 1 or bucket_bytes < 16 * length:
-        raise ValueError("length must be positive, and bucket_bytes at least 16 times as large.")
+    if length < 1 or n_words < 0 or bucket_bytes < 16 * max(length, n_words * CODE_BYTES):
+        raise ValueError("length must be positive, n_words not negative, and bucket_bytes enough for 16 repeats.")
     rows = keyed(documents)
-    texts = rows.select(*ROW_KEY, utf8("row.text").alias("text")).where(F.length("text") >= length)
-    lead = min(_LEAD_BYTES, math.ceil(length / 2))
-
-    steps = [_store(_candidate_pieces(texts, length, lead))]
-    while n_bytes := steps[-1].metrics["piece_bytes"]:
-        pieces = steps[-1].rows.where(F.col("piece").isNotNull()).drop("stop")
-        if len(steps) > 1 and n_bytes > bucket_bytes:
-            lead = length + 1 - math.ceil((length - lead + 1) / _REFINEMENT)
-            pieces = _lengthen_leads(pieces, length, lead)
-        steps.append(_store(_sort_and_compare(pieces, n_bytes, length, lead, bucket_bytes)))
+    marked = _attach(rows, _search(rows, utf8("row.text"), length, bucket_bytes))
+    spans = F.coalesce("spans", F.array())
+    if not n_words:
+        return unpack(marked, spans=spans)
 
-    spans = materialize(_merge_findings(read_together(steps)))
-    for step in steps:
-        step.discard()
-    return unpack(_attach(rows, spans), spans=F.coalesce("spans", F.array()))
+    in_codes = _search(rows, encode_words("row.text"), n_words * CODE_BYTES, bucket_bytes)
+    marked = _attach(marked, in_codes.withColumnRenamed("spans", "in_codes"))
+    both = marked.select("row", F.concat(spans, decode_spans("row.text", F.col("in_codes"))).alias("spans"))
+    return unpack(both, spans=_merged(F.col("spans")))
 
 
 def remove_repeats(documents: DataFrame, length: int = 400, **options) -> DataFrame:
@@ -91,6 +92,25 @@ def _whole_characters(part: Column) -> Column:
     return F.encode(F.regexp_replace(F.decode(part, "ISO-8859-1"), broken_ends, ""), "ISO-8859-1").cast("string")
 
 
+def _search(rows: DataFrame, data: Column, length: int, bucket_bytes: int) -> DataFrame:
+    """``(id_hash, row_hash, spans)`` for the rows whose binary ``data`` holds a repeat."""
+    texts = rows.select(*ROW_KEY, data.alias("text")).where(F.length("text") >= length)
+    lead = min(_LEAD_BYTES, math.ceil(length / 2))
+
+    steps = [_store(_candidate_pieces(texts, length, lead))]
+    while n_bytes := steps[-1].metrics["piece_bytes"]:
+        pieces = steps[-1].rows.where(F.col("piece").isNotNull()).drop("stop")
+        if len(steps) > 1 and n_bytes > bucket_bytes:
+            lead = length + 1 - math.ceil((length - lead + 1) / _REFINEMENT)
+            pieces = _lengthen_leads(pieces, length, lead)
+        steps.append(_store(_sort_and_compare(pieces, n_bytes, length, lead, bucket_bytes)))
+
+    spans = materialize(_merge_findings(read_together(steps)))
+    for step in steps:
+        step.discard()
+    return spans
+
+
 def _attach(texts: DataFrame, notes: DataFrame) -> DataFrame:
     """Notes are a small part of the size of their texts. Hashing them spares sorting the texts, which would spill."""
     return texts.join(notes.hint("shuffle_hash"), ROW_KEY, "left")
@@ -187,13 +207,21 @@ def _lengthen_leads(pieces: DataFrame, length: int, lead: int) -> DataFrame:
 
 
 def _merge_findings(findings: DataFrame) -> DataFrame:
-    """``(id_hash, row_hash, spans)``. A span ends where as many findings have stopped as have started."""
+    """``(id_hash, row_hash, spans)``."""
     found = findings.where(F.col("start") < F.col("stop")).groupBy(ROW_KEY)
     found = found.agg(F.collect_set(F.struct("start", "stop")).alias("found"))
-    edges = found.select(*ROW_KEY, *[F.sort_array(F.col("found")[end]).alias(end) for end in ("start", "stop")])
-    starts = F.filter("start", lambda start, i: F.coalesce(start > F.get("stop", i - 1), F.lit(True)))
-    stops = F.filter("stop", lambda stop, i: F.coalesce(stop < F.get("start", i + 1), F.lit(True)))
-    return edges.select(*ROW_KEY, F.arrays_zip(starts.alias("start"), stops.alias("stop")).alias("spans"))
+    return found.select(*ROW_KEY, _merged(F.col("found")).alias("spans"))
+
+
+def _merged(spans: Column) -> Column:
+    """Join spans that touch or overlap. A joined span ends where as many have stopped as have started."""
+
+    def outer_ends(ends: Column) -> Column:
+        starts = F.filter(ends["start"], lambda start, i: F.coalesce(start > F.get(ends["stop"], i - 1), F.lit(True)))
+        stops = F.filter(ends["stop"], lambda stop, i: F.coalesce(stop < F.get(ends["start"], i + 1), F.lit(True)))
+        return F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
+
+    return let(F.struct(*[F.sort_array(spans[end]).alias(end) for end in ("start", "stop")]), outer_ends)
 
 
 def _keys_of(batch: pa.RecordBatch, rows: np.ndarray) -> Columns:

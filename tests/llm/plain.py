@@ -13,15 +13,25 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def repeated_spans(texts: Sequence[str | None], length: int) -> list[list[tuple[int, int]]]:
+def word_runs(data: bytes, n_words: int) -> list[tuple[tuple[bytes, ...], int, int]]:
+    words = list(re.finditer(rb"\S+", data)) if n_words else []
+    runs = [words[at : at + n_words] for at in range(len(words) - n_words + 1)]
+    return [(tuple(word[0] for word in run), run[0].start(), run[-1].end()) for run in runs if run]
+
+
+def repeated_spans(texts: Sequence[str | None], length: int, n_words: int = 0) -> list[list[tuple[int, int]]]:
     encoded = [(text or "").encode() for text in texts]
     counts = Counter(data[at : at + length] for data in encoded for at in range(len(data) - length + 1))
+    counts.update(words for data in encoded for words, _, _ in word_runs(data, n_words))
     spans = []
     for data in encoded:
         covered = bytearray(len(data))
         for at in range(len(data) - length + 1):
             if counts[data[at : at + length]] > 1:
                 covered[at : at + length] = b"x" * length
+        for words, start, stop in word_runs(data, n_words):
+            if counts[words] > 1:
+                covered[start:stop] = b"x" * (stop - start)
         spans.append([run.span() for run in re.finditer(b"x+", covered)])
     return spans
 

@@ -77,6 +77,22 @@ def test_a_passage_in_most_documents_is_spread_over_buckets_and_still_exact(as_i
     assert len(sorts) > 2 and sorts[-1] <= 8000
 
 
+def test_short_words_repeat_from_exactly_their_number_on_whatever_parts_them():
+    words = [f"é{number}" for number in range(51)]
+    on_one_line, wrapped = " ".join(words), "\r\n".join(words)
+    texts = [None, f"a {on_one_line} b", "", f"cc  {wrapped}", f"d {' '.join(words[1:])} e", " \n"]
+    first, second = (2, 2 + len(on_one_line.encode())), (4, 4 + len(wrapped.encode()))
+    assert spans_of(texts, 400, n_words=51) == [[], [first], [], [second], [], []]
+
+
+def test_repeats_of_words_and_of_bytes_merge_as_in_brute_force(as_if_large):
+    chance, parts = random.Random(3), ["a ", "a\n", "é ", "b  ", "longer ", "longest\t", "c"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(80))) for _ in range(40)]
+    expected = plain.repeated_spans(texts, 30, n_words=6)
+    assert plain.repeated_spans(texts, 30) != expected != plain.repeated_spans(texts, 1000, n_words=6)
+    assert spans_of(texts, 30, n_words=6, bucket_bytes=4000) == expected
+
+
 def test_removal_cuts_whole_characters_and_drops_only_what_it_empties():
     texts = ["keep é shared words é1", "ĩ shared words ê2", " shared words ", None, "", *["twice over and out"] * 2]
     rows = with_clashing_columns(documents_of(texts, [1, 1, 2, None, 3, 4, 4]))
