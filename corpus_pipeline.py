@@ -30,8 +30,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and drop what that leaves blank. Null texts pass."""
-    return _as_documents(remove_repeats(docs, length=400))
+    """Cut out every passage of 400 bytes or of over 50 words that occurs twice, and drop what that leaves blank.
+
+    A long benchmark item that has leaked twice is such a passage, so its documents go on without it. Null texts pass.
+    """
+    return _as_documents(remove_repeats(docs, length=400, n_words=51))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
