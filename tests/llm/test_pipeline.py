@@ -39,6 +39,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows(mixed.select("doc_id", "text", "n_chars"), [(*row, len(row[1])) for row in expected.items()])
 
 
+def test_a_shared_passage_of_over_fifty_words_is_cut_however_short_they_are(spark, empty_corpus):
+    long, short = (" ".join(f"{letter}{number}" for number in range(n)) for letter, n in [("a", 51), ("b", 50)])
+    texts = [f"one {long} two", f"three {long} four", f"five {short} six", f"seven {short} eight"]
+    documents = frame([(doc_id, text, "en", "web", 0) for doc_id, text in enumerate(texts)], SCHEMAS["documents"])
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents, empty_corpus)
+    assert_same_rows(cut.select("doc_id", "text"), list(enumerate(["one  two", "three  four", *texts[2:]])))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_copes_with_odd_rows_and_extra_columns(spark, odd_corpus, name, stage):
     kept = stage(spark, with_clashing_columns(frame(ODD_TABLES["documents"], SCHEMAS["documents"])), odd_corpus)
