@@ -44,7 +44,8 @@ def with_repeated_spans(
     ``bucket_bytes`` bounds what a task sorts at once, and does not affect the result.
 
     Unless ``n_words`` is 0, a repeated run of that many words counts too, however short they are and whatever white
-    space parts them. That takes a second search, in which two different words pass as equal once in 2**32 times.
+    space parts them. Where one such run follows another, the white space between them is covered as well. This takes
+    a second search, in which two different words pass as equal once in 2**32 times.
 
     Null, empty and short texts have no spans. Every row is a text of its own, whatever its ``doc_id``, so a repeated
     row is covered whole. Other columns pass through, unless named ``spans``.

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from xxhash import xxh64_intdigest
 
@@ -29,9 +29,10 @@ def repeated_spans(texts: Sequence[str | None], length: int, n_words: int = 0) -
         for at in range(len(data) - length + 1):
             if counts[data[at : at + length]] > 1:
                 covered[at : at + length] = b"x" * length
-        for words, start, stop in word_runs(data, n_words):
-            if counts[words] > 1:
-                covered[start:stop] = b"x" * (stop - start)
+        runs = [(start, stop) for words, start, stop in word_runs(data, n_words) if counts[words] > 1]
+        gaps = [(stop, start) for (_, stop), (start, _) in pairwise(runs) if data[stop:start].isspace()]
+        for start, stop in runs + gaps:
+            covered[start:stop] = b"x" * (stop - start)
         spans.append([run.span() for run in re.finditer(b"x+", covered)])
     return spans
 

@@ -85,6 +85,12 @@ def test_short_words_repeat_from_exactly_their_number_on_whatever_parts_them():
     assert spans_of(texts, 400, n_words=51) == [[], [first], [], [second], [], []]
 
 
+def test_white_space_between_two_repeated_runs_goes_with_them_but_a_word_stays():
+    texts = ["a b c \n d e f", "a b c", "d e f", "a b c x d e f"]
+    expected = [[(0, 13)], [(0, 5)], [(0, 5)], [(0, 5), (8, 13)]]
+    assert spans_of(texts, 400, n_words=3) == expected == plain.repeated_spans(texts, 400, n_words=3)
+
+
 def test_repeats_of_words_and_of_bytes_merge_as_in_brute_force(as_if_large):
     chance, parts = random.Random(3), ["a ", "a\n", "é ", "b  ", "longer ", "longest\t", "c"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(80))) for _ in range(40)]
