@@ -9,7 +9,9 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,6 +24,7 @@ from tallymill.session import default_setting
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_temporary: ContextVar[list["Snapshot"]] = ContextVar("temporary_snapshots")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,7 +85,31 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
         rows.observe(observation, F.count("*").alias("_count"), *measures).write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     observed = dict(observation.get)
-    return Snapshot(stored, observed.pop("_count"), observed, path)
+    taken = Snapshot(stored, observed.pop("_count"), observed, path)
+    _temporary.get([]).append(taken)
+    return taken
+
+
+@contextmanager
+def temporary_snapshots() -> Iterator[None]:
+    """Discard, when the block ends, every snapshot that this thread took in it. Write the results inside the block."""
+    taken: list[Snapshot] = []
+    outer = _temporary.set(taken)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for stored in taken:
+            stored.discard()
+
+
+def snapshot_of(compute: Callable[[], DataFrame], **metrics: Column) -> Snapshot:
+    """A :func:`snapshot` of what ``compute`` returns. The snapshots that it takes on the way are discarded."""
+    with temporary_snapshots():
+        result = snapshot(compute(), **metrics)
+        _temporary.get().pop()
+    _temporary.get([]).append(result)
+    return result
 
 
 def materialize(rows: DataFrame) -> DataFrame:

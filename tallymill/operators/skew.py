@@ -1,6 +1,6 @@
-"""Many-to-one joins that stay balanced when a few keys hold a large share of the rows.
+"""Joins that stay balanced when a few keys hold a large share of the rows.
 
-The rows of a hot key are dealt over many tasks by a salt, and the matching row of the other side is copied to
+The rows of a hot key are dealt over many tasks by a salt, and the matching rows of the other side are copied to
 each of them. Which keys count as hot affects only the balance, never the result.
 """
 
@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import Snapshot
+from tallymill.checkpoints import Snapshot, snapshot
 from tallymill.functions import ColumnOrName, as_column
 from tallymill.functions.aggregates import total
 
@@ -26,6 +26,8 @@ BYTES_PER_ENTRY = 40
 _MAX_HOT_KEYS = 1000
 _MIN_HOT_KEY_ROWS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+# Fewer rows than this are done sooner than they are dealt out.
+_MIN_TASK_ROWS = 20_000
 # Several salts for each task's worth of rows even out the collisions of hash partitioning.
 _SALTS_PER_TASK = 4
 _SALT = "_salt"
@@ -105,9 +107,56 @@ def repeated_lookup(stored: Snapshot, on: Sequence[str]) -> Iterator[Callable[[D
         placed.unpersist()
 
 
+def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The inner join of two tables that may both have many rows for a key. Each is read twice.
+
+    The rows of every key are counted first. Keys that one side lacks are not shuffled, if the others are few. The pairs
+    of a key that outweighs a task are laid out as a grid, and each of its cells is joined as a key of its own.
+    """
+    _require_same_keys(left, right, on)
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False))).dropna()
+    n_left, n_right = F.count_if("_is_left").cast("double"), F.count_if(~F.col("_is_left")).cast("double")
+    counts = sides.groupBy(*on).agg((n_left * n_right).alias("_pairs"), F.try_divide(n_left, n_right).alias("_shape"))
+    shared = snapshot(counts.where("_pairs > 0"), n_pairs=total("_pairs"), most_pairs=F.max("_pairs"))
+    left, right = (with_keys_in(side, shared, on) for side in (left, right))
+
+    # At most as many keys as there are slices can be above this limit, which bounds the broadcast of their grids.
+    per_cell = max(shared.metrics["n_pairs"] / (_SALTS_PER_TASK * _shuffle_tasks(left)), _hot_key_rows(left))
+    if (shared.metrics["most_pairs"] or 0) <= per_cell:
+        return left.join(right, list(on))
+    n_cells = F.ceil(F.col("_pairs") / per_cell)
+    height = F.least(F.ceil(F.sqrt(n_cells * F.col("_shape"))), n_cells)
+    grids = shared.rows.where(n_cells > 1).select(*on, height.alias("_row"), F.ceil(n_cells / height).alias("_column"))
+
+    def laid_out(side: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(axis, F.lit(1)) for axis in (own, other))
+        sized = side.join(F.broadcast(grids), list(on), "left").withColumn(own, F.pmod(_scatter(side), n_own))
+        return sized.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+
+    cells = laid_out(left, "_row", "_column").join(laid_out(right, "_column", "_row"), [*on, "_row", "_column"])
+    return cells.drop("_row", "_column")
+
+
+def rows_per_task(stored: Snapshot) -> int:
+    """An even share of the rows for each task of a shuffle, but never so many that a key holding them would be hot."""
+    share = math.ceil(stored.count / _shuffle_tasks(stored.rows))
+    return min(max(share, _MIN_TASK_ROWS), _hot_key_rows(stored.rows))
+
+
+def slice_count(stored: Snapshot) -> int:
+    """Into how many even slices to cut the rows, so that hashing the slices keeps all tasks about equally busy."""
+    tasks = min(math.ceil(stored.count / rows_per_task(stored)), _shuffle_tasks(stored.rows))
+    return _SALTS_PER_TASK * tasks if tasks > 1 else 1
+
+
+def is_few(rows: DataFrame, n_rows: float) -> bool:
+    """Whether one task may join this many rows in the session of ``rows``, so that their keys may be broadcast."""
+    return n_rows <= _hot_key_rows(rows)
+
+
 def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a table of a few numbers per row, if the measured bound ``n_rows`` is no more than one task joins."""
-    return F.broadcast(table) if n_rows <= _hot_key_rows(table) else table
+    return F.broadcast(table) if is_few(table, n_rows) else table
 
 
 def with_key_match(rows: DataFrame, keys: DataFrame, n_keys: int, on: Sequence[str]) -> DataFrame:
@@ -116,13 +165,18 @@ def with_key_match(rows: DataFrame, keys: DataFrame, n_keys: int, on: Sequence[s
     ``rows`` are not shuffled, so a small change need not move a large table. Hashes of the keys are broadcast if they
     are few. Otherwise every row may match.
     """
-    if n_keys > _hot_key_rows(rows):
+    if not is_few(rows, n_keys):
         return rows.withColumn("may_match", F.lit(True))
     hashes = keys.select(F.xxhash64(*on).alias("_key")).distinct()
     matched = rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_key"), "left")
     return matched.withColumn("may_match", F.col("_key").isNotNull()).drop("_key")
 
 
+def with_keys_in(rows: DataFrame, keys: Snapshot, on: Sequence[str]) -> DataFrame:
+    """The rows for which :func:`with_key_match` is true: all that have one of the keys, and possibly others."""
+    return with_key_match(rows, keys.rows, keys.count, on).where("may_match").drop("may_match")
+
+
 def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
@@ -146,15 +200,22 @@ def _salt_count(on: Sequence[str], hot: HotKeys) -> Column:
     return F.when(is_hot(on, hot), salts[F.xxhash64(*on)]).otherwise(1)
 
 
-def _with_salt(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
-    # Unlike a random number, this salt is the same when a task is retried. The partition id parts equal rows.
+def _scatter(rows: DataFrame) -> Column:
+    # Unlike a random number, this one is the same when a task is retried. The partition id parts equal rows.
     hashable = [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
-    scatter = F.xxhash64(F.spark_partition_id(), *hashable)
-    return rows.withColumn(_SALT, F.pmod(scatter, _salt_count(on, hot)).cast("int"))
+    return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
-def _join_salted(salted: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, how: str) -> DataFrame:
-    if any(salted.schema[key].dataType != table.schema[key].dataType for key in on):
+def _with_salt(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(_scatter(rows), _salt_count(on, hot)).cast("int"))
+
+
+def _require_same_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
+    if any(left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString() for key in on):
         raise TypeError(f"The keys {list(on)} must have the same types on both sides of a salted join.")
+
+
+def _join_salted(salted: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, how: str) -> DataFrame:
+    _require_same_keys(salted, table, on)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), _salt_count(on, hot) - 1)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)

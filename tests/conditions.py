@@ -1,9 +1,12 @@
 """Conditions that a small, healthy run does not meet by itself."""
 
+from collections import Counter
 from contextlib import contextmanager
 from itertools import count
 from unittest import mock
 
+from pyspark.sql import functions as F
+
 from tallymill.filesystem import HadoopPath
 from tallymill.operators.skew import HOT_KEY_ROWS_SETTING
 
@@ -68,3 +71,14 @@ def shuffled_rows(rows) -> int:
         planned = rows.select("*")
         planned.collect()
         return below(planned._jdf.queryExecution().executedPlan())
+
+
+def busiest_share(rows) -> float:
+    """Compute a DataFrame, and give the share of its rows that the fullest partition holds."""
+    sizes = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def plan_text(rows) -> str:
+    """The physical plan of a DataFrame."""
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import scratch_path, shared_folder, snapshot
+from tallymill.checkpoints import scratch_path, shared_folder, snapshot, snapshot_of, temporary_snapshots
 from tallymill.filesystem import HadoopPath
 
 
@@ -41,3 +41,14 @@ def test_a_snapshot_measures_its_rows_and_frees_its_predecessor(spark):
     second = first.replace_with(first.rows.where("id < 3"))
     assert (first.count, first.metrics, second.count, second.rows.count()) == (10, {"largest": 9}, 3, 3)
     assert files and not any(HadoopPath(spark, file).exists() for file in files)
+
+
+def test_a_block_frees_the_snapshots_taken_in_it_and_no_others(spark, written_snapshots):
+    def stored():
+        return [HadoopPath(spark, taken._path).exists() for taken in written_snapshots]
+
+    before = snapshot(spark.range(3))
+    with temporary_snapshots():
+        result = snapshot_of(lambda: snapshot(before.rows).rows.where("id > 0"))
+        assert result.rows.count() == 2 and stored() == [True, False, True]
+    assert stored() == [True, False, False]
