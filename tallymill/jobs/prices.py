@@ -1,9 +1,17 @@
-"""The job on daily price files."""
+"""Jobs on daily price files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.checkpoints import materialize, temporary_snapshots
 from tallymill.jobs.parallel import run_together
-from tallymill.operators.prices import daily_series, high_volume_ratio, price_problem, share_summary, yearly_max_high
+from tallymill.operators.prices import (
+    daily_series,
+    high_volume_ratio,
+    price_problem,
+    reconcile,
+    share_summary,
+    yearly_max_high,
+)
 from tallymill.operators.tabular import run_sql
 from tallymill.sources import prices as files
 from tallymill.sources.sinks import write_table
@@ -54,6 +62,20 @@ def stock_daily_series(spark: SparkSession, table_path: str, output: str) -> Dat
     return series
 
 
+def stock_reconciliation(
+    spark: SparkSession, table_path: str, price_path: str, output: str, combined: bool = False
+) -> DataFrame:
+    """Compare delivered price files with a stored Parquet table of prices, before they are loaded into it.
+
+    Writes the table ``differences``, which it returns: every row that the two hold a different number of times. Headers
+    and invalid lines are skipped, and neither input is changed.
+    """
+    stored = read_columns(spark, table_path, SCHEMAS["stock_prices"])
+    with temporary_snapshots():
+        delivered = materialize(_read_records(spark, price_path, infer_types=False, combined=combined))
+        return write_table(reconcile(stored, delivered), f"{output}/differences")
+
+
 def query_prices(
     spark: SparkSession, price_path: str, sql: str, output: str = "", infer_types: bool = False, combined: bool = False
 ) -> DataFrame:

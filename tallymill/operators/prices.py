@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tallymill.checkpoints import materialize
 from tallymill.functions.aggregates import correlation, count_distinct_small, slope
+from tallymill.operators.multisets import keyed_difference
+from tallymill.operators.rank_correlation import rank_correlations
 from tallymill.operators.ranking import with_rank
+from tallymill.operators.skyline import mark_unbeaten, skyline
 from tallymill.operators.tabular import peak_row, run_sql, side_by_side, with_ratio, yearly_max
 
 LOW_CLOSE = 60
@@ -207,3 +210,33 @@ def daily_series(prices: DataFrame) -> DataFrame:
     is_filled = F.col("quoted_on") < F.col("trade_date")
     volume = F.when(~is_filled, F.col("quote.volume")).alias("volume")
     return spread.select("symbol", "trade_date", "quote.close_price", volume, "quoted_on", is_filled.alias("is_filled"))
+
+
+def high_volume_rank_correlation(prices: DataFrame) -> DataFrame:
+    """``(symbol, n_rows, spearman, kendall)`` of high and volume per share, and with a null symbol for all rows."""
+    per_share = rank_correlations(prices, "high_price", "volume", ["symbol"])
+    return per_share.unionByName(rank_correlations(prices, "high_price", "volume"), allowMissingColumns=True)
+
+
+def unbeaten_trading_days(prices: DataFrame) -> DataFrame:
+    """``(symbol, trade_date, close_price, volume, is_unbeaten_overall)``: the quotes that none of their share beats.
+
+    A quote is a distinct combination of those four values without a null. It beats another if it is at least as great
+    in both close and volume, and greater in one. Whatever beats a quote is itself unbeaten or beaten by one that is,
+    so the last column is decided among these rows alone.
+    """
+    quotes = prices.select("symbol", "trade_date", "close_price", "volume").dropna()
+    unbeaten = skyline(quotes, "close_price", "volume", ["symbol"]).distinct()
+    return mark_unbeaten(unbeaten, "close_price", "volume", mark="is_unbeaten_overall")
+
+
+def reconcile(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The price rows that the two sides hold a different number of times, with ``(n_stored, n_delivered, kind)``.
+
+    ``kind`` is ``new_day`` if no stored row has the share and date, ``not_delivered`` if no delivered row has them, and
+    otherwise ``changed``.
+    """
+    differences = keyed_difference(stored, delivered.select(stored.columns), ["symbol", "trade_date"])
+    kind = F.when(~F.col("key_in_left"), "new_day").when(~F.col("key_in_right"), "not_delivered").otherwise("changed")
+    counts = F.col("n_left").alias("n_stored"), F.col("n_right").alias("n_delivered")
+    return differences.select(*stored.columns, *counts, kind.alias("kind"))

@@ -297,3 +297,73 @@ SELECT symbol, trade_date, close_price, if(quoted_on = trade_date, volume, NULL)
 FROM lasting JOIN (SELECT DISTINCT quoted_on AS trade_date FROM quotes)
   ON trade_date >= quoted_on AND trade_date < replaced_on
 """
+
+
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reconciliation job: every row on which the delivered files and the stored prices differ."""
+    tables = [table_path(data_dir, name) for name in ("stock_prices", "stock_csv_lines")]
+    return jobs.stock_reconciliation(spark, *tables, scratch_path(spark, "reconciliation"))
+
+
+STOCK_RECONCILIATION_SQL = f"""
+WITH {RECORDS},
+counted AS (
+    SELECT * EXCLUDE (is_stored),
+           count(*) FILTER (is_stored) AS n_stored, count(*) FILTER (NOT is_stored) AS n_delivered
+    FROM (SELECT *, true AS is_stored FROM stock_prices UNION ALL SELECT * EXCLUDE (line_id), false FROM records)
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN sum(n_stored) OVER same_day = 0 THEN 'new_day'
+               WHEN sum(n_delivered) OVER same_day = 0 THEN 'not_delivered' ELSE 'changed' END AS kind
+FROM counted WINDOW same_day AS (PARTITION BY symbol, trade_date) QUALIFY n_stored <> n_delivered
+"""
+
+
+def high_volume_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far high price and volume rise together by rank, for each share and for all shares together."""
+    return series.high_volume_rank_correlation(prices(spark, data_dir))
+
+
+HIGH_VOLUME_RANK_CORRELATION_SQL = """
+WITH points AS (
+    SELECT unnest([symbol, NULL]) AS symbol, high_price AS x, volume AS y FROM stock_prices
+    WHERE high_price IS NOT NULL AND volume IS NOT NULL
+),
+ranked AS (
+    SELECT symbol,
+           rank() OVER (PARTITION BY symbol ORDER BY x) + (count(*) OVER (PARTITION BY symbol, x) - 1) / 2 AS x_rank,
+           rank() OVER (PARTITION BY symbol ORDER BY y) + (count(*) OVER (PARTITION BY symbol, y) - 1) / 2 AS y_rank
+    FROM points UNION ALL SELECT NULL, NULL, NULL
+),
+by_ranks AS (
+    SELECT symbol, count(x_rank) AS n_rows,
+           if(count(DISTINCT x_rank) > 1 AND count(DISTINCT y_rank) > 1, corr(x_rank, y_rank), NULL) AS spearman
+    FROM ranked GROUP BY symbol
+),
+by_pairs AS (
+    SELECT one.symbol, sum(sign(one.x - other.x) * sign(one.y - other.y))
+           / nullif(sqrt(count(*) FILTER (one.x <> other.x)) * sqrt(count(*) FILTER (one.y <> other.y)), 0) AS kendall
+    FROM points one JOIN points other ON one.symbol IS NOT DISTINCT FROM other.symbol GROUP BY one.symbol
+)
+SELECT by_ranks.*, kendall FROM by_ranks LEFT JOIN by_pairs ON by_ranks.symbol IS NOT DISTINCT FROM by_pairs.symbol
+"""
+
+
+def unbeaten_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading days that no other of their share beats on both close and volume, and whether any share's does."""
+    return series.unbeaten_trading_days(prices(spark, data_dir))
+
+
+_RIVALS = """
+FROM quotes rival
+WHERE rival.close_price >= own.close_price AND rival.volume >= own.volume
+  AND (rival.close_price > own.close_price OR rival.volume > own.volume)
+"""
+UNBEATEN_TRADING_DAYS_SQL = f"""
+WITH quotes AS (
+    SELECT DISTINCT symbol, trade_date, close_price, volume FROM stock_prices
+    WHERE trade_date IS NOT NULL AND close_price IS NOT NULL AND volume IS NOT NULL
+)
+SELECT *, NOT EXISTS ({_RIVALS}) AS is_unbeaten_overall
+FROM quotes own WHERE NOT EXISTS ({_RIVALS} AND rival.symbol = own.symbol)
+"""
