@@ -16,6 +16,10 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the folder's entries that match a glob; none if the folder is missing."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]

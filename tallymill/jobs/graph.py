@@ -1,4 +1,4 @@
-"""The job on vertex and edge files."""
+"""Jobs on vertex and edge files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,10 @@ from tallymill.checkpoints import snapshot
 from tallymill.functions.aggregates import total
 from tallymill.jobs.parallel import run_together
 from tallymill.operators.graph import similarity
+from tallymill.operators.graph.backlinks import BacklinkStore, write_backlinks
 from tallymill.operators.graph.components import connected_components, list_components
 from tallymill.operators.graph.degrees import lookup_vertices, max_degrees, top_in_degree, vertex_degrees
-from tallymill.operators.graph.model import build_graph
+from tallymill.operators.graph.model import Graph, build_graph
 from tallymill.operators.tabular import side_by_side
 from tallymill.sources.graph import first_edges, read_edges, read_vertices
 from tallymill.sources.sinks import write_table
@@ -53,11 +54,31 @@ def related_vertices(spark: SparkSession, vertex_path: str, edge_path: str, outp
 
     The inputs are Parquet tables ``(id, title)`` and ``(src, dst)``. Writes the table ``related_vertices``.
     """
-    vertices = read_columns(spark, vertex_path, SCHEMAS["graph_vertices"])
-    graph = build_graph(vertices, read_columns(spark, edge_path, SCHEMAS["graph_edges"]))
+    graph = _read_tables(spark, vertex_path, edge_path)
     return write_table(similarity.related_vertices(graph, k), f"{output}/related_vertices")
 
 
+def graph_backlink_store(
+    spark: SparkSession, vertex_path: str, edge_path: str, output: str, n_buckets: int = 0
+) -> DataFrame:
+    """Store a graph for repeated questions about incoming links, and list every link with the titles of its ends.
+
+    The inputs are Parquet tables ``(id, title)`` and ``(src, dst)``. Writes the store ``backlinks``. By default its
+    number of buckets follows from the size of the graph.
+    """
+    return write_backlinks(_read_tables(spark, vertex_path, edge_path), f"{output}/backlinks", n_buckets).links()
+
+
+def links_into(spark: SparkSession, store_output: str, vertex_id: str) -> DataFrame:
+    """List the links that lead to an id, from the output folder of ``graph_backlink_store`` alone."""
+    return BacklinkStore(spark, f"{store_output}/backlinks").links_into(vertex_id)
+
+
+def _read_tables(spark: SparkSession, vertex_path: str, edge_path: str) -> Graph:
+    vertices = read_columns(spark, vertex_path, SCHEMAS["graph_vertices"])
+    return build_graph(vertices, read_columns(spark, edge_path, SCHEMAS["graph_edges"]))
+
+
 def _summarize(components: DataFrame, degrees: DataFrame, leaders: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     return side_by_side(

@@ -342,3 +342,17 @@ SELECT pairs.id, (row_number() OVER (PARTITION BY pairs.id ORDER BY similarity D
 FROM pairs JOIN vertices ON vertices.id = related_id LEFT JOIN cites ON src = pairs.id AND dst = related_id
 QUALIFY rank <= 5
 """
+
+
+def graph_backlink_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The what-links-here job: store the graph by target, and list every link from the store with both titles."""
+    tables = [table_path(data_dir, name) for name in ("graph_vertices", "graph_edges")]
+    return jobs.graph_backlink_store(spark, *tables, scratch_path(spark, "backlink_store"))
+
+
+GRAPH_BACKLINK_STORE_SQL = f"""
+WITH {STORED_GRAPH}
+SELECT dst, src, target.title AS dst_title, source.title AS src_title, count(*) AS n_edges,
+       target.id IS NULL OR source.id IS NULL AS is_dangling
+FROM edges LEFT JOIN vertices target ON target.id = dst LEFT JOIN vertices source ON source.id = src GROUP BY ALL
+"""

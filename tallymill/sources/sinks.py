@@ -20,13 +20,13 @@ from tallymill.functions.labels import json_text
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    _publish(rows.sparkSession, path, rows.write.partitionBy(*partition_by).parquet)
+    publish(rows.sparkSession, path, rows.write.partitionBy(*partition_by).parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def write_lines(rows: DataFrame, path: str, line: ColumnOrName = "line") -> None:
     """Write one line of text per row."""
-    _publish(rows.sparkSession, path, rows.select(line).write.text)
+    publish(rows.sparkSession, path, rows.select(line).write.text)
 
 
 def write_word_counts(counts: DataFrame, path: str) -> None:
@@ -49,7 +49,7 @@ def write_by_month(
 ) -> None:
     """Write key, tab, value lines into one ``month=N`` folder for each month of the year."""
     lines = rows.select(_key_value_line(key, value).alias("line"), month)
-    _publish(rows.sparkSession, path, lines.write.partitionBy(month).text)
+    publish(rows.sparkSession, path, lines.write.partitionBy(month).text)
 
 
 def append_lines(
@@ -65,11 +65,8 @@ def append_lines(
     ordered.select(line).write.text(f"{path}/append={number:08d}")
 
 
-def _key_value_line(key: ColumnOrName, value: ColumnOrName) -> Column:
-    return F.concat_ws("\t", *[F.coalesce(as_column(side).cast("string"), F.lit("")) for side in (key, value)])
-
-
-def _publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Make the folder that ``write`` creates, at the path that it is given, the output at ``path``."""
     parent, name = posixpath.split(path.rstrip("/"))
     output, marker = HadoopPath(spark, path), HadoopPath(spark, posixpath.join(parent, f".{name}.tallymill"))
     if not marker.exists():
@@ -85,3 +82,7 @@ def _publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> No
     output.move_to(posixpath.join(parent, "_superseded", rerun))
     HadoopPath(spark, draft).move_to(path)
     spark.catalog.refreshByPath(path)
+
+
+def _key_value_line(key: ColumnOrName, value: ColumnOrName) -> Column:
+    return F.concat_ws("\t", *[F.coalesce(as_column(side).cast("string"), F.lit("")) for side in (key, value)])
