@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.aggregates import total
-from tallymill.functions.times import enclosing_periods
+from tallymill.functions.times import PERIOD_FORMATS, enclosing_periods
 from tallymill.functions.web import is_named_host, url_basename, url_has_suffix
+from tallymill.operators.cubes import iceberg_cube
 from tallymill.operators.ranking import top_rows, top_rows_per_group
 from tallymill.operators.tabular import count_rows
 
 GIF_SUFFIX = ".gif"
 OK_STATUSES = (200,)
 FIRST_FAILURE_STATUS = 400
+FIRST_SERVER_ERROR_STATUS = 500
 # What makes a URL a news image. The prefix needs no slash after it, and "jpg" needs no dot before it.
 NEWS_IMAGE_PREFIX = "/images/newspics"
 NEWS_IMAGE_SUFFIXES = (".png", "jpg")
@@ -197,6 +199,17 @@ def weekday_hour_profile(log: DataFrame) -> DataFrame:
     )
 
 
+def heavy_segments(log: DataFrame, min_requests: int = 10, min_share: float = 0.0001) -> DataFrame:
+    """``(host, url, status, month, n_requests, share)``: every combination with that many requests and that share.
+
+    A segment fixes any of the four, from none to all, and the others are null. URLs are in lower case.
+    """
+    month = F.date_format("ts", PERIOD_FORMATS["month"])
+    attributes = request_table(log).select("host", "url", "status", month.alias("month"))
+    segments = iceberg_cube(attributes, attributes.columns, min_requests, min_share)
+    return segments.select(*attributes.columns, F.col("n").alias("n_requests"), "share")
+
+
 def _mentioning(log: DataFrame, text: str) -> DataFrame:
     """A first cut on the raw line, if the log has it. Spark applies it before parsing, which costs much more."""
     if "line" not in log.columns:

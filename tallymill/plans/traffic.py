@@ -323,3 +323,16 @@ FROM requests GROUP BY ALL
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and the forecast requests of every hour in the log's last four weeks."""
     return forecast.hourly_traffic_forecast(requests(spark, data_dir))
+
+
+def heavy_traffic_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination of host, URL, status and month with ten requests and a ten-thousandth of all requests."""
+    return traffic.heavy_segments(requests(spark, data_dir))
+
+
+HEAVY_TRAFFIC_SEGMENTS_SQL = f"""
+WITH {REQUESTS}
+SELECT *, count(*) AS n_requests, count(*) / (SELECT count(*) FROM requests) AS share
+FROM (SELECT host, lower(url) AS url, status, strftime(ts, '%Y-%m') AS month FROM requests)
+GROUP BY CUBE (host, url, status, month) HAVING count(*) >= 10 AND 10000 * count(*) >= (SELECT count(*) FROM requests)
+"""

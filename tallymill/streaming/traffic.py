@@ -12,12 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.incremental.counts import StoredCounts
 from tallymill.incremental.table import DeliveryTable, add_up, by_period, replace_by
 from tallymill.jobs.ingest import LOG_PARTITIONS, LOG_SCHEMA, Ingested, sort_log_lines
-from tallymill.operators.traffic import daily_requests, image_hits, top_images_per_year
+from tallymill.operators.traffic import FIRST_SERVER_ERROR_STATUS, daily_requests, image_hits, top_images_per_year
 from tallymill.sources.access_log import parse_requests
 from tallymill.streaming.runner import Trigger, start_appends, start_batches, start_updates, state_on_disk
 
-FIRST_SERVER_ERROR_STATUS = 500
-
 
 def start_log_ingest(lines: DataFrame, output: str, trigger: Trigger = None) -> StreamingQuery:
     """Append requests to a table split by year and month, and invalid lines to its quarantine."""
