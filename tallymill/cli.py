@@ -17,6 +17,7 @@ from tallymill.sources.prices import read_price_lines
 from tallymill.sources.sinks import write_table
 from tallymill.sources.tables import SCHEMAS
 from tallymill.sources.text import is_archive, read_file_lines, read_lines
+from tallymill.streaming import retries as retry_streams
 from tallymill.streaming import sessions as session_streams
 from tallymill.streaming import totals as total_streams
 from tallymill.streaming import traffic as traffic_streams
@@ -38,6 +39,7 @@ STREAMS = {
     "visits": (traffic_streams.start_visits, "access_log"),
     "top_images": (traffic_streams.start_top_images, "access_log"),
     "sessions": (session_streams.start_sessions, "access_log"),
+    "failure_retries": (retry_streams.start_failure_retries, "access_log"),
     "word_counts": (total_streams.start_word_counts, "corpus_lines"),
     "latest_prices": (total_streams.start_latest_prices, "stock_csv_lines"),
     "degrees": (total_streams.start_degrees, "edge_file_lines"),
@@ -95,11 +97,16 @@ COMMANDS: tuple[Callable, ...] = (
     traffic.monthly_active_weekdays,
     traffic.estimate_distinct_hosts,
     traffic.page_association_rules,
+    traffic.outage_impact,
+    traffic.heavy_traffic_segments,
     prices.stock_report,
     prices.stock_daily_series,
+    prices.stock_reconciliation,
     prices.query_prices,
     graph.graph_report,
     graph.related_vertices,
+    graph.graph_backlink_store,
+    graph.links_into,
     ingest.ingest_access_log,
     ingest.ingest_prices,
     ingest.ingest_graph,

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import materialize, snapshot
+from tallymill.checkpoints import materialize, snapshot, temporary_snapshots
 from tallymill.functions.aggregates import total
 from tallymill.functions.labels import json_list
 from tallymill.functions.web import is_named_host
 from tallymill.jobs.parallel import run_together
 from tallymill.models import associations
-from tallymill.operators import sessions, sketches, traffic, visits
+from tallymill.operators import outages, sessions, sketches, traffic, visits
 from tallymill.operators.ranking import nest_ranking, ranking_line
-from tallymill.sources.access_log import parse_access_log, read_requests
+from tallymill.sources.access_log import parse_access_log, read_requests, read_server_requests
 from tallymill.sources.sinks import write_by_month, write_json_pairs, write_key_values, write_lines, write_table
 from tallymill.sources.text import read_key_values, read_lines
 
@@ -155,6 +155,34 @@ def page_association_rules(
     return write_table(rules, f"{output}/page_rules")
 
 
+def outage_impact(
+    spark: SparkSession,
+    log_path: str,
+    output: str,
+    spell_gap_s: int = outages.SPELL_GAP_S,
+    session_gap_s: int = sessions.SESSION_GAP_S,
+) -> DataFrame:
+    """Find each server's spells of errors, the sessions open during them, and the errors that those sessions met.
+
+    Text files are taken to lie in a folder per server. Writes the tables ``impact``, which it returns, with a row for
+    each spell and open session, and ``spells``, with each spell's numbers of errors and sessions.
+    """
+    with temporary_snapshots():
+        found = outages.find_outages(read_server_requests(spark, log_path), spell_gap_s, session_gap_s)
+        impact = write_table(found.impact, f"{output}/impact")
+        write_table(outages.with_open_sessions(found.spells, impact), f"{output}/spells")
+    return impact
+
+
+def heavy_traffic_segments(
+    spark: SparkSession, log_path: str, output: str, min_requests: int = 10, min_share: float = 0.0001
+) -> DataFrame:
+    """Find the combinations of host, URL, status and month that carry much traffic. Writes the table ``segments``."""
+    with temporary_snapshots():
+        segments = traffic.heavy_segments(read_requests(spark, log_path), min_requests, min_share)
+        return write_table(segments, f"{output}/segments")
+
+
 def _read_stage(spark: SparkSession, path: str, key_types: dict[str, str]) -> DataFrame:
     # A host holds no space, so spaces part the fields of a key.
     fields = [

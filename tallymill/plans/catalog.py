@@ -5,13 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans import exports, graph, log_intake, prices, sessions, text, traffic, visits
+from tallymill.plans import exports, graph, log_intake, outages, prices, sessions, text, traffic, visits
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (text, log_intake, traffic, visits, sessions, prices, graph, exports)
+    for module in (text, log_intake, traffic, visits, sessions, outages, prices, graph, exports)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

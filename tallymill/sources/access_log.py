@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import log_timestamp
 from tallymill.session import use_utc
-from tallymill.sources.text import read_lines
+from tallymill.sources.text import is_archive, read_columns, read_folder_lines, read_lines, use_all_cores
 from tallymill.sources.validation import handle_malformed, match_once
 
 # White space is spelled out because Java matches a plain list of characters three times as fast as [^"\s].
@@ -67,6 +67,13 @@ def read_requests(spark: SparkSession, path: str, on_invalid: str = "drop") -> D
     return parse_requests(read_lines(spark, path), on_invalid)
 
 
+def read_server_requests(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_requests` with ``server_name``. Text files take it from the folder that each lies in."""
+    if is_archive(path):
+        return parse_requests(use_all_cores(read_columns(spark, path, "server_name string, line string")))
+    return parse_requests(read_folder_lines(spark, path).toDF("server_name", "line"))
+
+
 def line_class() -> Column:
     """For a parsed log: ``valid``, ``blank``, ``bad_time`` (all else is in order) or ``bad_shape``."""
     line = F.col("line")

@@ -60,6 +60,11 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return use_all_cores(_text_files(spark, path).select(source_file_name(), F.col("value").alias("line")))
 
 
+def read_folder_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(folder_name, line)`` from text files, with the name of the folder that holds each file."""
+    return use_all_cores(_text_files(spark, path).select(_folder_name(), "value").toDF("folder_name", "line"))
+
+
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_id, line)`` in one pass. For text files ``line_id`` is not a number, but sorts in line order."""
     if is_archive(path):
@@ -99,8 +104,7 @@ def read_documents(spark: SparkSession, path: str, in_parts: bool = False) -> Da
     """
     if is_archive(path):
         return use_all_cores(read_columns(spark, path, "line_id bigint, file_name string, line string"))
-    whole = _decoded("_metadata.file_path")
-    return read_numbered_lines(spark, path, F.split_part(whole, F.lit("/"), F.lit(-2)) if in_parts else whole)
+    return read_numbered_lines(spark, path, _folder_name() if in_parts else _decoded("_metadata.file_path"))
 
 
 def read_lines_with_header(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -123,6 +127,10 @@ def _decoded(url_part: str) -> Column:
     return F.url_decode(F.replace(url_part, F.lit("+"), F.lit("%2B")))
 
 
+def _folder_name() -> Column:
+    return F.split_part(_decoded("_metadata.file_path"), F.lit("/"), F.lit(-2))
+
+
 def _text_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
 
