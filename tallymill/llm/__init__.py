@@ -1,8 +1,9 @@
 """Preparation of training data for language models.
 
 ``warc`` and ``main_text`` get text out of a crawl. ``quality_rules``, ``site_quality`` and ``toxicity`` judge it.
-``near_duplicates``, ``repeats`` and ``decontamination`` find what a model should not see twice, or at all.
-``mixing`` and ``chat`` lay out what is left. ``queries`` applies each of them to a data folder.
+``near_duplicates``, ``jaccard``, ``repeats`` and ``decontamination`` find what a model should not see twice, or at all,
+and ``search`` finds the documents closest to a text. ``repair`` mends conversations, and ``mixing`` and ``chat`` lay
+out what is left. ``queries`` applies each of them to a data folder.
 
 Nothing else in the library depends on this package.
 """

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from tallymill.llm import (
     chat,
     decontamination,
+    jaccard,
     main_text,
     mixing,
     near_duplicates,
     quality_rules,
+    repair,
     repeats,
+    search,
     site_quality,
     toxicity,
     warc,
@@ -78,6 +81,35 @@ def format_chats(spark: SparkSession, events: str, output: str) -> DataFrame:
     return write_table(chat.format_conversations(spark.read.parquet(events)), output)
 
 
+def repair_chats(spark: SparkSession, conversations: str, output: str) -> DataFrame:
+    """Make conversations (conv_id, turn, role, text) well formed. Writes the tables edits, report and conversations."""
+    edits = write_table(repair.plan_repairs(spark.read.parquet(conversations)), f"{output}/edits")
+    write_table(repair.repair_report(edits), f"{output}/report")
+    return write_table(repair.repaired_messages(edits), f"{output}/conversations")
+
+
+def search_documents(spark: SparkSession, documents: str, queries: str, output: str, k: int = 50) -> DataFrame:
+    """Rank the documents for each query (item_id, text) by BM25, and list the best."""
+    return write_table(search.search(_read(spark, documents), spark.read.parquet(queries), k), output)
+
+
+def group_similar(
+    spark: SparkSession, documents: str, output: str, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
+    """Give every document the smallest id that a chain of texts with mostly the same shingles leads to."""
+    rule = jaccard.Similarity(shingle_words, min_percent)
+    return write_table(jaccard.jaccard_groups(_read(spark, documents), rule), output)
+
+
+def list_similar(
+    spark: SparkSession, documents: str, output: str, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
+    """List all pairs of different texts with mostly the same shingles. Writes the tables members and links."""
+    similar = jaccard.jaccard_join(_read(spark, documents), jaccard.Similarity(shingle_words, min_percent))
+    write_table(similar.members, f"{output}/members")
+    return write_table(similar.links, f"{output}/links")
+
+
 JOBS = (
     write_archives,
     read_archives,
@@ -90,6 +122,10 @@ JOBS = (
     decontaminate,
     mix,
     format_chats,
+    repair_chats,
+    search_documents,
+    group_similar,
+    list_similar,
 )
 
 

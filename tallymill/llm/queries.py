@@ -4,17 +4,21 @@ Every query takes ``(spark, data_dir)``. Where SQL can state what a query ``name
 constant ``NAME_SQL`` beside it does so in DuckDB's dialect, and the tests compare the two.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import materialize, scratch_path
 from tallymill.llm.decontamination import flag_contaminated
 from tallymill.llm.fitting import is_held_out
+from tallymill.llm.jaccard import Similarity, jaccard_groups
 from tallymill.llm.main_text import extract_main_text
 from tallymill.llm.mixing import cyclic_weights, plan_mix, word_count
 from tallymill.llm.near_duplicates import near_duplicate_groups
 from tallymill.llm.quality_rules import judge_documents
 from tallymill.llm.repeats import kept_parts, with_repeated_spans
+from tallymill.llm.search import Bm25, search
 from tallymill.llm.site_quality import score_quality
 from tallymill.llm.tables import read_table
 from tallymill.llm.toxicity import score_toxicity, train_toxicity_model
@@ -23,6 +27,8 @@ from tallymill.llm.warc import read_warc, resolve_revisits, write_warc
 SOURCE_WEIGHTS = (1, 2, 3)
 
 _WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_LOWERED_SQL = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+_TERMS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +139,52 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the fifty documents that match its words best."""
+    items = read_table(spark, data_dir, "benchmark")
+    return search(_texts(spark, data_dir), items, k=50, scoring=Bm25(k1_tenths=20, b_percent=50))
+
+
+BENCHMARK_MATCHES_SQL = rf"""
+WITH texts AS (SELECT row_number() OVER () AS row, doc_id, {_TERMS_SQL} AS terms FROM documents),
+corpus AS (SELECT count(*) AS n, sum(len(terms))::BIGINT AS total FROM texts WHERE len(terms) > 0),
+postings AS (
+    SELECT *, count(*) AS tf
+    FROM (SELECT row, doc_id, 50 + 50 * len(terms) * n // total AS m, unnest(terms) AS term FROM texts, corpus)
+    GROUP BY ALL),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n),
+asked AS (SELECT DISTINCT item_id, text, unnest({_TERMS_SQL}) AS term FROM benchmark),
+scores AS (
+    SELECT item_id, text, row, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id, text ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of 4-word shingles, and the smallest id that links of 85% similarity lead to."""
+    return jaccard_groups(_texts(spark, data_dir), Similarity(shingle_words=4, min_percent=85))
+
+
+SHINGLE_GROUPS_SQL = rf"""
+WITH RECURSIVE
+sets AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, doc_id, list_distinct(
+        [array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2)) IF len(words) > 0]) AS set
+    FROM (SELECT doc_id, {_WORDS_SQL} AS words FROM (SELECT doc_id, {_LOWERED_SQL} AS text FROM documents))),
+shingles AS (SELECT row, len(set) AS n, unnest(set) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT one.row, other.row AS linked FROM shingles one JOIN shingles other USING (shingle)
+    GROUP BY one.row, other.row, one.n, other.n HAVING 100 * count(*) >= 85 * (one.n + other.n - count(*))),
+reached AS (SELECT row, doc_id FROM sets UNION SELECT linked, doc_id FROM reached JOIN links USING (row))
+SELECT sets.doc_id, len(set) AS n_shingles, component_id
+FROM sets JOIN (SELECT row, min(doc_id) AS component_id FROM reached GROUP BY row) USING (row)
+"""
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -1,6 +1,7 @@
 """Whole-array access to the texts inside a task, a few of them at a time so that memory stays bounded."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 BLOCK_BYTES = 1 << 20
+_ROWS_PER_BATCH = 4096
 
 Columns = dict[str, np.ndarray | pa.Array | list]
 
@@ -72,6 +74,32 @@ def map_partitions(
     return rows.mapInArrow(as_batches, schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    expand: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    order_by: Sequence[str] = (),
+) -> DataFrame:
+    """The rows that ``expand`` makes of each group's key and of a stream of its other columns, all as tuples.
+
+    Unlike ``applyInArrow``, this neither holds a whole group nor pays for an Arrow batch with each small one.
+    """
+    others, names = [name for name in rows.columns if name not in keys], StructType.fromDDL(schema).names
+
+    def in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        def tuples(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
+            return zip(*[batch[name].to_pylist() for name in columns])
+
+        keyed = (pair for batch in batches for pair in zip(tuples(batch, keys), tuples(batch, others)))
+        groups = groupby(keyed, key=lambda pair: pair[0])
+        made = (row for key, pairs in groups for row in expand(key, (values for _, values in pairs)))
+        while some := list(islice(made, _ROWS_PER_BATCH)):
+            yield dict(zip(names, map(list, zip(*some))))
+
+    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys, *order_by), in_groups, schema)
+
+
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of whole texts with at most ``max_bytes`` in all. A longer text is a run by itself."""
     offsets, start = buffers(texts)[1], 0
@@ -94,6 +122,13 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def lower_ascii(texts: pa.Array) -> pa.Array:
+    """The bytes of the texts with A to Z in lower case. Other letters stay as they are."""
+    data, offsets = buffers(texts)
+    lowered = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes().lower())]
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), lowered)
+
+
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """Cut texts at the given ASCII characters, and number the distinct words."""
     data, offsets = buffers(texts)

@@ -1,5 +1,8 @@
 """The operators' definitions in the plainest Python, with no thought for speed."""
 
+import hashlib
+import heapq
+import math
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -45,7 +48,7 @@ def without_spans(text: str | None, spans: Sequence[tuple[int, int]]) -> bytes:
 
 
 def simhash(text: str | None, shingle_words: int = 3) -> int:
-    words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    words = words_of(lower_ascii(text))
     starts = range(max(len(words) - shingle_words + 1, 1)) if words else []
     bits = [f"{xxh64_intdigest(' '.join(words[at : at + shingle_words]).encode(), 42):064b}" for at in starts]
     return int("0" + "".join("1" if 2 * votes.count("1") > len(bits) else "0" for votes in zip(*bits)), 2)
@@ -78,3 +81,99 @@ def mix_targets(sizes: dict, weights: dict, share: float = 1, max_epochs: int =
         if not over:
             return {source: float(target) for source, target in (targets | spent).items()}
         spent |= over
+
+
+def lower_ascii(text: str | None) -> str:
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
+def bm25_ranking(documents: Sequence[tuple], query: str | None, k: int, k1_tenths=20, b_percent=50) -> list[tuple]:
+    """``(rank, doc_id, score)`` from scoring every ``(doc_id, text)``."""
+
+    def terms_of(text):
+        return Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower_ascii(text)))
+
+    bags = [(doc_id, bag) for doc_id, text in documents if (bag := terms_of(text))]
+    n, length, holding = len(bags), sum(bag.total() for _, bag in bags), Counter(t for _, bag in bags for t in bag)
+    weights = {term: math.floor(1000 * math.log((2 * n + 2) / (2 * holding[term] + 1))) for term in terms_of(query)}
+    hits = []
+    for doc_id, bag in bags:
+        m = 100 - b_percent + b_percent * bag.total() * n // length
+        shares = [weights.get(term, 0) * (10**9 * tf // (1000 * tf + k1_tenths * m)) for term, tf in bag.items()]
+        hits += [(doc_id, sum(shares))] * (sum(shares) > 0)
+    hits.sort(key=lambda hit: (-hit[1], hit[0] is None, hit[0] or 0))
+    return [(rank, *hit) for rank, hit in enumerate(hits[:k], start=1)]
+
+
+def shingle_set(text: str | None, n_words: int) -> frozenset:
+    words = words_of(lower_ascii(text))
+    return frozenset(tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, 1)) if words)
+
+
+def jaccard_links(sets: Sequence[frozenset], min_percent: int) -> list[tuple[int, int]]:
+    pairs = combinations(enumerate(sets), 2)
+    return [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= min_percent * len(a | b)]
+
+
+def jaccard_groups(documents: Sequence[tuple], n_words: int, min_percent: int) -> list[tuple]:
+    sets = [shingle_set(text, n_words) for _, text in documents]
+    component = [{row} for row in range(len(sets))]
+    for one, other in jaccard_links(sets, min_percent):
+        if other not in component[one]:
+            merged = component[one] | component[other]
+            for row in merged:
+                component[row] = merged
+    smallest = [min({documents[row][0] for row in rows} - {None}, default=None) for rows in component]
+    return [(doc_id, len(own), name) for (doc_id, _), own, name in zip(documents, sets, smallest)]
+
+
+def message_faults(messages: Sequence[tuple[str, str]]) -> list[str | None]:
+    faults, seen = [], set()
+    for role, text in messages:
+        if not words_of(text):
+            faults.append("blank")
+        elif (role, text) in seen:
+            faults.append("duplicate")
+        else:
+            faults.append(None if words_of(text)[-1][-1] in ".!?" else "truncated")
+        seen.add((role, text))
+    return faults
+
+
+def cheapest_repair(messages: Sequence[tuple[str, str]], rerole=2, delete=3, insert=2, truncated=1) -> tuple:
+    """``(cost, audit, repaired messages)``, by trying edit scripts from the cheapest up until one is well formed."""
+    faults, scripts, tried = message_faults(messages), [(0, "", 0, ())], set()
+    while True:
+        cost, audit, done, result = heapq.heappop(scripts)
+        initials = "".join(role[:1] or "?" for role, _ in result)
+        if done == len(messages) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, list(result)
+        # Scripts that have come equally far, and end alike, can go on in the same ways.
+        progress = done, initials[-1:], len(audit) - len(audit.rstrip("I"))
+        if not re.fullmatch("s?(ua)*u?", initials) or audit.endswith("IIII") or progress in tried:
+            continue
+        tried.add(progress)
+        steps = [(insert, "I", 0, [(speaker, "")]) for speaker in ("user", "assistant")]
+        if done < len(messages):
+            steps.append((delete, "D", 1, []))
+            if faults[done] in (None, "truncated"):
+                extra, text = truncated * bool(faults[done]), messages[done][1]
+                steps.append((extra, "K", 1, [messages[done]]))
+                steps += [(rerole + extra, "R", 1, [(speaker, text)]) for speaker in ("user", "assistant")]
+        for price, letter, used, added in steps:
+            heapq.heappush(scripts, (cost + price, audit + letter, done + used, (*result, *added)))
+
+
+def repair_summary(rows: Sequence[tuple]) -> tuple:
+    """``(gaps, blank, duplicate, truncated, illegal, cost, audit, digest)`` of ``(turn, role, text)`` rows."""
+    in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    messages, turns = [row[1:] for row in in_order], {row[0] for row in rows} - {None}
+    faults, (cost, audit, repaired) = message_faults(messages), cheapest_repair(messages)
+    return (
+        max(turns) - min(turns) + 1 - len(turns) if turns else 0,
+        *map(faults.count, ["blank", "duplicate", "truncated"]),
+        sum(one[:1] + other[:1] not in ("su", "ua", "au") for (one, _), (other, _) in pairwise(messages)),
+        cost,
+        audit,
+        hashlib.sha256("\n".join(map(":".join, repaired)).encode()).hexdigest(),
+    )

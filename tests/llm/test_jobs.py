@@ -6,7 +6,7 @@ from tallymill import cli
 from tallymill.llm.jobs import JOBS
 from tallymill.llm.tables import SCHEMAS
 from tests.builders import column, frame
-from tests.llm.builders import log_of, prose
+from tests.llm.builders import documents_of, log_of, prose
 
 
 def test_a_crawl_becomes_a_training_mix(spark, tmp_path):
@@ -47,3 +47,25 @@ def test_a_chat_log_becomes_training_text(spark, tmp_path):
     log_of([("user", "hi")]).write.parquet(str(tmp_path / "events"))
     cli.main(["format_chats", str(tmp_path / "events"), str(tmp_path / "chats")], JOBS)
     assert column(spark.read.parquet(str(tmp_path / "chats")), "formatted") == ["<turn>user\nhi</turn>\n"]
+
+
+def test_search_similarity_and_repair_run_as_jobs(spark, tmp_path):
+    def run(job, *names):
+        cli.main([job, *[str(tmp_path / name) for name in names]], JOBS)
+
+    def stored(name):
+        return spark.read.parquet(str(tmp_path / name))
+
+    documents_of([prose(1, 80), f"{prose(1, 80)} more", prose(2, 80)]).write.parquet(str(tmp_path / "documents"))
+    frame([(7, prose(2, 5))], SCHEMAS["benchmark"]).write.parquet(str(tmp_path / "queries"))
+    # A made-up conversation.
+    frame([(1, 4, "user", "Hi?")], SCHEMAS["conversations"]).write.parquet(str(tmp_path / "chats"))
+
+    run("search_documents", "documents", "queries", "hits")
+    run("group_similar", "documents", "groups")
+    run("list_similar", "documents", "similar")
+    run("repair_chats", "chats", "repaired")
+    assert column(stored("hits"), "doc_id") == [2]
+    assert sorted(column(stored("groups"), "component_id")) == [0, 0, 2]
+    assert stored("similar/links").collect() == [(0, 1, 76, 76 / 77)]
+    assert sorted(stored("repaired/conversations").collect()) == [(1, 0, "user", "Hi?"), (1, 1, "assistant", "")]

@@ -22,6 +22,7 @@ TABLE_OF_QUERY = {
     "rule_verdicts": "documents",
     "quality_scores": "documents",
     "simhash_groups": "documents",
+    "shingle_groups": "documents",
     "page_texts": "pages",
     "archived_pages": "pages",
 }
@@ -40,7 +41,7 @@ def result(spark, data_dir, odd_corpus):
         return getattr(queries, name)(spark, data_dir).collect()
 
     with session_settings(spark, AS_IF_LARGE if data_dir == odd_corpus else {}), ThreadPoolExecutor(5) as pool:
-        runs = {name: pool.submit(run, name) for name in TABLE_OF_QUERY}
+        runs = {name: pool.submit(run, name) for name in [*TABLE_OF_QUERY, "benchmark_matches"]}
     return lambda name: runs[name].result()
 
 
@@ -64,8 +65,9 @@ def test_rule_counts_agree_with_sql(spark, data_dir):
     assert_matches_sql(verdicts.select(verdicts.columns[:7]), data_dir, queries.RULE_VERDICTS_SQL)
 
 
-def test_archived_pages_agree_with_sql(result, data_dir):
-    assert_same_rows(result("archived_pages"), sql_rows(data_dir, queries.ARCHIVED_PAGES_SQL))
+@pytest.mark.parametrize("name", ["archived_pages", "benchmark_matches", "shingle_groups"])
+def test_results_agree_with_sql(result, data_dir, name):
+    assert_same_rows(result(name), sql_rows(data_dir, getattr(queries, f"{name.upper()}_SQL")))
 
 
 def test_repeated_substrings_agree_with_brute_force(result, documents):
