@@ -4,8 +4,9 @@ import math
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The filter never exceeds 16 MB. More values only make it admit more of the hashes that it does not hold.
@@ -18,9 +19,9 @@ class BloomFilter(NamedTuple):
     words: Broadcast
 
     @classmethod
-    def of(cls, hashes: DataFrame, n_values: int) -> "BloomFilter":
+    def of(cls, hashes: DataFrame, n_values: int, bits_per_value: int = _BITS_PER_VALUE) -> "BloomFilter":
         """The filter of a single column of 64-bit hashes, sized for ``n_values`` of them."""
-        n_bits = min(_MAX_BITS, 1 << math.ceil(math.log2(_BITS_PER_VALUE * max(n_values, 1))))
+        n_bits = min(_MAX_BITS, 1 << math.ceil(math.log2(max(bits_per_value * n_values, 64))))
         probes = [F.shiftright(hashes[0], shift).bitwiseAND(n_bits - 1) for shift in _PROBE_SHIFTS]
         bits = hashes.select(F.explode(F.array(*probes)).alias("bit"))
         in_word = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))
@@ -36,3 +37,13 @@ class BloomFilter(NamedTuple):
             bit = (hashes[places] >> shift) & (64 * len(words) - 1)
             places = places[(words[bit >> 6] >> (bit & 63)) & 1 == 1]
         return places
+
+    def admits(self, hashes: Column) -> Column:
+        """:meth:`admitted` as a condition on a column without nulls."""
+
+        def test(batch: pa.Array) -> pa.Array:
+            passes = np.zeros(len(batch), bool)
+            passes[self.admitted(batch.to_numpy())] = True
+            return pa.array(passes)
+
+        return F.arrow_udf(test, "boolean").asNondeterministic()(hashes)

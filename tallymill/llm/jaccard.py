@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import Snapshot, materialize, snapshot, snapshot_of
+from tallymill.llm.bloom import BloomFilter
 from tallymill.llm.count_tree import CountTree, is_similar
 from tallymill.llm.shingles import Shingler, pack_counts, rare_first, unpack_counts
 from tallymill.llm.texts import Columns, map_batches, map_groups, utf8
@@ -32,6 +33,11 @@ _PROFILES = "doc_id bigint, digest binary, n_shingles bigint, vector binary, pre
 _DIGEST_BYTES = 16
 # A list up to this long is gathered in one row, to drop the entries that can have no partner in it.
 _SHORT_LIST = 32
+# Most shingles and texts match nothing. A filter with this many bits a value keeps 99% of them out of the shuffle.
+_FILTER_BITS = 16
+
+# The tree of a tile, and a test of a pair of its points.
+Prepared = tuple[CountTree, Callable[[int, int], int]]
 
 
 @dataclass(frozen=True)
@@ -180,8 +186,9 @@ def _prefix_lists(sets: DataFrame, min_percent: int) -> DataFrame:
     entry, length = F.struct("v", "size", "rest"), F.col("length")
     # The smaller set of a pair that may link would also do so with a copy of itself.
     useful_length = F.when(F.bool_or(may_link(entry, entry)), F.count("*"))
-    shared = materialize(postings.groupBy("shingle").agg(useful_length.alias("length")).where(length > 1))
-    listed = snapshot(salted_join(postings, shared, ["shingle"], counted_hot_keys(shared, ["shingle"], length)))
+    shared = snapshot(postings.groupBy("shingle").agg(useful_length.alias("length")).where(length > 1))
+    hot = counted_hot_keys(shared.rows, ["shingle"], length)
+    listed = snapshot(salted_join(_possibly_in(postings, shared, "shingle"), shared.rows, ["shingle"], hot))
 
     def has_partner(one: Column) -> Column:
         return F.exists("entries", lambda other: (one["v"] != other["v"]) & may_link(one, other))
@@ -195,14 +202,16 @@ def _prefix_lists(sets: DataFrame, min_percent: int) -> DataFrame:
 
 def _cluster_texts(documents: DataFrame, corpus: _Corpus, rule: Similarity) -> tuple[DataFrame, Snapshot]:
     """``(v, payload)`` for the distinct texts in clusters, and those texts as members of their clusters."""
-    wanted = salted_join(_texts(documents), corpus.clustered.rows, ["digest"], hot_keys(corpus.rows, ["digest"]))
+    likely = _possibly_in(_texts(documents), corpus.clustered, "digest")
+    wanted = salted_join(likely, corpus.clustered.rows, ["digest"], hot_keys(corpus.rows, ["digest"]))
     texts = materialize(wanted.select("group", "v", F.col("text").alias("payload")).dropDuplicates(["v"]))
     members = snapshot(texts.select("group", "v", (F.length("payload") + rule.n_groups).alias("weight")))
     return texts.select("v", "payload"), members
 
 
-# The tree of a tile, and a test of a pair of its points.
-Prepared = tuple[CountTree, Callable[[int, int], int]]
+def _possibly_in(rows: DataFrame, keys: Snapshot, key: str) -> DataFrame:
+    known = BloomFilter.of(keys.rows.select(F.xxhash64(key)), keys.count, _FILTER_BITS)
+    return rows.where(known.admits(F.xxhash64(key)))
 
 
 def _of_vectors(vectors: tuple[bytes, ...], rule: Similarity) -> Prepared:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.checkpoints import Snapshot, materialize, snapshot
 from tallymill.operators.graph.components import component_roots
-from tallymill.operators.skew import lookup
+from tallymill.operators.skew import counted_hot_keys, salted_join
 
 
 def all_tiles(members: Snapshot, block_weight: int) -> DataFrame:
@@ -46,8 +46,14 @@ def connect(members: Snapshot, link: Callable[[DataFrame], DataFrame], block_wei
 
 def _with_block_counts(members: Snapshot, block_weight: int) -> DataFrame:
     n_blocks = _block_count(F.sum("weight"), F.count("*"), block_weight)
-    counts = members.rows.groupBy("group").agg(n_blocks.alias("n_blocks"))
-    return lookup(members, counts.where("n_blocks > 1"), ["group"], "left").fillna(1, ["n_blocks"])
+    counts = members.rows.groupBy("group").agg(n_blocks.alias("n_blocks"), F.count("*").alias("n"))
+    return _join_groups(members, counts)
+
+
+def _join_groups(members: Snapshot, groups: DataFrame) -> DataFrame:
+    """Add the columns of each member's group, whose number of members ``n`` tells how far to spread it."""
+    stored = materialize(groups)
+    return salted_join(members.rows, stored, ["group"], counted_hot_keys(stored, ["group"], "n")).drop("n")
 
 
 def _tiles_of_outsiders(labelled: Snapshot, block_weight: int) -> DataFrame:
@@ -57,8 +63,9 @@ def _tiles_of_outsiders(labelled: Snapshot, block_weight: int) -> DataFrame:
         main["label"].alias("main"),
         _block_count(main["weight"], main["n"], block_weight).alias("n_main"),
         _block_count(F.sum("weight") - main["weight"], F.sum("n") - main["n"], block_weight).alias("n_outer"),
+        F.sum("n").alias("n"),
     )
-    placed = lookup(labelled, layouts.where("n_outer > 0"), ["group"])
+    placed = _join_groups(labelled, layouts.where("n_outer > 0"))
     is_main, n_main, n_outer = F.col("label") == F.col("main"), F.col("n_main"), F.col("n_outer")
     own = F.when(is_main, n_outer + _dealt(n_main)).otherwise(_dealt(n_outer))
     return _paired(placed, own, n_outer + F.when(is_main, 0).otherwise(n_main)).select("group", "tile", "v", "label")
