@@ -17,6 +17,8 @@ from tallymill.llm.texts import per_text, readable
 
 # Each point of emphasis doubles a path's weight, up to this many either way.
 _MAX_EMPHASIS = 60
+# The best score counts as at least this, that of one plain letter. So a page of nothing but furniture has no text.
+_MIN_BEST_SCORE = 1.0
 # A path may weigh this share of the best one and still take after its neighbours in full.
 _TRUSTED_WEIGHT = 0.25
 # A binomial kernel over a block and the two on either side of it.
@@ -27,9 +29,11 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, separator: str =
     """Add ``text``: the blocks of each row's ``html`` that score at least ``threshold`` times the page's best.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in page order
-    by ``separator``. Scripts, hidden elements and whatever the markup itself calls a menu, advert or comment never
-    count. The text is empty if the html is null, empty or holds nothing else. Broken markup is tolerated. Each row is
-    treated alone, and other columns pass through unless named ``text``.
+    by ``separator``. Scripts, controls and hidden elements have no text. Tags and class names that announce a menu,
+    advert or comment lower a path's score by a bounded factor, and the threshold alone decides.
+
+    The text is empty if the html is null or empty. Broken markup is tolerated, and long pages are read whole. Each row
+    is treated alone, other columns pass through unless named ``text``, and an empty table gives no rows.
     """
     page_type = to_arrow_type(StructType.fromDDL(PAGE_SCHEMA))
 
@@ -51,6 +55,12 @@ def _fused_ratios(tally: Column, container: Column) -> Column:
     return F.sqrt(text_ratio * punctuation_ratio)
 
 
+def _block_ratios(tally: Column) -> Column:
+    """The same mean for an average block."""
+    fused = F.sqrt((tally["n_chars"] - tally["n_link_chars"]) * (tally["n_marks"] + 1.0))
+    return fused / F.greatest(tally["n_blocks"], F.lit(1))
+
+
 def _weight(path: Column) -> Column:
     return F.pow(2.0, F.greatest(F.least(path["emphasis"], F.lit(_MAX_EMPHASIS)), F.lit(-_MAX_EMPHASIS)))
 
@@ -58,7 +68,8 @@ def _weight(path: Column) -> Column:
 def _path_levels(paths: Column) -> Column:
     """For each path its ``level`` and ``trust`` from 0 to 1, measured against the container that scores best.
 
-    A path is smoothed with the others of its container, which saves the headings and lists of an article.
+    A path is smoothed with the others of its container, which saves the headings and lists of an article. One that
+    is more in doubt than they are gains from that only as far as its blocks resemble theirs.
     """
 
     def pooled_score(container: Column) -> Column:
@@ -66,9 +77,12 @@ def _path_levels(paths: Column) -> Column:
 
     def measure(path: Column, best: Column) -> Column:
         container = F.get(paths, path["container"])
-        smoothed = F.greatest(_fused_ratios(path["own"], container) * _weight(path), pooled_score(container))
+        resemblance = F.least(F.try_divide(_block_ratios(path["own"]), _block_ratios(container["pooled"])), F.lit(1))
+        standing = _weight(path) / _weight(container)
+        share = F.when(standing < 1, standing * resemblance).otherwise(1)
+        smoothed = F.greatest(_fused_ratios(path["own"], container) * _weight(path), share * pooled_score(container))
         is_text = (2 * path["own"]["n_link_chars"] <= path["own"]["n_chars"]).cast("int")
-        level = F.least(F.zeroifnull(F.try_divide(smoothed, best["score"])), is_text)
+        level = F.least(smoothed / F.greatest(best["score"], F.lit(_MIN_BEST_SCORE)), is_text)
         trust = F.least(_weight(path) / (_TRUSTED_WEIGHT * best["weight"]), is_text)
         return F.struct(path["kind"].alias("kind"), level.alias("level"), trust.alias("trust"))
 

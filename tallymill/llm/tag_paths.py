@@ -15,20 +15,32 @@ BOXES = frozenset(
     "html body main article section div center details address fieldset header footer nav aside form dialog".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Inline elements whose text is not part of the sentence around them.
+CONTROLS = frozenset("button select label svg template audio video".split())
 # Elements, and words in a class, id or role, that announce the furniture of a page.
-FURNITURE_TAGS = frozenset("header footer nav aside form dialog button select label svg template audio video".split())
+FURNITURE_TAGS = frozenset("header footer nav aside form dialog".split())
 FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search
-    header masthead banner topbar footer foot contentinfo copyright legal disclaimer
-    sidebar side aside complementary widget related recommended tags byline meta share sharing social
-    cookie cookies consent gdpr notice alert dialog modal popup newsletter subscribe signup login
-    ad ads advert adverts advertisement advertising promo sponsor sponsored
-    comment comments reply replies discussion""".split()
+    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar
+    header masthead banner topbar footer contentinfo copyright disclaimer
+    sidebar aside complementary widget byline
+    cookie cookies consent gdpr notice dialog modal popup newsletter subscribe signup login
+    ad ads advert adverts advertisement promo sponsor sponsored
+    comment comments replies""".split()
 )
+# Words that name furniture about as often as they name the subject of an article's section.
+AMBIGUOUS_WORDS = frozenset(
+    """search foot legal side related recommended tags meta share sharing social alert advertising
+    reply discussion""".split()
+)
+# Words that announce the content itself.
+CONTENT_WORDS = frozenset("article body content entry main post story".split())
+
+# Doubt is the number of times that a path's score is halved. It never excludes a path by itself.
+FULL_DOUBT, SLIGHT_DOUBT, MAX_DOUBT = 6.0, 0.25, 8.0
 
 _TALLY = "struct<n_blocks: int, n_chars: bigint, n_link_chars: bigint, n_marks: bigint>"
 PAGE_SCHEMA = f"""blocks array<struct<path: int, text: string>>, paths array<struct<
-    kind: string, container: int, n_elements: int, emphasis: int, own: {_TALLY}, pooled: {_TALLY}>>"""
+    kind: string, container: int, n_elements: int, emphasis: double, own: {_TALLY}, pooled: {_TALLY}>>"""
 
 # Something that shows no text, or a tag as (slash, name, attributes). Whatever is left open runs to the end.
 _MARKUP = re.compile(
@@ -55,7 +67,7 @@ class _Path:
     number: int
     tag: str
     parent: "_Path | None"
-    is_announced_furniture: bool
+    doubt: float
     container: "_Path | None" = None
     article: "_Path | None" = None
     n_elements: int = 0
@@ -91,7 +103,7 @@ def read_page(html: str) -> dict:
 class _Page:
     def __init__(self):
         self._paths: dict[tuple, _Path] = {}
-        self._stack = [_Element("", self._path(None, "body", "", False), False)]
+        self._stack = [_Element("", self._path(None, "body", "", 0), False)]
         self._open: Counter[str] = Counter()
         self._blocks: list[tuple[_Path, str]] = []
         self._texts: list[str] = []
@@ -106,18 +118,21 @@ class _Page:
         if tag in VOID:
             self.add_text(" " if tag in ("br", "hr") else "")
             return
-        classes, is_furniture, is_hidden = _read_attributes(attributes) if attributes else ("", False, False)
-        is_furniture = tag in FURNITURE_TAGS or (is_furniture and not self._open["pre"] and not self._open["code"])
+        classes, doubt, is_hidden = _read_attributes(attributes) if attributes else ("", 0, False)
         if tag in PROSE or tag in BOXES:
             self._end_block()
             while (current := self._stack[-1].path.tag) == "p" or current in _CLOSED_BY.get(tag, ()):
                 self.close(current)
-            path = self._path(self._stack[-1].path, tag, classes, is_furniture and tag not in ("html", "body", "main"))
+            if tag in ("html", "body", "main") or (tag == "header" and (self._open["article"] or self._open["main"])):
+                doubt = 0
+            elif tag in FURNITURE_TAGS:
+                doubt = FULL_DOUBT
+            path = self._path(self._stack[-1].path, tag, classes, doubt)
             path.n_elements += 1
         elif attributes.endswith("/") and tag != "a":
             return
         else:
-            path, is_hidden = self._stack[-1].path, is_hidden or is_furniture
+            path, is_hidden = self._stack[-1].path, is_hidden or tag in CONTROLS
         self._stack.append(_Element(tag, path, is_hidden or self._stack[-1].is_hidden))
         self._open[tag] += 1
 
@@ -129,24 +144,27 @@ class _Page:
             self._open[self._stack.pop().tag] -= 1
 
     def finish(self) -> dict:
-        """Leave out announced furniture, unless it wraps the main content: then the announcement only casts doubt."""
+        """Doubt passes down to what an element holds, unless that is the headline and most of the page's text."""
         self._end_block()
-        is_furniture, emphasis, paths = {None: False}, {None: 0}, []
+        n_chars: Counter[_Path | None] = Counter()
+        for path in reversed(self._paths.values()):
+            n_chars[path] += path.own[1]
+            n_chars[path.parent] += n_chars[path]
+        doubt, favour, paths = {None: 0.0}, {None: 0}, []
         for path in self._paths.values():
-            is_furniture[path] = is_furniture[path.parent] or (path.is_announced_furniture and not path.holds_main)
+            wraps_page = path.holds_main and 2 * n_chars[path] > n_chars[None]
+            doubt[path] = min(doubt[path.parent] + path.doubt * (not wraps_page), MAX_DOUBT)
             is_announced_content = path.tag == "main" or (path.tag == "article" and not path.parent.article)
-            signs = 2 * is_announced_content + path.has_headline - 6 * path.is_announced_furniture
-            emphasis[path] = emphasis[path.parent] + signs
+            favour[path] = favour[path.parent] + 2 * is_announced_content + path.has_headline
             kind = "heading" if path.tag in HEADINGS else "prose" if path.tag in PROSE else "box"
             tallies = tuple(path.own), tuple(path.pooled)
-            paths.append((kind, path.container.number, path.n_elements, emphasis[path], *tallies))
-        blocks = [(path.number, text) for path, text in self._blocks if not is_furniture[path]]
-        return {"blocks": blocks, "paths": paths}
+            paths.append((kind, path.container.number, path.n_elements, favour[path] - doubt[path], *tallies))
+        return {"blocks": [(path.number, text) for path, text in self._blocks], "paths": paths}
 
-    def _path(self, parent: _Path | None, tag: str, classes: str, is_furniture: bool) -> _Path:
-        key = (parent, tag, classes, is_furniture)
+    def _path(self, parent: _Path | None, tag: str, classes: str, doubt: float) -> _Path:
+        key = (parent, tag, classes, doubt)
         if key not in self._paths:
-            path = self._paths[key] = _Path(len(self._paths), tag, parent, is_furniture)
+            path = self._paths[key] = _Path(len(self._paths), tag, parent, doubt)
             path.article = path if tag == "article" else parent and parent.article
             path.container = path
             if tag in PROSE:
@@ -162,7 +180,7 @@ class _Page:
             path = self._stack[-1].path
             n_link_chars = 0 if path.tag == "h1" else min(self._n_link_chars, len(text))
             if 2 * n_link_chars > len(text) and path.tag != "p":
-                path = self._path(path, "a", "", False)
+                path = self._path(path, "a", "", 0)
             for place, amount in enumerate((1, len(text), n_link_chars, sum(map(text.count, _PUNCTUATION)))):
                 path.own[place] += amount
                 path.container.pooled[place] += amount
@@ -170,11 +188,19 @@ class _Page:
         self._texts, self._n_link_chars = [], 0
 
 
-def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
-    """An element's classes, whether its names announce furniture, and whether it is hidden."""
+def _doubt(names: list[str]) -> float:
+    """The more of a name's words announce furniture, the greater the doubt. A name for content dispels it."""
+    words = [set(found) for name in names if (found := [word.lower() for word in _NAME_WORD.findall(name)])]
+    if not words or any(own <= CONTENT_WORDS for own in words):
+        return 0
+    is_ambiguous = any(own & AMBIGUOUS_WORDS for own in words)
+    return max(SLIGHT_DOUBT * is_ambiguous, *[FULL_DOUBT * len(own & FURNITURE_WORDS) / len(own) for own in words])
+
+
+def _read_attributes(attributes: str) -> tuple[str, float, bool]:
+    """An element's classes, the doubt that its names cast on it, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    is_furniture = not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     # Ids such as "p1" and "p2" number elements of one kind.
-    return values.get("class") or re.sub("[0-9]+", "", values.get("id", "")), is_furniture, is_hidden
+    return values.get("class") or re.sub("[0-9]+", "", values.get("id", "")), _doubt(names.split()), is_hidden

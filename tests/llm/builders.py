@@ -19,7 +19,7 @@ _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstv" for vowel in "a
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row id_hash row_hash lines counts kept spans start key name before left fingerprint first leaks score "
-    "features digest payload part step event taken target epoch _salt a.b v group label query length position leaf"
+    "features digest payload part step event taken target epoch _salt a.b v group query length position leaf"
 ).split()
 
 

@@ -1,9 +1,12 @@
 """All pages here are made up for the tests."""
 
+import math
+import random
+
 import pytest
 
 from tallymill.llm.main_text import extract_main_text
-from tests.builders import frame
+from tests.builders import column, frame
 from tests.llm.builders import prose, with_clashing_columns
 
 PARAGRAPHS = [prose(number, 45) for number in range(4)]
@@ -38,6 +41,25 @@ PAGES = {
         f'<div class="a"><h1>Title</h1>{BODY}</div><div class="promo">{NOTICE}</div><div class="b">{BODY * 2}</div>',
         ["Title", *PARAGRAPHS * 3],
     ),
+    "an article that is open for comments": (
+        f'<h1>Title</h1><article class="post comments-open">{BODY}</article>',
+        ["Title", *PARAGRAPHS],
+    ),
+    "a wrapper without adverts": (
+        f'<div class="content ad-free"><article><h2>Title</h2>{BODY}</article></div><div>{NOTICE}</div>',
+        ["Title", *PARAGRAPHS],
+    ),
+    "social news": (
+        f'<main><h1>Title</h1><div class="article-body social-news">{BODY}</div></main>',
+        ["Title", *PARAGRAPHS],
+    ),
+    "the discussion of a paper, and a line to share it": (
+        f"""<article><h1>Title</h1>{BODY}<section id="discussion"><h2>Discussion</h2><p>{COMMENT}</p></section>
+        <p class="share">Tell a friend.</p></article>""",
+        ["Title", *PARAGRAPHS, "Discussion", COMMENT],
+    ),
+    "a name inside a sentence": ('<p>The <span class="share-price">42 dollar</span> price', ["The 42 dollar price"]),
+    "an article whose only name is wrong": (f'<ul>{LINKS}</ul><div class="sidebar">{BODY}</div>', PARAGRAPHS),
     "numbered boxes": (f'<div id="p1">{PARAGRAPHS[0]}</div><div id="p2">So.</div>', [PARAGRAPHS[0], "So."]),
     "a table as layout": (
         f"<table><tr><td><ul>{LINKS}</ul><td class=m>{BODY}<tr><td>{prose('foot', 8)}</table>",
@@ -81,3 +103,22 @@ def extracted():
 @pytest.mark.parametrize("case", PAGES)
 def test_main_text(extracted, case):
     assert [row.text.splitlines() for row in extracted if row.about == case] == [PAGES[case][1]] * 2
+
+
+def test_it_is_the_threshold_that_removes_announced_furniture():
+    page = frame([(f'<div class="ad">{NOTICE}</div><article>{BODY}</article><footer>Bye.</footer>',)], "html string")
+    assert extract_main_text(page).first().text.splitlines() == PARAGRAPHS
+    assert extract_main_text(page, threshold=0).first().text.splitlines() == [NOTICE, *PARAGRAPHS, "Bye."]
+
+
+def test_boxes_are_chosen_by_their_ratios():
+    def score(texts):
+        return math.sqrt(sum(map(len, texts)) * (sum(text.count(".") for text in texts) + 1)) / len(texts)
+
+    chance, pages, expected = random.Random(0), [], []
+    for _ in range(40):
+        blocks = [(chance.choice("pqrs"), prose(chance.random(), chance.randrange(1, 9) ** 2)) for _ in range(9)]
+        scores = {name: score([text for other, text in blocks if other == name]) for name, _ in blocks}
+        pages.append(("".join(f'<div class="{name}">{text}</div>' for name, text in blocks),))
+        expected.append("\n".join(text for name, text in blocks if scores[name] >= max(scores.values()) / 2))
+    assert column(extract_main_text(frame(pages, "html string")), "text") == expected
