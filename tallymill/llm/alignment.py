@@ -1,5 +1,6 @@
 """Texts as sequences of word hashes, and the local alignment of two such sequences."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -33,10 +34,13 @@ def hash_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
 
 
-def hash_grams(words: np.ndarray, n: int) -> np.ndarray:
-    """For each word hash, a hash of the ``n`` words from there. It means nothing where a text has fewer left."""
+def hash_grams(words: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+    """For each word hash, a hash of the words that lie ``shape`` places on, the first of them 0 places.
+
+    It means nothing where a text has too few words left. The same words hash alike whatever shape picked them.
+    """
     grams = words
-    for shift in range(1, n):
+    for shift in shape[1:]:
         grams = grams * _GRAM_MULTIPLIER + np.roll(words, -shift)
     return grams
 

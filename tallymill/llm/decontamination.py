@@ -7,19 +7,19 @@ The search reads the corpus twice, and only the passages around a possible seed
 joined back to the documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import Snapshot, materialize, snapshot
-from tallymill.llm.alignment import MATCH, hash_grams, hash_words, smith_waterman
+from tallymill.llm.alignment import MATCH, Alignment, hash_grams, hash_words, smith_waterman
 from tallymill.llm.bloom import BloomFilter
 from tallymill.llm.rows import ROW_KEY, keyed, unpack
-from tallymill.llm.texts import Columns, blocks, map_batches, per_text, readable
+from tallymill.llm.texts import Columns, blocks, map_batches, map_groups, per_text, readable
 from tallymill.operators.skew import lookup
 
 # Stands for all the words that no item uses, so that the counts add up to the size of the corpus.
@@ -28,13 +28,18 @@ _PASSAGES = (
     "id_hash bigint, row_hash bigint, first_word bigint, words array<bigint>, grams array<bigint>, places array<bigint>"
 )
 
+# The places of an n-gram's words, counted from its first.
+Shape = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class LeakRule:
     """What to look for, and what counts as found.
 
-    A seed is ``seed_words`` neighbouring words of an item that would follow each other by chance at no more than
-    ``max_chance`` of all places in the corpus. The rarer half of an item's n-grams are seeds in any case.
+    A seed is ``seed_words`` words of an item that would follow each other by chance at no more than ``max_chance`` of
+    all places in the corpus. The rarer half of an item's n-grams are seeds in any case. A seed may skip a word, in the
+    item or in the text, so that some survive where every third word was edited. A shorter item is its own seed, if the
+    corpus alone shows its words to be that rare.
 
     An alignment earns 1 for each shared word, and loses a half for each word changed, added or left out. It is a leak
     if it earns ``min_similarity`` of the item's length. That is raised to ``min_words``, or to all of a shorter item,
@@ -51,17 +56,26 @@ class LeakRule:
         wanted = F.greatest(item_length * self.min_similarity, F.lit(self.min_words))
         return F.least(wanted, item_length, F.lit(self.enough_words))
 
+    def item_shapes(self) -> list[Shape]:
+        """Neighbouring words, and the same with one skipped before the last."""
+        solid = tuple(range(self.seed_words))
+        return [solid, (*solid[:-1], self.seed_words)] if self.seed_words > 1 else [solid]
+
+    def text_shapes(self) -> list[Shape]:
+        """A text may also have a word added after each."""
+        return sorted({*self.item_shapes(), tuple(range(0, 2 * self.seed_words, 2))})
+
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add to each row of ``(doc_id, text)`` what it holds of the ``benchmark`` items ``(item_id, text)``.
 
-    - ``leaks``: ``(item_id, similarity, first_word, n_words)`` for each aligned passage, the most similar first.
-      A verbatim copy has the similarity 1. Words are counted from 0.
+    - ``leaks``: ``(item_id, similarity, first_word, n_words)`` for each aligned passage, the most similar first and
+      then by ``item_id``. A verbatim copy has the similarity 1. Words are counted from 0.
     - ``contaminated``: whether there is any.
 
-    Case and punctuation are ignored. Null and empty texts are clean. An item with fewer than ``rule.seed_words``
-    words, null or empty ones included, matches nothing, and a repeated item counts once. Ids may be null or repeated.
-    Other columns pass through, unless they have one of the two names.
+    Case and punctuation are ignored. Null and empty texts are clean, and long ones are searched whole. An item
+    without words matches nothing, and a repeated item counts once. Ids may be null or repeated. Other columns pass
+    through, unless they have one of the two names. No documents give no rows, and no items leave all of them clean.
     """
     rows = keyed(documents)
     leak = F.struct("item_id", "similarity", "first_word", "n_words")
@@ -80,21 +94,23 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
 
 def _find_leaks(rows: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     texts = rows.select(*ROW_KEY, readable("row.text").alias("text"))
-    items = _hashed_items(benchmark, rule.seed_words)
+    items = _hashed_items(benchmark)
     seeds = _rare_seeds(items, texts, rule)
-    passages = _seeded_passages(texts, seeds, rule.seed_words, margin=items.metrics["longest"] or 0)
+    shapes = sorted({*rule.text_shapes(), *[tuple(range(width)) for width in seeds.metrics["widths"]]})
+    passages = _seeded_passages(texts, seeds, shapes, margin=items.metrics["longest"] or 0)
 
     hits = snapshot(passages.select("passage", F.inline(F.arrays_zip("grams", "places"))).toDF("passage", "gram", "at"))
     seeded = lookup(hits, seeds.rows, ["gram"]).groupBy("passage", "item")
     pairs = seeded.agg(F.min("at").alias("first_seed"), F.max("at").alias("last_seed"))
-    candidates = lookup(snapshot(pairs), items.rows.drop("grams"), ["item"]).join(passages, "passage")
+    candidates = lookup(snapshot(pairs), items.rows, ["item"]).join(passages, "passage")
 
     item_length = F.size("item_words")
     skipped = F.greatest(F.col("first_seed") - 2 * item_length, F.lit(0))
     nearby = F.slice("words", skipped + 1, F.col("last_seed") + 2 * item_length - skipped)
     align = F.arrow_udf(_align_pairs, "score bigint, start bigint, stop bigint").asNondeterministic()
-    aligned, best = candidates.withColumn("best", align("item_words", nearby)), F.col("best")
-    return aligned.where(best["score"] / MATCH >= rule.needed_words(item_length)).select(
+    needed = rule.needed_words(item_length)
+    aligned, best = candidates.withColumn("best", align("item_words", nearby, needed)), F.col("best")
+    return aligned.where(best["score"] / MATCH >= needed).select(
         *ROW_KEY,
         "item_id",
         (best["score"] / MATCH / item_length).alias("similarity"),
@@ -103,36 +119,39 @@ def _find_leaks(rows: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     )
 
 
-def _hashed_items(benchmark: DataFrame, n: int) -> Snapshot:
-    """``(item, item_id, item_words, grams)``, where ``item`` is unique whatever the ids are."""
+def _hashed_items(benchmark: DataFrame) -> Snapshot:
+    """``(item, item_id, item_words)``, where ``item`` is unique whatever the ids are."""
 
     def hash_items(texts: pa.Array) -> pa.Array:
         words, hashes = hash_words(texts)
-        columns = hashes[words.codes], hash_grams(hashes[words.codes], n)
-        lists = [pa.ListArray.from_arrays(words.offsets, column) for column in columns]
-        return pa.StructArray.from_arrays(lists, ["item_words", "grams"])
+        return pa.ListArray.from_arrays(words.offsets, hashes[words.codes])
 
-    hashed = per_text(hash_items, readable("text"), "item_words array<bigint>, grams array<bigint>")
-    items = benchmark.select("item_id", "text").distinct().select("item_id", hashed.alias("hashed"))
-    items = items.select(F.monotonically_increasing_id().alias("item"), "item_id", "hashed.*")
+    hashed = per_text(hash_items, readable("text"), "array<bigint>")
+    items = benchmark.select("item_id", "text").distinct().select("item_id", hashed.alias("item_words"))
     length = F.size("item_words")
-    return snapshot(items.where(length >= n), longest=F.max(length))
+    return snapshot(items.withColumn("item", F.monotonically_increasing_id()).where(length > 0), longest=F.max(length))
 
 
 def _rare_seeds(items: Snapshot, texts: DataFrame, rule: LeakRule) -> Snapshot:
-    """``(gram, item)``."""
-    placed = items.rows.select("item", F.posexplode(F.arrays_zip("item_words", "grams")))
-    placed = snapshot(placed.select("item", "pos", "col.*").toDF("item", "pos", "word", "gram"))
+    """``(gram, item, width)``, where ``width`` is the seed's number of words."""
+    placed = snapshot(items.rows.select("item", F.posexplode("item_words").alias("pos", "word")))
     counts = _word_counts(texts, placed)
-    counted = lookup(placed, counts.rows, ["word"])
+    n_in_corpus, n_in_items = counts.metrics["total"] or 1, placed.count
+
+    def choose(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+        _, words, in_corpus, in_items = np.array(list(rows), np.int64).T
+        if len(words) < rule.seed_words and np.prod((in_corpus - 1) / n_in_corpus) <= rule.max_chance:
+            yield int(hash_grams(words, range(len(words)))[0]), *key, len(words)
+        shares = np.minimum(in_corpus / n_in_corpus, (in_items - 1) / n_in_items)
+        for shape in rule.item_shapes():
+            if (n_grams := len(words) - shape[-1]) > 0:
+                chances = np.prod([shares[shift : shift + n_grams] for shift in shape], axis=0)
+                is_rare = chances <= max(rule.max_chance, np.median(chances))
+                yield from ((gram, *key, len(shape)) for gram in hash_grams(words, shape)[:n_grams][is_rare].tolist())
 
-    in_gram = Window.partitionBy("item").orderBy("pos").rowsBetween(0, rule.seed_words - 1)
-    share = F.least(F.col("in_corpus") / (counts.metrics["total"] or 1), (F.col("in_items") - 1) / (placed.count or 1))
-    grams = counted.withColumns({"chance": F.product(share).over(in_gram), "width": F.count("*").over(in_gram)})
-    grams = grams.where(F.col("width") == rule.seed_words)
-    ranked = grams.withColumn("commonness", F.percent_rank().over(Window.partitionBy("item").orderBy("chance")))
-    is_rare = (F.col("chance") <= rule.max_chance) | (F.col("commonness") <= 0.5)
-    return snapshot(ranked.where(is_rare).select("gram", "item").distinct())
+    counted = lookup(placed, counts.rows, ["word"]).select("item", "pos", "word", "in_corpus", "in_items")
+    seeds = map_groups(counted, ["item"], choose, "gram bigint, item bigint, width int", order_by=["pos"])
+    return snapshot(seeds.distinct(), widths=F.collect_set("width"))
 
 
 def _word_counts(texts: DataFrame, item_words: Snapshot) -> Snapshot:
@@ -153,32 +172,49 @@ def _word_counts(texts: DataFrame, item_words: Snapshot) -> Snapshot:
     return snapshot(uses.groupBy("word").agg(*sums), total=F.sum("in_corpus"))
 
 
-def _seeded_passages(texts: DataFrame, seeds: Snapshot, n: int, margin: int) -> DataFrame:
+def _seeded_passages(texts: DataFrame, seeds: Snapshot, shapes: Sequence[Shape], margin: int) -> DataFrame:
     """The runs of words within ``margin`` of a possible seed, with the ``grams`` found there and their ``places``."""
     possible = BloomFilter.of(seeds.rows.select("gram"), seeds.count)
+    reach = max(shape[-1] for shape in shapes) + 1
 
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows in blocks(batch["text"]):
             words, hashes = hash_words(batch["text"][rows])
             sequence = hashes[words.codes]
-            grams = hash_grams(sequence, n)
-            hits = possible.admitted(grams)
+            hits, grams = _possible_seeds(sequence, shapes, possible)
             text = np.searchsorted(words.offsets, hits, "right") - 1
             opens = np.flatnonzero((np.diff(text, prepend=-1) > 0) | (np.diff(hits, prepend=0) > 2 * margin))
             text, groups = text[opens], np.split(hits, opens)[1:]
             starts = np.maximum(hits[opens] - margin, words.offsets[text])
-            stops = [min(group[-1] + n + margin, end) for group, end in zip(groups, words.offsets[text + 1])]
+            stops = [min(group[-1] + reach + margin, end) for group, end in zip(groups, words.offsets[text + 1])]
             yield {
                 **{name: batch[name][rows].take(text) for name in ROW_KEY},
                 "first_word": starts - words.offsets[text],
                 "words": [sequence[start:stop] for start, stop in zip(starts, stops)],
-                "grams": [grams[group] for group in groups],
+                "grams": np.split(grams, opens)[1:],
                 "places": [group - start for group, start in zip(groups, starts)],
             }
 
     return materialize(map_batches(texts, cut, _PASSAGES).withColumn("passage", F.monotonically_increasing_id()))
 
 
-def _align_pairs(items: pa.Array, passages: pa.Array) -> pa.Array:
-    found = [smith_waterman(*[words.values.to_numpy() for words in pair]) for pair in zip(items, passages)]
+def _possible_seeds(words: np.ndarray, shapes: Sequence[Shape], possible: BloomFilter) -> np.ndarray:
+    """Two rows: the places, in order, and the hashes of the n-grams of any shape that the filter admits."""
+    found = []
+    for shape in shapes:
+        grams = hash_grams(words, shape)
+        places = possible.admitted(grams)
+        found.append(np.stack([places, grams[places]]))
+    both = np.concatenate(found, axis=1)
+    return both[:, np.argsort(both[0])]
+
+
+def _align_pairs(items: pa.Array, passages: pa.Array, needed: pa.Array) -> pa.Array:
+    def align(item: np.ndarray, passage: np.ndarray, n_needed: float) -> Alignment:
+        # An alignment cannot earn more than the words that the two have in common.
+        n_present = sum(map(set(passage.tolist()).__contains__, item.tolist()))
+        return smith_waterman(item, passage) if n_present >= n_needed else Alignment(0, 0, 0)
+
+    sequences = ([words.values.to_numpy() for words in side] for side in (items, passages))
+    found = list(map(align, *sequences, needed.to_pylist()))
     return pa.StructArray.from_arrays(np.array(found, np.int64).reshape(-1, 3).T, ["score", "start", "stop"])

@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,14 +24,19 @@ EDITED_COPIES = {
     "words added": [f"{word} indeed" if place % 4 == 0 else word for place, word in enumerate(ITEM)],
     "words left out": [word for place, word in enumerate(ITEM) if place % 5 != 2],
     "clauses swapped": ITEM[20:] + ITEM[:20],
+    "a tiny item of rare words": ["quokka", "zugzwang"],
     "part of a long item": LONG_ITEM[100:125],
     "a script without spaces": ["曰天地玄黄，宇宙洪荒。日月盈昃也"],
 }
-INNOCENT = {"a phrase": ITEM[:7], "the same words in another order": ITEM[::-1], "a tiny item": ["yes", "no"]}
+INNOCENT = {
+    "a phrase": ITEM[:7],
+    "the same words in another order": ITEM[::-1],
+    "a tiny item of common words": ["yes", "no", "no", "yes"] * 5,
+}
 
 
 def benchmark():
-    return frame(BENCHMARK, "item_id bigint, text string")
+    return frame([*BENCHMARK, (5, "Quokka? Zugzwang!")], "item_id bigint, text string")
 
 
 @settings(max_examples=200)
@@ -67,3 +75,40 @@ def test_rows_are_judged_by_their_own_text_whatever_the_ids():
 
 def test_an_empty_benchmark_leaves_everything_clean():
     assert flag_contaminated(documents_of(["a b c"]), benchmark().limit(0)).collect() == [(0, "a b c", False, [])]
+
+
+def test_of_equally_similar_items_the_smallest_id_comes_first():
+    twins = frame([(9, " ".join(ITEM)), (2, " ".join(ITEM).upper())], "item_id bigint, text string")
+    assert [leak.item_id for leak in flag_contaminated(documents_of([" ".join(ITEM)]), twins).first().leaks] == [2, 9]
+
+
+def test_the_seeds_find_what_aligning_every_document_with_every_item_finds():
+    chance = random.Random(0)
+
+    def words(count):
+        return chance.choices(range(3000), [1 / rank for rank in range(1, 3001)], k=count)
+
+    edits = {
+        "every third changed": lambda place, word: [word] if place % 3 else words(1),
+        "every third left out": lambda place, word: [word] if place % 3 else [],
+        "one added after every second": lambda place, word: [word, *words(place % 2)],
+        "one added after each": lambda place, word: [word, *words(1)],
+        "at random": lambda place, word: chance.choice([[], words(1), [word, *words(1)], *[[word]] * 6]),
+    }
+    items = [words(chance.randrange(14, 40)) for _ in range(20)]
+    copies = [
+        (kind, words(20) + [new for place, word in enumerate(item, 1) for new in edit(place, word)] + words(20))
+        for kind, edit in edits.items()
+        for item in items
+    ]
+    texts = documents_of([" ".join(map(str, copy)) for _, copy in copies])
+    stored = frame([(0, " ".join(map(str, item))) for item in items], "item_id bigint, text string")
+    flags = column(flag_contaminated(texts, stored).orderBy("doc_id"), "contaminated")
+
+    leaks, found = Counter(), Counter()
+    for (kind, copy), is_flagged in zip(copies, flags):
+        is_leak = any(smith_waterman(np.array(item), np.array(copy)).score >= max(len(item), 16) for item in items)
+        assert is_leak or not is_flagged
+        leaks[kind] += is_leak
+        found[kind] += is_flagged
+    assert all(found[kind] >= 0.95 * leaks[kind] > 0 for kind in edits), (found, leaks)
