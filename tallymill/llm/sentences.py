@@ -9,12 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymill.functions import ColumnOrName
-from tallymill.llm.texts import buffers, per_text, readable, split_words
+from tallymill.llm.texts import buffers, owners, per_text, readable, split_words
 
-# A longer run without a full stop is read as several sentences, so that faint resemblances cannot pile up in it.
-MAX_SENTENCE_WORDS = 24
-# Likewise a longer run without a space is read as several words.
-MAX_WORD_CHARS = 64
+# A longer run without a full stop is read through a window of this length, so faint resemblances cannot pile up in it.
+WINDOW_WORDS = 24
+# Likewise a longer run of letters is read as windows of this length, each half way into the one before.
+WINDOW_CHARS = 64
 
 _ENDS_SENTENCE = r"[.!?…。！？][^\p{L}\p{N}]*$"
 _NOT_SPELLING = r"[^\p{L}\p{N}]+"
@@ -22,7 +22,7 @@ _SPACE_BETWEEN_LONE_LETTERS = r" (?=\p{L}(?!\p{L}))(?<=(?<!\S)\p{L} )"
 
 
 class Sentences(NamedTuple):
-    """Sentence ``s`` is the distinct words ``codes[word_offsets[s]:word_offsets[s + 1]]`` of the ``vocabulary``.
+    """Sentence ``s`` is the words ``codes[word_offsets[s]:word_offsets[s + 1]]`` of the ``vocabulary``.
 
     Text ``t`` holds the sentences ``offsets[t]`` up to ``offsets[t + 1]``.
     """
@@ -39,33 +39,70 @@ def join_spaced_letters(text: ColumnOrName) -> Column:
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Cut at sentence marks and line ends. Words lose their case and all but their letters and digits."""
-    texts = pc.replace_substring_regex(texts, rf"\S{{{MAX_WORD_CHARS}}}", r"\0 ")
+    """Cut at sentence marks and line ends. Words lose their case and all but their letters and digits.
+
+    Marks inside a word may disguise one word or part several, so it is read both ways: whole, and then in parts.
+    """
     words = split_words(texts)
     written = words.vocabulary.cast(pa.string())
-    spelled = pc.replace_substring_regex(pc.utf8_lower(written), _NOT_SPELLING, "").dictionary_encode()
+    readings = _readings(written)
+    spelled = readings.values.dictionary_encode()
+    read = pa.ListArray.from_arrays(readings.offsets, spelled.indices).take(words.codes)
 
     opens = np.append(True, pc.match_substring_regex(written, _ENDS_SENTENCE).to_numpy(False)[words.codes])
     opens[words.offsets] = True
     opens[np.searchsorted(words.byte_starts, np.flatnonzero(buffers(texts)[0] == ord("\n")))] = True
-    places = np.arange(len(opens))
-    opens = (places - np.maximum.accumulate(places * opens)) % MAX_SENTENCE_WORDS == 0
-    sentence = np.cumsum(opens) - 1
-
-    uses = np.sort(sentence[:-1] << 32 | spelled.indices.to_numpy()[words.codes])
-    uses = uses[np.diff(uses, prepend=-1) > 0]
-    word_offsets = np.append(np.flatnonzero(np.diff(uses >> 32, prepend=-1)), len(uses))
-    return Sentences(spelled.dictionary, uses & 0xFFFFFFFF, word_offsets, sentence[words.offsets])
+    starts = np.flatnonzero(opens)
+    word_offsets = read.offsets.to_numpy()[starts].astype(np.int64)
+    return Sentences(spelled.dictionary, read.values.to_numpy(), word_offsets, np.searchsorted(starts, words.offsets))
 
 
 def sentences_of(text: ColumnOrName) -> Column:
-    """The sentences of a text, each as its distinct words in sorted order."""
+    """The sentences of a text as examples to learn from: the distinct words of each, sorted. A long one is several."""
 
     def as_lists(texts: pa.Array) -> pa.Array:
         found = split_sentences(texts)
-        sentences = pa.ListArray.from_arrays(found.word_offsets, found.vocabulary.take(found.codes))
-        return pa.ListArray.from_arrays(found.offsets, sentences)
+        place = np.arange(len(found.codes)) - found.word_offsets[owners(found.word_offsets)]
+        cuts = np.append(np.flatnonzero(place % WINDOW_WORDS == 0), len(found.codes))
+        examples = pa.ListArray.from_arrays(cuts, found.vocabulary.take(found.codes))
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, found.word_offsets[found.offsets]), examples)
+
+    in_order = per_text(as_lists, join_spaced_letters(text), "array<array<string>>")
+    return F.transform(in_order, lambda words: F.sort_array(F.array_distinct(words)))
 
-    # A block's own order of words depends on the other texts in it.
-    unsorted = per_text(as_lists, join_spaced_letters(text), "array<array<string>>")
-    return F.transform(unsorted, lambda words: F.sort_array(words))
+
+def best_windows(found: Sentences, values: np.ndarray) -> np.ndarray:
+    """For each text, the greatest sum of the whole-number ``values`` of the distinct words in a window; at least 0.
+
+    The window slides along each sentence word by word, so no result depends on where it happens to fall.
+    """
+    place, sentence = np.arange(len(found.codes)), owners(found.word_offsets)
+    first, end = found.word_offsets[sentence], found.word_offsets[sentence + 1]
+    by_word = np.sort(found.codes.astype(np.int64) << 32 | place)
+    repeats = np.flatnonzero(np.diff(by_word >> 32) == 0)
+    previous = np.full(len(place), -1)
+    previous[by_word[repeats + 1] & 0xFFFFFFFF] = by_word[repeats] & 0xFFFFFFFF
+
+    # A word counts in the windows that start from here up to its own place.
+    counted_from = np.maximum(np.maximum(previous, place - WINDOW_WORDS) + 1, first)
+    changes = np.append(0, -values[found.codes])
+    np.add.at(changes, counted_from, values[found.codes])
+    sums = np.cumsum(changes) * np.append((place == first) | (place + WINDOW_WORDS <= end), False)
+    text_starts = found.word_offsets[found.offsets]
+    return np.maximum(np.maximum.reduceat(sums, text_starts)[:-1], 0) * (np.diff(text_starts) > 0)
+
+
+def _readings(written: pa.Array) -> pa.ListArray:
+    """One or more plain words for each written one."""
+
+    def read_both_ways(word: str) -> list[str]:
+        runs, step = dict.fromkeys([word.replace(" ", ""), *word.split(" ")]), WINDOW_CHARS // 2
+        return [run[at : at + WINDOW_CHARS] for run in runs for at in range(0, max(len(run) - step, 1), step)]
+
+    spaced = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(written), _NOT_SPELLING, " "), " ")
+    is_special = pc.or_(pc.match_substring(spaced, " "), pc.greater(pc.utf8_length(spaced), WINDOW_CHARS))
+    plain = pa.ListArray.from_arrays(np.arange(len(spaced) + 1), spaced)
+    special = pa.array(map(read_both_ways, spaced.filter(is_special).to_pylist()), plain.type)
+    rows = np.arange(len(plain))
+    rows[is_special.to_numpy(False)] = len(plain) + np.arange(len(special))
+    return pa.concat_arrays([plain, special]).take(rows)

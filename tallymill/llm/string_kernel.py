@@ -6,7 +6,7 @@ fourth power of the cosine between two such sums, which silences faint resemblan
 """
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +17,22 @@ from tallymill.llm.texts import blocks, buffers
 GAP_DECAY = 0.6
 MAX_SKIPPED = 2
 
-_GAPS = [gaps for gaps in product(range(MAX_SKIPPED + 1), repeat=2) if sum(gaps) <= MAX_SKIPPED]
 # Subsequences are hashed into this many bits. Of a word's fifty or so, two rarely meet.
 _SLOT_BITS = 20
-_SKIP_BITS = MAX_SKIPPED.bit_length()
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _BYTES_AT_ONCE = 8 << 10
 
 
 class Landmarks:
-    """A fixed list of words, indexed by their subsequences so that many words can be compared with all of them."""
+    """A fixed list of words, indexed by their subsequences so that many words can be compared with all of them.
 
-    def __init__(self, words: Sequence[str]):
-        self.words = list(words)
-        landmark, slot, weight = _unit_vectors(pa.array(self.words, pa.string()))
+    A subsequence that skips over ``max_skipped`` characters counts for nothing. Set it to the length of the longest
+    word for the uncut kernel, whose cost grows with the square of that.
+    """
+
+    def __init__(self, words: Sequence[str], max_skipped: int = MAX_SKIPPED):
+        self.words, self.max_skipped = list(words), max_skipped
+        landmark, slot, weight = _unit_vectors(pa.array(self.words, pa.string()), max_skipped)
         order = np.argsort(slot, kind="stable")
         self._landmark, self._slot, self._weight = landmark[order], slot[order], weight[order]
 
@@ -40,7 +42,7 @@ class Landmarks:
         first = np.append(0, np.cumsum(np.bincount(self._slot, minlength=1 << _SLOT_BITS))).astype(np.int32)
         projected = np.zeros((len(words), *coefficients.shape[1:]), np.float32)
         for rows in blocks(words, _BYTES_AT_ONCE):
-            word, slot, weight = _unit_vectors(words[rows])
+            word, slot, weight = _unit_vectors(words[rows], self.max_skipped)
             n_sharing = first[slot + 1] - first[slot]
             own = np.repeat(np.arange(len(slot)), n_sharing)
             shared = np.arange(len(own)) + (first[slot + 1] - np.cumsum(n_sharing))[own]
@@ -58,22 +60,21 @@ class Landmarks:
         return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
 
-def _unit_vectors(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unit_vectors(words: pa.Array, max_skipped: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(word, slot, weight)``: the sparse vector of each word's subsequences, scaled to length 1."""
     marked = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
     characters = np.frombuffer(buffers(marked)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     word_of = np.repeat(np.arange(len(words)), pc.utf8_length(marked).to_numpy())
     first, second, third = (characters * multiplier for multiplier in _MULTIPLIERS)
 
-    occurrences = []
-    for first_gap, second_gap in _GAPS:
-        to_second, to_third = first_gap + 1, first_gap + second_gap + 2
+    occurrences, skip_bits = [], max_skipped.bit_length()
+    for to_second, to_third in combinations(range(1, max_skipped + 3), 2):
         at = np.flatnonzero(word_of[:-to_third] == word_of[to_third:])
         slot = (first[at] + second[at + to_second] + third[at + to_third]) >> (32 - _SLOT_BITS)
-        occurrences.append((word_of[at] << _SLOT_BITS | slot) << _SKIP_BITS | first_gap + second_gap)
-    entries, skipped = np.divmod(np.sort(np.concatenate(occurrences)), 1 << _SKIP_BITS)
+        occurrences.append((word_of[at] << _SLOT_BITS | slot) << skip_bits | to_third - 2)
+    entries, skipped = np.divmod(np.sort(np.concatenate(occurrences)), 1 << skip_bits)
 
     is_new = np.diff(entries, prepend=-1) > 0
-    weight = np.bincount(np.cumsum(is_new) - 1, (GAP_DECAY ** np.arange(MAX_SKIPPED + 1))[skipped])
+    weight = np.bincount(np.cumsum(is_new) - 1, (GAP_DECAY ** np.arange(max_skipped + 1))[skipped])
     word, slot = entries[is_new] >> _SLOT_BITS, entries[is_new] & ((1 << _SLOT_BITS) - 1)
     return word, slot, weight / np.sqrt(np.bincount(word, weight**2))[word]

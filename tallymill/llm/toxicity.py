@@ -8,7 +8,9 @@ A text is as toxic as its worst sentence, so an insult is not diluted by a long
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import compress
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -21,45 +23,67 @@ from tallymill.functions import ColumnOrName
 from tallymill.functions.aggregates import total
 from tallymill.llm.expressions import let, sigmoid
 from tallymill.llm.fitting import fit_linear, for_each_label, known_labels, logistic, sample_by_id, squared_hinge
-from tallymill.llm.sentences import join_spaced_letters, sentences_of, split_sentences
-from tallymill.llm.string_kernel import Landmarks
-from tallymill.llm.texts import owners, per_text
+from tallymill.llm.sentences import Sentences, best_windows, join_spaced_letters, sentences_of, split_sentences
+from tallymill.llm.string_kernel import MAX_SKIPPED, Landmarks
+from tallymill.llm.texts import per_text
 
 # A large block repeats more of its words, and each distinct one is looked up once.
-_SCORING_BLOCK_BYTES = 4 << 20
+_SCORING_BLOCK_BYTES = 2 << 20
 _REMEMBERED_BYTES = 6 << 20
+# Log-odds are summed in whole units of this size, so a sum does not depend on the texts before it.
+_UNIT = 2.0**-20
 _SENTENCES_AT_ONCE = 500
 _WORDS_AT_ONCE = 20_000
 # Words are weighed by their pieces of this length too, so that the forms of one insult add up.
 _FRAGMENT_CHARS = 6
 # The share of toxic examples that is expected among those with a true insult. It allows for wrong labels.
 _INSULT_PURITY = 0.95
+_MISSPELLINGS = 2
 # A shorter word that loses a letter is too often another word.
 _MIN_CHARS_TO_DROP_ONE = 9
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a sentence are ``bias`` plus, for each word, its kernel with the landmarks times ``weights``."""
+    """The log-odds of a sentence are ``bias`` plus, for each word, its kernel with the landmarks times ``weights``.
+
+    Two neighbouring words that together spell one of the ``insults`` are read as that word with a gap in it.
+    """
 
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
+    insults: tuple[str, ...] = ()
 
     def score(self, text: ColumnOrName) -> Column:
         """From 0 to 1, for the whole text. One that is null or has no words scores like a harmless sentence."""
-        values = _WordValues(self.landmarks, self.weights.astype(np.float32))
+        values, insults = _WordValues(self.landmarks, self.weights.astype(np.float32)), self.insults
 
         def worst_sentence(texts: pa.Array) -> pa.Array:
-            found = split_sentences(texts)
-            of_sentences = np.bincount(owners(found.word_offsets), values.of(found.vocabulary)[found.codes])
-            worst = np.zeros(len(texts))
-            np.maximum.at(worst, owners(found.offsets), of_sentences)
-            return pa.array(worst)
+            found = _close_gaps(split_sentences(texts), insults)
+            return pa.array(best_windows(found, np.rint(values.of(found.vocabulary) / _UNIT).astype(np.int64)) * _UNIT)
 
         return sigmoid(self.bias + per_text(worst_sentence, join_spaced_letters(text), "double", _SCORING_BLOCK_BYTES))
 
 
+def _close_gaps(found: Sentences, insults: tuple[str, ...]) -> Sentences:
+    """Replace the two halves of an insult, within a sentence, by the insult. A window counts it once."""
+    cuts = [(word[:at], word[at:], word) for word in insults for at in range(1, len(word))]
+    if not cuts or not len(found.codes):
+        return found
+    encoded = pa.concat_arrays([found.vocabulary, pa.array([part for cut in cuts for part in cut])]).dictionary_encode()
+    heads, tails, wholes = encoded.indices.to_numpy()[len(found.vocabulary) :].reshape(-1, 3).T
+    joined = dict(zip(zip(heads.tolist(), tails.tolist()), wholes.tolist()))
+
+    codes = found.codes.copy()
+    may_join = np.isin(codes, heads, kind="table") & np.roll(np.isin(codes, tails, kind="table"), -1)
+    may_join[found.word_offsets[1:] - 1] = False
+    for at in np.flatnonzero(may_join).tolist():
+        if (halves := tuple(found.codes[at : at + 2].tolist())) in joined:
+            codes[at : at + 2] = joined[halves]
+    return found._replace(vocabulary=encoded.dictionary, codes=codes)
+
+
 class _WordValues:
     """What each word adds to a sentence. A task remembers the words that it meets first, the common ones among them."""
 
@@ -81,7 +105,8 @@ class _WordValues:
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add the ``score`` of each row's ``text``, and ``predicted``: 1 from ``threshold`` on, else 0.
 
-    Only the text matters, so equal texts score alike. Other columns pass through, unless they have one of these names.
+    Only the text matters, so equal texts score alike. Long texts are read whole, and null or empty ones are harmless.
+    Other columns pass through, unless they have one of these names. An empty table gives no rows.
     """
     scored = documents.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -94,11 +119,12 @@ def train_toxicity_model(
     max_sentences: int = 10_000,
     n_landmarks: int = 320,
     penalty: float = 0.3,
+    max_skipped: int = MAX_SKIPPED,
 ) -> ToxicityModel:
     """Learn from the ``documents (doc_id, text)`` that ``labels (doc_id, label)`` marks as toxic (1) or clean (0).
 
     A document may be a single sentence. All sentences of a clean one are clean. In a toxic one, those with its most
-    telling words are toxic, also with a letter of those words doubled or dropped. The others stay unlabelled. The
+    telling words are toxic, also with a letter put into or dropped from those words. The others stay unlabelled. The
     telling words make up to half of the landmarks, and the harmless words that look most like them make the rest.
 
     Training uses at most ``max_documents`` whole documents and ``max_sentences`` sentences of each label, chosen by
@@ -107,7 +133,8 @@ def train_toxicity_model(
     """
     examples = _sample_examples(documents, labels, max_documents)
     cues = materialize(_telling_words(examples))
-    insults = Landmarks(_top_words(cues.groupBy("word").agg(F.sum("vote").alias("merit")), n_landmarks // 2))
+    votes = cues.groupBy("word").agg(F.sum("vote").alias("merit"))
+    insults = Landmarks(_top_words(votes, n_landmarks // 2), max_skipped)
     lookalikes = _top_words(_harmless_words(examples.rows, insults), n_landmarks - len(insults.words))
 
     # Most clean sentences are far from the margin, so one is the likelier to be drawn the more it looks like an insult.
@@ -116,7 +143,9 @@ def train_toxicity_model(
     sentences = materialize(_labelled_sentences(examples.rows, cues, insults).withColumn("draw", luck / need))
     sample = for_each_label(sentences, lambda rows: rows.orderBy("draw", "example", "words").limit(max_sentences))
     # Stored first, or Spark would compute the features of every task's candidates before it takes the first few.
-    return fit_sentences(materialize(sample), Landmarks(insults.words + lookalikes), penalty)
+    model = fit_sentences(materialize(sample), Landmarks(insults.words + lookalikes, max_skipped), penalty)
+    alone = model.bias + model.landmarks.project(pa.array(insults.words, pa.string()), model.weights)
+    return replace(model, insults=tuple(compress(insults.words, alone > 0)))
 
 
 def fit_sentences(sample: DataFrame, landmarks: Landmarks, penalty: float) -> ToxicityModel:
@@ -215,16 +244,18 @@ def _harmless_words(examples: DataFrame, insults: Landmarks) -> DataFrame:
 
 
 def _labelled_sentences(examples: DataFrame, cues: DataFrame, insults: Landmarks) -> DataFrame:
-    """``(example, words, label)``. The misspelled sentences of an example form one more example."""
+    """``(example, words, label)``. Each way of misspelling an example's sentences forms one more example."""
     sentences = examples.select("example", F.explode("sentences").alias("words"), "label")
     own = cues.where(F.col("word").isin(insults.words)).groupBy("example").agg(F.collect_list("word").alias("cues"))
     toxic = sentences.where(F.col("label") == 1).join(own, "example").where(F.arrays_overlap("words", "cues"))
 
     def misspell(word: Column) -> Column:
-        at = F.pmod(F.xxhash64("words"), F.greatest(F.length(word), F.lit(1))) + 1
-        is_dropped = (F.length(word) >= _MIN_CHARS_TO_DROP_ONE) & (F.hash("words") % 2 == 0)
-        head, tail = F.left(word, at - is_dropped.cast("int")), F.substr(word, at + is_dropped.cast("int"))
-        return F.when(F.array_contains("cues", word), F.concat(head, tail)).otherwise(word)
-
-    misspelled = toxic.select(F.xxhash64("example"), F.transform("words", misspell), "label")
+        at = F.pmod(F.xxhash64("variant", "words"), F.greatest(F.length(word) - 1, F.lit(1))) + 1
+        letter = F.get(F.lit(list(ascii_lowercase)), F.pmod(F.hash("variant", "words"), F.lit(len(ascii_lowercase))))
+        is_dropped = (F.length(word) >= _MIN_CHARS_TO_DROP_ONE) & (F.col("variant") == 0)
+        head = F.when(is_dropped, F.left(word, at - 1)).otherwise(F.concat(F.left(word, at), letter))
+        return F.when(F.array_contains("cues", word), F.concat(head, F.substr(word, at + 1))).otherwise(word)
+
+    variants = toxic.withColumn("variant", F.explode(F.lit(list(range(_MISSPELLINGS)))))
+    misspelled = variants.select(F.xxhash64("example", "variant"), F.transform("words", misspell), "label")
     return sentences.where(F.col("label") == 0).union(toxic.drop("cues")).union(misspelled)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallymill.llm.sentences import sentences_of
+from tallymill.llm.sentences import WINDOW_WORDS, sentences_of
 from tallymill.llm.string_kernel import GAP_DECAY, MAX_SKIPPED, Landmarks
 from tallymill.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.builders import column, frame
@@ -19,11 +19,11 @@ HARMLESS_LOOKALIKES = ["blocked", "ahead", "dimming", "halfway"]
 LABELS = "doc_id bigint, label int"
 
 
-def plain_kernel(left: str, right: str) -> float:
+def plain_kernel(left: str, right: str, max_skipped: int = MAX_SKIPPED) -> float:
     def vector(word):
         weights = Counter()
         for (i, a), (_, b), (k, c) in combinations(enumerate(f" {word} "), 3):
-            if k - i - 2 <= MAX_SKIPPED:
+            if k - i - 2 <= max_skipped:
                 weights[a, b, c] += GAP_DECAY ** (k - i - 2)
         return Counter({key: weight / math.hypot(*weights.values()) for key, weight in weights.items()})
 
@@ -49,9 +49,11 @@ def predictions(model, texts):
     return column(score_toxicity(documents_of(texts), model).orderBy("doc_id"), "predicted")
 
 
-def test_the_kernel_agrees_with_its_definition_and_nystrom_reproduces_it():
+@pytest.mark.parametrize("max_skipped", [0, MAX_SKIPPED, 20])
+def test_the_kernel_agrees_with_its_definition_and_nystrom_reproduces_it(max_skipped):
     words = ["dimwit", "diimwit", "banana", "bandana", "é😀é", "a", ""]
-    landmarks, expected = Landmarks(words), [[plain_kernel(left, right) for right in words] for left in words]
+    landmarks = Landmarks(words, max_skipped)
+    expected = [[plain_kernel(left, right, max_skipped) for right in words] for left in words]
     np.testing.assert_allclose(landmarks.project(pa.array(words), np.eye(len(words))), expected, atol=1e-5)
     features = landmarks.project(pa.array(words), landmarks.whitening())
     np.testing.assert_allclose(features @ features.T, expected, atol=1e-5)
@@ -70,6 +72,32 @@ def test_disguised_insults_are_caught_and_their_lookalikes_are_not(model):
     assert predictions(model, texts) == [1] * len(disguised) + [0] * 5
 
 
+@pytest.mark.parametrize("inserted", ["x", " ", "*"])
+def test_an_insertion_at_any_place_is_tolerated(model, inserted):
+    texts = [f"You {word[:at]}{inserted}{word[at:]}, go." for word in INSULTS for at in range(1, len(word))]
+    assert np.mean(predictions(model, texts)) >= 0.9
+
+
+def test_an_insult_is_found_between_marks_at_any_offset(model):
+    texts = [f"{'-' * n_dashes}Listen,dimwit,go away." for n_dashes in range(0, 140, 3)]
+    assert set(predictions(model, texts)) == {1}
+
+
+def test_a_score_is_that_of_the_worst_window_of_any_sentence(model):
+    chance, words = random.Random(1), [*HARMLESS_LOOKALIKES, "block", "nincom", *[f"w{n}" for n in range(40)]]
+    value = dict(zip(words, model.landmarks.project(pa.array(words), model.weights)))
+    documents = [[chance.choices(words, k=chance.randrange(1, 70)) for _ in range(n % 4)] for n in range(60)]
+
+    def log_odds(sentences):
+        width = WINDOW_WORDS
+        windows = [own[at : at + width] for own in sentences for at in range(max(len(own) - width, 0) + 1)]
+        return model.bias + max([0, *[sum(map(value.get, set(window))) for window in windows]])
+
+    texts = documents_of([". ".join(map(" ".join, sentences)) for sentences in documents])
+    scores = np.array(column(score_toxicity(texts, model).orderBy("doc_id"), "score"))
+    np.testing.assert_allclose(scores, 1 / (1 + np.exp(-np.array(list(map(log_odds, documents))))), rtol=1e-3)
+
+
 def test_a_bounded_sample_gives_the_same_model_in_any_partitioning(configure):
     def train(n_partitions):
         configure("spark.sql.shuffle.partitions", n_partitions)
