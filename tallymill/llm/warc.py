@@ -109,8 +109,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     The segments of a record may lie in any order and in different files, and a repeated one counts once. Only they are
     shuffled; for that the files are scanned twice. ``payload`` is free of HTTP head and chunk framing, and is null for
-    a revisit. It is also null for a damaged record, whose ``problem`` says what is wrong. A ``.warc`` file is read in
-    one piece, so keep large archives compressed.
+    a revisit. It is also null for a damaged record, whose ``problem`` says what is wrong. Each segment without any id
+    is such a record. A ``.warc`` file is read in one piece, so keep large archives compressed.
     """
     stream = _file_pieces(spark, path)
     whole = map_partitions(stream, lambda batches: _tabulate(_whole_records(batches)), _schema(RECORD_COLUMNS))
@@ -190,15 +190,19 @@ def _raw_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, byt
 
 
 def _is_segment(head: bytes) -> bool:
-    return b"\nwarc-segment-number:" in head.lower()
+    return b"\nwarc-segment-number:" in head.lower() and bool(_origin(read_fields(head)))
+
+
+def _origin(fields: dict[str, str]) -> str | None:
+    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
 
 
 def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for head, block in _raw_records(batches):
         if not _is_segment(head):
             fields = read_fields(head)
-            is_whole = read_number(fields, "content-length") == len(block)
-            yield _decode(fields, block, None if is_whole else "wrong length")
+            problem = None if read_number(fields, "content-length") == len(block) else "wrong length"
+            yield _decode(fields, block, "segment without an id" if "warc-segment-number" in fields else problem)
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -206,7 +210,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         if _is_segment(head):
             fields = read_fields(head)
             numbers = [read_number(fields, name) for name in ("warc-segment-number", "warc-segment-total-length")]
-            yield fields.get("warc-segment-origin-id") or fields.get("warc-record-id"), *numbers, head, block
+            yield _origin(fields), *numbers, head, block
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:

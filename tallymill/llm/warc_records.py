@@ -12,6 +12,7 @@ _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTran
 _FIELD = re.compile(r"^([\w-]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECASE)
 _IS_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\r\n]*chunked", re.IGNORECASE)
+_END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,16})[^\r\n]*\r\n")
 
 
@@ -85,11 +86,14 @@ def read_number(fields: dict[str, str], name: str) -> int | None:
 def read_payload(fields: dict[str, str], block: bytes) -> tuple[bytes, str]:
     """What a whole block carries, without HTTP head or chunk framing, and its SHA-1 in hex.
 
-    Raises ``ValueError`` if the framing is broken or the record declares another SHA-1.
+    The head may end in bare line feeds. Raises ``ValueError`` if it never ends, if the framing is broken, or if the
+    record declares another SHA-1.
     """
     payload = framed = block
     if fields.get("content-type", "").startswith("application/http"):
-        head, _, framed = block.partition(BLANK_LINE)
+        if not (end := _END_OF_HTTP_HEAD.search(block)):
+            raise ValueError("unfinished HTTP head")
+        head, framed = block[: end.start()], block[end.end() :]
         payload = _remove_chunk_framing(framed) if _IS_CHUNKED.search(head) else framed
     digest, declared = hashlib.sha1(payload).hexdigest(), fields.get("warc-payload-digest", "").lower()
     # Many crawlers digest the body as it was sent, framing included.

@@ -75,6 +75,9 @@ def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path
     (tmp_path / "a.warc").write_bytes(b"".join([*whole[:4:-1], whole[3], *gap[:2], *gap[3:], *segments("no end")[:-1]]))
     others = [
         response("plain", b"HTTP/1.1 200 OK\r\n\r\n5\r\nbody"),
+        response("bare", b"HTTP/1.1 200 OK\nX: y\n\nbody\r\n\r\n"),
+        response("endless", b"HTTP/1.1 200 OK\r\nX: y"),
+        *[write_record({"WARC-Segment-Number": number}, b"x") for number in (1, 2)],
         response("framing", CHUNKED.replace(b"\r\nA\r\n", b"\r\n9\r\n")),
         response("digest", CHUNKED, WARC_Payload_Digest="sha1:AAAA"),
         response("lost original", b"", WARC_Type="revisit", WARC_Refers_To="absent"),
@@ -85,6 +88,9 @@ def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path
     assert {row.record_id: row.problem or row.payload for row in records} == {
         "whole": PAYLOAD,
         "plain": b"5\r\nbody",
+        "bare": b"body\r\n\r\n",
+        "endless": "unfinished HTTP head",
+        None: "segment without an id",
         "gap": "missing segment",
         "no end": "missing segment",
         "total": "wrong length",
@@ -93,3 +99,4 @@ def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path
         "digest": "wrong digest",
         "lost original": None,
     }
+    assert sum(row.record_id is None for row in records) == 2
