@@ -6,9 +6,9 @@ Copies share a fingerprint, so they are reduced to one row before the search, ho
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import materialize, snapshot
+from tallymill.checkpoints import Snapshot, materialize, snapshot
 from tallymill.llm.rows import ROW_KEY, keyed, unpack
-from tallymill.llm.simhash import fingerprint, spanning_links
+from tallymill.llm.simhash import fingerprint, key_bytes_for, spanning_links
 from tallymill.operators.graph.components import component_roots
 from tallymill.operators.skew import counted_hot_keys, lookup, salted_join
 
@@ -19,10 +19,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the smallest
     ``doc_id`` that links lead to, the row's own included. It is null only if all those ids are.
     Null and empty texts have the fingerprint 0 and so form a group. Rows that share an id are treated apart.
+    Long texts count whole, and an empty table gives no rows.
     """
     prints = _fingerprints(documents, shingle_words)
     distinct = _distinct_fingerprints(prints)
-    hot = counted_hot_keys(distinct, ["fingerprint"], "n_rows")
+    hot = counted_hot_keys(distinct.rows, ["fingerprint"], "n_rows")
     names = _with_leaders(distinct, max_distance).select("fingerprint", F.col("leader.doc_id").alias("component_id"))
     return salted_join(prints, names, ["fingerprint"], hot).select("doc_id", "fingerprint", "component_id")
 
@@ -43,15 +44,16 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(keyed(documents).select("row.doc_id", *ROW_KEY, of_text))
 
 
-def _distinct_fingerprints(prints: DataFrame) -> DataFrame:
+def _distinct_fingerprints(prints: DataFrame) -> Snapshot:
     """``(fingerprint, first, n_rows)``, where ``first`` names the row that should outlive the others."""
     seniority = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", *ROW_KEY)
-    return materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("n_rows")))
+    return snapshot(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("n_rows")))
 
 
-def _with_leaders(distinct: DataFrame, max_distance: int) -> DataFrame:
+def _with_leaders(stored: Snapshot, max_distance: int) -> DataFrame:
     """Add ``leader``: the smallest ``first`` in the fingerprint's component."""
-    roots = component_roots(spanning_links(distinct, max_distance)).toDF("fingerprint", "root")
+    distinct, key_bytes = stored.rows, key_bytes_for(stored.count)
+    roots = component_roots(spanning_links(distinct, max_distance, key_bytes)).toDF("fingerprint", "root")
     linked = snapshot(distinct.join(roots, "fingerprint"))
     leaders = lookup(linked, linked.rows.groupBy("root").agg(F.min("first").alias("leader")), ["root"])
     led = distinct.join(leaders.select("fingerprint", "leader"), "fingerprint", "left")

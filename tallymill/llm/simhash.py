@@ -1,5 +1,6 @@
 """SimHash fingerprints, and the search for those that differ in only a few bits."""
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
@@ -63,6 +64,11 @@ def spanning_links(
     return map_batches(lists, lambda batch: _link_lists(batch["members"], max_distance), "src bigint, dst bigint")
 
 
+def key_bytes_for(n_fingerprints: int) -> int:
+    """The width of a key with at least as many values as there are fingerprints, so that chance keeps lists short."""
+    return max(3, math.ceil(max(n_fingerprints - 1, 0).bit_length() / 8))
+
+
 def index_masks(min_shared: int, key_bytes: int) -> list[int]:
     """Masks of byte positions such that any ``min_shared`` positions include all those of at least one mask.
 

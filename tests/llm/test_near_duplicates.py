@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from tallymill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tallymill.llm.simhash import fingerprint, index_masks, spanning_links
+from tallymill.llm.simhash import fingerprint, index_masks, key_bytes_for, spanning_links
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm import plain
@@ -18,7 +18,7 @@ def test_fingerprints_follow_their_definition(shingle_words):
     assert [value % 2**64 for _, value in sorted(found)] == [plain.simhash(text, shingle_words) for text in texts]
 
 
-@pytest.mark.parametrize("key_bytes", [1, 2, 3, 4])
+@pytest.mark.parametrize("key_bytes", [1, 2, 3, 4, 5])
 @pytest.mark.parametrize("min_shared", range(1, 9))
 def test_the_index_misses_no_pair_that_shares_enough_bytes(min_shared, key_bytes):
     masks = [mask % 2**64 for mask in index_masks(min_shared, key_bytes)]
@@ -27,7 +27,13 @@ def test_the_index_misses_no_pair_that_shares_enough_bytes(min_shared, key_bytes
         assert any(mask & shared == mask for mask in masks)
 
 
-@pytest.mark.parametrize("max_distance, key_bytes, block_size", [(3, 3, 512), (3, 3, 20), (3, 1, 50), (5, 3, 50)])
+def test_the_key_widens_with_the_number_of_fingerprints():
+    assert [key_bytes_for(count) for count in (0, 2**24, 2**24 + 1, 5 * 10**10)] == [3, 3, 4, 5]
+
+
+@pytest.mark.parametrize(
+    "max_distance, key_bytes, block_size", [(3, 3, 512), (3, 3, 20), (3, 1, 50), (5, 3, 50), (3, 5, 512)]
+)
 def test_links_connect_what_all_close_pairs_would(as_if_large, max_distance, key_bytes, block_size):
     chance, values = random.Random(1), [0, -1]
     while len(values) < 300:
