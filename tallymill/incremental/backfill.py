@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallymill.functions import ColumnOrName, as_column
+from tallymill.incremental.counts import StoredCounts
 from tallymill.incremental.table import DeliveryTable
 
-Load = Callable[[DataFrame, str, str], DeliveryTable]
+Load = Callable[[DataFrame, str, str], DeliveryTable | StoredCounts]
 
 
 def by_file() -> Column:

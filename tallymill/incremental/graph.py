@@ -7,11 +7,11 @@ second.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import Snapshot, snapshot
+from tallymill.checkpoints import Snapshot, materialize, snapshot, temporary_snapshots
 from tallymill.incremental.table import DeliveryTable
 from tallymill.operators.graph.components import component_roots, connected_components, name_components
 from tallymill.operators.graph.model import ENDS, Graph, distinct_vertices, mark_dangling, rename_ends, whole_edges
-from tallymill.operators.skew import lookup, with_key_match
+from tallymill.operators.skew import hot_keys, lookup, salted_join, with_key_match, with_keys_in
 
 _VERTEX_BUCKETS = 16
 
@@ -61,6 +61,52 @@ def _take_over_titles(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return both.select("id", title.alias("title"), outcome.alias("outcome"))
 
 
+class StoredLabels:
+    """Each vertex's component, stored so that a crawl writes only what it changes.
+
+    A vertex is stored once, with the label that it had then: among the ``newcomers`` until the next crawl, and among
+    the ``members`` after it. The ``merges`` lead from each such label to its component before and after the latest
+    crawl.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = DeliveryTable(spark, path, F.col("kind"))
+        if "all" in self._table.partitions():
+            raise ValueError(f"{path} was written by an earlier release. Seed a new table.")
+
+    def has(self, delivery: str) -> bool:
+        return self._table.has(delivery)
+
+    def read(self, ids: Snapshot | None = None) -> DataFrame:
+        """``(id, old_component, component)`` of all vertices, or at least of those among ``ids``."""
+        vertices = self._table.read(["members", "newcomers"]).select("id", "kind", F.col("component").alias("label"))
+        vertices = with_keys_in(vertices, ids, ["id"]) if ids else vertices
+        merges = self._table.read(["merges"]).drop("kind").withColumnRenamed("id", "label")
+        old_component = F.when(F.col("kind") == "members", F.coalesce("old_component", "label"))
+        return salted_join(vertices, merges, ["label"], hot_keys(vertices, ["label"]), "left").select(
+            "id", old_component.alias("old_component"), F.coalesce("component", "label").alias("component")
+        )
+
+    def seed(self, components: DataFrame) -> None:
+        self._table.append("seed", _as_stored(components, "members", "component", "component"))
+
+    def update(self, delivery: str, new_ids: DataFrame, renames: DataFrame) -> None:
+        """Add vertices, each its own component, and then move every ``label`` of ``renames`` to its ``component``."""
+        known = self._table.read(["merges"]).select("id", F.col("component").alias("label"))
+        followed = lookup(snapshot(known.union(renames.select("label", "label"))), renames, ["label"], "left")
+        followed = followed.withColumn("component", F.coalesce("component", "label")).where("id <> component")
+        changes = (
+            _as_stored(followed, "merges", "label", "component")
+            .union(_as_stored(new_ids, "newcomers", "id", "id"))
+            .union(self._table.read(["newcomers"]).withColumn("kind", F.lit("members")))
+        )
+        self._table.append(delivery, changes, replacing=["merges", "newcomers"])
+
+
+def _as_stored(rows: DataFrame, kind: str, before: str, after: str) -> DataFrame:
+    return rows.select("id", before, after, F.lit(kind)).toDF("id", "old_component", "component", "kind")
+
+
 class StoredComponents:
     """``labels (id, old_component, component)`` under ``path``: each vertex before and after the latest crawl.
 
@@ -69,36 +115,37 @@ class StoredComponents:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.labels = DeliveryTable(spark, f"{path}/labels")
+        self.labels = StoredLabels(spark, f"{path}/labels")
         self.waiting = DeliveryTable(spark, f"{path}/waiting")
 
     def seed(self, graph: Graph) -> None:
         """Compute and store the connected components of a whole graph."""
         if not self.labels.has("seed"):
-            no_label = F.lit(None).cast(graph.vertices.schema["id"].dataType).alias("old_component")
-            self.labels.append("seed", connected_components(graph).select("id", no_label, "component"))
-        self._keep_waiting("seed", whole_edges(graph.edges))
+            self.labels.seed(connected_components(graph))
+        self._keep_waiting("seed", whole_edges(graph.edges), distinct_vertices(graph.vertices))
 
     def load(self, crawl: Graph, delivery: str) -> None:
         """Add a crawl. Components are searched only in the small graph of stored labels that its links join."""
         if self.waiting.has(delivery):
             return
-        links = snapshot(whole_edges(crawl.edges).unionByName(self.waiting.read()).distinct())
-        if not self.labels.has(delivery):
-            self.labels.overwrite(delivery, self._relabel(distinct_vertices(crawl.vertices).select("id"), links))
-        self._keep_waiting(delivery, links)
-        links.discard()
-
-    def _relabel(self, crawled_ids: DataFrame, links: Snapshot) -> DataFrame:
-        before = self.labels.read().select("id", F.col("component").alias("old_component"))
-        everyone = before.join(crawled_ids, "id", "full")
-        members = snapshot(everyone.withColumn("label", F.coalesce("old_component", "id")))
-        joined = component_roots(rename_ends(links, members.rows.select("id", "label"))).toDF("id", "root")
-        new_labels = name_components(joined).select(F.col("id").alias("label"), "component")
-        return lookup(members, new_labels, ["label"], "left").select(
-            "id", "old_component", F.coalesce("component", "label").alias("component")
-        )
-
-    def _keep_waiting(self, delivery: str, links: DataFrame | Snapshot) -> None:
-        dangling = mark_dangling(links, self.labels.read()).where("is_dangling")
+        with temporary_snapshots():
+            links = snapshot(whole_edges(crawl.edges).unionByName(self.waiting.read()).distinct())
+            named = self._named_vertices(crawl.vertices, links.rows)
+            if not self.labels.has(delivery):
+                joined = component_roots(rename_ends(links, named.select("id", "label"))).toDF("id", "root")
+                renames = name_components(joined).select(F.col("id").alias("label"), "component")
+                self.labels.update(delivery, named.where("is_new"), renames)
+            self._keep_waiting(delivery, links, named)
+
+    def _named_vertices(self, crawled: DataFrame, links: DataFrame) -> DataFrame:
+        """``(id, label, is_new)`` for the crawled vertices and the stored ones at the end of a link."""
+        mentions = crawled.select("id", F.lit(True).alias("is_crawled")).dropna()
+        mentions = mentions.union(links.select(F.explode(F.array(*ENDS)), F.lit(False)))
+        ids = snapshot(mentions.groupBy("id").agg(F.bool_or("is_crawled").alias("is_crawled")))
+        found = ids.rows.join(self.labels.read(ids), "id", "left").where("is_crawled OR component IS NOT NULL")
+        label = F.coalesce("component", "id").alias("label")
+        return materialize(found.select("id", label, F.isnull("component").alias("is_new")))
+
+    def _keep_waiting(self, delivery: str, links: DataFrame | Snapshot, vertices: DataFrame) -> None:
+        dangling = mark_dangling(links, vertices).where("is_dangling")
         self.waiting.overwrite(delivery, dangling.select(*ENDS).distinct())

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.incremental.table import DeliveryTable, add_up
+from tallymill.incremental.counts import StoredCounts
 from tallymill.operators.words import file_word_counts
 
 
-def load_word_counts(lines: DataFrame, path: str, delivery: str) -> DeliveryTable:
+def load_word_counts(lines: DataFrame, path: str, delivery: str) -> StoredCounts:
     """Add a delivery to ``(word, n, n_files)``. All lines of a file must come in the same delivery."""
     changes = file_word_counts(lines).groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("n_files"))
-    table = DeliveryTable(lines.sparkSession, path)
-    table.upsert(delivery, changes, add_up(["word"]))
+    table = StoredCounts(lines.sparkSession, path, ["word"])
+    table.upsert(delivery, changes)
     return table

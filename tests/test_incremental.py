@@ -127,6 +127,16 @@ def test_a_crawl_stopped_between_its_two_tables_is_finished(spark, tmp_path):
         assert_same_rows(stored.edges.read(), [("a", "b"), ("a", "b"), ("b", "a")])
 
 
+def test_a_small_crawl_does_not_rewrite_the_labels_of_a_large_component(spark, tmp_path):
+    stored, ids = StoredComponents(spark, str(tmp_path)), [f"v{number:03d}" for number in range(500)]
+    stored.seed(graph_of(ids, [(vertex, "v000") for vertex in ids]))
+    for newcomer, known in [("b", "v400"), ("a", "v007")]:
+        stored.load(graph_of(newcomer, [(newcomer, known)]), newcomer)
+    assert_same_rows(stored.labels.read(), [("a", None, "a"), *[(vertex, "b", "a") for vertex in ["b", *ids]]])
+    written = [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.glob("labels/data/*"))]
+    assert written == [500, 2, 4]
+
+
 def test_an_edge_waits_for_the_crawl_that_brings_its_vertex(spark, tmp_path):
     stored = StoredComponents(spark, str(tmp_path))
     stored.seed(graph_of("bcde", [("b", "c"), ("c", "x"), ("x", "d")]))
