@@ -3,7 +3,8 @@
 A source with d edges relates d² pairs, which is too many for a *heavy* source, one with over the square root of all
 edges. But vertices that have the same heavy sources differ, to anyone who shares only those, just in their number of
 sources. The k + 1 with the fewest therefore beat all the others, and only they are paired with a heavy source's
-targets. The lists stay exact.
+targets. Those pairs are scored by their heavy sources alone where they are made, and only each vertex's best k are
+shuffled: sharing a light source can only raise a score, and brings up its pair anyway. The lists stay exact.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.checkpoints import materialize, snapshot
 from tallymill.operators.graph.model import ENDS, Graph, number_graph, rename_ends
 from tallymill.operators.ranking import top_rows_per_group
-from tallymill.operators.skew import HotKeys, hot_keys, lookup, salted_join
+from tallymill.operators.skew import lookup, pair_join
 
 
 def related_vertices(graph: Graph, k: int = 5) -> DataFrame:
@@ -30,7 +31,7 @@ def related_vertices(graph: Graph, k: int = 5) -> DataFrame:
     heavy_sources = F.sort_array(F.collect_list(F.when(F.col("is_heavy"), F.col("src"))))
     targets = materialize(links.rows.groupBy("dst").agg(F.count("*"), heavy_sources).toDF("v", "n", "heavy"))
 
-    pairs = snapshot(_candidate_pairs(links.rows, targets, k, hot_keys(links, ["src"])))
+    pairs = snapshot(_candidate_pairs(links.rows, targets, k))
     n_shared = F.col("n_light") + F.size(F.array_intersect("src.heavy", "dst.heavy"))
     similarity = n_shared / (F.col("src.n") + F.col("dst.n") - n_shared)
     scored = rename_ends(pairs, targets.select("v", F.struct("*"))).select("src.v", "dst.v", n_shared, similarity)
@@ -45,14 +46,20 @@ def related_vertices(graph: Graph, k: int = 5) -> DataFrame:
     )
 
 
-def _candidate_pairs(links: DataFrame, targets: DataFrame, k: int, hubs: HotKeys) -> DataFrame:
+def _candidate_pairs(links: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """``(src, dst, n_light)``: pairs of targets that include every list's members, and their shared light sources."""
     lists = links.where("NOT is_heavy").groupBy("src").agg(F.collect_list("dst").alias("members"))
     by_light = lists.select(F.explode("members").alias("v"), "members").select("v", F.explode("members"), F.lit(1))
 
     leaders = top_rows_per_group(targets.where(F.size("heavy") > 0), ["heavy"], k + 1, ["n", "v"])
-    offered = leaders.select(F.explode("heavy").alias("src"), "v")
-    by_heavy = salted_join(links.where("is_heavy"), offered, ["src"], hubs).select("dst", "v", F.lit(0))
+    asking, offered = (
+        side.select(F.explode("heavy").alias("source"), F.struct("v", "n", "heavy").alias(end))
+        for side, end in zip((targets, materialize(leaders)), ENDS)
+    )
+    shared = F.array_intersect("src.heavy", "dst.heavy")
+    met = pair_join(asking, offered, ["source"]).where("src.v <> dst.v").where(F.array_min(shared) == F.col("source"))
+    scored = met.select("src.v", "dst.v", F.size(shared) / (F.col("src.n") + F.col("dst.n") - F.size(shared)))
+    by_heavy = top_rows_per_group(scored.toDF(*ENDS, "score"), ["src"], k, [F.desc("score"), "dst"])
 
-    pairs = by_light.union(by_heavy).toDF(*ENDS, "n_light").where("src <> dst")
+    pairs = by_light.union(by_heavy.select(*ENDS, F.lit(0))).toDF(*ENDS, "n_light").where("src <> dst")
     return pairs.groupBy(*ENDS).agg(F.sum("n_light").alias("n_light"))

@@ -166,3 +166,17 @@ def test_a_source_that_links_to_everything_does_not_pair_everything(spark, writt
     expected = [(1, 2, 1.0), (1, 3, 1.0), (1500, 2000, 1.0), (1500, 1, 0.5), (2999, 1, 1.0), (2999, 2, 1.0)]
     assert_same_rows(related.where("id IN (1, 1500, 2999)").select("id", "related_id", "similarity"), expected)
     assert max(stored.count for stored in written_snapshots) < 10_000
+
+
+def test_many_heavy_sources_do_not_store_all_pairs_either(spark, written_snapshots):
+    chance = random.Random(0)
+    sources = {target: {*chance.sample(range(16), 8), 16 + target % 80} for target in range(100, 400)}
+    edges = frame([(source, target) for target, own in sources.items() for source in own], "src long, dst long")
+
+    def closest(one):
+        scores = {other: len(sources[one] & own) / len(sources[one] | own) for other, own in sources.items()}
+        return sorted(scores.keys() - {one}, key=lambda other: (-scores[other], other))[:5]
+
+    related = similarity.related_vertices(build_graph(spark.range(400), edges)).select("id", "rank", "related_id")
+    assert_same_rows(related, [(one, *ranked) for one in sources for ranked in enumerate(closest(one), start=1)])
+    assert max(stored.count for stored in written_snapshots) <= 9 * len(sources)
