@@ -1,28 +1,25 @@
 """K-means that also copes with few distinct points."""
 
-import warnings
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_ITERATIONS = 50
-
 
-def with_cluster(points: DataFrame, k: int, seed: int, attempts: int = 1) -> DataFrame:
+def with_cluster(points: DataFrame, k: int, seed: int, attempts: int = 1, max_iterations: int = 500) -> DataFrame:
     """Replace the array ``point`` by its ``cluster``, from 0, in the tightest of several fits.
 
     Spark's k-means fails if it starts from fewer distinct centres than clusters. So there are no more clusters than
-    distinct points, and the start takes a step for each centre that it may still lack.
+    distinct points, and the start takes a step for each centre that it may still lack. It is an error if the
+    tightest fit has not settled before ``max_iterations``.
     """
     k = points.select("point").distinct().limit(k).count()
     if k < 2:
         return points.drop("point").withColumn("cluster", F.lit(0))
     vectors = points.withColumn("point", array_to_vector("point"))
-    learner = KMeans(k=k, initSteps=k, maxIter=_MAX_ITERATIONS, tol=1e-2, featuresCol="point", predictionCol="cluster")
+    learner = KMeans(k=k, initSteps=k, maxIter=max_iterations, tol=1e-2, featuresCol="point", predictionCol="cluster")
     fits = [learner.setSeed(seed + attempt).fit(vectors) for attempt in range(attempts)]
     tightest = min(fits, key=lambda model: model.summary.trainingCost)
-    if tightest.summary.numIter >= _MAX_ITERATIONS:
-        warnings.warn(f"K-means had not settled after {_MAX_ITERATIONS} iterations.", stacklevel=2)
+    if tightest.summary.numIter >= max_iterations:
+        raise RuntimeError(f"K-means had not settled after {max_iterations} iterations.")
     return tightest.transform(vectors).drop("point")

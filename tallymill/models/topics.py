@@ -40,8 +40,8 @@ def corpus_topics(
 ) -> DataFrame:
     """``(file_name, topic, weight, leading_words)`` for every file and topic. A file's weights add up to 1.
 
-    All words are fitted but the common ones, which more than half the files share. A file with no other words gets
-    equal weights, and a corpus with none has no topics and gives no rows.
+    All words are fitted but the common ones, which more than half the files share; a lone file shares none. A file with
+    no other words gets equal weights, and a corpus with none has no topics and gives no rows.
 
     The fit ends when an iteration raises the mean log-likelihood of a word by less than ``tolerance``. It is an error
     if that takes more than ``max_iterations``.

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tallymill.models import forecast, hosts, topics, volume
+from tallymill.models.clustering import with_cluster
 from tallymill.plans.catalog import QUERIES
 from tallymill.plans.inputs import REQUESTS, requests
 from tallymill.sources.tables import SCHEMAS
@@ -171,3 +172,8 @@ def test_three_files_get_their_own_words_as_topics():
     corpus = frame([(name, f"the {name} {name} {name}s") for name in names], "file_name string, line string")
     main = topics.corpus_topics(corpus, n_topics=3, n_leading_words=2).where("weight > 0.8")
     assert_same_rows(main.select("file_name", "leading_words"), [(name, f"{name} {name}s") for name in names])
+
+
+def test_k_means_that_has_not_settled_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        with_cluster(spark.range(200).selectExpr("array(double(id * id)) AS point"), 3, seed=1, max_iterations=1)
