@@ -17,7 +17,7 @@ from tallymill.llm.main_text import extract_main_text
 from tallymill.llm.mixing import cyclic_weights, plan_mix, word_count
 from tallymill.llm.near_duplicates import near_duplicate_groups
 from tallymill.llm.quality_rules import judge_documents
-from tallymill.llm.repeats import kept_parts, with_repeated_spans
+from tallymill.llm.repeats import kept_parts, with_repeated_spans, without_spans
 from tallymill.llm.search import Bm25, search
 from tallymill.llm.site_quality import score_quality
 from tallymill.llm.tables import read_table
@@ -45,15 +45,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the bytes that repeated 400-byte strings cover, and a digest of the other bytes."""
-    spans, text = F.col("spans"), F.col("text")
+    """For every document, the bytes that repeated 400-byte strings cover, and a digest of the other bytes.
+
+    A passage of over 50 short words can have fewer bytes than that. ``has_repeated_passage`` tells whether so many
+    words repeat, ``has_repeat`` whether either rule applies, and ``text`` is what both together leave.
+    """
+    spans, text = F.col("byte_spans"), F.col("text")
     kept = F.array_join(kept_parts(text, spans).cast("array<string>"), "")
-    return with_repeated_spans(_texts(spark, data_dir), length=400).select(
+    return with_repeated_spans(_texts(spark, data_dir), length=400, n_words=51).select(
         "doc_id",
         F.zeroifnull(F.octet_length(text)).cast("long").alias("n_bytes"),
         F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"]).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
+        (F.size("word_spans") > 0).alias("has_repeated_passage"),
+        (F.size("spans") > 0).alias("has_repeat"),
+        without_spans(text, F.col("spans")).alias("text"),
     )
 
 

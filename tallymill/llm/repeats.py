@@ -45,10 +45,12 @@ def with_repeated_spans(
 
     Unless ``n_words`` is 0, a repeated run of that many words counts too, however short they are and whatever white
     space parts them. Where one such run follows another, the white space between them is covered as well. This takes
-    a second search, in which two different words pass as equal once in 2**32 times.
+    a second search, in which two different words pass as equal once in 2**32 times. What each rule covers by itself is
+    then added too, as ``byte_spans`` and ``word_spans``.
 
-    Null, empty and short texts have no spans. Every row is a text of its own, whatever its ``doc_id``, so a repeated
-    row is covered whole. Other columns pass through, unless named ``spans``.
+    Null, empty and short texts have no spans, and long ones are searched whole. Every row is a text of its own,
+    whatever its ``doc_id``, so a repeated row is covered whole. Other columns pass through, unless they have the name
+    of an added one. An empty table gives no rows.
     """
     if length < 1 or n_words < 0 or bucket_bytes < 16 * max(length, n_words * CODE_BYTES):
         raise ValueError("length must be positive, n_words not negative, and bucket_bytes enough for 16 repeats.")
@@ -60,22 +62,28 @@ def with_repeated_spans(
 
     in_codes = _search(rows, encode_words("row.text"), n_words * CODE_BYTES, bucket_bytes)
     marked = _attach(marked, in_codes.withColumnRenamed("spans", "in_codes"))
-    both = marked.select("row", F.concat(spans, decode_spans("row.text", F.col("in_codes"))).alias("spans"))
-    return unpack(both, spans=_merged(F.col("spans")))
+    both = marked.select("row", spans.alias("in_bytes"), decode_spans("row.text", F.col("in_codes")).alias("in_words"))
+    in_bytes, in_words = F.col("in_bytes"), F.col("in_words")
+    return unpack(both, spans=_merged(F.concat(in_bytes, in_words)), byte_spans=in_bytes, word_spans=in_words)
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, **options) -> DataFrame:
-    """Cut the spans of :func:`with_repeated_spans` out of ``text``, and drop the rows that this leaves blank.
+def remove_repeats(documents: DataFrame, length: int = 400, min_words: int = 1, **options) -> DataFrame:
+    """Cut the spans of :func:`with_repeated_spans` out of ``text``, and drop the rows left under ``min_words`` words.
 
     A character that a span covers in part goes whole. Rows without a span, null texts included, stay as they are.
     """
     # The text inside the packed row is emptied, so that it is not shuffled twice.
     packed = documents.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     marked = with_repeated_spans(packed, length, **options)
-    remainder = F.array_join(F.transform(kept_parts(F.col("text"), F.col("spans")), _whole_characters), "")
-    is_cut = F.size("spans") > 0
-    cut = marked.select(F.when(is_cut, remainder).otherwise(F.col("text")).alias("text"), "spans", "row")
-    return unpack(cut.where(~is_cut | F.col("text").rlike(WORD)), text=F.col("text"))
+    cut = marked.select(without_spans(F.col("text"), F.col("spans")).alias("text"), "spans", "row")
+    stays = (F.size("spans") == 0) | (F.regexp_count("text", F.lit(WORD)) >= min_words)
+    return unpack(cut.where(stays), text=F.col("text"))
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """A text without the characters that its spans cover, in whole or in part."""
+    remainder = F.array_join(F.transform(kept_parts(text, spans), _whole_characters), "")
+    return F.when(F.size(spans) > 0, remainder).otherwise(text)
 
 
 def kept_parts(text: Column, spans: Column) -> Column:

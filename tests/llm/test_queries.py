@@ -13,6 +13,7 @@ from tallymill.llm import queries
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.conditions import AS_IF_LARGE, session_settings
 from tests.llm import plain
+from tests.llm.builders import write_tables
 
 TABLE_OF_QUERY = {
     "benchmark_leaks": "documents",
@@ -71,13 +72,23 @@ def test_results_agree_with_sql(result, data_dir, name):
 
 
 def test_repeated_substrings_agree_with_brute_force(result, documents):
-    expected = []
-    for (doc_id, text, _), spans in zip(documents, plain.repeated_spans([row[1] for row in documents], 400)):
+    texts, expected = [row[1] for row in documents], []
+    by_rule = [plain.repeated_spans(texts, *rule) for rule in [(400, 0), (10**9, 51), (400, 51)]]
+    for (doc_id, text, _), spans, passages, either in zip(documents, *by_rule):
         n_bytes, kept = len((text or "").encode()), plain.without_spans(text, spans)
-        expected.append((doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        rest = plain.without_spans(text, either).decode(errors="ignore") if either else text
+        by_bytes = n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, n_bytes, *by_bytes, bool(passages), bool(either), rest))
     assert_same_rows(result("repeated_substrings"), expected)
 
 
+def test_a_shared_passage_of_short_words_is_reported_although_no_bytes_count(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(51))
+    documents = [(doc_id, f"{doc_id} {passage}", "en", "web", 0) for doc_id in (1, 2)]
+    found = queries.repeated_substrings(spark, write_tables(tmp_path, documents=documents))
+    assert_same_rows(found.select("n_removed", "has_repeated_passage", "text"), [(0, True, "1 "), (0, True, "2 ")])
+
+
 def test_simhash_groups_agree_with_brute_force(result, documents):
     prints = [(doc_id, plain.simhash(text)) for doc_id, text, _ in documents]
     component = plain.hamming_components([value for _, value in prints], 3)
