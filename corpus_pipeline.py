@@ -2,8 +2,8 @@
 
 The stages run from the cheapest filter to the mix, each on what the one before has kept. A stage takes
 ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last return the columns of ``documents``,
-with ``n_chars`` counted anew; any other column of ``docs`` is left behind. Ids may be null or repeated, and an empty
-table gives an empty one.
+with ``n_chars`` counted anew; any other column of ``docs`` is left behind. Ids may be null or repeated, texts of
+any length are processed whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +30,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or of over 50 words that occurs twice, and drop what that leaves blank.
+    """Cut out every passage of 400 bytes or of over 50 words that occurs twice.
 
-    A long benchmark item that has leaked twice is such a passage, so its documents go on without it. Null texts pass.
+    A document that this leaves with under 50 words goes, as the quality rules would have dropped it. A long benchmark
+    item that has leaked twice is such a passage, so its documents go on without it. Null texts pass.
     """
-    return _as_documents(remove_repeats(docs, length=400, n_words=51))
+    return _as_documents(remove_repeats(docs, length=400, n_words=51, min_words=50))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
