@@ -15,7 +15,7 @@ LOWEST_ID = -(2**63)
 KEPT_OF_ODD_ROWS = {
     "quality_rules": [4, 4, 4, None, 5, LOWEST_ID],
     "simhash_near_dedup": [1, 4, 4, None, 5, 6, 7, LOWEST_ID],
-    "suffix_array_dedup": [1, 2, 3, 4, None, None, 5, 7, LOWEST_ID],
+    "suffix_array_dedup": [1, 2, 3, 4, None, None, 5, LOWEST_ID],
     "decontamination": [1, 2, 3, 4, 4, 4, None, None, 5, 6, 7],
     "source_mixing": [4, 4, 4, None, 7, LOWEST_ID] * 3 + [5],
 }
@@ -41,10 +41,11 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_a_shared_passage_of_over_fifty_words_is_cut_however_short_they_are(spark, empty_corpus):
     long, short = (" ".join(f"{letter}{number}" for number in range(n)) for letter, n in [("a", 51), ("b", 50)])
-    texts = [f"one {long} two", f"three {long} four", f"five {short} six", f"seven {short} eight"]
+    texts = [f"{prose(1, 49)} {long} one", f"{prose(2, 48)} {long} two", f"five {short} six", f"seven {short}", "few"]
     documents = frame([(doc_id, text, "en", "web", 0) for doc_id, text in enumerate(texts)], SCHEMAS["documents"])
     cut = corpus_pipeline.cut_repeated_passages(spark, documents, empty_corpus)
-    assert_same_rows(cut.select("doc_id", "text"), list(enumerate(["one  two", "three  four", *texts[2:]])))
+    # The cut leaves the second document one word short of fifty.
+    assert_same_rows(cut.select("doc_id", "text"), [(0, f"{prose(1, 49)}  one"), *list(enumerate(texts))[2:]])
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
