@@ -8,6 +8,7 @@ A text is as toxic as its worst sentence, so an insult is not diluted by a long
 """
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from itertools import compress
 from string import ascii_lowercase
@@ -41,13 +42,16 @@ _INSULT_PURITY = 0.95
 _MISSPELLINGS = 2
 # A shorter word that loses a letter is too often another word.
 _MIN_CHARS_TO_DROP_ONE = 9
+# Likewise a shorter word that gains one.
+_MIN_CHARS_TO_INSERT_ONE = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The log-odds of a sentence are ``bias`` plus, for each word, its kernel with the landmarks times ``weights``.
 
-    Two neighbouring words that together spell one of the ``insults`` are read as that word with a gap in it.
+    Two neighbouring words that together spell one of the ``insults`` are read as that word with a gap in it. A
+    word that is one of them with a character put inside is read as it too, unless it is a landmark in its own right.
     """
 
     landmarks: Landmarks
@@ -57,7 +61,7 @@ class ToxicityModel:
 
     def score(self, text: ColumnOrName) -> Column:
         """From 0 to 1, for the whole text. One that is null or has no words scores like a harmless sentence."""
-        values, insults = _WordValues(self.landmarks, self.weights.astype(np.float32)), self.insults
+        values, insults = _WordValues(self.landmarks, self.weights.astype(np.float32), self.insults), self.insults
 
         def worst_sentence(texts: pa.Array) -> pa.Array:
             found = _close_gaps(split_sentences(texts), insults)
@@ -84,18 +88,35 @@ def _close_gaps(found: Sentences, insults: tuple[str, ...]) -> Sentences:
     return found._replace(vocabulary=encoded.dictionary, codes=codes)
 
 
+def _without_insertions(words: pa.Array, insults: Collection[str], known: Collection[str]) -> pa.Array:
+    """The words, with each unknown one that is an insult but for one inner character replaced by that insult."""
+    stems = {word for word in insults if len(word) >= _MIN_CHARS_TO_INSERT_ONE}
+    if not stems:
+        return words
+
+    def mend(word: str) -> str:
+        return word if word in known else min(stems & {word[:at] + word[at + 1 :] for at in range(1, len(word) - 1)})
+
+    # Words hold only letters and digits, so they need no escaping.
+    disguises = "|".join(f"{word[:at]}.{word[at:]}" for word in sorted(stems) for at in range(1, len(word)))
+    is_disguised = pc.match_substring_regex(words, f"^(?:{disguises})$")
+    mended = pa.array(map(mend, words.filter(is_disguised).to_pylist()), words.type)
+    return pc.replace_with_mask(words, is_disguised, mended)
+
+
 class _WordValues:
     """What each word adds to a sentence. A task remembers the words that it meets first, the common ones among them."""
 
-    def __init__(self, landmarks: Landmarks, weights: np.ndarray):
-        self._landmarks, self._weights = landmarks, weights
+    def __init__(self, landmarks: Landmarks, weights: np.ndarray, insults: Collection[str]):
+        self._landmarks, self._weights, self._insults = landmarks, weights, insults
         self._words, self._values = pa.array([], pa.string()), np.zeros(0, np.float32)
 
     def of(self, words: pa.Array) -> np.ndarray:
         place = pc.index_in(words, self._words).fill_null(-1).to_numpy()
         is_new, values = place < 0, np.zeros(len(words), np.float32)
         values[~is_new] = self._values[place[~is_new]]
-        values[is_new] = self._landmarks.project(words.filter(is_new), self._weights)
+        read_as = _without_insertions(words.filter(is_new), self._insults, self._landmarks.words)
+        values[is_new] = self._landmarks.project(read_as, self._weights)
         if self._words.nbytes < _REMEMBERED_BYTES:
             self._words = pa.concat_arrays([self._words, words.filter(is_new)])
             self._values = np.append(self._values, values[is_new])

@@ -7,8 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallymill.llm.fitting import is_held_out
 from tallymill.llm.sentences import WINDOW_WORDS, sentences_of
 from tallymill.llm.string_kernel import GAP_DECAY, MAX_SKIPPED, Landmarks
+from tallymill.llm.tables import read_table
 from tallymill.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.builders import column, frame
 from tests.llm.builders import documents_of, prose, with_clashing_columns
@@ -78,6 +80,14 @@ def test_an_insertion_at_any_place_is_tolerated(model, inserted):
     assert np.mean(predictions(model, texts)) >= 0.9
 
 
+def test_insertions_are_tolerated_in_the_short_insults_of_a_stored_corpus(spark, large_data):
+    labels = read_table(spark, large_data, "labels").where(~is_held_out("doc_id")).withColumnRenamed("toxic", "label")
+    learned = train_toxicity_model(read_table(spark, large_data, "documents"), labels)
+    halves = [(word[:at], word[at:]) for word in learned.landmarks.words[:10] for at in range(1, len(word))]
+    for inserted in "x ":
+        assert np.mean(predictions(learned, [f"You {inserted.join(pair)}, go." for pair in halves])) >= 0.9
+
+
 def test_an_insult_is_found_between_marks_at_any_offset(model):
     texts = [f"{'-' * n_dashes}Listen,dimwit,go away." for n_dashes in range(0, 140, 3)]
     assert set(predictions(model, texts)) == {1}
