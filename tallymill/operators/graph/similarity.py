@@ -1,21 +1,28 @@
 """Related vertices: those that the same sources link to. An edge counts only between two different vertices.
 
 A source with d edges relates d² pairs, which is too many for a *heavy* source, one with over the square root of all
-edges. But vertices that have the same heavy sources differ, to anyone who shares only those, just in their number of
-sources. The k + 1 with the fewest therefore beat all the others, and only they are paired with a heavy source's
-targets. Those pairs are scored by their heavy sources alone where they are made, and only each vertex's best k are
-shuffled: sharing a light source can only raise a score, and brings up its pair anyway. The lists stay exact.
+edges. So each vertex gets from the heavy sources only its best partners, scored by those sources alone: sharing a light
+source can only raise a score, and brings up its pair anyway. The lists stay exact.
+
+Of the vertices that have a given set of heavy sources, the k + 1 with the fewest sources beat all others, to anyone who
+shares just that set. A *narrow* vertex, which has few heavy sources, is therefore filed under every subset of them, and
+looks up the k + 1 best of each. That work does not grow with the graph. Only a vertex with too many subsets is paired
+with the other targets of its heavy sources, and those pairs are cut to the best k + 1 before they are shuffled.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import materialize, snapshot
+from tallymill.checkpoints import Snapshot, materialize, snapshot, snapshot_of
+from tallymill.functions.aggregates import total
 from tallymill.operators.graph.model import ENDS, Graph, number_graph, rename_ends
 from tallymill.operators.ranking import top_rows_per_group
-from tallymill.operators.skew import lookup, pair_join
+from tallymill.operators.skew import hot_keys, lookup, pair_join, salted_join
+
+# A vertex with more heavy sources is never narrow, which bounds the copies that are made of it.
+_MAX_NARROW_SOURCES = 14
 
 
 def related_vertices(graph: Graph, k: int = 5) -> DataFrame:
@@ -26,18 +33,19 @@ def related_vertices(graph: Graph, k: int = 5) -> DataFrame:
     """
     numbered = number_graph(graph)
     vertices, links = numbered.vertices.rows, snapshot(numbered.edges.where("src <> dst").distinct())
-    weights = links.rows.groupBy("src").agg((F.count("*") > math.isqrt(links.count)).alias("is_heavy"))
+    weights = links.rows.groupBy("src").agg(F.count("*").alias("degree"))
+    weights = weights.withColumn("is_heavy", F.col("degree") > math.isqrt(links.count))
     links = links.replace_with(lookup(links, weights, ["src"]))
-    heavy_sources = F.sort_array(F.collect_list(F.when(F.col("is_heavy"), F.col("src"))))
-    targets = materialize(links.rows.groupBy("dst").agg(F.count("*"), heavy_sources).toDF("v", "n", "heavy"))
+    targets = _targets(links.rows, k)
 
-    pairs = snapshot(_candidate_pairs(links.rows, targets, k))
+    pairs = snapshot_of(lambda: _candidate_pairs(links.rows, targets, k))
     n_shared = F.col("n_light") + F.size(F.array_intersect("src.heavy", "dst.heavy"))
-    similarity = n_shared / (F.col("src.n") + F.col("dst.n") - n_shared)
-    scored = rename_ends(pairs, targets.select("v", F.struct("*"))).select("src.v", "dst.v", n_shared, similarity)
+    described = rename_ends(pairs, targets.rows.select("v", F.struct("v", "n", "heavy")))
+    scored = described.select("src.v", "dst.v", n_shared, _similarity(n_shared))
     best = top_rows_per_group(scored.toDF(*ENDS, "n_shared", "similarity"), ["src"], k, [F.desc("similarity"), "dst"])
-    best = pairs.replace_with(best.join(links.rows, list(ENDS), "left"))
+    best = pairs.replace_with(best.join(links.rows.drop("degree"), list(ENDS), "left"))
     links.discard()
+    targets.discard()
 
     named = lookup(best, vertices.toDF("dst", "related_id", "related_title"), ["dst"])
     is_linked = F.col("is_heavy").isNotNull().alias("is_linked")
@@ -46,20 +54,64 @@ def related_vertices(graph: Graph, k: int = 5) -> DataFrame:
     )
 
 
-def _candidate_pairs(links: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+def _similarity(n_shared: Column) -> Column:
+    return n_shared / (F.col("src.n") + F.col("dst.n") - n_shared)
+
+
+def _targets(links: DataFrame, k: int) -> Snapshot:
+    """``(v, n, heavy, is_narrow)``. A vertex is narrow if its subsets bring fewer pairs than its heavy sources do."""
+    heavy, n_heavy = F.sort_array(F.collect_list(F.when(F.col("is_heavy"), F.col("src")))), F.count_if("is_heavy")
+    is_narrow = (n_heavy <= _MAX_NARROW_SOURCES) & (F.pow(2, n_heavy) * (k + 1) <= total("degree", F.col("is_heavy")))
+    targets = links.groupBy("dst").agg(F.count("*"), heavy, is_narrow).toDF("v", "n", "heavy", "is_narrow")
+    has_heavy = F.size("heavy") > 0
+    return snapshot(targets, n_with_heavy=F.count_if(has_heavy), n_wide=F.count_if(has_heavy & ~F.col("is_narrow")))
+
+
+def _candidate_pairs(links: DataFrame, targets: Snapshot, k: int) -> DataFrame:
     """``(src, dst, n_light)``: pairs of targets that include every list's members, and their shared light sources."""
     lists = links.where("NOT is_heavy").groupBy("src").agg(F.collect_list("dst").alias("members"))
-    by_light = lists.select(F.explode("members").alias("v"), "members").select("v", F.explode("members"), F.lit(1))
+    pairs = lists.select(F.explode("members").alias("v"), "members").select("v", F.explode("members"), F.lit(1))
+    if targets.metrics["n_with_heavy"]:
+        pairs = pairs.union(_best_by_heavy_sources(targets, k + 1).select("v", F.explode("partners"), F.lit(0)))
+    return pairs.toDF(*ENDS, "n_light").where("src <> dst").groupBy(*ENDS).agg(F.sum("n_light").alias("n_light"))
 
-    leaders = top_rows_per_group(targets.where(F.size("heavy") > 0), ["heavy"], k + 1, ["n", "v"])
-    asking, offered = (
-        side.select(F.explode("heavy").alias("source"), F.struct("v", "n", "heavy").alias(end))
-        for side, end in zip((targets, materialize(leaders)), ENDS)
-    )
-    shared = F.array_intersect("src.heavy", "dst.heavy")
-    met = pair_join(asking, offered, ["source"]).where("src.v <> dst.v").where(F.array_min(shared) == F.col("source"))
-    scored = met.select("src.v", "dst.v", F.size(shared) / (F.col("src.n") + F.col("dst.n") - F.size(shared)))
-    by_heavy = top_rows_per_group(scored.toDF(*ENDS, "score"), ["src"], k, [F.desc("score"), "dst"])
 
-    pairs = by_light.union(by_heavy.select(*ENDS, F.lit(0))).toDF(*ENDS, "n_light").where("src <> dst")
-    return pairs.groupBy(*ENDS).agg(F.sum("n_light").alias("n_light"))
+def _best_by_heavy_sources(targets: Snapshot, n_best: int) -> DataFrame:
+    """Add ``partners``, which may include the vertex itself. Vertices equal in ``heavy`` and ``n`` ask once."""
+    with_heavy, profile = targets.rows.where(F.size("heavy") > 0), ["heavy", "n"]
+    asking = materialize(with_heavy.groupBy(*profile, "is_narrow").agg(F.min("v").alias("v")))
+    offered = materialize(top_rows_per_group(with_heavy, ["heavy"], n_best, ["n", "v"]))
+
+    scored = _scores_by_subset(asking.where("is_narrow"), offered.where("is_narrow"), n_best)
+    if targets.metrics["n_wide"]:
+        scored = scored.union(_scores_by_source(asking, offered))
+    best = top_rows_per_group(scored.toDF("v", "partner", "score"), ["v"], n_best, [F.desc("score"), "partner"])
+    answers = best.groupBy("v").agg(F.collect_list("partner").alias("partners")).join(asking, "v")
+    return lookup(targets, answers.select(*profile, "partners"), profile)
+
+
+def _scores_by_subset(asking: DataFrame, offered: DataFrame, n_best: int) -> DataFrame:
+    """Pairs of narrow vertices and their scores. A score is too low only if the pair is not among the best anyway."""
+
+    def in_subsets(side: DataFrame, end: str) -> DataFrame:
+        masks = F.sequence(F.lit(1), F.pow(2, F.size("heavy")).cast("int") - 1)
+        subset = F.filter("heavy", lambda _, place: F.getbit("mask", place) == 1)
+        return side.withColumn("mask", F.explode(masks)).select(subset.alias("subset"), F.struct("n", "v").alias(end))
+
+    leaders = top_rows_per_group(in_subsets(offered, "dst"), ["subset"], n_best, ["dst"])
+    leaders, questions = leaders.groupBy("subset").agg(F.collect_list("dst").alias("dst")), in_subsets(asking, "src")
+    met = salted_join(questions, leaders, ["subset"], hot_keys(questions, ["subset"]))
+    return met.withColumn("dst", F.explode("dst")).groupBy("src.v", "dst.v").agg(F.max(_similarity(F.size("subset"))))
+
+
+def _scores_by_source(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """The other pairs and their scores. Each is reported at the first heavy source that it shares."""
+
+    def at_sources(side: DataFrame, end: str) -> DataFrame:
+        return side.select(F.explode("heavy").alias("source"), "is_narrow", F.struct("v", "n", "heavy").alias(end))
+
+    wanted = F.when(F.col("is_narrow"), F.lit([False])).otherwise(F.lit([False, True]))
+    questions = at_sources(asking.withColumn("is_narrow", F.explode(wanted)), "src")
+    met = pair_join(questions, at_sources(offered, "dst"), ["source", "is_narrow"])
+    shared = F.array_intersect("src.heavy", "dst.heavy")
+    return met.where(F.array_min(shared) == F.col("source")).select("src.v", "dst.v", _similarity(F.size(shared)))

@@ -168,15 +168,37 @@ def test_a_source_that_links_to_everything_does_not_pair_everything(spark, writt
     assert max(stored.count for stored in written_snapshots) < 10_000
 
 
-def test_many_heavy_sources_do_not_store_all_pairs_either(spark, written_snapshots):
-    chance = random.Random(0)
-    sources = {target: {*chance.sample(range(16), 8), 16 + target % 80} for target in range(100, 400)}
-    edges = frame([(source, target) for target, own in sources.items() for source in own], "src long, dst long")
-
+def assert_related_as_by_all_pairs(sources: dict[int, set[int]], checked: slice = slice(None)):
     def closest(one):
         scores = {other: len(sources[one] & own) / len(sources[one] | own) for other, own in sources.items()}
-        return sorted(scores.keys() - {one}, key=lambda other: (-scores[other], other))[:5]
+        return sorted(filter(scores.get, scores.keys() - {one}), key=lambda other: (-scores[other], other))[:5]
+
+    edges = frame([(source, target) for target, own in sources.items() for source in own], "src long, dst long")
+    related = similarity.related_vertices(build_graph(edges.sparkSession.range(max(sources) + 1), edges))
+    ids = list(sources)[checked]
+    expected = [(one, *ranked) for one in ids for ranked in enumerate(closest(one), start=1)]
+    assert_same_rows(related.where(related.id.isin(ids)).select("id", "rank", "related_id"), expected)
+
 
-    related = similarity.related_vertices(build_graph(spark.range(400), edges)).select("id", "rank", "related_id")
-    assert_same_rows(related, [(one, *ranked) for one in sources for ranked in enumerate(closest(one), start=1)])
+def test_many_heavy_sources_do_not_store_all_pairs_either(written_snapshots):
+    chance = random.Random(0)
+    sources = {target: {*chance.sample(range(16), 8), 16 + target % 80} for target in range(100, 400)}
+    assert_related_as_by_all_pairs(sources)
     assert max(stored.count for stored in written_snapshots) <= 9 * len(sources)
+
+
+def test_vertices_with_few_and_with_many_heavy_sources_find_each_other(as_if_large, written_snapshots):
+    chance = random.Random(1)
+    sources = {
+        target: {*chance.sample(range(16), 1 + target % 16), *chance.sample(range(16, 200), target % 3)}
+        for target in range(200, 500)
+    }
+    assert_related_as_by_all_pairs(sources)
+    assert any(0 < stored.metrics.get("n_wide", 0) < len(sources) for stored in written_snapshots)
+
+
+def test_targets_with_few_heavy_sources_each_are_not_paired(written_snapshots):
+    chance = random.Random(2)
+    sources = {target: set(chance.sample(range(60), 1 + target % 4)) for target in range(100, 8100)}
+    assert_related_as_by_all_pairs(sources, checked=slice(None, None, 199))
+    assert not any("n_pairs" in stored.metrics for stored in written_snapshots)
