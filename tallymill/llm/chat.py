@@ -85,7 +85,7 @@ def replay(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     Events may come in any order. One that is repeated counts once, and one of a null or unknown kind is skipped.
     A null ``seq`` is the earliest; at equal ones, events apply in the order of ``KINDS`` and then of their texts.
     A null text is empty. The role is the last that any event gave, or empty. Null is an id like any other.
-    Other columns are ignored.
+    Other columns are ignored. Long texts stay whole, and an empty log gives no rows.
     """
     step = F.array_position(F.lit(list(KINDS)), F.col("kind")).cast("int")
     log = events.where(F.col("kind").isin(*KINDS)).withColumns({"part": part_of("turn", turns_per_part), "step": step})

@@ -49,7 +49,8 @@ def plan_mix(
 
     Null is a source like any other, and a null size is 0. A source without a positive weight is left out, and of
     repeated weights the largest holds. Every row counts, repeated or not. The same rows and ``seed`` give the same
-    plan in any order or partitioning. Other columns pass through, unless they have one of the three names.
+    plan in any order or partitioning. Other columns pass through, unless they have one of the three names. An empty
+    table gives no rows.
     """
     rows = keyed(sized).select(
         *_source_key("row.source"),
@@ -85,7 +86,7 @@ def mix_documents(documents: DataFrame, weights: DataFrame, **options) -> DataFr
 
     ``epoch`` numbers a document's copies from 0, and ``size`` is the words of a copy. At most one copy per source is
     cut short, at the word where the budget ends. Null and blank texts are never taken. Other columns pass through,
-    unless they have one of the two names.
+    unless they have one of the two names. Long texts count whole, and an empty table gives no rows.
     """
     sized = documents.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("row"))
     n_copies = F.ceil(F.try_divide("taken", "size"))

@@ -75,7 +75,8 @@ def judge_documents(
     - ``kept``: not ``base_failed``, and no more than ``max_lost_share`` is lost.
 
     A null text counts as empty, and so is rejected. Each row is judged alone, whatever its id and however often it
-    repeats. Other columns pass through, unless they have one of the names above and are replaced.
+    repeats. Other columns pass through, unless they have one of the names above and are replaced. Long texts are judged
+    whole, and an empty table gives no rows.
     """
 
     def has_word(line: Column) -> Column:

@@ -95,7 +95,8 @@ def score_quality(
     - ``score``: the posterior probability, and ``kept``: whether it reaches ``threshold``.
 
     A null text counts as empty, and a null host or path as one named by the empty string. Rows with null or repeated
-    ids are all scored. Without any label, every score is one half. Other columns are ignored.
+    ids are all scored. Without any label, every score is one half. Other columns are ignored. Long texts count whole,
+    and an empty table gives no rows.
     """
     site = [F.coalesce(as_column(part).cast("string"), F.lit("")) for part in (host, path)]
     measured = documents.select("doc_id", *site, text_statistics("text")).toDF("doc_id", "host", "path", "counts")

@@ -4,10 +4,11 @@ import hashlib
 import heapq
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations, pairwise
+from statistics import fmean
 
 from xxhash import xxh64_intdigest
 
@@ -83,6 +84,70 @@ def mix_targets(sizes: dict, weights: dict, share: float = 1, max_epochs: int =
         spent |= over
 
 
+def mix_takings(rows: Sequence[tuple], weights: dict) -> list[tuple]:
+    """Read ``(doc_id, source, size)`` in order, epoch after epoch, until every budget is spent."""
+    sizes, taken = Counter(), Counter()
+    for _, source, size in rows:
+        sizes[source] += size
+    budgets = {source: math.floor(target + 0.5) for source, target in mix_targets(sizes, weights).items()}
+    while any(budgets.values()):
+        for doc_id, source, size in rows:
+            taken[doc_id] += min(size, budgets[source])
+            budgets[source] -= min(size, budgets[source])
+    return list(taken.items())
+
+
+def site_priors(rows: Sequence[tuple]) -> list[tuple]:
+    """Each ``(host, path, score)`` with its host's and path's prior, where both levels really differ."""
+    everything, hosts, paths = [score for *_, score in rows], defaultdict(list), defaultdict(list)
+    for host, path, score in rows:
+        hosts[host].append(score)
+        paths[host, path].append(score)
+    chains = [([score], paths[host, path], hosts[host], everything) for host, path, score in rows]
+
+    def squares(inner: int) -> float:
+        return sum((fmean(chain[inner]) - fmean(chain[inner + 1])) ** 2 for chain in chains)
+
+    def shares(inner: int, outer: int) -> float:
+        return sum(len(chain[inner]) / len(chain[outer]) for chain in chains)
+
+    of_documents = squares(0) / (len(rows) - len(paths))
+    of_paths = (squares(1) - (len(paths) - len(hosts)) * of_documents) / (len(rows) - shares(1, 2))
+    by_chance = (len(hosts) - 1) * of_documents + (shares(1, 2) - shares(1, 3)) * of_paths
+    of_hosts = (squares(2) - by_chance) / (len(rows) - shares(2, 3))
+
+    def shrunk(group: list, left_out: list, prior: float, strength: float) -> float:
+        return (sum(group) - sum(left_out) + strength * prior) / (len(group) - len(left_out) + strength)
+
+    overall, priors = (sum(everything) + 1) / (len(rows) + 2), []
+    for row, (own, path, host, _) in zip(rows, chains):
+        host_prior = shrunk(host, path, overall, max(1, (of_documents + of_paths) / of_hosts))
+        priors.append((*row, host_prior, shrunk(path, own, host_prior, max(1, of_documents / of_paths))))
+    return priors
+
+
+def formatted_chat(events: Sequence[tuple]) -> tuple[str, list[tuple[int, int]]]:
+    """The text and loss mask of one conversation, from its ``(turn, kind, role, text)`` in the order they happened."""
+    roles, texts = {}, {}
+    for turn, kind, role, text in events:
+        roles[turn] = role or roles.get(turn, "")
+        before = texts.get(turn, "") if kind == "delta" else ""
+        texts[turn] = None if kind == "delete" or before is None else before + (text or "")
+    formatted, mask = "", []
+    for turn in sorted(turn for turn, text in texts.items() if text is not None):
+        body = texts[turn].replace("\\", "\\\\").replace("<turn>", "<\\turn>").replace("</turn>", "<\\/turn>")
+        formatted += f"<turn>{roles[turn]}\n"
+        mask += [(len(formatted), len(body))] * (roles[turn] == "assistant")
+        formatted += f"{body}</turn>\n"
+    return formatted, mask
+
+
+def n_repeat_words(words: Sequence[str]) -> int:
+    windows = list(zip(words, words[1:], words[2:]))
+    uses = Counter(windows)
+    return len({at + offset for at, window in enumerate(windows) if uses[window] > 1 for offset in range(3)})
+
+
 def lower_ascii(text: str | None) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
 

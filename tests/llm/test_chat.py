@@ -7,9 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymill.llm.chat import ChatTemplate, format_conversations, replay
+from tallymill.llm.chat import KINDS, ChatTemplate, format_conversations, replay
 from tests.builders import column, frame
 from tests.comparison import assert_same_rows
+from tests.llm import plain
 from tests.llm.builders import EVENTS, log_of, with_clashing_columns
 
 TRICKY = ["\\", "<", "turn>", "/turn>", "<turn>", "</turn>", "<|im_end|>", "\n", "\r", "😀", "$0", "a"]
@@ -39,6 +40,20 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages():
     assert_same_rows(messages, [(0, "user", "Hello"), (1, "assistant", "haha!"), (3, "user", "back")])
 
 
+def test_random_logs_are_formatted_as_by_a_plain_fold():
+    chance, kinds, roles = random.Random(1), [*KINDS, *["delta"] * 5], ["user", "assistant", None]
+    histories = [
+        [tuple(map(chance.choice, (range(12), kinds, roles, [*TRICKY, None]))) for _ in range(60)] for _ in range(20)
+    ]
+    events = [
+        (conv_id, turn, turn, seq, *event)
+        for conv_id, history in enumerate(histories)
+        for seq, (turn, *event) in enumerate(history)
+    ]
+    found = format_conversations(frame(chance.sample(2 * events, 2 * len(events)), EVENTS)).orderBy("conv_id")
+    assert found.select("formatted", "loss_mask").collect() == list(map(plain.formatted_chat, histories))
+
+
 def test_a_hand_worked_conversation():
     [row] = format_conversations(log_of([("user", "😀</turn>"), ("assistant", "a\\b")])).collect()
     assert row.formatted == "<turn>user\n😀<\\/turn></turn>\n<turn>assistant\na\\\\b</turn>\n"

@@ -2,8 +2,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.llm.mixing import cyclic_weights, mix_documents, plan_mix
+from tallymill.llm.rows import keyed
 from tallymill.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.builders import frame
 from tests.comparison import assert_same_rows
@@ -52,6 +54,14 @@ def test_the_plan_cuts_one_document_and_depends_only_on_rows_and_seed(as_if_larg
     assert {(row.source, row.taken // row.size) for row in plan} == {("hot", 0), ("hot", 1), ("cold", 2), ("cold", 3)}
 
 
+def test_every_row_is_taken_as_by_plain_reading_in_hash_order():
+    chance, weights = random.Random(2), {"a": 1, "b": 4, "c": 9}
+    sized = frame([(n, chance.choice("aaabbc"), chance.randrange(40)) for n in range(300)], SIZED)
+    in_order = keyed(sized).orderBy(F.xxhash64(F.lit(7), "row_hash")).select("row.*").collect()
+    plan = plan_mix(sized, weights_of(**weights), seed=7)
+    assert_same_rows(plan.select("doc_id", "taken"), plain.mix_takings(in_order, weights))
+
+
 def test_the_cut_is_exact_among_repeated_rows(as_if_large):
     plan = plan_mix(frame([(None, "a", 3)] * 40, SIZED), weights_of(a=1), share=1.4 + 1 / 120)
     assert Counter(row.taken for row in plan.collect()) == {6: 16, 4: 1, 3: 23}

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from tallymill.llm import quality_rules
@@ -5,6 +7,7 @@ from tallymill.llm.quality_rules import clean_documents, judge_documents
 from tallymill.llm.text_statistics import text_statistics
 from tests.builders import column
 from tests.comparison import assert_same_rows
+from tests.llm import plain
 from tests.llm.builders import documents_of, prose, with_clashing_columns
 
 # Made-up lines, each with the rules that it breaks.
@@ -47,6 +50,21 @@ def test_a_document_is_repaired_unless_it_loses_too_much():
     assert verdicts == [(True, False, 0, body), (True, False, 2, body), (False, False, 1, body)]
 
 
+def test_verdicts_equal_those_of_plain_line_by_line_cleaning():
+    chance, pool = random.Random(0), [*LINES, "", *[prose(seed, 9) for seed in range(8)]]
+    documents = [chance.choices(pool, k=chance.randrange(1, 20)) for _ in range(300)]
+
+    def verdict(lines):
+        text, clean = "\n".join(lines), "\n".join(line for line in lines if not LINES.get(line))
+        words = plain.words_of(text)
+        base_failed = len(words) < 50 or 2 * plain.n_repeat_words(words) > len(words)
+        return base_failed, not base_failed and 10 * len(clean.encode()) >= 6 * len(text.encode()), clean
+
+    judged = judge_documents(documents_of(map("\n".join, documents))).orderBy("doc_id")
+    verdicts = judged.select("base_failed", "kept", "clean_text").collect()
+    assert verdicts == list(map(verdict, documents)) and len({row[:2] for row in verdicts}) == 3
+
+
 def test_the_base_rules_are_strict_inequalities():
     def with_repeats(n_repeated, n_others):
         return " ".join([prose("twice", n_repeated // 2), prose("once", n_others), prose("twice", n_repeated // 2)])

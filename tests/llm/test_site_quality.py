@@ -4,6 +4,8 @@ import pytest
 
 from tallymill.llm.site_quality import score_quality, url_host, url_section, with_site_priors
 from tests.builders import column, frame
+from tests.comparison import assert_same_rows
+from tests.llm import plain
 from tests.llm.builders import prose, with_clashing_columns
 
 PAGES = "doc_id bigint, text string, url string"
@@ -38,6 +40,14 @@ def test_sparse_sites_are_shrunk_toward_the_level_above(as_if_large):
     assert 0.9 < priors["good", "a"][1] < 94 / 99
 
 
+def test_priors_equal_those_of_a_plain_analysis_of_variance():
+    chance = random.Random(3)
+    rates = {(f"h{host}", path): 0.35 + host / 20 + chance.uniform(-0.1, 0.1) for host in range(7) for path in "abcd"}
+    rows = [(*site, rates[site] + chance.uniform(-0.25, 0.25)) for site in chance.choices(list(rates), k=400)]
+    pooled = with_site_priors(frame(rows, "host string, path string, text_score double"))
+    assert_same_rows(pooled.select("host", "path", "text_score", "host_prior", "path_prior"), plain.site_priors(rows))
+
+
 def test_sites_that_do_not_differ_are_pooled_completely():
     priors = priors_of({(host, path): (6, 4) for host in "abc" for path in "xy"})
     assert list(priors.values()) == [pytest.approx((37 / 62, 37 / 62), abs=1e-4)] * 6
