@@ -109,11 +109,11 @@ def read_prices_by_header(spark: SparkSession, path: str) -> DataFrame:
 
     A line needs as many fields as its header, and those of the six that it has must be valid for
     :func:`parse_price_lines`; other lines are skipped. A column that a file lacks is null. Further columns, such as
-    ``Adj Close``, follow with inferred types. Without a ``Symbol`` column, the file's name gives the share.
+    ``Adj Close``, follow with inferred types. Without a ``Symbol`` column, the file's name gives the share. A file
+    whose first line names no ``Date`` gives neither rows nor columns.
     """
     lines, headers = read_lines_with_header(spark, path)
-    names = {name for (name,) in headers.select(F.explode(_split_fields("header"))).distinct().collect()}
-    further = sorted(names - {"", "Symbol", "symbol", *FIELDS, *RECORD_COLUMNS})
+    further = sorted(_column_names(headers) - {"", "Symbol", "symbol", *FIELDS, *RECORD_COLUMNS})
 
     def field(name: str) -> Column:
         return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
@@ -133,6 +133,15 @@ def read_prices_by_header(spark: SparkSession, path: str) -> DataFrame:
     return records.select("symbol", *RECORD_COLUMNS, *inferred)
 
 
+def _column_names(headers: DataFrame, max_columns: int = 1000) -> set[str]:
+    """The distinct fields of the first lines that are headers."""
+    dated = headers.select(_split_fields("header").alias("names")).where(F.array_contains("names", "Date"))
+    names = {name for (name,) in dated.select(F.explode("names")).distinct().take(max_columns + 1)}
+    if len(names) > max_columns:
+        raise ValueError(f"The headers name over {max_columns} different columns, which is too many for one table.")
+    return names
+
+
 def _split_fields(line: ColumnOrName) -> Column:
     """The unquoted fields of a CSV line; null if its quotes are out of place."""
     closed = F.concat(line, F.lit(","))

@@ -88,6 +88,16 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_file_without_a_header_adds_no_columns(spark, tmp_path):
+    write_text(tmp_path / "A.csv", ["Date,High", "2020-01-02,20"])
+    write_text(tmp_path / "B.csv", ["2020-01-02,21", "2020-01-03,22"])
+    records = read_prices_by_header(spark, str(tmp_path))
+    assert records.columns == ["symbol", *RECORD_COLUMNS] and column(records, "symbol") == ["A"]
+    write_text(tmp_path / "C.csv", [",".join(["Date", *map(str, range(1000))])])
+    with pytest.raises(ValueError, match="too many"):
+        read_prices_by_header(spark, str(tmp_path))
+
+
 def test_plain_reading_refuses_files_whose_headers_differ(spark, tmp_path):
     write_text(tmp_path / "a.csv", ["High,Volume", "20,7000"])
     write_text(tmp_path / "b.csv", ["Volume,High", "7000,20"])
