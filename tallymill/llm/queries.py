@@ -89,8 +89,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it reads back from WARC archives in a scratch folder."""
     archives = scratch_path(spark, "warc")
     write_warc(read_table(spark, data_dir, "pages"), archives, min_revisit_bytes=1000)
-    records = read_warc(spark, archives).withColumn("payload_bytes", F.length("payload").cast("long"))
-    resolved = resolve_revisits(records.drop("payload", "url", "date"), ["payload_bytes", "payload_digest"])
+    columns = ["record_id", "record_type", "page_id", "refers_to", "payload_bytes", "payload_digest"]
+    resolved = resolve_revisits(read_warc(spark, archives, columns))
     refers_to = F.col("original_page_id").alias("refers_to")
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 

@@ -7,7 +7,8 @@ a task that is run again leaves no second copy. A compressed archive is streamed
 import gzip
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from itertools import chain, groupby
 from operator import itemgetter
@@ -40,9 +41,11 @@ RECORD_COLUMNS = {
     "date": "string",
     "refers_to": "string",
     "payload": "binary",
+    "payload_bytes": "bigint",
     "payload_digest": "string",
     "problem": "string",
 }
+_PAYLOAD_COLUMNS = ("payload", "payload_bytes", "payload_digest")
 _SEGMENT_COLUMNS = {"origin": "string", "number": "bigint", "total": "bigint", "head": "binary", "block": "binary"}
 
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -51,6 +54,7 @@ _UNFIT_FOR_HEADER = re.compile(r"[\s\x00-\x1f]")
 _MAX_MEMBER_BYTES = (1 << 24) - 1
 # A page weighs on a join like one narrow row for each so many bytes.
 _BYTES_PER_NARROW_ROW = 100
+_RENAMES_AT_ONCE = 32
 
 
 def write_warc(
@@ -68,6 +72,7 @@ def write_warc(
 
     A null html is empty. A null id is the smallest, and of rows that tie for the largest, one is the response. A null
     or empty URL becomes ``about:blank``, and white space in one is percent-encoded. Other columns are ignored.
+    Long pages are stored whole, and an empty table gives a folder without records.
     """
     captures = pages.select("page_id", readable("url").alias("url"), utf8("html").alias("payload"))
     captures = captures.withColumns({"digest": F.sha1("payload"), "tie_breaker": F.lit(0)})
@@ -100,42 +105,54 @@ def write_warc(
     # The text writer must end each row with something, so it is left to supply that last zero byte.
     members = map_batches(planned, serialize, "value binary")
     members.select(F.col("value").cast("string")).write.text(path, compression="none", lineSep="\0")
-    for name in HadoopPath(pages.sparkSession, path).names("part-*.txt"):
-        HadoopPath(pages.sparkSession, f"{path}/{name}").move_to(f"{path}/{name.removesuffix('.txt')}.warc.gz")
+    _name_archives(pages.sparkSession, path)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """A row of ``RECORD_COLUMNS`` for each record in the ``.warc.gz`` and ``.warc`` files under ``path``.
+def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(RECORD_COLUMNS)) -> DataFrame:
+    """The wanted ``RECORD_COLUMNS`` of each record in the ``.warc.gz`` and ``.warc`` files under ``path``.
 
+    Every file is inflated and parsed once, into a table in the shared folder that holds only the wanted ``columns``.
     The segments of a record may lie in any order and in different files, and a repeated one counts once. Only they are
-    shuffled; for that the files are scanned twice. ``payload`` is free of HTTP head and chunk framing, and is null for
-    a revisit. It is also null for a damaged record, whose ``problem`` says what is wrong. Each segment without any id
-    is such a record. A ``.warc`` file is read in one piece, so keep large archives compressed.
+    shuffled. ``payload`` is free of HTTP head and chunk framing, and is null for a revisit. It is also null for a
+    damaged record, whose ``problem`` says what is wrong. Each segment without any id is such a record. A folder without
+    records gives no rows. A ``.warc`` file is read in one piece, so keep large archives compressed.
     """
-    stream = _file_pieces(spark, path)
-    whole = map_partitions(stream, lambda batches: _tabulate(_whole_records(batches)), _schema(RECORD_COLUMNS))
-    segments = map_partitions(
-        stream, lambda batches: _tabulate(_segments(batches), _SEGMENT_COLUMNS), _schema(_SEGMENT_COLUMNS)
-    )
+    wanted = {name: RECORD_COLUMNS[name] for name in columns}
+    either = wanted | _SEGMENT_COLUMNS
 
     def decode(batch: pa.RecordBatch) -> Iterator[Columns]:
-        return _tabulate(_decode(read_fields(row["head"]), row["block"], row["problem"]) for row in batch.to_pylist())
+        records = (_decode(read_fields(row["head"]), row["block"], row["problem"]) for row in batch.to_pylist())
+        return _tabulate(records, wanted)
 
-    return whole.union(map_batches(_reassemble(segments), decode, _schema(RECORD_COLUMNS)))
+    pieces = _file_pieces(spark, path)
+    parsed = materialize(map_partitions(pieces, lambda batches: _tabulate(_parse(batches), either), _schema(either)))
+    is_segment = F.col("origin").isNotNull()
+    reassembled = materialize(map_batches(_reassemble(parsed.where(is_segment)), decode, _schema(wanted)))
+    return parsed.where(~is_segment).select(*wanted).union(reassembled)
 
 
-def resolve_revisits(records: DataFrame, copied: Sequence[str] = ("payload", "payload_digest")) -> DataFrame:
-    """Give each revisit the ``copied`` columns of the record that it refers to, and its ``original_page_id``.
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """Give each revisit from :func:`read_warc` the payload columns of its original, and the ``original_page_id``.
 
-    Both stay null if that record is missing. The records are stored once, so first drop unwanted columns.
+    They stay null if the record that it refers to is missing.
     """
-    stored = materialize(records)
+    copied = [name for name in _PAYLOAD_COLUMNS if name in records.columns]
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits = snapshot(stored.where(is_revisit).drop(*copied))
-    originals = stored.select("record_id", "page_id", *copied).toDF("refers_to", "original_page_id", *copied)
+    revisits = snapshot(records.where(is_revisit).drop(*copied))
+    originals = records.select("record_id", "page_id", *copied).toDF("refers_to", "original_page_id", *copied)
     wanted = originals.join(revisits.rows.select("refers_to").distinct(), "refers_to", "left_semi")
     resolved = lookup(revisits, wanted.dropDuplicates(["refers_to"]), ["refers_to"], "left")
-    return stored.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
+    return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
+
+
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Give the text writer's files their true ending. A rename is only a request to the store, so many run at once."""
+
+    def rename(name: str) -> None:
+        HadoopPath(spark, f"{path}/{name}").move_to(f"{path}/{name.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, HadoopPath(spark, path).names("part-*.txt")))
 
 
 def _shared_payloads(captures: DataFrame, min_bytes: int) -> Snapshot:
@@ -189,28 +206,18 @@ def _raw_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, byt
         yield from split_records(MAGIC + piece if number else piece for number, (_, piece) in enumerate(pieces))
 
 
-def _is_segment(head: bytes) -> bool:
-    return b"\nwarc-segment-number:" in head.lower() and bool(_origin(read_fields(head)))
-
-
-def _origin(fields: dict[str, str]) -> str | None:
-    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
-
-
-def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The ``RECORD_COLUMNS`` of each record that stands alone, and the ``_SEGMENT_COLUMNS`` of each other one."""
     for head, block in _raw_records(batches):
-        if not _is_segment(head):
-            fields = read_fields(head)
-            problem = None if read_number(fields, "content-length") == len(block) else "wrong length"
-            yield _decode(fields, block, "segment without an id" if "warc-segment-number" in fields else problem)
-
-
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for head, block in _raw_records(batches):
-        if _is_segment(head):
-            fields = read_fields(head)
-            numbers = [read_number(fields, name) for name in ("warc-segment-number", "warc-segment-total-length")]
-            yield _origin(fields), *numbers, head, block
+        fields = read_fields(head)
+        if "warc-segment-number" not in fields:
+            is_whole = read_number(fields, "content-length") == len(block)
+            yield _decode(fields, block, None if is_whole else "wrong length")
+        elif origin := fields.get("warc-segment-origin-id") or fields.get("warc-record-id"):
+            number, total = (read_number(fields, name) for name in ("warc-segment-number", "warc-segment-total-length"))
+            yield {"origin": origin, "number": number, "total": total, "head": head, "block": block}
+        else:
+            yield _decode(fields, block, "segment without an id")
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:
@@ -224,24 +231,34 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     return ordered.select(parts[0]["head"].alias("head"), block.alias("block"), problem.alias("problem"))
 
 
-def _decode(fields: dict[str, str], block: bytes, problem: str | None) -> tuple:
-    """A row of ``RECORD_COLUMNS``."""
+def _decode(fields: dict[str, str], block: bytes, problem: str | None) -> dict:
+    """The ``RECORD_COLUMNS`` of a whole record."""
     payload = digest = None
     if not problem and fields.get("warc-type") != "revisit":
         try:
             payload, digest = read_payload(fields, block)
         except ValueError as damage:
             problem = str(damage)
-    identity = fields.get("warc-record-id"), fields.get("warc-type"), read_number(fields, "page-id")
-    return *identity, *map(fields.get, ("warc-target-uri", "warc-date", "warc-refers-to")), payload, digest, problem
+    return {
+        "record_id": fields.get("warc-record-id"),
+        "record_type": fields.get("warc-type"),
+        "page_id": read_number(fields, "page-id"),
+        "url": fields.get("warc-target-uri"),
+        "date": fields.get("warc-date"),
+        "refers_to": fields.get("warc-refers-to"),
+        "payload": payload,
+        "payload_bytes": None if payload is None else len(payload),
+        "payload_digest": digest,
+        "problem": problem,
+    }
 
 
-def _tabulate(rows: Iterable[tuple], names: Iterable[str] = tuple(RECORD_COLUMNS)) -> Iterator[Columns]:
-    """Rows as columns, about a block of bytes at a time."""
+def _tabulate(rows: Iterable[dict], names: Collection[str]) -> Iterator[Columns]:
+    """The named columns of rows, about a block of bytes at a time. What a row lacks is null."""
     held, n_bytes = [], 0
     for row in rows:
-        held.append(row)
-        n_bytes += sum(len(value) for value in row if isinstance(value, bytes | str))
+        held.append([row.get(name) for name in names])
+        n_bytes += sum(len(value) if isinstance(value, bytes | str) else 8 for value in held[-1])
         if n_bytes >= BLOCK_BYTES:
             yield dict(zip(names, zip(*held)))
             held, n_bytes = [], 0

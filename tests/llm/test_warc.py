@@ -1,8 +1,12 @@
 """The archives here are made up for the tests, and some are damaged on purpose."""
 
 import gzip
+import http.client
+import io
 import zlib
+from collections import defaultdict
 from datetime import datetime, timezone
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +18,7 @@ from tallymill.llm.warc import read_warc, resolve_revisits, write_warc
 from tallymill.llm.warc_records import split_records, write_record
 from tests.builders import frame
 from tests.comparison import assert_same_rows
+from tests.conditions import plan_text
 from tests.llm.builders import ODD_TABLES, with_clashing_columns
 
 HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -37,6 +42,25 @@ def segments(name: str, total: int = len(CHUNKED)) -> list[bytes]:
     return records
 
 
+def plain_payloads(files) -> list[bytes]:
+    """The payloads of archives whose segments are in order, read by the standard library alone."""
+    blocks = defaultdict(bytes)
+    for file in files:
+        with gzip.open(file) as stream:
+            while stream.readline() == b"WARC/1.1\r\n":
+                fields = http.client.parse_headers(stream)
+                origin = fields["WARC-Segment-Origin-ID"] or fields["WARC-Record-ID"]
+                blocks[origin] += stream.read(int(fields["Content-Length"]))
+                assert stream.read(4) == b"\r\n\r\n"
+
+    def body(block):
+        reply = http.client.HTTPResponse(SimpleNamespace(makefile=lambda _: io.BytesIO(block)))
+        reply.begin()
+        return reply.read()
+
+    return list(map(body, blocks.values()))
+
+
 @settings(max_examples=100)
 @given(st.lists(st.lists(st.sampled_from([b"WARC/1.1", b"\r\n", b"x"])).map(b"".join)), st.integers(1, 50))
 def test_records_are_found_however_a_file_is_cut(blocks, step):
@@ -56,6 +80,21 @@ def test_odd_pages_read_back_exactly(spark, as_if_large, tmp_path):
     assert_same_rows(revisits, [(3, 9), (9, 9), (None, 9), (6, 7)])
 
 
+def test_archives_are_parsed_once_and_unwanted_payloads_are_not_stored(spark, tmp_path, written_snapshots):
+    pages, path = frame([(1, None, "x" * 5), (2, None, "y" * 900)], SCHEMAS["pages"]), str(tmp_path / "crawl")
+    write_warc(pages, path, segment_bytes=300)
+    records = read_warc(spark, path, ["page_id", "payload_bytes"])
+    assert_same_rows(records, [(1, 5), (2, 900)])
+    assert "Arrow" not in plan_text(records)
+    assert not any("payload" in stored.rows.columns for stored in written_snapshots)
+
+
+def test_a_plain_reader_gets_the_same_payloads(tmp_path):
+    pages, path = [(n, None, "é\r\n0\r\n" * n**2) for n in range(20)], tmp_path / "crawl"
+    write_warc(frame(pages, SCHEMAS["pages"]), str(path), segment_bytes=150, chunk_bytes=33)
+    assert sorted(plain_payloads(path.glob("*.warc.gz"))) == [html.encode() for *_, html in pages]
+
+
 def test_every_record_is_a_gzip_member_of_its_own(tmp_path):
     pages, path = frame([(1, "http://a.example/", "x" * 50)], SCHEMAS["pages"]), tmp_path / "crawl"
     write_warc(pages, str(path), segment_bytes=100, captured_at=datetime(2020, 1, 2, tzinfo=timezone.utc))
