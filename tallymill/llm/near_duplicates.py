@@ -10,7 +10,7 @@ from tallymill.checkpoints import Snapshot, materialize, snapshot
 from tallymill.llm.rows import ROW_KEY, keyed, unpack
 from tallymill.llm.simhash import fingerprint, key_bytes_for, spanning_links
 from tallymill.operators.graph.components import component_roots
-from tallymill.operators.skew import counted_hot_keys, lookup, salted_join
+from tallymill.operators.skew import broadcast_if_few, counted_hot_keys, lookup, salted_join
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -31,12 +31,20 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One unchanged row for each of :func:`near_duplicate_groups`: that with the smallest ``doc_id``.
 
-    Null ids come last, and a hash of the row decides between equal ids. A repeated row stays once.
+    Null ids come last, and a hash of the row decides between equal ids. A repeated row stays once. The documents are
+    joined only to the keys that lose a row, so no text is shuffled where those are few.
     """
-    distinct = _distinct_fingerprints(_fingerprints(documents, shingle_words))
-    leading = _with_leaders(distinct, max_distance).where(F.col("first") == F.col("leader"))
-    keepers = materialize(leading.select("leader.*").select(ROW_KEY))
-    return unpack(keyed(documents).join(keepers, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
+    prints = _fingerprints(documents, shingle_words)
+    leading = _with_leaders(_distinct_fingerprints(prints), max_distance).where(F.col("first") == F.col("leader"))
+    keepers = leading.select("leader.*").select(*ROW_KEY, F.lit(True).alias("leads"))
+    fates = prints.groupBy(ROW_KEY).count().join(keepers, ROW_KEY, "left")
+    losing = snapshot(fates.where(F.isnull("leads") | (F.col("count") > 1)), n_repeated=F.count("leads"))
+
+    rows = keyed(documents)
+    kept = rows.join(broadcast_if_few(losing.rows.select(ROW_KEY), losing.count), ROW_KEY, "left_anti")
+    if losing.metrics["n_repeated"]:
+        kept = kept.union(rows.join(losing.rows.where("leads"), ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
+    return unpack(kept)
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:

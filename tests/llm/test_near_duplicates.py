@@ -7,6 +7,7 @@ from tallymill.llm.near_duplicates import drop_near_duplicates, near_duplicate_g
 from tallymill.llm.simhash import fingerprint, index_masks, key_bytes_for, spanning_links
 from tests.builders import frame
 from tests.comparison import assert_same_rows
+from tests.conditions import shuffled_rows
 from tests.llm import plain
 from tests.llm.builders import documents_of, prose, with_clashing_columns
 
@@ -64,3 +65,9 @@ def test_one_row_of_each_group_stays_whatever_the_ids():
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     assert_same_rows(kept.select("doc_id", "text"), [(2, a), (2, b), (None, c), (7, "")])
+
+
+def test_dropping_a_few_copies_shuffles_no_document():
+    kept = drop_near_duplicates(documents_of([prose(number % 40, 50) for number in range(50)]))
+    assert_same_rows(kept.select("doc_id"), zip(range(40)))
+    assert shuffled_rows(kept) == 0
