@@ -65,6 +65,10 @@ class Snapshot:
         """Free the space that :func:`snapshot` took. The rows cannot be read afterwards."""
         HadoopPath(self.rows.sparkSession, self._path).delete()
 
+    def read_in(self, spark: SparkSession) -> DataFrame:
+        """The rows as another session of the same application reads them."""
+        return spark.read.schema(self.rows.schema).parquet(self._path)
+
     def replace_with(self, rows: DataFrame, **metrics: Column) -> "Snapshot":
         """One step of a loop: store ``rows``, which may be computed from this snapshot, and discard this one."""
         successor = snapshot(rows, **metrics)

@@ -26,6 +26,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and these ``changes``, which no other thread sees or can undo."""
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **changes}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
+
+
 def use_utc(spark: SparkSession) -> None:
     """Put the session in UTC, the zone in which every written clock time exists exactly once."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
