@@ -1,7 +1,7 @@
 """Write pages to WARC archives, and read archives back with their segmented records put together again.
 
 All bytes go through Spark's own text reader and writer, so archives may lie on any file system that Spark reaches, and
-a task that is run again leaves no second copy. A compressed archive is streamed, so its size does not matter.
+a task that is run again leaves no second copy. An archive is streamed, so its size does not matter.
 """
 
 import gzip
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import Snapshot, materialize, snapshot
+from tallymill.checkpoints import Snapshot, materialize, snapshot, temporary_snapshots
 from tallymill.filesystem import HadoopPath
 from tallymill.llm.texts import BLOCK_BYTES, Columns, map_batches, map_partitions, readable, utf8
 from tallymill.llm.warc_records import (
@@ -32,6 +32,7 @@ from tallymill.llm.warc_records import (
     write_segments,
 )
 from tallymill.operators.skew import counted_hot_keys, lookup, salted_join
+from tallymill.session import session_with
 
 RECORD_COLUMNS = {
     "record_id": "string",
@@ -55,8 +56,11 @@ _MAX_MEMBER_BYTES = (1 << 24) - 1
 # A page weighs on a join like one narrow row for each so many bytes.
 _BYTES_PER_NARROW_ROW = 100
 _RENAMES_AT_ONCE = 32
+# Smaller files share a task.
+_MIN_TASK_BYTES = 32 << 20
 
 
+@temporary_snapshots()
 def write_warc(
     pages: DataFrame,
     path: str,
@@ -115,7 +119,7 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(REC
     The segments of a record may lie in any order and in different files, and a repeated one counts once. Only they are
     shuffled. ``payload`` is free of HTTP head and chunk framing, and is null for a revisit. It is also null for a
     damaged record, whose ``problem`` says what is wrong. Each segment without any id is such a record. A folder without
-    records gives no rows. A ``.warc`` file is read in one piece, so keep large archives compressed.
+    records gives no rows. Files of any size are streamed, each through one task.
     """
     wanted = {name: RECORD_COLUMNS[name] for name in columns}
     either = wanted | _SEGMENT_COLUMNS
@@ -125,8 +129,8 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(REC
         return _tabulate(records, wanted)
 
     pieces = _file_pieces(spark, path)
-    parsed = materialize(map_partitions(pieces, lambda batches: _tabulate(_parse(batches), either), _schema(either)))
-    is_segment = F.col("origin").isNotNull()
+    stored = snapshot(map_partitions(pieces, lambda batches: _tabulate(_parse(batches), either), _schema(either)))
+    parsed, is_segment = stored.read_in(spark), F.col("origin").isNotNull()
     reassembled = materialize(map_batches(_reassemble(parsed.where(is_segment)), decode, _schema(wanted)))
     return parsed.where(~is_segment).select(*wanted).union(reassembled)
 
@@ -193,11 +197,13 @@ def _compress(record: bytes) -> bytes:
 
 def _file_pieces(spark: SparkSession, path: str) -> DataFrame:
     """``(file, piece)``: each file in one partition and in order, as pieces that ``MAGIC`` joins."""
-    file = F.xxhash64("_metadata.file_path").alias("file")
-    reader = spark.read.option("recursiveFileLookup", True)
-    plain = reader.load(path, "binaryFile", pathGlobFilter="*.warc").select(file, F.col("content").alias("piece"))
-    compressed = reader.text(path, lineSep=MAGIC.decode(), pathGlobFilter="*.warc.gz")
-    return plain.union(compressed.select(file, F.col("value").cast("binary")))
+    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc", recursiveFileLookup=True)
+    # A payload may quote a record, so a file can only be parsed from its start. Spark would split a large plain one.
+    if largest := plain.agg(F.max("length")).first()[0]:
+        limits = {"maxPartitionBytes": max(largest, _MIN_TASK_BYTES), "minPartitionNum": 1}
+        spark = session_with(spark, {f"spark.sql.files.{name}": str(limit) for name, limit in limits.items()})
+    pieces = spark.read.text(path, lineSep=MAGIC.decode(), pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    return pieces.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece"))
 
 
 def _raw_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:

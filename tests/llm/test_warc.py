@@ -1,6 +1,7 @@
 """The archives here are made up for the tests, and some are damaged on purpose."""
 
 import gzip
+import hashlib
 import http.client
 import io
 import zlib
@@ -13,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
+from tallymill.filesystem import HadoopPath
 from tallymill.llm.tables import SCHEMAS
 from tallymill.llm.warc import read_warc, resolve_revisits, write_warc
 from tallymill.llm.warc_records import split_records, write_record
@@ -89,6 +91,23 @@ def test_archives_are_parsed_once_and_unwanted_payloads_are_not_stored(spark, tm
     assert not any("payload" in stored.rows.columns for stored in written_snapshots)
 
 
+def test_a_large_plain_archive_whose_payloads_quote_records_is_streamed_from_its_start(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 1 << 20)
+    configure("spark.sql.sources.binaryFile.maxLength", 1 << 20)
+    payloads = {str(n): b"\xffWWARC" * (9000 + n) + response("quoted", CHUNKED) for n in range(700)}
+    records = (response(name, b"HTTP/1.1 200 OK\r\n\r\n" + payload) for name, payload in payloads.items())
+    assert (tmp_path / "large.warc").write_bytes(b"".join(records)) > 32 << 20
+    (tmp_path / "empty.warc").touch()
+    found = read_warc(spark, str(tmp_path), ["record_id", "payload_digest", "problem"])
+    assert_same_rows(found, [(name, hashlib.sha1(payload).hexdigest(), None) for name, payload in payloads.items()])
+    assert found.sparkSession is spark and spark.conf.get("spark.sql.files.maxPartitionBytes") == str(1 << 20)
+
+
+def test_writing_leaves_no_copy_of_the_pages_behind(spark, tmp_path, written_snapshots):
+    write_warc(frame([(1, None, "x" * 1000)] * 2, SCHEMAS["pages"]), str(tmp_path / "crawl"))
+    assert written_snapshots and not any(HadoopPath(spark, stored._path).exists() for stored in written_snapshots)
+
+
 def test_a_plain_reader_gets_the_same_payloads(tmp_path):
     pages, path = [(n, None, "é\r\n0\r\n" * n**2) for n in range(20)], tmp_path / "crawl"
     write_warc(frame(pages, SCHEMAS["pages"]), str(path), segment_bytes=150, chunk_bytes=33)
