@@ -8,7 +8,9 @@ conversation, and ``seq`` the order in which things happened to it. The kinds ar
 - ``delete``: it is withdrawn, until one of the first three kinds brings it back.
 
 A long conversation is handled in parts of a fixed number of turns, so no task gathers all of it. The log is shuffled
-once, by conversation and part, and both the replay and the rendering run on that partitioning.
+once, by conversation and part, and both the replay and the rendering run on that partitioning. Null or equal turns can
+crowd a part with any number of messages. Such a part is replayed message by message instead, numbered in ranges, and
+rendered in *pieces* of a fixed number of messages.
 """
 
 import re
@@ -18,10 +20,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.checkpoints import snapshot
+from tallymill.operators.running import running_sum, with_running
+from tallymill.operators.skew import broadcast_if_few
+
 KINDS = ("message", "edit", "regenerate", "delete", "delta")
 
 _PART = ["conv_id", "part"]
+_PIECE = [*_PART, "piece"]
 _MESSAGE = [*_PART, "turn", "message_id"]
+_IN_ORDER = ["turn", "role", "text"]
 # A role runs up to the first line feed that is not escaped.
 _ROLE = r"(?s)\A([^\\\n]*+(?:\\.[^\\\n]*+)*+)\n"
 
@@ -69,9 +77,22 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = 256,
+    messages_per_piece: int = 1024,
 ) -> DataFrame:
-    """:func:`replay` a log and :func:`render` the messages."""
-    return render(replay(events, turns_per_part), template, trained_roles)
+    """:func:`replay` a log and :func:`render` the messages. Its ids are read once before, to find crowded parts."""
+    log, part = _known_events(events, turns_per_part), F.struct(*_PART)
+    sizes = log.select(_MESSAGE).distinct().groupBy(_PART).count()
+    crowded = snapshot(sizes.where(F.col("count") > messages_per_piece).select(part.alias("crowded")))
+
+    def in_one_piece(roomy: DataFrame) -> DataFrame:
+        messages = _fold(roomy.repartition(*_PART)).withColumn("piece", F.lit(0).cast("long"))
+        return _write_pieces(messages, template, trained_roles)
+
+    if not crowded.count:
+        return in_one_piece(log)
+    keys = broadcast_if_few(crowded.rows, crowded.count)
+    roomy, others = (log.join(keys, part == F.col("crowded"), how) for how in ("left_anti", "left_semi"))
+    return in_one_piece(roomy).union(render(_fold(others), template, trained_roles, messages_per_piece))
 
 
 def part_of(turn: str, turns_per_part: int) -> Column:
@@ -87,11 +108,39 @@ def replay(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     A null text is empty. The role is the last that any event gave, or empty. Null is an id like any other.
     Other columns are ignored. Long texts stay whole, and an empty log gives no rows.
     """
+    return _fold(_known_events(events, turns_per_part))
+
+
+def render(
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    trained_roles: Sequence[str] = ("assistant",),
+    messages_per_piece: int = 1024,
+) -> DataFrame:
+    """``(conv_id, part, piece, formatted, loss_mask)`` from the messages that :func:`replay` gives.
+
+    A conversation's rows, joined in the order of part and piece, are its whole text. Each piece but the last of its
+    part has ``messages_per_piece`` messages. Messages of the same turn sort by role and text. The mask lists
+    ``(start, length)`` in code points from 0 for the text of each message of the ``trained_roles``.
+    """
+    if messages_per_piece < 1:
+        raise ValueError(f"messages_per_piece must be at least 1, not {messages_per_piece}")
+    numbered = with_running(snapshot(messages), _PART, [*_IN_ORDER, "message_id"], place=running_sum(F.lit(1)))
+    return _write_pieces(numbered.withColumn("piece", part_of("place", messages_per_piece)), template, trained_roles)
+
+
+def _known_events(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """The events of the ``KINDS``, with their ``part``, and with the kind as its ``step`` in that order."""
     step = F.array_position(F.lit(list(KINDS)), F.col("kind")).cast("int")
     log = events.where(F.col("kind").isin(*KINDS)).withColumns({"part": part_of("turn", turns_per_part), "step": step})
+    return log.select(*_MESSAGE, "seq", "step", "role", "text")
+
+
+def _fold(log: DataFrame) -> DataFrame:
+    """The final messages. The log is shuffled by message, unless each of its parts lies in one partition already."""
     event = F.struct("seq", "step", F.coalesce("text", F.lit("")).alias("text"))
     message = Window.partitionBy(_MESSAGE)
-    replayed = log.repartition(*_PART).select(
+    replayed = log.select(
         *_MESSAGE,
         event.alias("event"),
         F.max(F.when(F.col("step") != _step("delta"), event)).over(message).alias("last_reset"),
@@ -106,28 +155,21 @@ def replay(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     )
 
 
-def render(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), trained_roles: Sequence[str] = ("assistant",)
-) -> DataFrame:
-    """``(conv_id, part, formatted, loss_mask)`` from the messages that :func:`replay` gives.
-
-    A conversation's parts, joined in order, are its whole text. Messages of the same turn sort by role and text.
-    The mask lists ``(start, length)`` in code points from 0 for the text of each message of the ``trained_roles``.
-    """
+def _write_pieces(messages: DataFrame, template: ChatTemplate, trained_roles: Sequence[str]) -> DataFrame:
     role = F.regexp_replace(template.escape(F.col("role")), "\n", "\\\\\n")
     opening, closing = F.concat(F.lit(template.turn_start), role, F.lit("\n")), f"{template.turn_end}\n"
     written = messages.withColumns({"opening": opening, "body": template.escape(F.col("text"))})
 
-    earlier = Window.partitionBy(_PART).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(_PIECE).orderBy(_IN_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     offset = F.zeroifnull(F.sum(F.length("opening") + F.length("body") + len(closing)).over(earlier))
     turn = F.struct(
         F.struct((offset + F.length("opening")).alias("start"), F.length("body").alias("length")).alias("span"),
         F.col("role").isin(*trained_roles).alias("is_trained"),
         F.concat("opening", "body", F.lit(closing)).alias("written"),
     )
-    parts = written.select(*_PART, turn.alias("turn")).groupBy(_PART)
-    return parts.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
-        *_PART,
+    pieces = written.select(*_PIECE, turn.alias("turn")).groupBy(_PIECE)
+    return pieces.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
+        *_PIECE,
         F.array_join(F.col("turns")["written"], "").alias("formatted"),
         F.filter("turns", lambda turn: turn["is_trained"])["span"].alias("loss_mask"),
     )

@@ -7,9 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymill.llm.chat import KINDS, ChatTemplate, format_conversations, replay
+from tallymill.llm.chat import KINDS, ChatTemplate, format_conversations, render, replay
 from tests.builders import column, frame
 from tests.comparison import assert_same_rows
+from tests.conditions import busiest_share, lose_executors, plan_text
 from tests.llm import plain
 from tests.llm.builders import EVENTS, log_of, with_clashing_columns
 
@@ -90,6 +91,34 @@ def test_a_long_conversation_comes_in_parts_that_join_to_the_whole():
     assert len(parts) == 13 and ["".join(parts)] == column(format_conversations(log), "formatted")
 
 
+@pytest.mark.parametrize(("conv_id", "turn"), [(None, None), (1, 3)])
+def test_a_conversation_of_null_or_equal_turns_is_spread_over_tasks_in_pieces(spark, as_if_large, conv_id, turn):
+    said = [(["user", "assistant"][n % 2], "Same." if n % 3 else f"Line {n}.") for n in range(605)]
+    events = [(conv_id, turn, n, 0, "message", *message) for n, message in enumerate(said)]
+    log = with_clashing_columns(frame([*events, *events, (2, 0, 0, 0, "message", "user", "Hi.")], EVENTS))
+    pieces = format_conversations(log, messages_per_piece=10)
+    lose_executors(spark)
+
+    masked = ChatTemplate().masked_text(F.col("formatted"), F.col("loss_mask"))
+    rows = pieces.withColumn("masked", masked).orderBy("piece").collect()
+    crowded = [row for row in rows if row.conv_id == conv_id]
+    written = [f"<turn>{role}\n{text}</turn>\n" for role, text in sorted(said)]
+    assert [row.formatted for row in crowded] == ["".join(written[at : at + 10]) for at in range(0, 605, 10)]
+    assert "".join(row.masked for row in crowded) == "".join(sorted(text for _, text in said[1::2]))
+    assert [row.formatted for row in rows if row.conv_id == 2] == ["<turn>user\nHi.</turn>\n"]
+    assert busiest_share(pieces) < 0.3 and busiest_share(replay(log)) < 0.3
+    assert "Python" not in plan_text(pieces) and "Arrow" not in plan_text(pieces)
+
+
+def test_parts_on_both_sides_of_the_piece_size_are_formatted_as_by_the_two_steps():
+    log = frame([(size, 0, n, 0, "message", "assistant", str(n)) for size in (3, 4, 5) for n in range(size)], EVENTS)
+    pieces = sorted(format_conversations(log, messages_per_piece=4).collect())
+    assert [(row.conv_id, row.piece) for row in pieces] == [(3, 0), (4, 0), (5, 0), (5, 1)]
+    assert pieces == sorted(render(replay(log), messages_per_piece=4).collect())
+    with pytest.raises(ValueError):
+        render(replay(log), messages_per_piece=0)
+
+
 def test_the_log_is_shuffled_once_and_never_leaves_the_jvm():
     assert format_conversations(frame([], EVENTS)).collect() == []
     plan = format_conversations(log_of([("user", "a")]))._jdf.queryExecution().executedPlan().toString()
