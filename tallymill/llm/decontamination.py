@@ -3,11 +3,11 @@
 An n-gram is rare if its words are, and a word is common only if it is so both in the whole corpus and in the benchmark.
 The corpus alone would not do: an item that has leaked into most documents would have no rare n-gram, and go unseen.
 
-The search reads the corpus twice, and only the passages around a possible seed leave the scan. Its findings are then
-joined back to the documents.
+The search reads the corpus twice, and only the passages around a possible seed leave the scan. Items are grouped by
+length, so a long one widens only the passages that it seeds itself. The findings are then joined back to the documents.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import Snapshot, materialize, snapshot
+from tallymill.checkpoints import Snapshot, materialize, snapshot, snapshot_of
 from tallymill.llm.alignment import MATCH, Alignment, hash_grams, hash_words, smith_waterman
 from tallymill.llm.bloom import BloomFilter
 from tallymill.llm.rows import ROW_KEY, keyed, unpack
@@ -24,6 +24,8 @@ from tallymill.operators.skew import lookup
 
 # Stands for all the words that no item uses, so that the counts add up to the size of the corpus.
 _OTHER_WORDS = 0
+# The items of up to so many words form the first group, and each further group reaches this many times as far.
+_SHORT_ITEM_WORDS, _GROUP_RATIO = 64, 4
 _PASSAGES = (
     "id_hash bigint, row_hash bigint, first_word bigint, words array<bigint>, grams array<bigint>, places array<bigint>"
 )
@@ -80,16 +82,16 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
     rows = keyed(documents)
     leak = F.struct("item_id", "similarity", "first_word", "n_words")
     best_first = F.sort_array(F.collect_set(F.struct(-F.col("similarity"), leak.alias("leak"))))["leak"]
-    found = materialize(_find_leaks(rows, benchmark, rule).groupBy(ROW_KEY).agg(best_first.alias("leaks")))
-    flagged = rows.join(found, ROW_KEY, "left")
+    found = snapshot_of(lambda: _find_leaks(rows, benchmark, rule).groupBy(ROW_KEY).agg(best_first.alias("leaks")))
+    flagged = rows.join(found.rows, ROW_KEY, "left")
     return unpack(flagged, contaminated=F.col("leaks").isNotNull(), leaks=F.coalesce("leaks", F.array()))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, unchanged."""
     rows = keyed(documents)
-    found = materialize(_find_leaks(rows, benchmark, rule).select(ROW_KEY).distinct())
-    return unpack(rows.join(found, ROW_KEY, "left_anti"))
+    found = snapshot_of(lambda: _find_leaks(rows, benchmark, rule).select(ROW_KEY).distinct())
+    return unpack(rows.join(found.rows, ROW_KEY, "left_anti"))
 
 
 def _find_leaks(rows: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -97,7 +99,7 @@ def _find_leaks(rows: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     items = _hashed_items(benchmark)
     seeds = _rare_seeds(items, texts, rule)
     shapes = sorted({*rule.text_shapes(), *[tuple(range(width)) for width in seeds.metrics["widths"]]})
-    passages = _seeded_passages(texts, seeds, shapes, margin=items.metrics["longest"] or 0)
+    passages = _seeded_passages(texts, seeds, shapes)
 
     hits = snapshot(passages.select("passage", F.inline(F.arrays_zip("grams", "places"))).toDF("passage", "gram", "at"))
     seeded = lookup(hits, seeds.rows, ["gram"]).groupBy("passage", "item")
@@ -128,29 +130,30 @@ def _hashed_items(benchmark: DataFrame) -> Snapshot:
 
     hashed = per_text(hash_items, readable("text"), "array<bigint>")
     items = benchmark.select("item_id", "text").distinct().select("item_id", hashed.alias("item_words"))
-    length = F.size("item_words")
-    return snapshot(items.withColumn("item", F.monotonically_increasing_id()).where(length > 0), longest=F.max(length))
+    return snapshot(items.withColumn("item", F.monotonically_increasing_id()).where(F.size("item_words") > 0))
 
 
 def _rare_seeds(items: Snapshot, texts: DataFrame, rule: LeakRule) -> Snapshot:
-    """``(gram, item, width)``, where ``width`` is the seed's number of words."""
+    """``(gram, item, width, length)``, where the last two count the words of the seed and of its item."""
     placed = snapshot(items.rows.select("item", F.posexplode("item_words").alias("pos", "word")))
     counts = _word_counts(texts, placed)
     n_in_corpus, n_in_items = counts.metrics["total"] or 1, placed.count
 
     def choose(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
         _, words, in_corpus, in_items = np.array(list(rows), np.int64).T
-        if len(words) < rule.seed_words and np.prod((in_corpus - 1) / n_in_corpus) <= rule.max_chance:
-            yield int(hash_grams(words, range(len(words)))[0]), *key, len(words)
+        length = len(words)
+        if length < rule.seed_words and np.prod((in_corpus - 1) / n_in_corpus) <= rule.max_chance:
+            yield int(hash_grams(words, range(length))[0]), *key, length, length
         shares = np.minimum(in_corpus / n_in_corpus, (in_items - 1) / n_in_items)
         for shape in rule.item_shapes():
-            if (n_grams := len(words) - shape[-1]) > 0:
+            if (n_grams := length - shape[-1]) > 0:
                 chances = np.prod([shares[shift : shift + n_grams] for shift in shape], axis=0)
                 is_rare = chances <= max(rule.max_chance, np.median(chances))
-                yield from ((gram, *key, len(shape)) for gram in hash_grams(words, shape)[:n_grams][is_rare].tolist())
+                for gram in hash_grams(words, shape)[:n_grams][is_rare].tolist():
+                    yield gram, *key, len(shape), length
 
     counted = lookup(placed, counts.rows, ["word"]).select("item", "pos", "word", "in_corpus", "in_items")
-    seeds = map_groups(counted, ["item"], choose, "gram bigint, item bigint, width int", order_by=["pos"])
+    seeds = map_groups(counted, ["item"], choose, "gram bigint, item bigint, width int, length int", order_by=["pos"])
     return snapshot(seeds.distinct(), widths=F.collect_set("width"))
 
 
@@ -172,9 +175,29 @@ def _word_counts(texts: DataFrame, item_words: Snapshot) -> Snapshot:
     return snapshot(uses.groupBy("word").agg(*sums), total=F.sum("in_corpus"))
 
 
-def _seeded_passages(texts: DataFrame, seeds: Snapshot, shapes: Sequence[Shape], margin: int) -> DataFrame:
-    """The runs of words within ``margin`` of a possible seed, with the ``grams`` found there and their ``places``."""
-    possible = BloomFilter.of(seeds.rows.select("gram"), seeds.count)
+def _margins(seeds: Snapshot) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that tells, for each possible seed, how many words on either side an alignment may need.
+
+    Each group of items but the shortest has a filter of its seeds. A false hit there only widens a passage.
+    """
+    group = F.greatest(F.ceil(F.log(float(_GROUP_RATIO), F.col("length") / _SHORT_ITEM_WORDS)), F.lit(0))
+    # Lengths have 31 bits, so there are at most 14 groups.
+    groups = sorted(seeds.rows.groupBy(group).agg(F.max("length"), F.count("*")).collect())
+    widths = [min(2 * longest, groups[-1][1]) for _, longest, _ in groups] or [0]
+    filters = [BloomFilter.of(seeds.rows.where(group == number).select("gram"), n) for number, _, n in groups[1:]]
+
+    def margins_of(grams: np.ndarray) -> np.ndarray:
+        margins = np.full(len(grams), widths[0])
+        for width, longer in zip(widths[1:], filters):
+            margins[longer.admitted(grams)] = width
+        return margins
+
+    return margins_of
+
+
+def _seeded_passages(texts: DataFrame, seeds: Snapshot, shapes: Sequence[Shape]) -> DataFrame:
+    """The runs of words within the margin of a possible seed, with the ``grams`` found there and their ``places``."""
+    possible, margins_of = BloomFilter.of(seeds.rows.select("gram"), seeds.count), _margins(seeds)
     reach = max(shape[-1] for shape in shapes) + 1
 
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -182,11 +205,10 @@ def _seeded_passages(texts: DataFrame, seeds: Snapshot, shapes: Sequence[Shape],
             words, hashes = hash_words(batch["text"][rows])
             sequence = hashes[words.codes]
             hits, grams = _possible_seeds(sequence, shapes, possible)
-            text = np.searchsorted(words.offsets, hits, "right") - 1
-            opens = np.flatnonzero((np.diff(text, prepend=-1) > 0) | (np.diff(hits, prepend=0) > 2 * margin))
+            text, margins = np.searchsorted(words.offsets, hits, "right") - 1, margins_of(grams)
+            around = np.clip([hits - margins, hits + reach + margins], words.offsets[text], words.offsets[text + 1])
+            opens, starts, stops = _joined_spans(*around)
             text, groups = text[opens], np.split(hits, opens)[1:]
-            starts = np.maximum(hits[opens] - margin, words.offsets[text])
-            stops = [min(group[-1] + reach + margin, end) for group, end in zip(groups, words.offsets[text + 1])]
             yield {
                 **{name: batch[name][rows].take(text) for name in ROW_KEY},
                 "first_word": starts - words.offsets[text],
@@ -198,6 +220,13 @@ def _seeded_passages(texts: DataFrame, seeds: Snapshot, shapes: Sequence[Shape],
     return materialize(map_batches(texts, cut, _PASSAGES).withColumn("passage", F.monotonically_increasing_id()))
 
 
+def _joined_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join the overlapping spans around ascending places. Gives each result's first span, its start and its stop."""
+    earliest, latest = np.minimum.accumulate(starts[::-1])[::-1], np.maximum.accumulate(stops)
+    is_first = earliest >= np.append(0, latest)[:-1]
+    return np.flatnonzero(is_first), earliest[is_first], latest[np.roll(is_first, -1)]
+
+
 def _possible_seeds(words: np.ndarray, shapes: Sequence[Shape], possible: BloomFilter) -> np.ndarray:
     """Two rows: the places, in order, and the hashes of the n-grams of any shape that the filter admits."""
     found = []

@@ -5,7 +5,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymill.llm import bloom
+from tallymill.filesystem import HadoopPath
+from tallymill.llm import bloom, decontamination
 from tallymill.llm.alignment import smith_waterman
 from tallymill.llm.decontamination import drop_contaminated, flag_contaminated
 from tests.builders import column, frame
@@ -112,3 +113,28 @@ def test_the_seeds_find_what_aligning_every_document_with_every_item_finds():
         leaks[kind] += is_leak
         found[kind] += is_flagged
     assert all(found[kind] >= 0.95 * leaks[kind] > 0 for kind in edits), (found, leaks)
+
+
+def test_a_long_item_widens_only_its_own_passages_and_no_passage_is_kept(spark, monkeypatch, written_snapshots):
+    cut, sizes = decontamination._seeded_passages, []
+
+    def measured(*arguments):
+        passages = cut(*arguments)
+        sizes.extend(len(row.words) for row in passages.collect())
+        return passages
+
+    def words(name, n_words):
+        return " ".join(f"{name}{place}" for place in range(n_words))
+
+    monkeypatch.setattr(decontamination, "_seeded_passages", measured)
+    short, long = words("s", 20), words("l", 2000)
+    texts = [f"{words('a', 1500)} {short} {words('b', 1500)}", f"{short} {words('c', 300)} {long}", words("d", 900)]
+    documents = frame(list(enumerate(texts)), "doc_id bigint, text string")
+    flagged = flag_contaminated(documents, frame([(0, short), (1, long)], "item_id bigint, text string"))
+    assert {row.doc_id: row.leaks for row in flagged.collect()} == {
+        0: [(0, 1.0, 1500, 20)],
+        1: [(0, 1.0, 0, 20), (1, 1.0, 320, 2000)],
+        2: [],
+    }
+    assert [size for size in sizes if size > 300] == [2320]
+    assert sum(HadoopPath(spark, stored._path).exists() for stored in written_snapshots) == 1
