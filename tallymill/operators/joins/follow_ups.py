@@ -1,7 +1,8 @@
 """Give each event the first one that follows it, on two clocks: when they happened and when they arrived.
 
 The first later event may have arrived too far off to count, so an as-of join cannot answer this, and a range join would
-pair every event of a busy key with all that follow it. Instead:
+pair every event of a busy key with all that follow it. Instead, one shuffle drops the candidates that fall in no wait
+of their key, which in a log are nearly all. For the others:
 
 1. The arrivals that an event accepts are the tail of one fixed *band* of arrivals and the head of the next. In each of
    the two, a single comparison tells whether an arrival is within *reach*.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tallymill.checkpoints import snapshot
 from tallymill.operators.joins import all_present
 from tallymill.operators.running import running_min, with_running
-from tallymill.operators.skew import pair_join, with_keys_in
+from tallymill.operators.skew import hot_keys, pair_join, salted_join, with_keys_in
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -56,16 +57,16 @@ def first_follow_ups(events: DataFrame, candidates: DataFrame, rule: FollowUp) -
     """
     stored = snapshot(events.select("key", "ts", "received_at", "left", F.monotonically_increasing_id().alias("id")))
     lag, second = rule.max_lag_s * MICROS_PER_SECOND, F.unix_seconds("ts")
-    asks = stored.rows.where(is_matchable()).select(
-        "key", "id", second.alias("after"), _in_bands(arrival() - lag, arrival() + lag, lag)
-    )
-    offers = with_keys_in(candidates.where(is_matchable()), stored, ["key"]).select(
-        "key", "right", second.alias("second"), _in_bands(arrival(), arrival(), lag)
-    )
+    waiting = stored.rows.where(is_matchable()).withColumn("after", second)
+    asks = waiting.select("key", "id", "after", _in_bands(arrival() - lag, arrival() + lag, lag))
+    timed = candidates.where(is_matchable()).select("key", "received_at", "right", second.alias("second"))
+    awaited = snapshot(_during_waits(timed, waiting, rule.max_wait_s))
+    offers = awaited.rows.select("key", "right", "second", _in_bands(arrival(), arrival(), lag))
 
     settled = snapshot(_first_seconds(asks, offers, rule.max_wait_s))
     in_second = [*_BAND, "second"]
     merged = snapshot(settled.rows.unionByName(with_keys_in(offers, settled, in_second), allowMissingColumns=True))
+    awaited.discard()
     settled.discard()
     # Offers have no id, so they come before the events of the same reach.
     found = with_running(merged, in_second, ["reach", "id", "right"], found=running_min("right")).dropna(subset="id")
@@ -73,6 +74,27 @@ def first_follow_ups(events: DataFrame, candidates: DataFrame, rule: FollowUp) -
     return stored.rows.join(firsts, "id", "left").drop("id")
 
 
+def _slot(second: Column, max_wait_s: int) -> Column:
+    return F.floor(second / max_wait_s)
+
+
+def _in_slots(waiting: DataFrame, max_wait_s: int) -> DataFrame:
+    """Add the ``first`` and ``last`` second of each wait, in a row for each ``slot`` that it touches: two at most."""
+    first, last = F.col("after") + 1, F.col("after") + max_wait_s
+    slots = F.sequence(_slot(first, max_wait_s), _slot(last, max_wait_s))
+    return waiting.select("*", first.alias("first"), last.alias("last"), F.explode(slots).alias("slot"))
+
+
+def _during_waits(candidates: DataFrame, waiting: DataFrame, max_wait_s: int) -> DataFrame:
+    """The candidates that lie in the span of the waits of their key and slot. Equal hashes only let more through."""
+    cells = _in_slots(waiting, max_wait_s).groupBy(F.xxhash64("key", "slot").alias("cell"))
+    spans = cells.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    placed = candidates.withColumn("cell", F.xxhash64("key", _slot(F.col("second"), max_wait_s)))
+    # A span is three numbers, and hashing those spares the candidates a sort.
+    met = salted_join(placed, spans.hint("shuffle_hash"), ["cell"], hot_keys(placed, ["cell"]))
+    return met.where(F.col("second").between(F.col("first"), F.col("last"))).select(candidates.columns)
+
+
 def _in_bands(earliest: Column, latest: Column, lag: int) -> Column:
     """Two rows ``(band, is_head, reach)``. In a tail, reach grows back from the band's end; in a head, forward."""
 
@@ -85,13 +107,9 @@ def _in_bands(earliest: Column, latest: Column, lag: int) -> Column:
 
 def _first_seconds(asks: DataFrame, offers: DataFrame, max_wait_s: int) -> DataFrame:
     """``(key, band, is_head, reach, id, second)``: the first second of each wait that has an offer within reach."""
-
-    def slot(second: Column) -> Column:
-        return F.floor(second / max_wait_s)
-
-    first, last, second = F.col("after") + 1, F.col("after") + max_wait_s, F.col("second")
-    waits = asks.withColumn("slot", F.explode(F.sequence(slot(first), slot(last))))
-    seconds = offers.groupBy(*_BAND, "second").agg(F.min("reach").alias("least_reach")).withColumn("slot", slot(second))
-    met = pair_join(waits, snapshot(seconds).rows, [*_BAND, "slot"])
-    reached = met.where(second.between(first, last) & (F.col("least_reach") <= F.col("reach")))
+    second = F.col("second")
+    seconds = snapshot(offers.groupBy(*_BAND, "second").agg(F.min("reach").alias("least_reach")))
+    slotted = seconds.rows.withColumn("slot", _slot(second, max_wait_s))
+    met = pair_join(_in_slots(asks, max_wait_s), slotted, [*_BAND, "slot"])
+    reached = met.where(second.between(F.col("first"), F.col("last")) & (F.col("least_reach") <= F.col("reach")))
     return reached.groupBy(*_BAND, "reach", "id").agg(F.min(second).alias("second"))

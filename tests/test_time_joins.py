@@ -146,3 +146,13 @@ def test_a_storm_of_one_key_is_not_paired_with_itself(spark, configure, written_
     found = first_follow_ups(events, events, FollowUp(1799, 3600))
     assert_same_rows(found.groupBy("right").count(), [(1, 10_000), (2, 10_000), (None, 10_000)])
     assert max(max(stored.count, stored.metrics.get("n_pairs", 0)) for stored in written_snapshots) <= 4 * 30_000
+
+
+def test_candidates_outside_every_wait_are_dropped_however_many_events_wait(spark, configure, written_snapshots):
+    configure(HOT_KEY_ROWS_SETTING, 100)
+    time = F.timestamp_seconds(F.col("id") * 10)
+    keyed = spark.range(20_000).selectExpr("id", "id % 2 AS key", "id AS left", "id AS right")
+    requests = keyed.withColumns({"ts": time, "received_at": time})
+    found = first_follow_ups(requests.where("id % 100 = 0"), requests, FollowUp(30, 60))
+    assert_same_rows(found.select("left", "right"), [(number, number + 2) for number in range(0, 20_000, 100)])
+    assert max(stored.count for stored in written_snapshots) <= 4 * 200
