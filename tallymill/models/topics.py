@@ -3,10 +3,14 @@
 The model is two tables, with a vector of ``n_topics`` numbers for each file and for each word. Both stay on the
 cluster, so the vocabulary has no limit. From a random start such a fit tends to merge two subjects and waste a
 topic on none, so it starts from a clustering of the files instead.
+
+The counts of a large corpus stay in blocks, and only the vectors travel. Most of its vocabulary is words that a single
+file holds. Those that it holds equally often are *alike*: they would keep equal vectors, so one stands for them all.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +18,9 @@ from pyspark.sql import functions as F
 from tallymill.checkpoints import Snapshot, materialize, snapshot
 from tallymill.functions.aggregates import total
 from tallymill.models.clustering import with_cluster
+from tallymill.operators.blocks import Attach, block_lookup
 from tallymill.operators.ranking import nest_ranking, top_rows_per_group
-from tallymill.operators.skew import hot_keys, salted_join
+from tallymill.operators.skew import is_few
 from tallymill.operators.words import distinctive_words
 
 # Occurrences that every topic is granted in every file and of every word, so that none is ruled out for good.
@@ -25,9 +30,7 @@ _SMOOTHING_PASSES = 2
 # The share of its own pull that a file keeps, so that files without a word in common stay apart.
 _OWN_PULL = 1e-3
 _CLUSTERING_ATTEMPTS = 3
-
-# Joins the word counts to a table with a row per file and, if given, to one with a row per word.
-Attach = Callable[[DataFrame, DataFrame | None], DataFrame]
+_ALIKE = ["file_name", "n"]
 
 
 def corpus_topics(
@@ -49,27 +52,43 @@ def corpus_topics(
     if n_topics < 2:
         raise ValueError("A topic model needs at least two topics.")
     files = snapshot(lines.select("file_name").distinct())
-    counts = snapshot(distinctive_words(lines, 0.5 if files.count > 1 else 1).drop("n_files"), n_words=F.sum("n"))
+    counts = snapshot(distinctive_words(lines, 0.5 if files.count > 1 else 1), n_words=F.sum("n"))
     equal_weights = F.array_repeat(F.lit(1 / n_topics), n_topics)
     if not counts.count:
         columns = ["file_name", F.posexplode(equal_weights).alias("topic", "weight"), F.lit("").alias("leading_words")]
         return files.rows.select(columns).limit(0)
 
-    hot = hot_keys(counts, ["file_name"], ["word"])
-
-    def attach(per_file: DataFrame, per_word: DataFrame | None) -> DataFrame:
-        joined = salted_join(counts.rows, per_file, ["file_name"], hot)
-        return joined if per_word is None else salted_join(joined, per_word, ["word"], hot)
-
-    start = _starting_mixes(attach, files.rows, n_topics, seed)
-    fitted = _fit(attach, start, n_topics, tolerance * counts.metrics["n_words"], max_iterations)
+    with _word_lookup(counts) as (attach, stand_ins):
+        start = _starting_mixes(attach, files.rows, n_topics, seed)
+        fitted = _fit(attach, start, n_topics, tolerance * counts.metrics["n_words"], max_iterations)
+        usage = _usage(fitted, n_topics)
+        if stand_ins is not None:
+            usage = usage.union(_usage_of_alike(usage, stand_ins, counts.rows, n_leading_words))
+        leading_words = materialize(_leading_words(usage, n_leading_words))
     counts.discard()
     weights = files.rows.join(_mixes(fitted, n_topics), "file_name", "left").select(
         "file_name", F.posexplode(F.coalesce("mix", equal_weights)).alias("topic", "weight")
     )
     # One short row per topic is broadcast.
-    described = F.broadcast(_leading_words(_usage(fitted), n_leading_words))
-    return weights.join(described, "topic").select("file_name", "topic", "weight", "leading_words")
+    return weights.join(F.broadcast(leading_words), "topic").select("file_name", "topic", "weight", "leading_words")
+
+
+@contextmanager
+def _word_lookup(counts: Snapshot) -> Iterator[tuple[Attach, DataFrame | None]]:
+    """Yield a join for ``(file_name, word, n, n_alike)`` and, if alike words are merged, the rows of several words."""
+    if is_few(counts.rows, counts.count):
+
+        def attach(per_file: DataFrame, per_word: DataFrame | None) -> DataFrame:
+            joined = counts.rows.join(per_file, "file_name")
+            return (joined if per_word is None else joined.join(per_word, "word")).withColumn("n_alike", F.lit(1))
+
+        yield attach, None
+        return
+    shared = counts.rows.where("n_files > 1").select(*_ALIKE, "word", F.lit(1).alias("n_alike"))
+    merged = snapshot(shared.union(counts.rows.where("n_files = 1").groupBy(_ALIKE).agg(F.min("word"), F.count("*"))))
+    with block_lookup(merged, "file_name", "word") as in_blocks:
+        yield in_blocks, merged.rows.where("n_alike > 1")
+    merged.discard()
 
 
 def _starting_mixes(attach: Attach, files: DataFrame, n_topics: int, seed: int) -> DataFrame:
@@ -84,7 +103,7 @@ def _place_files(attach: Attach, files: DataFrame, size: int, seed: int) -> Data
 
     Files start at random points, and move to the mean of the other files in which their words occur.
     """
-    n, point = F.col("n"), _elements("point", size)
+    n, n_uses, point = F.col("n"), _n_uses(), _elements("point", size)
     scattered = [F.xxhash64("file_name", F.lit(seed), F.lit(axis)) / 2.0**63 for axis in range(size)]
     placed = files.select("file_name", F.array(*scattered).alias("point"))
     for _ in range(_SMOOTHING_PASSES):
@@ -92,7 +111,7 @@ def _place_files(attach: Attach, files: DataFrame, size: int, seed: int) -> Data
         per_word = snapshot(attach(placed, None).groupBy("word").agg(pulls, F.sum(n).alias("n_all")))
         own_pulls = [(1 - _OWN_PULL) * n * own for own in point]
         of_others = [(pull - own) / F.col("n_all") for pull, own in zip(_elements("pull", size), own_pulls)]
-        means = F.array(*[F.sum(n * other) / F.sum(n) for other in of_others]).alias("point")
+        means = F.array(*[F.sum(n_uses * other) / F.sum(n_uses) for other in of_others]).alias("point")
         moved = attach(placed, per_word.rows).groupBy("file_name").agg(means)
         moved = snapshot(moved, centre=F.array(*map(F.avg, point)))
         per_word.discard()
@@ -104,7 +123,7 @@ def _place_files(attach: Attach, files: DataFrame, size: int, seed: int) -> Data
 
 
 def _fit(attach: Attach, start: DataFrame, n_topics: int, min_gain: float, max_iterations: int) -> Snapshot:
-    """``(file_name, word, shares)``: the occurrences that each topic accounts for, in a row per file and per word.
+    """``(file_name, word, shares, n_alike)``: the occurrences that each topic accounts for, per file and per word.
 
     Every occurrence is shared among the topics by how well each explains it. One query adds the shares up both ways,
     and measures the likelihood while it is written.
@@ -112,22 +131,24 @@ def _fit(attach: Attach, start: DataFrame, n_topics: int, min_gain: float, max_i
     mix, usage, shares = (_elements(vector, n_topics) for vector in ("mix", "usage", "shares"))
     is_word = F.col("word").isNotNull()
     measures = {
-        "sizes": F.array(*[total(share + _WORD_PRIOR, where=is_word) for share in shares]),
+        "sizes": F.array(*[total(share + _WORD_PRIOR * F.col("n_alike"), where=is_word) for share in shares]),
         "likelihood": total("likelihood", where=is_word),
     }
 
     def share_out(uses: DataFrame, fits: list[Column]) -> DataFrame:
-        parts = [(F.col("n") * fit / F.col("chance")).alias(f"part_{topic}") for topic, fit in enumerate(fits)]
-        explained = uses.withColumn("chance", sum(fits)).select("file_name", "word", "n", "chance", *parts)
+        parts = [(_n_uses() * fit / F.col("chance")).alias(f"part_{topic}") for topic, fit in enumerate(fits)]
+        explained = uses.withColumn("chance", sum(fits)).select("file_name", "word", "n", "n_alike", "chance", *parts)
         return explained.groupingSets([["file_name"], ["word"]], "file_name", "word").agg(
             F.array(*[F.sum(f"part_{topic}") for topic in range(n_topics)]).alias("shares"),
-            F.sum(F.col("n") * F.log("chance")).alias("likelihood"),
+            F.sum(_n_uses() * F.log("chance")).alias("likelihood"),
+            F.max("n_alike").alias("n_alike"),
         )
 
     state, likelihood = snapshot(share_out(attach(start, None), mix), **measures), -math.inf
     for _ in range(max_iterations):
         fits = [part * (used + _WORD_PRIOR) / size for part, used, size in zip(mix, usage, state.metrics["sizes"])]
-        state = state.replace_with(share_out(attach(_mixes(state, n_topics), _usage(state)), fits), **measures)
+        uses = attach(_mixes(state, n_topics), _usage(state, n_topics))
+        state = state.replace_with(share_out(uses, fits), **measures)
         if state.metrics["likelihood"] - likelihood < min_gain:
             return state
         likelihood = state.metrics["likelihood"]
@@ -141,9 +162,16 @@ def _mixes(state: Snapshot, n_topics: int) -> DataFrame:
     return files.select("file_name", F.array(*[share / F.col("whole") for share in smoothed]).alias("mix"))
 
 
-def _usage(state: Snapshot) -> DataFrame:
-    """``(word, usage)``."""
-    return state.rows.where(F.col("word").isNotNull()).select("word", F.col("shares").alias("usage"))
+def _usage(state: Snapshot, n_topics: int) -> DataFrame:
+    """``(word, usage)``, without the part of the alike words that it stands for."""
+    usage = F.array(*[share / F.col("n_alike") for share in _elements("shares", n_topics)])
+    return state.rows.where(F.col("word").isNotNull()).select("word", usage.alias("usage"))
+
+
+def _usage_of_alike(usage: DataFrame, stand_ins: DataFrame, counts: DataFrame, count: int) -> DataFrame:
+    """``(word, usage)`` of the words that another stood for. They tie, so only the first ``count`` can lead a topic."""
+    others = top_rows_per_group(counts.where("n_files = 1"), _ALIKE, count, ["word"]).where("rank > 1")
+    return stand_ins.join(usage, "word").drop("word").join(others, _ALIKE).select("word", "usage")
 
 
 def _leading_words(usage: DataFrame, count: int) -> DataFrame:
@@ -154,5 +182,9 @@ def _leading_words(usage: DataFrame, count: int) -> DataFrame:
     return nested.select("topic", F.array_join("items", " ").alias("leading_words"))
 
 
+def _n_uses() -> Column:
+    return F.col("n") * F.col("n_alike")
+
+
 def _elements(vector: str, size: int) -> list[Column]:
     return [F.col(vector)[place] for place in range(size)]

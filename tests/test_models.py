@@ -11,6 +11,7 @@ import pytest
 
 from tallymill.models import forecast, hosts, topics, volume
 from tallymill.models.clustering import with_cluster
+from tallymill.operators.skew import HOT_KEY_ROWS_SETTING
 from tallymill.plans.catalog import QUERIES
 from tallymill.plans.inputs import REQUESTS, requests
 from tallymill.sources.tables import SCHEMAS
@@ -174,6 +175,28 @@ def test_three_files_get_their_own_words_as_topics():
     assert_same_rows(main.select("file_name", "leading_words"), [(name, f"{name} {name}s") for name in names])
 
 
+def test_a_large_corpus_gets_the_same_topics_without_a_vector_for_every_word(configure, monkeypatch, written_snapshots):
+    chance = random.Random(7)
+    lines = [
+        (f"{number}", " ".join([*[f"s{number % 3}x{chance.randrange(4)}" for _ in range(60)], *own, *own[:number]]))
+        for number in range(9)
+        for own in [[f"own{number}x{place}" for place in range(40)]]
+    ]
+    corpus, placed = frame(lines, "file_name string, line string"), []
+
+    def by_subject(points, *_):
+        placed.append([row.point for row in sorted(points.collect())])
+        return points.selectExpr("file_name", "int(file_name) % 3 AS cluster")
+
+    monkeypatch.setattr(topics, "with_cluster", by_subject)
+    word_by_word = topics.corpus_topics(corpus, n_topics=3).collect()
+    configure(HOT_KEY_ROWS_SETTING, 20)
+    written_snapshots.clear()
+    assert_same_rows(topics.corpus_topics(corpus, n_topics=3), [tuple(row) for row in word_by_word])
+    assert np.allclose(*placed)
+    assert max(stored.count for stored in written_snapshots if "likelihood" in stored.metrics) <= 9 + 12 + 2 * 9
+
+
 def test_k_means_that_has_not_settled_is_an_error(spark):
     with pytest.raises(RuntimeError, match="not settled"):
         with_cluster(spark.range(200).selectExpr("array(double(id * id)) AS point"), 3, seed=1, max_iterations=1)
