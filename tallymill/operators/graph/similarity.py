@@ -1,8 +1,11 @@
 """Related vertices: those that the same sources link to. An edge counts only between two different vertices.
 
-A source with d edges relates d² pairs, which is too many for a *heavy* source, one with over the square root of all
-edges. So each vertex gets from the heavy sources only its best partners, scored by those sources alone: sharing a light
-source can only raise a score, and brings up its pair anyway. The lists stay exact.
+A source with d edges relates d² pairs, which is too many for a *heavy* source: one with over 512 edges, or over the
+square root of all edges. So each vertex gets from the heavy sources only its best partners, scored by those sources
+alone: sharing a light source can only raise a score, and brings up its pair anyway. The lists stay exact.
+
+A vertex is sent the targets of each of its light sources as one *offer*, with all that it takes to score them. Its
+pairs are formed, counted and cut to the best k in the task that receives the offers, and are never stored.
 
 Of the vertices that have a given set of heavy sources, the k + 1 with the fewest sources beat all others, to anyone who
 shares just that set. A *narrow* vertex, which has few heavy sources, is therefore filed under every subset of them, and
@@ -17,12 +20,17 @@ from pyspark.sql import functions as F
 
 from tallymill.checkpoints import Snapshot, materialize, snapshot, snapshot_of
 from tallymill.functions.aggregates import total
-from tallymill.operators.graph.model import ENDS, Graph, number_graph, rename_ends
+from tallymill.operators.graph.model import ENDS, Graph, number_graph
 from tallymill.operators.ranking import top_rows_per_group
 from tallymill.operators.skew import hot_keys, lookup, pair_join, salted_join
 
 # A vertex with more heavy sources is never narrow, which bounds the copies that are made of it.
 _MAX_NARROW_SOURCES = 14
+# A light edge brings at most this many pairs, whatever the size of the graph.
+_MAX_LIGHT_DEGREE = 512
+_PAIRS_PER_TASK = 500_000
+# A vertex with more sources has its partners dealt over several tasks.
+_SOURCES_PER_PIECE = _PAIRS_PER_TASK // _MAX_LIGHT_DEGREE
 
 
 def related_vertices(graph: Graph, k: int = 5) -> DataFrame:
@@ -34,16 +42,15 @@ def related_vertices(graph: Graph, k: int = 5) -> DataFrame:
     numbered = number_graph(graph)
     vertices, links = numbered.vertices.rows, snapshot(numbered.edges.where("src <> dst").distinct())
     weights = links.rows.groupBy("src").agg(F.count("*").alias("degree"))
-    weights = weights.withColumn("is_heavy", F.col("degree") > math.isqrt(links.count))
+    weights = weights.withColumn("is_heavy", F.col("degree") > min(math.isqrt(links.count), _MAX_LIGHT_DEGREE))
     links = links.replace_with(lookup(links, weights, ["src"]))
     targets = _targets(links.rows, k)
 
-    pairs = snapshot_of(lambda: _candidate_pairs(links.rows, targets, k))
-    n_shared = F.col("n_light") + F.size(F.array_intersect("src.heavy", "dst.heavy"))
-    described = rename_ends(pairs, targets.rows.select("v", F.struct("v", "n", "heavy")))
-    scored = described.select("src.v", "dst.v", n_shared, _similarity(n_shared))
-    best = top_rows_per_group(scored.toDF(*ENDS, "n_shared", "similarity"), ["src"], k, [F.desc("similarity"), "dst"])
-    best = pairs.replace_with(best.join(links.rows.drop("degree"), list(ENDS), "left"))
+    def best_with_links() -> DataFrame:
+        ranked = top_rows_per_group(_scored_pairs(links, targets, k), ["src"], k, [F.desc("similarity"), "dst"])
+        return ranked.join(links.rows.drop("degree"), list(ENDS), "left")
+
+    best = snapshot_of(best_with_links)
     links.discard()
     targets.discard()
 
@@ -58,22 +65,59 @@ def _similarity(n_shared: Column) -> Column:
     return n_shared / (F.col("src.n") + F.col("dst.n") - n_shared)
 
 
+def _target() -> Column:
+    return F.struct("v", "n", "heavy")
+
+
 def _targets(links: DataFrame, k: int) -> Snapshot:
-    """``(v, n, heavy, is_narrow)``. A vertex is narrow if its subsets bring fewer pairs than its heavy sources do."""
+    """``(v, n, heavy, is_narrow, n_offered)``. Narrow means that subsets bring fewer pairs than heavy sources do."""
     heavy, n_heavy = F.sort_array(F.collect_list(F.when(F.col("is_heavy"), F.col("src")))), F.count_if("is_heavy")
     is_narrow = (n_heavy <= _MAX_NARROW_SOURCES) & (F.pow(2, n_heavy) * (k + 1) <= total("degree", F.col("is_heavy")))
-    targets = links.groupBy("dst").agg(F.count("*"), heavy, is_narrow).toDF("v", "n", "heavy", "is_narrow")
+    measured = links.groupBy("dst").agg(F.count("*"), heavy, is_narrow, total("degree", ~F.col("is_heavy")))
     has_heavy = F.size("heavy") > 0
-    return snapshot(targets, n_with_heavy=F.count_if(has_heavy), n_wide=F.count_if(has_heavy & ~F.col("is_narrow")))
+    return snapshot(
+        measured.toDF("v", "n", "heavy", "is_narrow", "n_offered"),
+        n_with_heavy=F.count_if(has_heavy),
+        n_wide=F.count_if(has_heavy & ~F.col("is_narrow")),
+        n_offered=total("n_offered"),
+    )
 
 
-def _candidate_pairs(links: DataFrame, targets: Snapshot, k: int) -> DataFrame:
-    """``(src, dst, n_light)``: pairs of targets that include every list's members, and their shared light sources."""
-    lists = links.where("NOT is_heavy").groupBy("src").agg(F.collect_list("dst").alias("members"))
-    pairs = lists.select(F.explode("members").alias("v"), "members").select("v", F.explode("members"), F.lit(1))
+def _offers(links: Snapshot, targets: Snapshot, k: int) -> DataFrame:
+    """``(src, partners, n_light)``: for a target, those of each light source, and the best by its heavy sources."""
+    described = lookup(links, targets.rows.select(F.col("v").alias("dst"), _target().alias("target")), ["dst"])
+    by_source = described.where("NOT is_heavy AND degree > 1").repartition(_task_count(links, links.count), "src")
+    lists = by_source.groupBy("src").agg(F.collect_list("target").alias("partners"))
+    offers = lists.select(F.explode("partners").alias("src"), "partners", F.lit(1).alias("n_light"))
     if targets.metrics["n_with_heavy"]:
-        pairs = pairs.union(_best_by_heavy_sources(targets, k + 1).select("v", F.explode("partners"), F.lit(0)))
-    return pairs.toDF(*ENDS, "n_light").where("src <> dst").groupBy(*ENDS).agg(F.sum("n_light").alias("n_light"))
+        offers = offers.union(_best_by_heavy_sources(targets, k + 1).select(_target(), "partners", F.lit(0)))
+    return offers
+
+
+def _scored_pairs(links: Snapshot, targets: Snapshot, k: int) -> DataFrame:
+    """``(src, dst, n_shared, similarity)`` for pairs of targets that include every list's members."""
+    n_pieces = F.ceil(F.col("src.n") / _SOURCES_PER_PIECE)
+    parts = F.when(n_pieces > 1, F.transform("partners", lambda one: F.array(one))).otherwise(F.array("partners"))
+    offers = _offers(links, targets, k).withColumn("partners", F.explode(parts))
+    piece = F.pmod(F.xxhash64(F.col("partners")[0]["v"]), n_pieces).alias("piece")
+    n_tasks = _task_count(links, targets.metrics["n_offered"] + (k + 1) * targets.metrics["n_with_heavy"])
+    # Flat arrays pack tighter than structs, and a partner's heavy sources matter only to a vertex that has some.
+    heavies = F.when(F.size("src.heavy") > 0, F.col("partners.heavy")).alias("heavies")
+    packed = F.col("partners.v").alias("ids"), F.col("partners.n").alias("sizes"), heavies
+    received = offers.select("src.*", "n_light", piece, *packed).repartition(n_tasks, "v", "piece")
+
+    met, place = received.select("*", F.posexplode("ids").alias("place", "partner")), F.col("place")
+    n_heavy = F.zeroifnull(F.array_size(F.array_intersect("heavy", F.col("heavies")[place])))
+    n_shared, n_both = F.sum("n_light") + F.max(n_heavy), F.max(F.col("n") + F.col("sizes")[place])
+    by_pair = met.where("v <> partner").groupBy("v", "piece", "partner")
+    pairs = by_pair.agg(n_shared.alias("n_shared"), n_both.alias("n_both"))
+    similarity = F.col("n_shared") / (F.col("n_both") - F.col("n_shared"))
+    return pairs.select("v", "partner", "n_shared", similarity).toDF(*ENDS, "n_shared", "similarity")
+
+
+def _task_count(links: Snapshot, n_pairs: int) -> int:
+    """Enough tasks to use every core, and to hold each task's pairs in memory."""
+    return max(links.rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_pairs / _PAIRS_PER_TASK))
 
 
 def _best_by_heavy_sources(targets: Snapshot, n_best: int) -> DataFrame:
@@ -86,7 +130,9 @@ def _best_by_heavy_sources(targets: Snapshot, n_best: int) -> DataFrame:
     if targets.metrics["n_wide"]:
         scored = scored.union(_scores_by_source(asking, offered))
     best = top_rows_per_group(scored.toDF("v", "partner", "score"), ["v"], n_best, [F.desc("score"), "partner"])
-    answers = best.groupBy("v").agg(F.collect_list("partner").alias("partners")).join(asking, "v")
+    partners = offered.select(F.col("v").alias("partner"), _target().alias("target"))
+    described = lookup(snapshot(best), partners, ["partner"])
+    answers = described.groupBy("v").agg(F.collect_list("target").alias("partners")).join(asking, "v")
     return lookup(targets, answers.select(*profile, "partners"), profile)
 
 

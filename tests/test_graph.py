@@ -202,3 +202,16 @@ def test_targets_with_few_heavy_sources_each_are_not_paired(written_snapshots):
     sources = {target: set(chance.sample(range(60), 1 + target % 4)) for target in range(100, 8100)}
     assert_related_as_by_all_pairs(sources, checked=slice(None, None, 199))
     assert not any("n_pairs" in stored.metrics for stored in written_snapshots)
+
+
+def test_the_pairs_of_light_sources_are_not_stored(written_snapshots):
+    chance = random.Random(3)
+    sources = {target: set(chance.sample(range(100), 5)) for target in range(100, 600)}
+    assert_related_as_by_all_pairs(sources)
+    assert max(stored.count for stored in written_snapshots) <= 5 * len(sources)
+
+
+def test_a_much_linked_vertex_counts_its_partners_across_tasks():
+    chance = random.Random(4)
+    sources = {target: set(chance.sample(range(3000), 2500 if target < 3003 else 40)) for target in range(3000, 3100)}
+    assert_related_as_by_all_pairs(sources)
