@@ -72,12 +72,15 @@ def clean_corpus(spark: SparkSession, text_path: str, output: str, stop_basis: s
     return cleaned
 
 
-def corpus_index(spark: SparkSession, text_path: str, output: str, in_parts: bool = False) -> DataFrame:
+def corpus_index(
+    spark: SparkSession, text_path: str, output: str, in_parts: bool = False, combined: bool = False
+) -> DataFrame:
     """Record where every word stands. Writes the table ``word_index``, sorted so that a lookup skips most of it.
 
-    With ``in_parts``, each folder under ``text_path`` is one document.
+    With ``in_parts``, each folder under ``text_path`` is one document. With ``combined``, a file holds many, and each
+    line starts with the percent-encoded name of its document and a tab.
     """
-    index = snapshot(word_index.index_words(read_documents(spark, text_path, in_parts)))
+    index = snapshot(word_index.index_words(read_documents(spark, text_path, in_parts, combined)))
     stored = write_table(index.rows.orderBy("word", "file_name", F.col("positions")[0]), f"{output}/word_index")
     index.discard()
     return stored

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.checkpoints import materialize, snapshot
 from tallymill.functions.text import tokenize_words
 from tallymill.operators.ranking import with_rank
-from tallymill.operators.skew import counted_hot_keys, lookup, salted_join
+from tallymill.operators.skew import counted_hot_keys, salted_join, with_key_match
 
 # A row covers at most 2^16 positions of a file, so a common word of a huge file is spread over many rows.
 BLOCK_BITS = 16
@@ -30,13 +30,22 @@ def index_words(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     return blocks.agg(F.sort_array(F.collect_list(position)).alias("positions")).drop("block")
 
 
-def whole_postings(index: DataFrame) -> DataFrame:
-    """``(word, file_name, n, n_files, positions)``: a word's blocks in a file as one row, and its number of files."""
+def whole_postings(index: DataFrame, block_bits: int = 0) -> DataFrame:
+    """``(word, file_name, n, n_files, positions)``: a word's blocks in a file as one row, and its number of files.
+
+    The index is read several times. Given the ``block_bits`` that it was built with, only the rows of the files that
+    are longer than a block are regrouped.
+    """
+    is_later_block = F.shiftright(F.col("positions")[0], block_bits) > 0
+    long_files = snapshot(index.where(is_later_block).select("file_name").distinct())
+    marked = with_key_match(index, long_files.rows, long_files.count, ["file_name"])
     positions = F.flatten(F.sort_array(F.collect_list("positions")))
-    postings = snapshot(index.groupBy("word", "file_name").agg(positions.alias("positions")))
-    spread = postings.rows.groupBy("word").agg(F.count("*").alias("n_files"))
-    n = F.size("positions").cast("long").alias("n")
-    return lookup(postings, spread, ["word"]).select("word", "file_name", n, "n_files", "positions")
+    merged = materialize(marked.where("may_match").groupBy("word", "file_name").agg(positions.alias("positions")))
+    postings = marked.where("NOT may_match").select(merged.columns).union(merged)
+
+    spread = materialize(postings.groupBy("word").agg(F.count("*").alias("n_files")))
+    counted = salted_join(postings, spread, ["word"], counted_hot_keys(spread, ["word"], "n_files"))
+    return counted.select("word", "file_name", F.size("positions").cast("long").alias("n"), "n_files", "positions")
 
 
 def find_phrase(index: DataFrame, phrase: str) -> DataFrame:

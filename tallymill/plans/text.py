@@ -283,7 +283,7 @@ STREAM_WORD_COUNTS_SQL = f"WITH {TOKENS} SELECT * FROM lower_counts"
 def corpus_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexing job: all positions of every word in every file."""
     index = jobs.corpus_index(spark, table_path(data_dir, "corpus_lines"), scratch_path(spark, "corpus_index"))
-    return word_index.whole_postings(index)
+    return word_index.whole_postings(index, word_index.BLOCK_BITS)
 
 
 CORPUS_INDEX_SQL = f"""

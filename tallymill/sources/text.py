@@ -97,13 +97,21 @@ def read_numbered_lines(spark: SparkSession, path: str, file_name: Column | None
     return use_all_cores(lines).join(splits, _SPLIT, "left").select(line_id.alias("line_id"), "file_name", "line")
 
 
-def read_documents(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, in_parts: bool = False, combined: bool = False) -> DataFrame:
     """``(line_id, file_name, line)``, with each text file named by its whole path.
 
     With ``in_parts`` a document is a folder of part files, as Spark writes them, and is named after that folder.
+    ``combined`` files hold any number of documents, which saves listing and opening a file for each. A line then
+    starts with the percent-encoded name of its document and a tab; without a tab it has no text.
     """
+    if in_parts and combined:
+        raise ValueError("Documents are named either by their folders or by their lines, not by both.")
     if is_archive(path):
         return use_all_cores(read_columns(spark, path, "line_id bigint, file_name string, line string"))
+    if combined:
+        fields = F.split("line", "\t", 2)
+        lines = read_numbered_lines(spark, path).select("line_id", fields[0], F.coalesce(F.get(fields, 1), F.lit("")))
+        return lines.toDF("line_id", "file_name", "line").withColumn("file_name", _decoded("file_name"))
     return read_numbered_lines(spark, path, _folder_name() if in_parts else _decoded("_metadata.file_path"))
 
 

@@ -206,6 +206,15 @@ def test_phrases_are_found_across_lines_but_not_across_documents(spark, tmp_path
         assert_same_rows(corpus.find_phrase(spark, str(output), phrase), expected)
 
 
+def test_combined_files_are_indexed_by_the_documents_that_their_lines_name(spark, tmp_path, output):
+    write_text(tmp_path / "books/1", ["one\tTo be,\tor not to", "two%09+%25\tbe to", "one\t", ""])
+    write_text(tmp_path / "books/2", ["one", "one\tBE be"])
+    corpus.corpus_index(spark, str(tmp_path / "books"), str(output), combined=True)
+    places = {"to be": [("one", 1), ("one", 5)], "be to": [("two\t+%", 1)], "one": []}
+    for phrase, expected in places.items():
+        assert_same_rows(corpus.find_phrase(spark, str(output), phrase), expected)
+
+
 def test_daily_series_fill_market_days_and_set_bad_rows_aside(spark, tmp_path, output):
     days = [date(2020, 1, day) for day in (2, 3, 6, 7)]
     good = [("A", 0, 5.0, 10), ("A", 0, 6.0, None), ("A", 0, 6.0, 1), ("A", 3, 7.0, None), ("B", 1, 2.0, 3)]
