@@ -1,24 +1,29 @@
 """Exact Spearman and Kendall correlations of series of any length, without pairing their rows.
 
 Equal rows are first reduced to weighted *points*. Running sums in the order of either value give the mid-ranks, and so
-Spearman's coefficient and the numbers of tied pairs. Kendall's coefficient also needs the discordant pairs. Number the
-points in the order of ``y``: read in the order of ``x``, each inversion of those *places* is such a pair. Two places
-first differ in one hexadecimal digit, so the inversions are counted digit by digit, among the points that agree in all
-higher digits. The low digits, whose groups are small, share a single shuffle.
+Spearman's coefficient and the numbers of tied pairs. Kendall's coefficient also needs the discordant pairs. For those
+the plane is cut into *strips* of ``y`` that each fit in a task, which counts the pairs within them. To all other pairs
+only the strip matters, so it replaces ``y`` and equal points merge. The same is then done to ``x``, and so on in turn
+until one strip is left. That takes one pass for a short series and two for a long one, and more over a coarse grid.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import Snapshot, materialize, snapshot
 from tallymill.functions.aggregates import total
-from tallymill.operators.running import earlier_rows, running_sum, with_running
-from tallymill.operators.skew import lookup, rows_per_task
+from tallymill.operators.running import running_sum, with_running
+from tallymill.operators.skew import hot_keys, rows_per_task, salted_join
 
-_DIGIT_BITS = 4
-_TOP_DIGIT = (1 << _DIGIT_BITS) - 1
+_MAX_STRIP_POINTS = 1 << 18
+_MIN_STEP = 16
 
 
 def mid_ranks(weights: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +33,7 @@ def mid_ranks(weights: DataFrame, value: str, by: Sequence[str] = ()) -> DataFra
     """
     values = snapshot(weights.groupBy(*by, value).agg(F.sum("n").alias("n_equal")))
     ranked = with_running(values, by, [value], n_below=running_sum("n_equal"))
-    return ranked.select(*by, value, "n_below", "n_equal", (_twice_mid_rank() / 2).alias("mid_rank"))
+    return ranked.select(*by, value, "n_below", "n_equal", (_twice_mid_rank("n") / 2).alias("mid_rank"))
 
 
 def rank_correlations(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -40,60 +45,91 @@ def rank_correlations(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -
     series = ["series"] * bool(by)
     named = rows.select(*[F.struct(*by).alias(name) for name in series], F.col(x).alias("x"), F.col(y).alias("y"))
     complete = named.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    points = snapshot(complete.groupBy(*series, "x", "y").agg(F.count("*").alias("n")))
+    ranked = _ranked(snapshot(complete.groupBy(*series, "x", "y").agg(F.count("*").alias("n"))), series)
 
-    x_ranks = mid_ranks(points.rows, "x", series).select(*series, "x", "n_below", _twice_mid_rank().alias("x_rank"))
-    ranked = points.replace_with(lookup(points, x_ranks, [*series, "x"]).drop("x"))
-    in_y_order = with_running(ranked, series, ["y", "x_rank"], n_before=running_sum("n"), place=running_sum(F.lit(1)))
-    placed = ranked.replace_with(in_y_order, last_place=F.max("place"))
-
-    rank_sums = materialize(_rank_sums(placed.rows, series))
-    sums = rank_sums.unionByName(_discordant_pairs(placed, series), allowMissingColumns=True)
+    rank_sums = materialize(_rank_sums(ranked.rows, series))
+    sums = rank_sums.unionByName(_discordant_pairs(ranked, series), allowMissingColumns=True)
     totals = sums.groupBy(*series).agg(*[total(name).alias(name) for name in sums.columns if name not in series])
     return totals.select(*[f"{name}.*" for name in series], F.col("n").cast("long").alias("n_rows"), *_coefficients())
 
 
-def _twice_mid_rank() -> Column:
-    return 2 * F.col("n_below") + F.col("n_equal") + 1
+def _twice_mid_rank(prefix: str) -> Column:
+    return 2 * F.col(f"{prefix}_below") + F.col(f"{prefix}_equal") + 1
+
 
+def _ranked(points: Snapshot, series: Sequence[str]) -> Snapshot:
+    """``(series, n, x_below, x_equal, y_below, y_equal)``: the rows below each value of a point, and equal to it."""
+    rows, task_rows = points.rows, rows_per_task(points)
+    if series and rows.groupBy(*series).count().where(F.col("count") > task_rows).isEmpty():
+        # Every series fits in a task, so one shuffle serves both orders.
+        rows = rows.repartition(max(1, math.ceil(points.count / task_rows)), *series)
+        for axis in "xy":
+            rows = rows.withColumn(f"{axis}_equal", F.sum("n").over(Window.partitionBy(*series, axis)))
+            through = F.sum("n").over(Window.partitionBy(*series).orderBy(axis))
+            rows = rows.withColumn(f"{axis}_below", through - F.col(f"{axis}_equal"))
+    else:
+        hot = hot_keys(points, [*series, "x"], [*series, "y"])
+        for axis in "xy":
+            ranks = mid_ranks(points.rows, axis, series).drop("mid_rank")
+            ranks = materialize(ranks.toDF(*series, axis, f"{axis}_below", f"{axis}_equal"))
+            rows = salted_join(rows, ranks, [*series, axis], hot)
+    return points.replace_with(rows.drop("x", "y"), longest=F.max(F.col("x_below") + F.col("x_equal")))
 
-def _rank_sums(placed: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Per series, sums of products of doubled ranks, and the pairs that differ in ``x``, in ``y`` and in either.
+
+def _rank_sums(ranked: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per series, sums of products of doubled ranks and of squared weights, and the pairs that differ in each value.
 
     They grow with the cube of its length, so they are whole numbers of 38 digits.
     """
-    n, x_rank, y_rank = F.col("n").cast("decimal(38,0)"), F.col("x_rank"), _twice_mid_rank()
-    of_points = {"x": n * x_rank, "xx": n * x_rank * x_rank, "x_differs": n * F.col("n_below")}
-    of_points |= {"either_differs": n * F.col("n_before"), "n": n, "n_equal": F.col("n")}
-    per_y = placed.groupBy(*series, "y").agg(F.min("n_before").alias("n_below"), *_sums(of_points))
-    of_values = {"xy": F.col("x") * y_rank, "yy": n * y_rank * y_rank, "y_differs": n * F.col("n_below")}
-    of_values |= {name: F.col(name) for name in ("n", "xx", "x_differs", "either_differs")}
-    return per_y.groupBy(*series).agg(*_sums(of_values))
-
-
-def _sums(terms: dict[str, Column]) -> list[Column]:
-    return [F.sum(term).alias(name) for name, term in terms.items()]
-
-
-def _discordant_pairs(placed: Snapshot, series: Sequence[str]) -> DataFrame:
-    """``(series, discordant)``: for each point, its pairs with points of a lower ``x`` and a higher ``y``."""
-    stored, rows, group, in_x_order = placed, placed.rows, list(series), ["x_rank", "place"]
-    n_above, task_rows = F.lit(0), rows_per_task(placed)
-    for shift in reversed(range(0, (placed.metrics["last_place"] or 0).bit_length(), _DIGIT_BITS)):
-        digit = F.shiftright("place", shift).bitwiseAND(_TOP_DIGIT).cast("byte")
-        above = {f"above_{own}": F.when(digit > own, F.col("n")) for own in range(_TOP_DIGIT)}
-        is_wide = not group or 1 << (shift + _DIGIT_BITS) > task_rows
-        if is_wide:
-            rows = with_running(stored, group, in_x_order, **{name: running_sum(n) for name, n in above.items()})
-        else:
-            rows = rows.withColumns({name: F.sum(n).over(earlier_rows(group, in_x_order)) for name, n in above.items()})
-        n_above += F.zeroifnull(F.get(F.array(*above), digit))
-        rows = rows.select(*group, *in_x_order, "n", n_above.alias("n_above"), digit.alias(f"digit_{shift}"))
-        group, n_above = [*group, f"digit_{shift}"], F.col("n_above")
-        if is_wide:
-            stored = stored.replace_with(rows)
-            rows = stored.rows
-    return rows.select(*series, (F.col("n").cast("decimal(38,0)") * n_above).alias("discordant"))
+    n, x_rank, y_rank = F.col("n").cast("decimal(38,0)"), _twice_mid_rank("x"), _twice_mid_rank("y")
+    terms = {"n": n, "nn": n * n, "xx": n * x_rank * x_rank, "xy": n * x_rank * y_rank, "yy": n * y_rank * y_rank}
+    terms |= {"x_differs": n * F.col("x_below"), "y_differs": n * F.col("y_below")}
+    return ranked.groupBy(*series).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+
+
+def _discordant_pairs(ranked: Snapshot, series: Sequence[str]) -> DataFrame:
+    """``(series, discordant)`` for each strip: its pairs of rows that ``x`` and ``y`` order oppositely.
+
+    A value takes up ``y_equal`` places from ``y_below`` on, and has at most as many points. The places are cut at every
+    multiple of a step. A value that spans a cut is a strip of its own, without any such pair, so no task receives it.
+    Once both axes are strips, a value takes one place and may have as many points as the grid is wide.
+    """
+    stored, width = ranked, ranked.metrics["longest"] or 1
+    height, strip_points, within_strip = width, min(rows_per_task(ranked), _MAX_STRIP_POINTS), _discordance_counter()
+    counted: list[DataFrame] = []
+    while True:
+        step = max(_MIN_STEP, strip_points if len(counted) < 2 else strip_points // width)
+        lowest, highest = F.expr(f"y_below DIV {step}"), F.expr(f"(y_below + y_equal - 1) DIV {step}")
+        points = stored.rows.withColumn("strip", lowest + highest)
+        strips = points.where(lowest == highest).groupBy(*series, "strip")
+        counted.append(materialize(strips.agg(within_strip("x_below", "y_below", "n").alias("discordant"))))
+        if height <= step:
+            stored.discard()
+            return reduce(DataFrame.union, counted).drop("strip")
+        turned = points.groupBy(*series, "strip", "x_below", "x_equal").agg(F.sum("n"))
+        turned = turned.toDF(*series, "x_below", "y_below", "y_equal", "n").withColumn("x_equal", F.lit(1))
+        stored, width, height = stored.replace_with(turned), 2 * math.ceil(height / step) - 1, width
+
+
+def _discordance_counter() -> Callable[..., Column]:
+    """An aggregate of whole numbers ``(x, y, n)``. A pair is counted at the highest bit in which its ``y`` differ."""
+
+    def count(xs: pa.Array, ys: pa.Array, weights: pa.Array) -> Decimal:
+        order = np.lexsort((ys.to_numpy(), xs.to_numpy()))
+        y, n = ys.to_numpy()[order], weights.to_numpy()[order]
+        # The pairs of more rows than this would overflow 64 bits.
+        y, n, pairs = y - y.min(), n if n.sum() < 1 << 31 else n.astype(object), 0
+        for bit in reversed(range(int(y.max()).bit_length())):
+            # Points that agree in all higher bits form a run, in the order of x.
+            opens_run, is_high = np.diff(y >> (bit + 1), prepend=-1) != 0, (y >> bit) & 1 == 1
+            n_high = n * is_high
+            earlier = np.cumsum(n_high) - n_high
+            pairs += int(np.dot(n - n_high, earlier - np.maximum.accumulate(earlier * opens_run)))
+            order = np.argsort(is_high, kind="stable")
+            y, n = y[order], n[order]
+        return Decimal(pairs)
+
+    return F.arrow_udf(count, "decimal(38,0)")
 
 
 def _coefficients() -> tuple[Column, Column]:
@@ -102,6 +138,6 @@ def _coefficients() -> tuple[Column, Column]:
 
     n, x_differs, y_differs = F.col("n"), F.col("x_differs"), F.col("y_differs")
     xy, xx, yy = (F.col(name) - n * (n + 1) * (n + 1) for name in ("xy", "xx", "yy"))
-    both_differ = x_differs + y_differs - F.col("either_differs")
-    kendall = ratio(both_differ - 2 * F.col("discordant"), x_differs, y_differs)
+    twice_both_differ = 2 * (x_differs + y_differs) - (n * n - F.col("nn"))
+    kendall = ratio(twice_both_differ - 4 * F.col("discordant"), x_differs, y_differs) / 2
     return ratio(xy, xx, yy).alias("spearman"), kendall.alias("kendall")

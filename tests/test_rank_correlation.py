@@ -49,3 +49,17 @@ def test_a_long_series_is_counted_exactly_without_its_pairs(spark, written_snaps
 def test_equal_values_share_the_mean_of_their_ranks():
     ranks = mid_ranks(frame([("a", 1), ("b", 1), ("b", 3), ("c", 1)], "value string, n bigint"), "value")
     assert_same_rows(ranks, [("a", 0, 1, 1.0), ("b", 1, 4, 3.5), ("c", 5, 1, 6.0)])
+
+
+def test_a_long_series_is_soon_reduced_to_a_coarse_grid(configure, written_snapshots):
+    configure(HOT_KEY_ROWS_SETTING, 200)
+    points = [(number % 40, number // 40 + number % 40 // 4) for number in range(1200)]
+    points += [(number, 7) for number in range(100, 400)]
+    assert_same_rows(rank_correlations(frame(points, "x long, y long"), "x", "y"), [plain_correlations(points)])
+    assert sum(stored.count == len(points) for stored in written_snapshots) == 2
+
+
+def test_short_series_are_stored_only_as_points_and_with_their_ranks(spark, written_snapshots):
+    rows = spark.range(3000).selectExpr("id % 3 AS name", "id AS x", "-id AS y")
+    assert_same_rows(rank_correlations(rows, "x", "y", ["name"]), [(name, 1000, -1.0, -1.0) for name in range(3)])
+    assert sum(stored.count for stored in written_snapshots) < 2.1 * 3000
