corpus_index: size indexing tasks by the words they hold

Symptom: On a large corpus, the step that gathers each word's positions spilled to disk.
Evidence: Its tasks were sized by lines but sorted a row for every word, and lines went through two sorts as word arrays; on 600,000 lines the query shuffled 436 MB and held up to 76 MB in a task.
Fix: Carry a line's words as one text, cut lines at block boundaries, and deal the blocks to one task per 500,000 words; the index's final sort also gets more ranges as it grows.
Effect: at 1 GB of input CPU 983 -> 860 s, shuffle 4.47 -> 3.15 GB, spill 1.11 -> 0.00 GB, read 4.61 -> 4.17 GB, longest task 25 -> 5 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 3730 -> 3433 s, shuffle 26.89 -> 18.92 GB, spill 2.62 -> 0.00 GB, read 27.34 -> 24.89 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 478 -> 705 MB; with hot keys, at 1 GB of input CPU 897 -> 891 s, shuffle 4.55 -> 3.24 GB, spill 0.99 -> 0.00 GB, read 4.81 -> 4.42 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -1,5 +1,7 @@
 """Jobs on a corpus of text files."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tallymill.checkpoints import materialize, snapshot
 from tallymill.functions.aggregates import total
 from tallymill.jobs.parallel import run_together
 from tallymill.operators import word_index, words
+from tallymill.operators.skew import rows_per_task
 from tallymill.operators.stop_words import remove_stop_words, stop_words
 from tallymill.sources.sinks import append_lines, write_json_pairs, write_table, write_word_counts
 from tallymill.sources.text import read_documents, read_lines, read_numbered_lines, read_ordered_lines, use_all_cores
@@ -81,7 +84,9 @@ def corpus_index(
     line starts with the percent-encoded name of its document and a tab.
     """
     index = snapshot(word_index.index_words(read_documents(spark, text_path, in_parts, combined)))
-    stored = write_table(index.rows.orderBy("word", "file_name", F.col("positions")[0]), f"{output}/word_index")
+    order = "word", "file_name", F.col("positions")[0]
+    ranges = index.rows.repartitionByRange(max(1, math.ceil(index.count / rows_per_task(index))), *order)
+    stored = write_table(ranges.sortWithinPartitions(*order), f"{output}/word_index")
     index.discard()
     return stored
 

@@ -1,33 +1,44 @@
 """A positional index of a corpus, in which words and phrases are found without the text."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.checkpoints import materialize, snapshot
-from tallymill.functions.text import tokenize_words
+from tallymill.functions.aggregates import total
+from tallymill.functions.text import join_tokens, tokenize_words
 from tallymill.operators.ranking import with_rank
 from tallymill.operators.skew import counted_hot_keys, salted_join, with_key_match
 
 # A row covers at most 2^16 positions of a file, so a common word of a huge file is spread over many rows.
 BLOCK_BITS = 16
+# Spark gathers positions by sorting a row for each word of a task, which takes about a hundred bytes.
+_WORDS_PER_TASK = 500_000
 
 
 def index_words(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """``(word, file_name, positions)`` from ``(line_id, file_name, line)``, with a row for each block of a file.
 
     A file's lower-cased words are numbered from 1, by ``line_id`` and across lines. The numbers come from a running
-    total over balanced ranges of lines, so no task needs a whole file.
+    total over balanced ranges of lines, so no task needs a whole file. Until its block is indexed, a line's words
+    travel as one text, which is far smaller than an array. The blocks go to as many tasks as their words need.
     """
     worded = lines.select("file_name", "line_id", tokenize_words("line").alias("words"))
-    running = with_rank(worded.withColumn("n", F.size("words")), ["file_name", "line_id"], {"through": "n"})
+    joined = worded.select("file_name", "line_id", F.size("words").alias("n"), join_tokens("words").alias("text"))
+    running = with_rank(joined, ["file_name", "line_id"], {"through": "n"})
     before = F.col("through") - F.col("n")
-    files = materialize(running.groupBy("file_name").agg(F.min(before).alias("origin"), F.count("*").alias("n_lines")))
-    in_files = salted_join(running, files, ["file_name"], counted_hot_keys(files, ["file_name"], "n_lines"))
+    measures = F.min(before).alias("origin"), F.count("*").alias("n_lines"), F.sum("n").alias("n_words")
+    files = snapshot(running.groupBy("file_name").agg(*measures), n_words=total("n_words"))
+    in_files = salted_join(running, files.rows, ["file_name"], counted_hot_keys(files.rows, ["file_name"], "n_lines"))
+    numbered = in_files.select("file_name", (before - F.col("origin") + 1).alias("first"), "n", "text")
 
-    placed = in_files.select("file_name", (before - F.col("origin")).alias("before"), F.posexplode("words"))
-    position = F.col("before") + F.col("pos") + 1
-    blocks = placed.groupBy(F.col("col").alias("word"), "file_name", F.shiftright(position, block_bits).alias("block"))
-    return blocks.agg(F.sort_array(F.collect_list(position)).alias("positions")).drop("block")
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(files.metrics["n_words"] / _WORDS_PER_TASK))
+    pieces = _cut_at_blocks(numbered, block_bits).repartition(n_tasks, "file_name", "block")
+    placed = pieces.select("file_name", "block", "first", F.posexplode(F.split("text", " ")).alias("place", "word"))
+    positions = F.sort_array(F.collect_list(F.col("first") + F.col("place")))
+    return placed.groupBy("word", "file_name", "block").agg(positions.alias("positions")).drop("block")
 
 
 def whole_postings(index: DataFrame, block_bits: int = 0) -> DataFrame:
@@ -58,3 +69,14 @@ def find_phrase(index: DataFrame, phrase: str) -> DataFrame:
     roles = uses.select("*", F.posexplode(F.lit(wanted).cast("array<string>"))).where(F.col("word") == F.col("col"))
     starts = roles.groupBy("file_name", (F.col("position") - F.col("pos")).alias("position")).count()
     return starts.where(F.col("count") == len(wanted)).drop("count")
+
+
+def _cut_at_blocks(lines: DataFrame, block_bits: int) -> DataFrame:
+    """``(file_name, block, first, text)``: the words that a line has in each block, and the position of the first."""
+    first, last, block = F.col("first"), F.col("first") + F.col("n") - 1, F.col("block")
+    blocks = F.sequence(F.shiftright(first, block_bits), F.shiftright(last, block_bits))
+    in_blocks = lines.where("n > 0").withColumn("words", F.split("text", " ")).withColumn("block", F.explode(blocks))
+    start = F.greatest(first, F.shiftleft(block, block_bits))
+    end = F.least(last, F.shiftleft(block + 1, block_bits) - 1)
+    words = F.slice("words", (start - first + 1).cast("int"), (end - start + 1).cast("int"))
+    return in_blocks.select("file_name", "block", start.alias("first"), join_tokens(words).alias("text"))

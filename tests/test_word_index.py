@@ -1,6 +1,13 @@
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from tallymill.jobs.corpus import corpus_index
+from tallymill.operators import word_index
+from tallymill.operators.skew import HOT_KEY_ROWS_SETTING
 from tallymill.operators.word_index import index_words, whole_postings
 from tallymill.sources.tables import SCHEMAS
-from tests.builders import frame
+from tests.builders import frame, write_text
+from tests.comparison import assert_same_rows
 
 
 def test_only_files_of_several_blocks_are_regrouped(written_snapshots):
@@ -12,3 +19,32 @@ def test_only_files_of_several_blocks_are_regrouped(written_snapshots):
         expected += [("a", name, 2, 21, [1, 3]), ("c", name, 1, 20, [2])]
     assert sorted(whole_postings(index, block_bits=2).collect()) == sorted(expected)
     assert max(stored.count for stored in written_snapshots) <= 3
+
+
+def test_a_task_indexes_a_bounded_number_of_words_even_of_one_line(monkeypatch):
+    monkeypatch.setattr(word_index, "_WORDS_PER_TASK", 200, raising=False)
+    index = index_words(frame([(1, "book", "a b c d " * 2000)], SCHEMAS["corpus_lines"]), block_bits=4)
+    sizes = index.select(F.spark_partition_id().alias("task"), F.size("positions").alias("n"))
+    loads = [n_words for _, n_words in sizes.groupBy("task").sum("n").collect()]
+    assert sum(loads) == 8000 and max(loads) <= 600
+
+
+def test_lines_are_sorted_without_arrays_of_their_words(written_snapshots):
+    index_words(frame([(1, "book", "To be, or not")], SCHEMAS["corpus_lines"]))
+    assert not any(kind.startswith("array") for stored in written_snapshots for _, kind in stored.rows.dtypes)
+
+
+def test_a_larger_index_is_sorted_in_more_ranges(spark, configure, tmp_path):
+    configure(HOT_KEY_ROWS_SETTING, 50)
+    words = [f"w{number:04d}" for number in range(1000)]
+    corpus_index(spark, write_text(tmp_path / "book", reversed(words)), str(tmp_path / "out"))
+    parts = [pq.read_table(part)["word"].to_pylist() for part in sorted(tmp_path.glob("out/word_index/part-*"))]
+    assert sum(parts, []) == words and max(map(len, parts)) <= 100
+
+
+def test_odd_lines_keep_their_places():
+    wordless = [(1, "x", None), (2, "x", ""), (4, "x", " ?! "), (9, "blank", "")]
+    lines = [*wordless, (None, "x", "c"), (3, "x", "a  b,a b a b a"), (5, "x", "É"), (5, "x", "É"), (6, None, "a")]
+    expected = [("c", [1]), ("a", [2]), ("b", [3]), ("a", [4, 6]), ("b", [5, 7]), ("a", [8]), ("é", [9, 10])]
+    index = index_words(frame(lines, SCHEMAS["corpus_lines"]), block_bits=2)
+    assert_same_rows(index, [(word, "x", positions) for word, positions in expected])
