@@ -1,15 +1,15 @@
 """The sets of pages that are often viewed in one session, and the rules that follow from them."""
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.checkpoints import snapshot
+from tallymill.checkpoints import Snapshot, snapshot
 from tallymill.functions.web import viewed_page
 from tallymill.operators.sessions import SESSION_GAP_S, activity_spans, number_sessions, time_slot
-from tallymill.operators.skew import lookup
+from tallymill.operators.skew import is_few, lookup
 
-_SESSION = ["host", "session_no"]
+_SLOT = ["host", "slot"]
 _SETS = "pages array<string>, n_sessions bigint, share double"
 
 
@@ -21,17 +21,22 @@ def frequent_page_sets(
     Enough is ``min_sessions``, and at least one in ``one_in`` of the sessions with a view. Rare pages go before a
     session's pages are gathered, so a crawler's endless session is no larger than the list of frequent pages.
     """
-    views = snapshot(_session_pages(log, gap_s))
-    n_sessions = views.rows.select(_SESSION).distinct().count()
-    needed = max(min_sessions, -(-n_sessions // one_in))
+    views, n_sessions = _session_pages(log, gap_s)
+    needed = max(min_sessions, -(-n_sessions // one_in), 1)
     frequent = views.rows.groupBy("page").count().where(F.col("count") >= needed).select("page")
-    kept = lookup(views, frequent, ["page"], "left_semi")
-    baskets = views.replace_with(kept.groupBy(_SESSION).agg(F.collect_list("page").alias("items")).select("items"))
+    # Frequent pages are at most one_in times the pages of an average session, however long the log is.
+    if is_few(log, views.count / needed):
+        kept = views.rows.join(F.broadcast(frequent), "page", "left_semi")
+    else:
+        kept = lookup(views, frequent, ["page"], "left_semi")
+    # The miner's trees take far more room than their baskets, so these are not merged into fewer tasks by their size.
+    n_tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_session = kept.repartition(n_tasks, "session").groupBy("session")
+    baskets = views.replace_with(by_session.agg(F.collect_list("page").alias("items")).select("items"))
     if not baskets.count:
         return log.sparkSession.createDataFrame([], _SETS)
 
     # The miner takes a share of its baskets and rounds up, so half a basket less is safe from rounding errors.
-    n_tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mined = FPGrowth(minSupport=(needed - 0.5) / baskets.count, numPartitions=n_tasks).fit(baskets.rows).freqItemsets
     sets = mined.select(F.sort_array("items"), "freq", F.col("freq") / n_sessions)
     return baskets.replace_with(sets.toDF("pages", "n_sessions", "share")).rows
@@ -56,12 +61,33 @@ def association_rules(sets: DataFrame, min_confidence: float = 0.5) -> DataFrame
     )
 
 
-def _session_pages(log: DataFrame, gap_s: int) -> DataFrame:
-    """``(host, session_no, page)``, distinct. Sessions are found on one span per host and time slot."""
+def _session_pages(log: DataFrame, gap_s: int) -> tuple[Snapshot, int]:
+    """The distinct ``(session, page)``, and the number of sessions among them."""
     slot = time_slot("session_start", gap_s).alias("slot")
     spans = activity_spans(log.withColumn("page", viewed_page("url")), ["host", "page"], gap_s=gap_s)
     by_page = snapshot(spans.select("*", slot))
+    slots = _viewing_slots(by_page.rows, gap_s)
+    # The fullest slot is known, so the spans are searched for hot keys only if there is one.
+    if is_few(log, slots.metrics["most_pages"] or 0):
+        in_sessions = by_page.rows.join(slots.rows, _SLOT)
+    else:
+        in_sessions = lookup(by_page, slots.rows, _SLOT)
+    views = by_page.replace_with(in_sessions.where(F.col("page").isNotNull()).select("session", "page").distinct())
+    slots.discard()
+    return views, slots.metrics["n_sessions"]
+
+
+def _viewing_slots(by_page: DataFrame, gap_s: int) -> Snapshot:
+    """``(host, slot, n_pages, session)`` for the time slots with a view. A session's first one gives it its ``new_id``.
+
+    Sessions are found on one span per host and slot. Slots without a view still hold a session together.
+    """
     ends = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
-    sessions = number_sessions(by_page.rows.groupBy("host", "slot").agg(*ends), ["host"], gap_s)
-    in_sessions = lookup(by_page, sessions.select(*_SESSION, "slot"), ["host", "slot"])
-    return in_sessions.where(F.col("page").isNotNull()).select(*_SESSION, "page").distinct()
+    spans = by_page.where(F.col("host").isNotNull()).groupBy(_SLOT).agg(*ends, F.count("page").alias("n_pages"))
+    viewing = number_sessions(spans, ["host"], gap_s).where("n_pages > 0")
+    in_order = Window.partitionBy("host").orderBy("session_start")
+    opens = F.col("session_no") > F.lag("session_no", default=0).over(in_order)
+    marked = viewing.withColumn("new_id", F.when(opens, F.monotonically_increasing_id()))
+    session = F.last("new_id", ignorenulls=True).over(in_order).alias("session")
+    slots = marked.select(*_SLOT, "n_pages", "new_id", session)
+    return snapshot(slots, n_sessions=F.count("new_id"), most_pages=F.max("n_pages"))
