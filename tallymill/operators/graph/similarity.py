@@ -5,7 +5,9 @@ square root of all edges. So each vertex gets from the heavy sources only its be
 alone: sharing a light source can only raise a score, and brings up its pair anyway. The lists stay exact.
 
 A vertex is sent the targets of each of its light sources as one *offer*, with all that it takes to score them. Its
-pairs are formed, counted and cut to the best k in the task that receives the offers, and are never stored.
+pairs are formed, counted and cut to the best k in the task that receives the offers, and are never stored. A pair with
+very many sources is scored only at the end that has fewer, which ranks it for both. So a much-linked vertex is not
+sent its countless smaller partners, but just the best k that each task has found for it.
 
 Of the vertices that have a given set of heavy sources, the k + 1 with the fewest sources beat all others, to anyone who
 shares just that set. A *narrow* vertex, which has few heavy sources, is therefore filed under every subset of them, and
@@ -29,7 +31,7 @@ _MAX_NARROW_SOURCES = 14
 # A light edge brings at most this many pairs, whatever the size of the graph.
 _MAX_LIGHT_DEGREE = 512
 _PAIRS_PER_TASK = 500_000
-# A vertex with more sources has its partners dealt over several tasks.
+# A vertex with more sources has its partners dealt over several tasks, and a pair with more is scored at one end only.
 _SOURCES_PER_PIECE = _PAIRS_PER_TASK // _MAX_LIGHT_DEGREE
 
 
@@ -48,7 +50,9 @@ def related_vertices(graph: Graph, k: int = 5) -> DataFrame:
 
     def best_with_links() -> DataFrame:
         ranked = top_rows_per_group(_scored_pairs(links, targets, k), ["src"], k, [F.desc("similarity"), "dst"])
-        return ranked.join(links.rows.drop("degree"), list(ENDS), "left")
+        # The lists are still partitioned by their own vertex, so naming it here takes no shuffle of them.
+        owned = ranked.join(vertices.select(F.col("v").alias("src"), "id"), "src")
+        return owned.join(links.rows.drop("degree"), list(ENDS), "left").drop("src")
 
     best = snapshot_of(best_with_links)
     links.discard()
@@ -56,9 +60,7 @@ def related_vertices(graph: Graph, k: int = 5) -> DataFrame:
 
     named = lookup(best, vertices.toDF("dst", "related_id", "related_title"), ["dst"])
     is_linked = F.col("is_heavy").isNotNull().alias("is_linked")
-    return named.join(vertices.withColumnRenamed("v", "src"), "src").select(
-        "id", "rank", "related_id", "related_title", "n_shared", "similarity", is_linked
-    )
+    return named.select("id", "rank", "related_id", "related_title", "n_shared", "similarity", is_linked)
 
 
 def _similarity(n_shared: Column) -> Column:
@@ -66,7 +68,13 @@ def _similarity(n_shared: Column) -> Column:
 
 
 def _target() -> Column:
-    return F.struct("v", "n", "heavy")
+    """A vertex with all that it takes to score it. These sort by their number of sources."""
+    return F.struct("n", "v", "heavy")
+
+
+def _is_left_to(partner: Column) -> Column:
+    """Whether the pair of ``src`` and ``partner`` is scored only at the partner."""
+    return (partner["n"] + F.col("src.n") > _SOURCES_PER_PIECE) & (partner <= F.col("src"))
 
 
 def _targets(links: DataFrame, k: int) -> Snapshot:
@@ -90,16 +98,23 @@ def _offers(links: Snapshot, targets: Snapshot, k: int) -> DataFrame:
     lists = by_source.groupBy("src").agg(F.collect_list("target").alias("partners"))
     offers = lists.select(F.explode("partners").alias("src"), "partners", F.lit(1).alias("n_light"))
     if targets.metrics["n_with_heavy"]:
-        offers = offers.union(_best_by_heavy_sources(targets, k + 1).select(_target(), "partners", F.lit(0)))
+        best = _best_by_heavy_sources(targets, k + 1).select(_target().alias("src"), "partners")
+        # A partner that is to score the pair may not have picked it, so it is offered the vertex in turn.
+        in_turn = F.transform(
+            F.filter("partners", _is_left_to), lambda one: F.struct(one.alias("src"), F.array("src").alias("partners"))
+        )
+        offers = offers.union(best.select(F.inline(F.array_append(in_turn, F.struct("src", "partners"))), F.lit(0)))
     return offers
 
 
 def _scored_pairs(links: Snapshot, targets: Snapshot, k: int) -> DataFrame:
     """``(src, dst, n_shared, similarity)`` for pairs of targets that include every list's members."""
     n_pieces = F.ceil(F.col("src.n") / _SOURCES_PER_PIECE)
-    parts = F.when(n_pieces > 1, F.transform("partners", lambda one: F.array(one))).otherwise(F.array("partners"))
+    may_leave_some = 2 * F.col("src.n") > _SOURCES_PER_PIECE
+    own = F.when(may_leave_some, F.filter("partners", lambda one: ~_is_left_to(one))).otherwise(F.col("partners"))
+    parts = F.when(n_pieces > 1, F.transform(own, lambda one: F.array(one))).otherwise(F.array(own))
     offers = _offers(links, targets, k).withColumn("partners", F.explode(parts))
-    piece = F.pmod(F.xxhash64(F.col("partners")[0]["v"]), n_pieces).alias("piece")
+    piece = F.pmod(F.xxhash64(F.get("partners", 0)["v"]), n_pieces).alias("piece")
     n_tasks = _task_count(links, targets.metrics["n_offered"] + (k + 1) * targets.metrics["n_with_heavy"])
     # Flat arrays pack tighter than structs, and a partner's heavy sources matter only to a vertex that has some.
     heavies = F.when(F.size("src.heavy") > 0, F.col("partners.heavy")).alias("heavies")
@@ -112,7 +127,11 @@ def _scored_pairs(links: Snapshot, targets: Snapshot, k: int) -> DataFrame:
     by_pair = met.where("v <> partner").groupBy("v", "piece", "partner")
     pairs = by_pair.agg(n_shared.alias("n_shared"), n_both.alias("n_both"))
     similarity = F.col("n_shared") / (F.col("n_both") - F.col("n_shared"))
-    return pairs.select("v", "partner", "n_shared", similarity).toDF(*ENDS, "n_shared", "similarity")
+    ways = F.when(F.col("n_both") > _SOURCES_PER_PIECE, F.lit([False, True])).otherwise(F.lit([False]))
+    src = F.when(F.col("is_turned"), F.col("partner")).otherwise(F.col("v"))
+    dst = F.when(F.col("is_turned"), F.col("v")).otherwise(F.col("partner"))
+    directed = pairs.withColumn("is_turned", F.explode(ways))
+    return directed.select(src, dst, "n_shared", similarity).toDF(*ENDS, "n_shared", "similarity")
 
 
 def _task_count(links: Snapshot, n_pairs: int) -> int:

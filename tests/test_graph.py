@@ -14,7 +14,7 @@ from tallymill.sources.tables import table_path
 from tests import odd_rows
 from tests.builders import column, frame, graph_of, write_tables
 from tests.comparison import assert_same_rows
-from tests.conditions import lose_executors
+from tests.conditions import lose_executors, shuffled_rows
 from tests.examples import EDGES, VERTICES
 from tests.plain_graph import PlainGraph
 
@@ -215,3 +215,36 @@ def test_a_much_linked_vertex_counts_its_partners_across_tasks():
     chance = random.Random(4)
     sources = {target: set(chance.sample(range(3000), 2500 if target < 3003 else 40)) for target in range(3000, 3100)}
     assert_related_as_by_all_pairs(sources)
+
+
+def test_a_much_linked_vertex_is_not_sent_its_smaller_partners(monkeypatch):
+    chance, score, moved = random.Random(5), similarity._scored_pairs, []
+
+    def score_and_measure(*arguments):
+        pairs = score(*arguments)
+        moved.append(shuffled_rows(pairs.where("similarity > 0.5")))
+        return pairs
+
+    monkeypatch.setattr(similarity, "_scored_pairs", score_and_measure)
+    sources = {target: set(chance.sample(range(1200), 20)) for target in range(1201, 1500)} | {1200: set(range(1200))}
+    assert_related_as_by_all_pairs(sources)
+    assert moved[0] <= 2 * sum(map(len, sources.values()))
+
+
+def test_pairs_scored_at_one_end_rank_at_both_with_heavy_sources_too(monkeypatch):
+    monkeypatch.setattr(similarity, "_SOURCES_PER_PIECE", 8)
+    chance = random.Random(6)
+    sources = {
+        target: {*chance.sample(range(6), target % 5), *chance.sample(range(6, 400), 1 + target % 13)}
+        for target in range(400, 600)
+    }
+    assert_related_as_by_all_pairs(sources)
+
+
+def test_odd_rows_do_not_change_pairs_scored_at_one_end(monkeypatch):
+    monkeypatch.setattr(similarity, "_SOURCES_PER_PIECE", 2)
+    edges = [("s", "a"), ("s", "b"), ("t", "a"), ("t", "b"), ("u", "a"), ("u", "c"), ("b", "a")]
+    odd = [("s", "a"), ("a", "a"), (None, "a"), ("s", None), ("s", "unknown"), ("unknown", "c")]
+    related = similarity.related_vertices(graph_of([*"aabcstu", None], edges + odd))
+    of_a = [("a", 1, "b", "vb", 2, 0.5, False), ("a", 2, "c", "vc", 1, 0.25, False)]
+    assert_same_rows(related, [*of_a, ("b", 1, "a", "va", 2, 0.5, True), ("c", 1, "a", "va", 1, 0.25, False)])
